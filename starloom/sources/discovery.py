@@ -1,0 +1,35 @@
+"""Find out what columns the sources' JSON files have, before or without ingesting them."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from starloom.concurrency import side_by_side
+from starloom.functions.sql import quoted
+from starloom.operators.frames import small_frame
+from starloom.sources.catalog import DELIVERY, SOURCES, bronze_name
+from starloom.sources.json_lines import UNPARSED, infer_types, parse_lines, read_lines
+from starloom.sources.warehouse import Warehouse
+
+ENVELOPE_FIELDS = {*DELIVERY, "source_table", UNPARSED}
+
+
+def discover_schemas(folder: str, warehouse: Warehouse, sources: Sequence[str] = SOURCES) -> DataFrame:
+    """One row per source and field that has any value, with its inferred type and number of values.
+
+    A source that has no bronze table yet gets an empty one with the inferred columns, which later
+    ingestion starts from.
+    """
+
+    def discover(source: str) -> list[tuple[str, str, str, int]]:
+        lines = read_lines(warehouse.spark, f"{folder}/{source}")
+        rows = parse_lines(lines, infer_types(lines))
+        warehouse.table(bronze_name(source)).create(rows.schema)
+        counts = rows.selectExpr(*(f"count({quoted(name)})" for name in rows.columns)).first()
+        fields = zip(rows.dtypes, counts, strict=True)
+        return [(source, name, kind, count) for (name, kind), count in fields if count and name not in ENVELOPE_FIELDS]
+
+    fields = [field for found in side_by_side(warehouse.spark, discover, sources) for field in found]
+    return small_frame(warehouse.spark, fields, "source_table string, column_name string, data_type string, value_count bigint")
