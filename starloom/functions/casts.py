@@ -2,14 +2,39 @@
 
 from __future__ import annotations
 
-# A date, optionally with a time after 'T' or a space, optionally with a zone. Spark's own cast
-# would also accept a bare year, or a bare time that it completes with today's date.
-ISO_8601 = r"^\s*\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?)?\s*$"
+from pyspark.sql.types import DecimalType
 
+# A double below 10^12 is off by less than 0.001 after one multiplication.
+SAFE_DIGITS = 12
 
-def lenient_cast(value: str, target_type: str) -> str:
+
+def lenient_cast(value: str, source_type: str, target_type: str) -> str:
     """SQL that converts ``value``. Decimals round half up; times without a zone are UTC."""
+    if source_type == target_type:
+        return value
     if target_type == "timestamp":
-        text = f"CAST({value} AS string)"
-        return f"CASE WHEN {text} RLIKE r'{ISO_8601}' THEN try_cast({text} AS timestamp_ltz) END"
+        return _iso_time(f"trim(CAST({value} AS string))")
+    if source_type == "double" and target_type.startswith("decimal"):
+        precision, scale = target_type.removeprefix("decimal(").removesuffix(")").split(",")
+        return _rounded(value, DecimalType(int(precision), int(scale)))
     return f"try_cast({value} AS {target_type})"
+
+
+def _iso_time(text: str) -> str:
+    """Text must start with a full date: Spark would also take a bare year, or complete a time with today.
+
+    The session is in UTC, so a final 'Z' says nothing, and looking that zone up doubles the cost.
+    """
+    zone_free = f"if(endswith({text}, 'Z'), left({text}, length({text}) - 1), {text})"
+    has_date = f"instr({text}, '-') = 5 AND octet_length({text}) >= 10"
+    return f"CASE WHEN {has_date} THEN try_cast({zone_free} AS timestamp_ltz) END"
+
+
+def _rounded(number: str, target: DecimalType) -> str:
+    """The same result as Spark's cast, which prints the double first; only near a tie is that needed."""
+    digits = min(SAFE_DIGITS, target.precision - 1)
+    units = f"({number} * 1E{target.scale})"
+    is_clear = f"abs({units}) < 1E{digits} AND abs({units} - rint({units})) < 0.49D"
+    exact = f"CAST(bigint(rint({units})) AS decimal({digits + 1})) * 1E-{target.scale}BD"
+    kind = target.simpleString()
+    return f"CASE WHEN {is_clear} THEN CAST({exact} AS {kind}) ELSE try_cast({number} AS {kind}) END"

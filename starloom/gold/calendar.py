@@ -5,15 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starloom.functions.dates import date_key
+from starloom.operators.frames import Tables
 from starloom.operators.uniqueness import require_unique
 from starloom.silver.tables import ORDER_HEADER
 from starloom.sources.table import Notes, Table
-from starloom.sources.warehouse import Tables
 
 CALENDAR = "dim_date"
 MARGIN_DAYS = 365
 
 
+def day_attributes(day: str) -> dict[str, str]:
+    """The calendar's columns as SQL over the date ``day``. Sunday is day 1; weeks are those of ISO 8601."""
+    return {
+        "date_key": date_key(day),
+        "date": day,
+        "year": f"year({day})",
+        "quarter": f"quarter({day})",
+        "month": f"month({day})",
+        "month_name": f"date_format({day}, 'MMMM')",
+        "day": f"day({day})",
+        "day_of_week": f"dayofweek({day})",
+        "week_of_year": f"weekofyear({day})",
+    }
+
+
 def calendar(tables: Tables, margin_days: int = MARGIN_DAYS) -> DataFrame:
     """One row per day around all order, due and ship dates; no rows if there is no order.
 
@@ -23,17 +38,8 @@ def calendar(tables: Tables, margin_days: int = MARGIN_DAYS) -> DataFrame:
         f"to_date(min(least(order_date, due_date, ship_date))) - {margin_days} AS first_day",
         f"to_date(max(greatest(order_date, due_date, ship_date))) + {margin_days} AS last_day",
     )
-    return span.selectExpr("explode(sequence(first_day, last_day)) AS date").selectExpr(
-        f"{date_key('date')} AS date_key",
-        "date",
-        "year(date) AS year",
-        "quarter(date) AS quarter",
-        "month(date) AS month",
-        "date_format(date, 'MMMM') AS month_name",
-        "day(date) AS day",
-        "dayofweek(date) AS day_of_week",
-        "weekofyear(date) AS week_of_year",
-    )
+    days = span.selectExpr("explode(sequence(first_day, last_day)) AS date")
+    return days.selectExpr(*(f"{value} AS {name}" for name, value in day_attributes("date").items()))
 
 
 def load_calendar(tables: Tables, target: Table, notes: Notes | None = None) -> None:

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starloom.gold.versioned import VersionedDimension
+from starloom.operators.frames import Tables
 from starloom.operators.snapshots import Part, current_state
 from starloom.silver import tables as silver
 from starloom.silver.cleaning import SilverTable
 from starloom.sources.catalog import ORIGIN
-from starloom.sources.warehouse import Tables
 
 # Orders in the base currency carry no rate; they point to this member.
 BASE_CURRENCY_ID = -1
+ORDER_CURRENCY_RATE = f"coalesce(currency_rate_id, {BASE_CURRENCY_ID})"
 
 NAME_COLUMNS = ("person_type", "title", "first_name", "middle_name", "last_name", "suffix", "email_promotion")
 DEMOGRAPHIC_COLUMNS = (
@@ -31,77 +32,45 @@ DEMOGRAPHIC_COLUMNS = (
 ADDRESS_COLUMNS = ("address_line_1", "address_line_2", "city", "postal_code")
 STATE_COLUMNS = ("state_province_id", "state_province_code", "state_province_name")
 COUNTRY_COLUMNS = ("country_region_code", "country_region_name")
+SUBCATEGORY_COLUMNS = ("product_subcategory_name", "product_category_id")
 
 
 def _own_columns(table: SilverTable) -> list[str]:
     return [name for name in table.columns if name not in table.key]
 
 
-def _main_part(tables: Tables, table: SilverTable) -> Part:
+def _members(table: SilverTable) -> Part:
     """The table that lists a dimension's members; the dimension takes its columns and its lineage."""
-    return Part(tables[table.name], table.key[0], [*_own_columns(table), *ORIGIN], "own_modified_at")
-
-
-def _email_part(tables: Tables) -> Part:
-    """A person's latest mailbox is the one with the greatest id."""
-    mailboxes = tables[silver.EMAIL_ADDRESS.name].withColumnRenamed("business_entity_id", "person_id")
-    return Part(mailboxes, "person_id", ["email_address"], "email_modified_at", prefer=["email_address_id"])
-
-
-def _last_order_part(tables: Tables) -> Part:
-    """A customer's address is where their order with the greatest id was shipped."""
-    orders = tables[silver.ORDER_HEADER.name].withColumnRenamed("ship_to_address_id", "address_id")
-    return Part(orders, "customer_id", ["address_id"], "order_modified_at", prefer=["sales_order_id"])
-
-
-def _customer_parts(tables: Tables) -> list[Part]:
-    people = tables[silver.PERSON.name].withColumnRenamed("business_entity_id", "person_id")
-    # The dimension shows the ids of the matched state and country, so the pointers get other names.
-    addresses = tables[silver.ADDRESS.name].withColumnRenamed("state_province_id", "in_state")
-    states = tables[silver.STATE_PROVINCE.name].selectExpr(
-        "*", "state_province_id AS in_state", "country_region_code AS in_country"
-    )
-    countries = tables[silver.COUNTRY_REGION.name].selectExpr("*", "country_region_code AS in_country")
-    return [
-        _main_part(tables, silver.CUSTOMER),
-        _last_order_part(tables),
-        Part(addresses, "address_id", [*ADDRESS_COLUMNS, "in_state"], "address_modified_at"),
-        Part(states, "in_state", [*STATE_COLUMNS, "in_country"], "state_modified_at"),
-        Part(countries, "in_country", COUNTRY_COLUMNS, "country_modified_at"),
-        Part(people, "person_id", [*NAME_COLUMNS, *DEMOGRAPHIC_COLUMNS], "person_modified_at"),
-        _email_part(tables),
-    ]
-
-
-def _product_parts(tables: Tables) -> list[Part]:
-    subcategories, categories = tables[silver.PRODUCT_SUBCATEGORY.name], tables[silver.PRODUCT_CATEGORY.name]
-    subcategory_columns = ["product_subcategory_name", "product_category_id"]
-    return [
-        _main_part(tables, silver.PRODUCT),
-        Part(subcategories, "product_subcategory_id", subcategory_columns, "subcategory_modified_at"),
-        Part(categories, "product_category_id", ["product_category_name"], "category_modified_at"),
-    ]
+    return Part(table.name, table.key[0], [*_own_columns(table), *ORIGIN], "own_modified_at")
 
 
 def _product_attributes() -> list[str]:
     own = _own_columns(silver.PRODUCT)
     split = own.index("product_subcategory_id") + 1
-    return [*own[:split], "product_subcategory_name", "product_category_id", "product_category_name", *own[split:]]
+    return [*own[:split], *SUBCATEGORY_COLUMNS, "product_category_name", *own[split:]]
 
 
-PRODUCT = VersionedDimension(
-    name="dim_product",
-    business_key="product_id",
-    surrogate_key="product_key",
-    attributes=_product_attributes(),
-    inputs=(silver.PRODUCT.name, silver.PRODUCT_SUBCATEGORY.name, silver.PRODUCT_CATEGORY.name, silver.ORDER_DETAIL.name),
-    parts=_product_parts,
-    mentioned_in=silver.ORDER_DETAIL.name,
+# A customer's address is where their order with the greatest id was shipped.
+LAST_ORDER = Part(
+    silver.ORDER_HEADER.name,
+    key="customer_id",
+    columns=["address_id"],
+    changed_at="order_modified_at",
+    prefer=["sales_order_id"],
+    derived={"address_id": "ship_to_address_id"},
+)
+# A person's latest mailbox is the one with the greatest id.
+LAST_MAILBOX = Part(
+    silver.EMAIL_ADDRESS.name,
+    key="person_id",
+    columns=["email_address"],
+    changed_at="email_modified_at",
+    prefer=["email_address_id"],
+    derived={"person_id": "business_entity_id"},
 )
 
 CUSTOMER = VersionedDimension(
     name="dim_customer",
-    business_key="customer_id",
     surrogate_key="customer_key",
     attributes=(
         *_own_columns(silver.CUSTOMER),
@@ -113,38 +82,69 @@ CUSTOMER = VersionedDimension(
         *STATE_COLUMNS,
         *COUNTRY_COLUMNS,
     ),
-    inputs=(
-        silver.CUSTOMER.name,
-        silver.PERSON.name,
-        silver.EMAIL_ADDRESS.name,
-        silver.ADDRESS.name,
-        silver.STATE_PROVINCE.name,
-        silver.COUNTRY_REGION.name,
-        silver.ORDER_HEADER.name,
+    parts=(
+        _members(silver.CUSTOMER),
+        LAST_ORDER,
+        # The dimension shows the ids of the matched state and country, so the pointers get other names.
+        Part(
+            silver.ADDRESS.name,
+            key="address_id",
+            columns=[*ADDRESS_COLUMNS, "in_state"],
+            changed_at="address_modified_at",
+            derived={"in_state": "state_province_id"},
+        ),
+        Part(
+            silver.STATE_PROVINCE.name,
+            key="in_state",
+            columns=[*STATE_COLUMNS, "in_country"],
+            changed_at="state_modified_at",
+            derived={"in_state": "state_province_id", "in_country": "country_region_code"},
+        ),
+        Part(
+            silver.COUNTRY_REGION.name,
+            key="in_country",
+            columns=COUNTRY_COLUMNS,
+            changed_at="country_modified_at",
+            derived={"in_country": "country_region_code"},
+        ),
+        Part(
+            silver.PERSON.name,
+            key="person_id",
+            columns=[*NAME_COLUMNS, *DEMOGRAPHIC_COLUMNS],
+            changed_at="person_modified_at",
+            derived={"person_id": "business_entity_id"},
+        ),
+        LAST_MAILBOX,
+    ),
+)
+
+PRODUCT = VersionedDimension(
+    name="dim_product",
+    surrogate_key="product_key",
+    attributes=_product_attributes(),
+    parts=(
+        _members(silver.PRODUCT),
+        Part(silver.ORDER_DETAIL.name, "product_id"),
+        Part(silver.PRODUCT_SUBCATEGORY.name, "product_subcategory_id", SUBCATEGORY_COLUMNS, "subcategory_modified_at"),
+        Part(silver.PRODUCT_CATEGORY.name, "product_category_id", ["product_category_name"], "category_modified_at"),
     ),
-    parts=_customer_parts,
-    mentioned_in=silver.ORDER_HEADER.name,
 )
 
 CURRENCY = VersionedDimension(
     name="dim_currency",
-    business_key="currency_rate_id",
     surrogate_key="currency_key",
     attributes=_own_columns(silver.CURRENCY_RATE),
-    inputs=(silver.CURRENCY_RATE.name, silver.ORDER_HEADER.name),
-    parts=lambda tables: [_main_part(tables, silver.CURRENCY_RATE)],
-    mentioned_in=silver.ORDER_HEADER.name,
-    default_id=BASE_CURRENCY_ID,
+    parts=(
+        _members(silver.CURRENCY_RATE),
+        Part(silver.ORDER_HEADER.name, "currency_rate_id", derived={"currency_rate_id": ORDER_CURRENCY_RATE}),
+    ),
 )
 
 TERRITORY = VersionedDimension(
     name="dim_sales_territory",
-    business_key="territory_id",
     surrogate_key="sales_territory_key",
     attributes=_own_columns(silver.TERRITORY),
-    inputs=(silver.TERRITORY.name, silver.ORDER_HEADER.name),
-    parts=lambda tables: [_main_part(tables, silver.TERRITORY)],
-    mentioned_in=silver.ORDER_HEADER.name,
+    parts=(_members(silver.TERRITORY), Part(silver.ORDER_HEADER.name, "territory_id")),
 )
 
 VERSIONED_DIMENSIONS = {dimension.name: dimension for dimension in (CUSTOMER, PRODUCT, CURRENCY, TERRITORY)}
@@ -152,7 +152,8 @@ VERSIONED_DIMENSIONS = {dimension.name: dimension for dimension in (CUSTOMER, PR
 
 def latest_contact(tables: Tables) -> DataFrame:
     """Each customer's latest e-mail address and ship-to address, with when either last changed."""
-    parts = [_main_part(tables, silver.CUSTOMER), _last_order_part(tables), _email_part(tables)]
-    return current_state(parts).selectExpr(
+    account = Part(silver.CUSTOMER.name, "customer_id", ["person_id"], "account_modified_at")
+    on_file = current_state(tables, [account, LAST_ORDER, LAST_MAILBOX]).where("account_modified_at IS NOT NULL")
+    return on_file.selectExpr(
         "customer_id", "person_id", "email_address", "email_modified_at", "address_id", "order_modified_at"
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -10,14 +10,12 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.keys import surrogate_key
 from starloom.functions.sql import literal, quoted
-from starloom.operators.expectations import keep_passing, present
-from starloom.operators.frames import opaque, stack
+from starloom.operators.frames import Tables
 from starloom.operators.history import INTERVAL, IS_CURRENT, holding_from, merge_states, to_versions
-from starloom.operators.snapshots import Part, current_state, missing_members, snapshot_time, states_over_time
+from starloom.operators.snapshots import Part, current_state, narrowed, states_over_time
 from starloom.operators.uniqueness import require_unique
 from starloom.sources.catalog import LINEAGE, ORIGIN, STAMP_PROCESSING
 from starloom.sources.table import Notes, Table
-from starloom.sources.warehouse import Tables
 
 # A placeholder has this change time, and this word in place of it in its surrogate key.
 PLACEHOLDER_MODIFIED_AT = datetime(1900, 1, 1, tzinfo=timezone.utc)
@@ -26,60 +24,62 @@ PLACEHOLDER_KEY_PART = "inferred"
 
 @dataclass(frozen=True, eq=False)
 class VersionedDimension:
-    """A Type 2 dimension, assembled by ``parts`` from the cleaned tables named in ``inputs``.
+    """A Type 2 dimension, assembled from cleaned tables by ``parts``.
 
-    An id that ``mentioned_in`` uses before its own row has arrived gets a placeholder, so that no
-    sale waits for its dimensions. A null id there stands for ``default_id``, if there is one.
+    An id that sales use before its own row has arrived gets a placeholder, so that no sale waits
+    for its dimensions. The real row later starts the member's next version.
     """
 
     name: str
-    business_key: str
     surrogate_key: str
     attributes: Sequence[str]
-    inputs: Sequence[str]
-    parts: Callable[[Tables], Sequence[Part]]
-    mentioned_in: str
-    default_id: int | None = None
+    parts: Sequence[Part]
+
+    @property
+    def business_key(self) -> str:
+        """The id that a member keeps over all its versions."""
+        return self.parts[0].key
+
+    @property
+    def inputs(self) -> list[str]:
+        """The cleaned tables that can change the dimension."""
+        return [part.table for part in self.parts]
 
     @property
     def untracked(self) -> tuple[str, ...]:
         """The columns that are updated in place instead of starting a version."""
         return (self.surrogate_key, "is_late_arriving", *LINEAGE)
 
-    @property
-    def mentioned_id(self) -> str:
-        """SQL for the member that a sales row points to."""
-        if self.default_id is None:
-            return self.business_key
-        return f"coalesce({self.business_key}, {self.default_id}) AS {self.business_key}"
-
     def snapshot(self, tables: Tables) -> DataFrame:
         """Every member as of all delivered rows, placeholders included."""
-        parts = self.parts(tables)
-        missing = self._missing(tables, parts, seen_at="0").drop(*INTERVAL)
-        return self._staged(current_state(parts), missing, parts)
+        return self._staged(current_state(tables, self.parts))
 
-    def states(self, tables: Tables, since: datetime | None = None) -> DataFrame:
+    def snapshots(self, tables: Tables, since: datetime | None = None) -> DataFrame:
         """The snapshots after all extracts from ``since`` on, as intervals in which a member stood still."""
-        parts = self.parts(tables)
-        missing = self._missing(tables, parts, seen_at=snapshot_time(since))
-        return self._staged(states_over_time(parts, since), missing, parts, *INTERVAL)
+        return self._staged(states_over_time(tables, self.parts, since), *INTERVAL)
 
     def history(self, tables: Tables, since: datetime | None = None) -> DataFrame:
         """One row per version, as if a snapshot had been merged after every extract from ``since`` on."""
-        return to_versions(self.states(tables, since), [self.business_key], self.untracked)
+        return to_versions(self.snapshots(tables, since), [self.business_key], self.untracked)
+
+    def attribute_history(self, tables: Tables, attributes: Collection[str]) -> DataFrame:
+        """Only what ``attributes`` were over time, without reading the tables that add nothing to them.
 
-    def load_snapshot(self, tables: Tables, target: Table, taken_at: datetime, notes: Notes | None = None) -> None:
-        """Merge one snapshot of all delivered rows into the stored history."""
+        An as-of lookup finds the same values here as in the whole history.
+        """
+        return states_over_time(tables, narrowed(self.parts, attributes))
+
+    def merge_snapshot(self, tables: Tables, target: Table, taken_at: datetime, notes: Notes | None = None) -> None:
+        """Merge one snapshot of all delivered rows into the stored history. Doing so again changes nothing."""
         states = holding_from(self.snapshot(tables), taken_at)
         self._store(self._merged(target, states, taken_at) if target.exists() else states, target, notes)
 
-    def load_snapshots(
+    def merge_snapshots(
         self, tables: Tables, target: Table, since: datetime | None = None, notes: Notes | None = None
     ) -> None:
-        """Merge the snapshot of every extract from ``since`` on into the stored history, in one pass."""
+        """Merge the snapshot of each extract from ``since`` on into the stored history, all in one pass."""
         if since and target.exists():
-            self._store(self._merged(target, self.states(tables, since), since), target, notes)
+            self._store(self._merged(target, self.snapshots(tables, since), since), target, notes)
         else:
             self._store(self.history(tables, since), target, notes)
 
@@ -89,28 +89,18 @@ class VersionedDimension:
     def _store(self, history: DataFrame, target: Table, notes: Notes | None) -> None:
         target.replace(history, notes, lambda rows: require_unique(rows, [self.business_key], self.name, IS_CURRENT))
 
-    def _missing(self, tables: Tables, parts: Sequence[Part], seen_at: str) -> DataFrame:
-        mentions = tables[self.mentioned_in].selectExpr(self.mentioned_id, "extracted_at")
-        return missing_members(parts[0].rows, mentions, self.business_key, seen_at)
-
-    def _staged(self, known: DataFrame, missing: DataFrame, parts: Sequence[Part], *interval: str) -> DataFrame:
-        last_change = f"greatest({', '.join(part.changed_at for part in parts)}, NULL)"
-        members = stack(
-            [
-                known.selectExpr("*", "false AS is_late_arriving", f"{last_change} AS modified_at"),
-                missing.selectExpr("*", "true AS is_late_arriving", f"{literal(PLACEHOLDER_MODIFIED_AT)} AS modified_at"),
-            ]
-        )
-        stamp = f"if(is_late_arriving, {literal(PLACEHOLDER_KEY_PART)}, CAST(modified_at AS string))"
-        keyed = members.selectExpr(
+    def _staged(self, members: DataFrame, *interval: str) -> DataFrame:
+        """Members in the dimension's layout. A sale without an id names no member; all others get a key and a time."""
+        is_placeholder = f"{self.parts[0].changed_at} IS NULL"
+        last_change = f"greatest({', '.join(part.changed_at for part in self.parts if part.changed_at)}, NULL)"
+        stamp = f"coalesce(CAST({last_change} AS string), {literal(PLACEHOLDER_KEY_PART)})"
+        return members.where(f"{self.business_key} IS NOT NULL").selectExpr(
             self.business_key,
             f"{surrogate_key(self.business_key, stamp, namespace=self.name)} AS {self.surrogate_key}",
             *map(quoted, self.attributes),
-            "is_late_arriving",
-            "modified_at",
+            f"{is_placeholder} AS is_late_arriving",
+            f"coalesce({last_change}, {literal(PLACEHOLDER_MODIFIED_AT)}) AS modified_at",
             *interval,
             *ORIGIN,
             STAMP_PROCESSING,
         )
-        identity = (self.business_key, self.surrogate_key, "modified_at")
-        return keep_passing(opaque(keyed, identity), present(*identity))

@@ -2,121 +2,141 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.display import full_name, label
-from starloom.gold.calendar import CALENDAR
+from starloom.functions.display import UNKNOWN, full_name, label
+from starloom.gold.calendar import CALENDAR, day_attributes
 from starloom.gold.dimensions import CURRENCY, CUSTOMER, PRODUCT, TERRITORY, VERSIONED_DIMENSIONS
-from starloom.gold.fact import BUSINESS_ID_OF, DATE_ROLES, GRAIN
+from starloom.gold.fact import DIMENSION_KEYS, FACT, GRAIN, fact_rows
 from starloom.gold.promotion import PROMOTION
 from starloom.marts.measures import RATIOS
+from starloom.operators.frames import Tables
 from starloom.operators.joins import as_of, lookup
 from starloom.sources.catalog import STAMP_PROCESSING
-from starloom.sources.warehouse import Tables
 
 ORDER_LINES = "bi_sales_order_line"
+ALL_DIMENSIONS = (*VERSIONED_DIMENSIONS, PROMOTION, CALENDAR)
 BASE_CURRENCY = "Base"
+NAME_PARTS = ("first_name", "middle_name", "last_name")
+
+
+class Label(NamedTuple):
+    """A text column of the mart: its SQL over a dimension, and the attributes which that SQL reads."""
+
+    sql: str
+    attributes: tuple[str, ...]
+
 
-# What each dimension adds to the mart: the column, with its SQL over the dimension.
-SHOWN = {
+def _shown(attribute: str, default: str = UNKNOWN) -> Label:
+    return Label(label(attribute, default), (attribute,))
+
+
+# What each dimension adds to the mart besides its keys.
+LABELS = {
     PRODUCT.name: {
-        "product_key": "product_key",
-        "product_id": "product_id",
-        "product_name": label("product_name"),
-        "product_category_name": label("product_category_name"),
-        "product_subcategory_name": label("product_subcategory_name"),
-        "product_line": label("product_line"),
-        "product_class": label("class"),
-        "product_style": label("style"),
-        "product_color": label("color"),
+        "product_name": _shown("product_name"),
+        "product_category_name": _shown("product_category_name"),
+        "product_subcategory_name": _shown("product_subcategory_name"),
+        "product_line": _shown("product_line"),
+        "product_class": _shown("class"),
+        "product_style": _shown("style"),
+        "product_color": _shown("color"),
     },
     CUSTOMER.name: {
-        "customer_key": "customer_key",
-        "customer_id": "customer_id",
-        "customer_name": label(full_name("first_name", "middle_name", "last_name")),
-        "yearly_income": label("yearly_income"),
-        "education": label("education"),
-        "occupation": label("occupation"),
-        "gender": label("gender"),
-        "marital_status": label("marital_status"),
-        "home_owner_flag": label("home_owner_flag"),
-        "commute_distance": label("commute_distance"),
-        "customer_city": label("city"),
-        "customer_state_province": label("state_province_name"),
-        "customer_country_region": label("country_region_name"),
+        "customer_name": Label(label(full_name(*NAME_PARTS)), NAME_PARTS),
+        "yearly_income": _shown("yearly_income"),
+        "education": _shown("education"),
+        "occupation": _shown("occupation"),
+        "gender": _shown("gender"),
+        "marital_status": _shown("marital_status"),
+        "home_owner_flag": _shown("home_owner_flag"),
+        "commute_distance": _shown("commute_distance"),
+        "customer_city": _shown("city"),
+        "customer_state_province": _shown("state_province_name"),
+        "customer_country_region": _shown("country_region_name"),
     },
     PROMOTION: {
-        "promotion_key": "promotion_key",
-        "special_offer_id": "special_offer_id",
-        "promotion_description": label("description"),
-        "promotion_type": label("promotion_type"),
-        "promotion_category": label("promotion_category"),
+        "promotion_description": _shown("description"),
+        "promotion_type": _shown("promotion_type"),
+        "promotion_category": _shown("promotion_category"),
     },
     CURRENCY.name: {
-        "currency_key": "currency_key",
-        "currency_rate_id": "currency_rate_id",
-        "from_currency_code": label("from_currency_code", BASE_CURRENCY),
-        "to_currency_code": label("to_currency_code", BASE_CURRENCY),
+        "from_currency_code": _shown("from_currency_code", BASE_CURRENCY),
+        "to_currency_code": _shown("to_currency_code", BASE_CURRENCY),
     },
     TERRITORY.name: {
-        "sales_territory_key": "sales_territory_key",
-        "territory_id": "territory_id",
-        "territory_name": label("territory_name"),
-        "territory_group": label("territory_group"),
-        "territory_country_region_code": label("country_region_code"),
+        "territory_name": _shown("territory_name"),
+        "territory_group": _shown("territory_group"),
+        "territory_country_region_code": _shown("country_region_code"),
     },
 }
-ORDER_DATE_PARTS = {f"order_{part}": part for part in ("year", "quarter", "month", "month_name")}
+# The three roles of the calendar: each date key, with the mart's columns and the calendar's behind them.
+DATE_LABELS = {
+    "order_date_key": {f"order_{part}": part for part in ("date", "year", "quarter", "month", "month_name")},
+    "due_date_key": {"due_date": "date"},
+    "ship_date_key": {"ship_date": "date"},
+}
 # The fact's amounts, with the names that the marts give them.
 AMOUNT_NAMES = {
     "sales_amount_before_discount": "gross_sales_amount",
     "sales_amount": "net_sales_amount",
     "discount_amount": "discount_amount",
 }
-ALL_DIMENSIONS = (*VERSIONED_DIMENSIONS, PROMOTION, CALENDAR)
+LINE_MEASURES = ("order_quantity", "unit_price", *AMOUNT_NAMES.values(), f"{RATIOS['discount_rate']} AS discount_rate")
 
 
-def order_line_mart(fact: DataFrame, tables: Tables, dimensions: Collection[str] = ALL_DIMENSIONS) -> DataFrame:
+def order_line_mart(star_schema: Tables) -> DataFrame:
     """One row per fact row, with the labels that were in force when it was ordered.
 
     Versions are found by id and order time, as the fact found them. A join on the surrogate key
     would double the lines of versions that share one, and would carry five long hashes through
-    every shuffle. Name fewer ``dimensions`` to get the same rows without the others' labels.
+    every shuffle. The two dimensions that grow are joined first, while the rows are still narrow.
     """
-    lines = fact.drop(*BUSINESS_ID_OF)
-    # The two dimensions that grow come first, while the rows that may have to be shuffled are narrow.
-    for name in ALL_DIMENSIONS:
-        if name in dimensions:
-            lines = _with_dimension(lines, name, tables[name])
-    layout = (
+    lines = star_schema[FACT].drop(*(keys.surrogate for keys in DIMENSION_KEYS.values()))
+    for name in (*VERSIONED_DIMENSIONS, PROMOTION):
+        lines = _with_labels(lines, name, star_schema[name], LABELS[name], DIMENSION_KEYS[name].surrogate)
+    days = star_schema[CALENDAR]
+    for key, parts in DATE_LABELS.items():
+        in_role = days.selectExpr(f"date_key AS {key}", *(f"{part} AS {column}" for column, part in parts.items()))
+        lines = lookup(lines, in_role, [key])
+    return lines.withColumnsRenamed(AMOUNT_NAMES).selectExpr(
         *GRAIN,
         "sales_order_number",
-        *(column for columns in SHOWN.values() for column in columns),
-        *("order_date_key", "order_date", *ORDER_DATE_PARTS, "due_date_key", "due_date", "ship_date_key", "ship_date"),
-    )
-    present = set(lines.columns)
-    return lines.withColumnsRenamed(AMOUNT_NAMES).selectExpr(
-        *(column for column in layout if column in present),
-        "order_quantity",
-        "unit_price",
-        *AMOUNT_NAMES.values(),
-        f"{RATIOS['discount_rate']} AS discount_rate",
+        *(column for name, labels in LABELS.items() for column in (*DIMENSION_KEYS[name], *labels)),
+        *(column for key, parts in DATE_LABELS.items() for column in (key, *parts)),
+        *LINE_MEASURES,
         "modified_at",
         STAMP_PROCESSING,
     )
 
 
-def _with_dimension(lines: DataFrame, name: str, members: DataFrame) -> DataFrame:
-    if name == CALENDAR:
-        for role in DATE_ROLES:
-            parts = [f"{part} AS {column}" for column, part in ORDER_DATE_PARTS.items() if role == "order_date"]
-            days = members.selectExpr(f"date_key AS {role}_key", f"date AS {role}", *parts)
-            lines = lookup(lines, days, [f"{role}_key"])
-        return lines
-    key = "special_offer_id" if name == PROMOTION else VERSIONED_DIMENSIONS[name].business_key
-    shown = [f"{value} AS {column}" for column, value in SHOWN[name].items() if column != key]
-    if name == PROMOTION:
-        return lookup(lines, members.selectExpr(key, *shown), [key])
-    return as_of(lines, members, key, "ordered_at", shown)
+def narrow_order_lines(tables: Tables, columns: Collection[str]) -> DataFrame:
+    """The mart's rows with their ids, measures and only the labels and order-date parts among ``columns``.
+
+    They come straight from the cleaned tables and the promotions. No surrogate key is worked out,
+    and a table that adds nothing to these columns is never read.
+    """
+    lines = fact_rows(tables, with_keys=False)
+    for name in (*VERSIONED_DIMENSIONS, PROMOTION):
+        if wanted := {column: shown for column, shown in LABELS[name].items() if column in columns}:
+            attributes = [attribute for shown in wanted.values() for attribute in shown.attributes]
+            dimension = VERSIONED_DIMENSIONS.get(name)
+            members = dimension.attribute_history(tables, attributes) if dimension else tables[name]
+            lines = _with_labels(lines, name, members, wanted)
+    day = day_attributes("to_date(ordered_at)")
+    dates = {column: f"{day[part]} AS {column}" for column, part in DATE_LABELS["order_date_key"].items()}
+    ids = (*GRAIN, *(keys.business for keys in DIMENSION_KEYS.values()))
+    return lines.withColumnsRenamed(AMOUNT_NAMES).selectExpr(
+        *(dates.get(column, column) for column in dict.fromkeys([*ids, *columns])), *LINE_MEASURES
+    )
+
+
+def _with_labels(lines: DataFrame, name: str, members: DataFrame, labels: Mapping[str, Label], *keys: str) -> DataFrame:
+    business_key = DIMENSION_KEYS[name].business
+    added = [*keys, *(f"{shown.sql} AS {column}" for column, shown in labels.items())]
+    if name in VERSIONED_DIMENSIONS:
+        return as_of(lines, members, business_key, "ordered_at", added)
+    return lookup(lines, members.selectExpr(business_key, *added), [business_key])

@@ -22,7 +22,7 @@ def conform(raw: DataFrame, columns: Mapping[str, str], renamed: Mapping[str, st
 
     def converted(name: str, target_type: str) -> str:
         value, raw_type = found.get(name, ("NULL", "void"))
-        return f"{value if raw_type == target_type else lenient_cast(value, target_type)} AS {quoted(name)}"
+        return f"{lenient_cast(value, raw_type, target_type)} AS {quoted(name)}"
 
     return raw.selectExpr(*(converted(name, target_type) for name, target_type in columns.items()))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from typing import Any
+from typing import Any, Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,12 @@ from pyspark.sql.types import StructType
 from starloom.functions.sql import literal, quoted, struct_of
 
 
+class Tables(Protocol):
+    """Anything that gives tables by name: a stored warehouse, computed views or a plain dict."""
+
+    def __getitem__(self, name: str) -> DataFrame: ...
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

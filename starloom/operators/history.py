@@ -43,12 +43,18 @@ def to_versions(states: DataFrame, keys: Sequence[str], untracked: Sequence[str]
     last state. A key has at most one state per snapshot, which bounds the window.
     """
     in_time = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY start_at)"
-    tracked = struct_of(tracked_columns(states, keys, untracked))
-    goes_on = f"coalesce(lead(start_at) {in_time} = end_at AND lead({tracked}) {in_time} = {tracked}, false)"
-    linked = states.selectExpr("*", f"{goes_on} AS goes_on")
-    opened = linked.selectExpr("*", f"if(lag(goes_on) {in_time}, NULL, start_at) AS opens_at")
-    columns = (f"max(opens_at) {in_time} AS start_at" if name == "start_at" else quoted(name) for name in states.columns)
-    return opened.selectExpr(*columns, "goes_on").where("NOT goes_on").drop("goes_on")
+    tracked = tracked_columns(states, keys, untracked)
+    others = [quoted(name) for name in states.columns if name not in tracked]
+    linked = states.selectExpr(*others, f"{struct_of(tracked)} AS tracked").selectExpr(
+        "*",
+        f"min(start_at) {in_time} AS first_start",
+        f"lead(start_at) {in_time} AS next_start",
+        f"lead(tracked) {in_time} = tracked AS next_is_equal",
+    )
+    last_states = linked.where("(next_is_equal AND next_start = end_at) IS NOT TRUE")
+    values = {name: f"tracked.{quoted(name)}" for name in tracked}
+    values["start_at"] = f"coalesce(lag(next_start) {in_time}, first_start) AS start_at"
+    return last_states.selectExpr(*(values.get(name, quoted(name)) for name in states.columns))
 
 
 def as_it_stood(history: DataFrame, before: datetime) -> DataFrame:

@@ -9,29 +9,33 @@ from pyspark.sql import functions as F
 
 from starloom.functions.sql import quoted, struct_of
 
-# What makes one delivered row newer than another, most significant first.
+# What makes one delivered row newer than another, most significant first. Rows that tie are copies.
 RECENCY = ("modified_at", "extracted_at", "record_no")
 
 
-def newest_row(order: Sequence[str], columns: Sequence[str]) -> str:
-    """An SQL aggregate: ``order`` and ``columns`` of the group's greatest row, as one struct.
+def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = RECENCY) -> DataFrame:
+    """One row per key: the greatest by ``order``, with all its values, nulls included.
 
-    All values come from that one row, nulls included. Rows that tie on ``order`` are told apart
-    by their other values, so the choice never depends on partitioning or on a retried task.
+    Spark plans the filter on the row number as a group limit on both sides of the shuffle. Each
+    task therefore sends one row per key, and a key with very many versions costs no more than others.
     """
-    return f"max({struct_of(dict.fromkeys([*order, *columns]))})"
+    newest_first = ", ".join(f"{quoted(name)} DESC" for name in order)
+    age = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {newest_first})"
+    return rows.selectExpr("*", f"{age} AS recency_rank").where("recency_rank = 1").drop("recency_rank")
 
 
-def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = RECENCY, **aggregates: str) -> DataFrame:
-    """One row per key: the greatest by ``order``, plus any named SQL ``aggregates`` over all its rows.
+def newest_row(columns: Sequence[str], order: Sequence[str] = RECENCY) -> str:
+    """An SQL aggregate for the group's greatest row: a struct of ``order`` and, as ``row``, of ``columns``.
 
-    This is an aggregation, not a window, so each task reduces its own rows before the shuffle
-    and a key with very many versions costs no more than any other.
+    The greatest of several such structs is again the newest, so results can be combined further.
     """
+    return f"max(struct({', '.join(map(quoted, order))}, {struct_of(columns)} AS row))"
+
+
+def newest_with_version_count(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``newest``, with ``version_count``: how many distinct records were delivered for the key."""
     values = [name for name in rows.columns if name not in keys]
     grouped = rows.groupBy(*keys).agg(
-        F.expr(f"{newest_row(order, values)} AS newest"),
-        *(F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()),
+        F.expr(f"{newest_row(values)} AS newest"), F.expr("count(DISTINCT record_no) AS version_count")
     )
-    unpacked = (quoted(name) if name in keys else f"newest.{quoted(name)}" for name in rows.columns)
-    return grouped.selectExpr(*unpacked, *aggregates)
+    return grouped.selectExpr(*keys, "newest.row.*", "version_count")

@@ -10,88 +10,131 @@ only after that, so none holds more rows than there are extracts, however hot a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.sql import literal
+from starloom.functions.sql import literal, quoted
+from starloom.operators.frames import Tables, stack
 from starloom.operators.joins import lookup
 from starloom.operators.latest import RECENCY, newest_row
 
 
 @dataclass(frozen=True)
 class Part:
-    """One table's share in an entity. The first part defines the entities; the others are looked up.
+    """One table's share in an entity.
 
-    ``key`` is also the name of the earlier part's column that points here. The newest row of a key
-    supplies ``columns``, except that a greater value in ``prefer`` beats a newer row. The column
-    ``changed_at`` of the result is the greatest ``modified_at`` among all the key's rows.
+    The first part holds the entities' own rows. Parts that follow it under the same ``key`` add to
+    them; a key that only they have is an entity too, with nulls throughout until its own row comes.
+    The remaining parts are looked up through the earlier column that has the name of their ``key``.
+
+    A key's newest row supplies ``columns``, except that a greater value in ``prefer`` beats a newer
+    row. ``changed_at`` names a further column: the greatest ``modified_at`` of all the key's rows.
+    ``derived`` gives SQL for any of these names that the table itself lacks.
     """
 
-    rows: DataFrame
+    table: str
     key: str
-    columns: Sequence[str]
-    changed_at: str
+    columns: Sequence[str] = ()
+    changed_at: str | None = None
     prefer: Sequence[str] = ()
+    derived: Mapping[str, str] = field(default_factory=dict)
+
+
+def narrowed(parts: Sequence[Part], columns: Collection[str]) -> list[Part]:
+    """The least that ``parts`` must read to give ``columns`` for the same entities."""
+    needed, kept = set(columns), []
+    for part in reversed(parts):
+        used = [name for name in part.columns if name in needed]
+        if used or part.key == parts[0].key:
+            kept.append(replace(part, columns=used, changed_at=part.changed_at if part is parts[0] else None))
+            needed.add(part.key)
+    return kept[::-1]
 
 
-def snapshot_time(since: datetime | None) -> str:
-    """SQL for the first snapshot that sees a row, when no snapshot is taken before ``since``."""
-    return f"greatest(extracted_at, {literal(since)})" if since else "extracted_at"
+def current_state(tables: Tables, parts: Sequence[Part]) -> DataFrame:
+    """One row per entity, with the columns of all parts; null where nothing matches."""
 
+    def described(group: Sequence[Part]) -> DataFrame:
+        shares = (_reduced(tables, part) for part in group)
+        return reduce(lambda left, right: left.join(right, group[0].key, "full"), shares)
 
-def current_state(parts: Sequence[Part]) -> DataFrame:
-    """One row per key of the first part, with the columns of all parts; null where nothing matches."""
-    entities, *details = (_unpacked(_reduced(part, part.rows), part) for part in parts)
-    for part, detail in zip(parts[1:], details, strict=True):
-        entities = lookup(entities, detail, [part.key])
+    own, *looked_up = _by_key(parts)
+    entities = described(own).selectExpr(own[0].key, f"{_own_state(own)} AS state").selectExpr(own[0].key, "state.*")
+    for group in looked_up:
+        entities = lookup(entities, described(group).selectExpr(group[0].key, *_values(group)), [group[0].key])
     return entities
 
 
-def states_over_time(parts: Sequence[Part], since: datetime | None = None) -> DataFrame:
+def states_over_time(tables: Tables, parts: Sequence[Part], since: datetime | None = None) -> DataFrame:
     """``current_state`` after every extract from ``since`` on, as rows with ``start_at`` and ``end_at``.
 
     An entity's intervals touch each other and its last is open. Neighbours may hold equal values.
     """
-    entities = _timeline(parts[0], since).selectExpr(parts[0].key, "state.*", "start_at", "end_at")
-    for part in parts[1:]:
-        entities = _overlay(entities, _timeline(part, since), part.key)
+    seen_at = f"greatest(extracted_at, {literal(since)})" if since else "extracted_at"
+
+    def timeline(group: Sequence[Part], state: str) -> DataFrame:
+        return _timeline(stack(_reduced(tables, part, seen_at) for part in group), group, state)
+
+    own, *looked_up = _by_key(parts)
+    entities = timeline(own, _own_state(own)).selectExpr(own[0].key, "state.*", "start_at", "end_at")
+    for group in looked_up:
+        entities = _overlay(entities, timeline(group, _state(group)), group[0].key)
     return entities
 
 
-def _reduced(part: Part, rows: DataFrame, *within: str) -> DataFrame:
-    return rows.groupBy(part.key, *within).agg(
-        F.expr(f"{newest_row([*part.prefer, *RECENCY], part.columns)} AS newest"),
-        F.expr(f"max(modified_at) AS {part.changed_at}"),
-    )
+def _by_key(parts: Sequence[Part]) -> list[list[Part]]:
+    return [list(group) for _, group in groupby(parts, key=lambda part: part.key)]
+
+
+def _aggregates(part: Part) -> dict[str, str]:
+    """What is kept of a key's rows. Both are maxima, so they can be carried forward in time by ``max``."""
+    newest = {f"newest_{part.table}": newest_row(part.columns, [*part.prefer, *RECENCY])} if part.columns else {}
+    return newest | ({part.changed_at: "max(modified_at)"} if part.changed_at else {})
+
 
+def _reduced(tables: Tables, part: Part, seen_at: str | None = None) -> DataFrame:
+    """One row per key or, given SQL for the snapshot that first sees a row, per key and ``start_at``."""
+    sql = {**part.derived, "start_at": seen_at}
+    groups = [part.key, "start_at"] if seen_at else [part.key]
+    names = (*groups, *part.columns, *part.prefer, *RECENCY)
+    rows = tables[part.table].selectExpr(*(f"{sql.get(name, quoted(name))} AS {quoted(name)}" for name in names))
+    if aggregates := _aggregates(part):
+        return rows.groupBy(*groups).agg(*(F.expr(f"{value} AS {name}") for name, value in aggregates.items()))
+    if seen_at:
+        return rows.groupBy(part.key).agg(F.expr("min(start_at) AS start_at"))
+    return rows.select(part.key).distinct()
 
-def _values(part: Part) -> list[str]:
-    return [*(f"newest.`{name}` AS `{name}`" for name in part.columns), part.changed_at]
 
+def _values(group: Sequence[Part]) -> list[str]:
+    columns = [f"newest_{part.table}.row.{name} AS {name}" for part in group for name in map(quoted, part.columns)]
+    return columns + [part.changed_at for part in group if part.changed_at]
 
-def _unpacked(reduced: DataFrame, part: Part) -> DataFrame:
-    return reduced.selectExpr(part.key, *_values(part))
 
+def _state(group: Sequence[Part]) -> str:
+    return f"struct({', '.join(_values(group))})"
 
-def _timeline(part: Part, since: datetime | None) -> DataFrame:
+
+def _own_state(group: Sequence[Part]) -> str:
+    return f"if({group[0].changed_at} IS NULL, NULL, {_state(group)})"
+
+
+def _timeline(delivered: DataFrame, group: Sequence[Part], state: str) -> DataFrame:
     """One row per key and change: the struct ``state``, its interval, and whether it is the key's first."""
-    in_time = f"OVER (PARTITION BY {part.key} ORDER BY start_at)"
-    delivered = _reduced(part, part.rows.selectExpr("*", f"{snapshot_time(since)} AS start_at"), "start_at")
-    so_far = delivered.selectExpr(
-        part.key,
-        "start_at",
-        f"max(newest) {in_time} AS newest",
-        f"max({part.changed_at}) {in_time} AS {part.changed_at}",
-    )
-    states = so_far.selectExpr(part.key, "start_at", f"struct({', '.join(_values(part))}) AS state")
-    changes = states.selectExpr("*", f"lag(state) {in_time} AS before").where("NOT (state <=> before)")
-    return changes.selectExpr(
-        part.key, "state", "start_at", f"lead(start_at) {in_time} AS end_at", "before IS NULL AS is_first"
+    key = group[0].key
+    in_time = f"OVER (PARTITION BY {key} ORDER BY start_at)"
+    carried = (f"max({name}) {in_time} AS {name}" for part in group for name in _aggregates(part))
+    states = delivered.selectExpr(key, "start_at", *carried).selectExpr(key, "start_at", f"{state} AS state")
+    compared = states.selectExpr(
+        "*", f"row_number() {in_time} = 1 AS is_first", f"state <=> lag(state) {in_time} AS is_repeat"
     )
+    changes = compared.where("is_first OR NOT is_repeat")
+    return changes.selectExpr(key, "state", "is_first", "start_at", f"lead(start_at) {in_time} AS end_at")
 
 
 def _overlay(entities: DataFrame, timeline: DataFrame, key: str) -> DataFrame:
@@ -113,16 +156,3 @@ def _overlay(entities: DataFrame, timeline: DataFrame, key: str) -> DataFrame:
         "greatest(start_at, span_start) AS start_at",
         "least(end_at, span_end) AS end_at",
     )
-
-
-def missing_members(known: DataFrame, mentions: DataFrame, key: str, seen_at: str = "extracted_at") -> DataFrame:
-    """The keys that are mentioned before they are known: from ``start_at`` until ``end_at``, if ever.
-
-    ``seen_at`` is SQL for the snapshot that first sees a row. One narrow aggregation does the work
-    of a distinct and an anti join per snapshot.
-    """
-    sightings = mentions.selectExpr(key, f"{seen_at} AS mentioned_at").unionByName(
-        known.selectExpr(key, f"{seen_at} AS known_at"), allowMissingColumns=True
-    )
-    firsts = sightings.groupBy(key).agg(F.expr("min(mentioned_at) AS start_at"), F.expr("min(known_at) AS end_at"))
-    return firsts.where(f"{key} IS NOT NULL AND (end_at IS NULL OR start_at < end_at)")

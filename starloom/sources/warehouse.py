@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,12 +16,6 @@ from starloom.sources.table import Table
 INPUTS = "inputs"
 
 
-class Tables(Protocol):
-    """Anything that gives tables by name: a stored warehouse, computed views or a plain dict."""
-
-    def __getitem__(self, name: str) -> DataFrame: ...
-
-
 def current_generation(spark: SparkSession, folder: str) -> str:
     """Where the content of ``folder`` lies: its newest complete generation, or the folder itself."""
     root = Location(spark, folder)
