@@ -8,18 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key
 from starloom.functions.sql import literal
-from starloom.gold.dimensions import CURRENCY, CUSTOMER, PRODUCT, TERRITORY, VERSIONED_DIMENSIONS
+from starloom.gold.dimensions import CURRENCY, CUSTOMER, ORDER_CURRENCY_RATE, PRODUCT, TERRITORY, VERSIONED_DIMENSIONS
 from starloom.gold.promotion import PROMOTION
 from starloom.gold.versioned import VersionedDimension
 from starloom.operators.expectations import RuleMonitor, keep_failing, keep_passing
-from starloom.operators.frames import stack
+from starloom.operators.frames import Tables, stack
 from starloom.operators.joins import as_of, lookup
 from starloom.operators.latest import RECENCY, newest
 from starloom.operators.uniqueness import require_unique
@@ -29,7 +29,6 @@ from starloom.silver.tables import ORDER_DETAIL, ORDER_HEADER, SPECIAL_OFFER
 from starloom.sources.catalog import DELIVERY, LINEAGE, ORIGIN, STAMP_PROCESSING
 from starloom.sources.merge import sync
 from starloom.sources.table import Table
-from starloom.sources.warehouse import Tables
 
 FACT = "fact_internet_sales"
 GRAIN = ORDER_DETAIL.key
@@ -38,14 +37,22 @@ FACT_INPUTS = (ORDER_HEADER.name, ORDER_DETAIL.name, PROMOTION, *VERSIONED_DIMEN
 # The cleaned tables that can change the fact, directly or through a dimension.
 FACT_SOURCES = sorted({SPECIAL_OFFER.name}.union(*(dimension.inputs for dimension in VERSIONED_DIMENSIONS.values())))
 
-# Each surrogate key of the fact, with the business id behind it.
-BUSINESS_ID_OF = {
-    PRODUCT.surrogate_key: PRODUCT.business_key,
-    CUSTOMER.surrogate_key: CUSTOMER.business_key,
-    "promotion_key": "special_offer_id",
-    CURRENCY.surrogate_key: CURRENCY.business_key,
-    TERRITORY.surrogate_key: TERRITORY.business_key,
+
+class Keys(NamedTuple):
+    """The two columns by which the fact points to a dimension."""
+
+    surrogate: str
+    business: str
+
+
+DIMENSION_KEYS = {
+    PRODUCT.name: Keys(PRODUCT.surrogate_key, PRODUCT.business_key),
+    CUSTOMER.name: Keys(CUSTOMER.surrogate_key, CUSTOMER.business_key),
+    PROMOTION: Keys("promotion_key", "special_offer_id"),
+    CURRENCY.name: Keys(CURRENCY.surrogate_key, CURRENCY.business_key),
+    TERRITORY.name: Keys(TERRITORY.surrogate_key, TERRITORY.business_key),
 }
+BUSINESS_ID_OF = dict(DIMENSION_KEYS.values())
 TECHNICAL_COLUMNS = (*BUSINESS_ID_OF.values(), "ordered_at", *LINEAGE)
 
 # Net sales are the source's line total, which need not equal gross less discount.
@@ -164,7 +171,9 @@ def _online_orders(headers: DataFrame) -> DataFrame:
         "sales_order_number",
         "online_order_flag",
         *DATE_ROLES,
-        *(dimension.mentioned_id for dimension in (CUSTOMER, CURRENCY, TERRITORY)),
+        "customer_id",
+        "territory_id",
+        f"{ORDER_CURRENCY_RATE} AS currency_rate_id",
         *RECENCY,
     )
     orders = newest(versions, ORDER_HEADER.key).where("online_order_flag")

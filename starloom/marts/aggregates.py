@@ -6,8 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from starloom.gold.calendar import CALENDAR
-from starloom.gold.dimensions import CUSTOMER, PRODUCT, TERRITORY
 from starloom.marts.measures import LINE_COUNTS, RATES, summarize
 
 MART_MEASURES = (*LINE_COUNTS, "order_quantity", "gross_sales_amount", "net_sales_amount", "discount_amount", *RATES)
@@ -15,10 +13,9 @@ MART_MEASURES = (*LINE_COUNTS, "order_quantity", "gross_sales_amount", "net_sale
 
 @dataclass(frozen=True)
 class AggregateMart:
-    """A mart with one row per combination of ``keys``, which all come from one ``dimension``."""
+    """A mart with one row per combination of ``keys``."""
 
     name: str
-    dimension: str
     keys: tuple[str, ...]
 
     def build(self, order_lines: DataFrame) -> DataFrame:
@@ -26,11 +23,10 @@ class AggregateMart:
         return summarize(order_lines, self.keys, MART_MEASURES)
 
 
-MONTHLY = AggregateMart("bi_sales_monthly", CALENDAR, ("order_year", "order_month", "order_month_name"))
+MONTHLY = AggregateMart("bi_sales_monthly", ("order_year", "order_month", "order_month_name"))
 
 PRODUCTS = AggregateMart(
     "bi_product_performance",
-    PRODUCT.name,
     (
         "product_category_name",
         "product_subcategory_name",
@@ -45,15 +41,13 @@ PRODUCTS = AggregateMart(
 
 TERRITORIES = AggregateMart(
     "bi_territory_performance",
-    TERRITORY.name,
     ("territory_country_region_code", "territory_group", "territory_id", "territory_name"),
 )
 
 SEGMENTS = AggregateMart(
     "bi_customer_segments",
-    CUSTOMER.name,
     ("yearly_income", "education", "occupation", "gender", "marital_status", "home_owner_flag", "commute_distance"),
 )
 
 AGGREGATE_MARTS = {mart.name: mart for mart in (MONTHLY, PRODUCTS, TERRITORIES, SEGMENTS)}
-MART_DIMENSIONS = tuple(mart.dimension for mart in AGGREGATE_MARTS.values())
+MART_KEYS = tuple(key for mart in AGGREGATE_MARTS.values() for key in mart.keys)

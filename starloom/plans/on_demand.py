@@ -15,7 +15,7 @@ from starloom.gold.dimensions import VERSIONED_DIMENSIONS
 from starloom.gold.fact import FACT, fact_rows, load_fact
 from starloom.gold.promotion import PROMOTION, load_promotions, promotion_snapshot
 from starloom.marts.aggregates import AGGREGATE_MARTS
-from starloom.marts.order_lines import ALL_DIMENSIONS, ORDER_LINES, order_line_mart
+from starloom.marts.order_lines import ALL_DIMENSIONS, ORDER_LINES, narrow_order_lines, order_line_mart
 from starloom.operators.history import as_it_stood
 from starloom.silver.tables import SILVER_TABLES
 from starloom.sources.catalog import STAMP_ORIGIN
@@ -34,9 +34,9 @@ class OnDemand:
     stored first.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, dimensions: Collection[str] = ALL_DIMENSIONS) -> None:
+    def __init__(self, spark: SparkSession, folder: str, line_columns: Collection[str] | None = None) -> None:
         self.extracts = Extracts(spark, folder)
-        self._dimensions = dimensions
+        self._line_columns = line_columns
         self._before: datetime | None = None
         self._frames: dict[str, DataFrame] = {}
         self._stored: set[str] = set()
@@ -63,7 +63,7 @@ class OnDemand:
 
     def before(self, extract: datetime) -> OnDemand:
         """The tables as they stood before an extract. Stored histories are wound back instead of rebuilt."""
-        earlier = OnDemand(self.extracts.spark, self.extracts.folder, self._dimensions)
+        earlier = OnDemand(self.extracts.spark, self.extracts.folder, self._line_columns)
         earlier.extracts, earlier._before = self.extracts, extract
         earlier._frames = {name: as_it_stood(self[name], extract) for name in self._stored & set(VERSIONED_DIMENSIONS)}
         return earlier
@@ -80,20 +80,22 @@ class OnDemand:
             return VERSIONED_DIMENSIONS[name].history(self)
         if name in AGGREGATE_MARTS:
             mart = AGGREGATE_MARTS[name]
-            return mart.build(self[ORDER_LINES] if ORDER_LINES in self._stored else self._order_lines([mart.dimension]))
+            return mart.build(self[ORDER_LINES] if ORDER_LINES in self._stored else narrow_order_lines(self, mart.keys))
         if name == ORDER_LINES:
-            return self._order_lines(self._dimensions)
+            return self._order_lines()
         return {PROMOTION: promotion_snapshot, CALENDAR: calendar, FACT: fact_rows}[name](self)
 
-    def _order_lines(self, dimensions: Collection[str]) -> DataFrame:
+    def _order_lines(self) -> DataFrame:
+        if self._line_columns is not None:
+            return narrow_order_lines(self, self._line_columns)
         fact = self[FACT] if FACT in self._stored else fact_rows(self, with_keys=False)
-        return order_line_mart(fact, self, dimensions)
+        return order_line_mart({FACT: fact, **{name: self[name] for name in ALL_DIMENSIONS}})
 
     def _load(self, name: str) -> None:
         target = self.warehouse.table(name)
         loads = {PROMOTION: load_promotions, CALENDAR: load_calendar, FACT: load_fact}
         if name in VERSIONED_DIMENSIONS:
-            VERSIONED_DIMENSIONS[name].load_snapshots(self, target)
+            VERSIONED_DIMENSIONS[name].merge_snapshots(self, target)
         elif name in loads:
             loads[name](self, target)
         else:

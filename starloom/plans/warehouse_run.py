@@ -85,7 +85,7 @@ class _Run:
         def append(target: Table, progress: Progress) -> None:
             (raw,) = self.warehouse.unread_by(target, progress[INPUTS])
             # Rows that do not say which extract they belong to form one extract per run.
-            stated = lenient_cast("extracted_at", "timestamp") if "extracted_at" in raw.columns else "NULL"
+            stated = lenient_cast("extracted_at", "string", "timestamp") if "extracted_at" in raw.columns else "NULL"
             dated = raw.withColumn("extracted_at", F.expr(f"coalesce({stated}, {literal(self.started_at)})"))
             layout.append(dated, target, progress)
 
@@ -111,9 +111,9 @@ class _Run:
         notes = {**progress, LOADED_THROUGH: last.isoformat(), HISTORY_STARTS: start.isoformat()}
         since = max(new[0], start)
         if since == last:
-            dimension.load_snapshot(self.warehouse, target, last, notes)
+            dimension.merge_snapshot(self.warehouse, target, last, notes)
         else:
-            dimension.load_snapshots(self.warehouse, target, since, notes)
+            dimension.merge_snapshots(self.warehouse, target, since, notes)
 
     def _merge_fact(self, target: Table, progress: Progress) -> None:
         """Stage only the affected orders, unless late rows of an old extract may have rewritten history."""
@@ -125,7 +125,7 @@ class _Run:
             target.annotate(notes)
 
     def _replace_order_lines(self, target: Table, progress: Progress) -> None:
-        target.replace(order_line_mart(self.warehouse[FACT], self.warehouse), progress)
+        target.replace(order_line_mart(self.warehouse), progress)
 
     def _replace_aggregate(self, target: Table, progress: Progress) -> None:
         target.replace(AGGREGATE_MARTS[target.name].build(self.warehouse[ORDER_LINES]), progress)

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.gold.calendar import CALENDAR
 from starloom.gold.dimensions import PRODUCT
-from starloom.gold.promotion import PROMOTION
-from starloom.marts.aggregates import AGGREGATE_MARTS, MART_DIMENSIONS
+from starloom.marts.aggregates import AGGREGATE_MARTS, MART_KEYS
 from starloom.marts.order_lines import ORDER_LINES
 from starloom.plans.on_demand import OnDemand
 from starloom.reports import metrics, questions
@@ -15,18 +13,18 @@ from starloom.reports import metrics, questions
 
 def metrics_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine business measures for every member of the ten business dimensions."""
-    return metrics.measures_by_dimension(OnDemand(spark, data_dir, MART_DIMENSIONS).store(*MART_DIMENSIONS))
+    return metrics.measures_by_dimension(OnDemand(spark, data_dir, ["order_date", *MART_KEYS]))
 
 
 def metric_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far order and customer counts summed from the marts exceed the true distinct counts."""
-    marts = OnDemand(spark, data_dir, MART_DIMENSIONS).store(*MART_DIMENSIONS, ORDER_LINES, *AGGREGATE_MARTS)
+    marts = OnDemand(spark, data_dir, MART_KEYS).store(ORDER_LINES, *AGGREGATE_MARTS)
     return metrics.summed_versus_distinct(marts)
 
 
 def discounted_sales_by_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discounted and highly discounted sales per promotion."""
-    return questions.discounting_by_promotion(OnDemand(spark, data_dir, [PROMOTION]))
+    return questions.discounting_by_promotion(OnDemand(spark, data_dir, ["promotion_description", "promotion_type", "promotion_category"]))
 
 
 def sales_by_income_education_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +59,4 @@ def monthly_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_sales_then_and_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly sales by the category at the time of the order and the category today."""
-    return questions.restated_category_sales(OnDemand(spark, data_dir, [PRODUCT.name, CALENDAR]).store(PRODUCT.name))
+    return questions.restated_category_sales(OnDemand(spark, data_dir, ["order_year", "product_category_name"]).store(PRODUCT.name))

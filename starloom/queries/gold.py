@@ -99,7 +99,7 @@ def customer_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     newest_extract = max(tables.extract_times(CUSTOMER.inputs), default=EPOCH)
     history = tables.before(newest_extract).store(CUSTOMER.name).warehouse.table(CUSTOMER.name)
     earlier = history.read()
-    CUSTOMER.load_snapshot(tables, history, newest_extract)
+    CUSTOMER.merge_snapshot(tables, history, newest_extract)
     return audits.member_changes(CUSTOMER, earlier, history.read())
 
 

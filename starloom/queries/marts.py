@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.gold.calendar import CALENDAR
-from starloom.gold.dimensions import PRODUCT, TERRITORY
 from starloom.marts.aggregates import MONTHLY, PRODUCTS, SEGMENTS, TERRITORIES
-from starloom.marts.curated import publish_curated_views
+from starloom.marts.curated import VISIBLE_COLUMNS, publish_curated_views
 from starloom.marts.order_lines import ALL_DIMENSIONS, ORDER_LINES
 from starloom.marts.sketches import MONTHLY_SKETCHES, distinct_rollup, monthly_sketches
 from starloom.plans.on_demand import OnDemand
@@ -41,12 +39,12 @@ def bi_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curated_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the analyst views of all five marts and return that of the order lines."""
-    return publish_curated_views(OnDemand(spark, data_dir, [PRODUCT.name, TERRITORY.name, CALENDAR]))[ORDER_LINES]
+    return publish_curated_views(OnDemand(spark, data_dir, VISIBLE_COLUMNS[ORDER_LINES]))[ORDER_LINES]
 
 
 def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated customers and orders per month, per year and overall, from stored monthly sketches."""
-    tables = OnDemand(spark, data_dir, [CALENDAR])
+    tables = OnDemand(spark, data_dir, MONTHLY.keys)
     sketches = tables.warehouse.table(MONTHLY_SKETCHES)
     sketches.replace(monthly_sketches(tables[ORDER_LINES]))
     return distinct_rollup(sketches.read())

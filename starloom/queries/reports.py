@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.gold.calendar import CALENDAR
+from starloom.marts.aggregates import MONTHLY
 from starloom.marts.order_lines import ALL_DIMENSIONS, ORDER_LINES
 from starloom.plans.dashboard import refresh_dashboard
 from starloom.plans.on_demand import OnDemand
@@ -23,7 +23,7 @@ DEFAULT_FILTERS: Filters = {
 
 def report_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI tiles: totals, distinct customers, average order value and discount rate."""
-    return datasets.kpi_summary(OnDemand(spark, data_dir, [CALENDAR]).store(ORDER_LINES))
+    return datasets.kpi_summary(OnDemand(spark, data_dir, MONTHLY.keys).store(ORDER_LINES))
 
 
 def report_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.latest import newest
+from starloom.operators.latest import newest_with_version_count
 from starloom.plans.on_demand import OnDemand
 from starloom.plans.run_log import RULE_LOG
 from starloom.silver import quality, tables
@@ -112,7 +112,7 @@ def duplicate_business_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest valid version of each order line, with its number of versions."""
     lines = OnDemand(spark, data_dir)[tables.ORDER_DETAIL.name].drop(*LINEAGE)
-    return newest(lines, tables.ORDER_DETAIL.key, version_count="count(DISTINCT record_no)")
+    return newest_with_version_count(lines, tables.ORDER_DETAIL.key)
 
 
 def _streamed(spark: SparkSession, data_dir: str, layout: SilverTable) -> DataFrame:

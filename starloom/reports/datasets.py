@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from starloom.marts.aggregates import MONTHLY, PRODUCTS, SEGMENTS, TERRITORIES
 from starloom.marts.measures import AMOUNTS, COMPARABLE_DISCOUNT_RATE, MART_COUNTS, RATES, summarize
 from starloom.marts.order_lines import ORDER_LINES
-from starloom.operators.frames import combine_totals
+from starloom.operators.frames import Tables, combine_totals
 from starloom.operators.ranking import ranked, top
-from starloom.sources.warehouse import Tables
 
 VOLUMES = (*AMOUNTS, "order_quantity", "order_count")
 FIGURES = (*VOLUMES, "customer_count", *RATES)

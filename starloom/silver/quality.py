@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.sql import literal
 from starloom.operators.expectations import keep_failing, rule_counts
-from starloom.operators.frames import labelled, stack
+from starloom.operators.frames import Tables, labelled, stack
 from starloom.operators.uniqueness import key_profile
 from starloom.silver.cleaning import SilverTable
 from starloom.silver.tables import SILVER_TABLES
-from starloom.sources.warehouse import Tables
 
 QUARANTINE = "quarantine"
 

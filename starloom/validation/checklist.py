@@ -7,8 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.concurrency import side_by_side
-from starloom.operators.frames import small_frame
-from starloom.sources.warehouse import Tables
+from starloom.operators.frames import Tables, small_frame
 from starloom.validation import marts, star_schema
 
 STAR_SCHEMA_CHECKS = {

@@ -8,8 +8,7 @@ from starloom.functions.sql import literal
 from starloom.marts.aggregates import MONTHLY
 from starloom.marts.measures import AMOUNTS, SUMS
 from starloom.marts.order_lines import ORDER_LINES
-from starloom.operators.frames import combine_totals, labelled, stack
-from starloom.sources.warehouse import Tables
+from starloom.operators.frames import Tables, combine_totals, labelled, stack
 
 KPIS = "report_kpi_summary"
 MUST_HAVE_ROWS = ("report_monthly_trend", "report_top_products", "report_territories", "report_top_segments")

@@ -13,9 +13,8 @@ from starloom.marts.aggregates import AGGREGATE_MARTS, MONTHLY, PRODUCTS, SEGMEN
 from starloom.marts.curated import PRODUCT_LABELS, TERRITORY_LABELS
 from starloom.marts.measures import RATES, RATIOS, SUMS, summarize
 from starloom.marts.order_lines import AMOUNT_NAMES, ORDER_LINES
-from starloom.operators.frames import combine_totals, labelled, stack
+from starloom.operators.frames import Tables, combine_totals, labelled, stack
 from starloom.operators.uniqueness import duplicate_keys
-from starloom.sources.warehouse import Tables
 
 RELATIVE_TOLERANCE = 1e-9
 RECONCILED = ("gross_sales_amount", "net_sales_amount", "discount_amount", "order_quantity")

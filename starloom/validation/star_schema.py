@@ -11,13 +11,12 @@ from starloom.gold.dimensions import VERSIONED_DIMENSIONS
 from starloom.gold.fact import DATE_ROLES, FACT, GRAIN
 from starloom.gold.promotion import PROMOTION
 from starloom.operators.expectations import require
-from starloom.operators.frames import combine_totals, labelled, stack
+from starloom.operators.frames import Tables, combine_totals, labelled, stack
 from starloom.operators.history import IS_CURRENT
 from starloom.operators.joins import lookup
 from starloom.operators.latest import RECENCY, newest
 from starloom.operators.uniqueness import key_profile
 from starloom.silver.tables import ORDER_DETAIL, ORDER_HEADER
-from starloom.sources.warehouse import Tables
 
 # Each table with its key and the rows among which the key must be unique.
 UNIQUE_KEYS = {
