@@ -1,5 +1,7 @@
 """Errors that stop a run."""
 
+from collections.abc import Collection, Iterable
+
 
 class DataQualityError(Exception):
     """The data broke a rule that the run must not continue without."""
@@ -7,3 +9,9 @@ class DataQualityError(Exception):
 
 class NotLoadedError(Exception):
     """A job needs a table that has not been written yet, or that is out of date."""
+
+
+def require_known(names: Iterable[str], known: Collection[str], kind: str) -> None:
+    """Refuse names that a caller made up, listing the ones to choose from."""
+    if unknown := [name for name in names if name not in known]:
+        raise ValueError(f"Unknown {kind} {unknown}; choose from {list(known)}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.sql import literal
 from starloom.gold.dimensions import VERSIONED_DIMENSIONS
-from starloom.gold.fact import FACT, GRAIN, TECHNICAL_COLUMNS
+from starloom.gold.fact import BUSINESS_COLUMNS, FACT, GRAIN
 from starloom.gold.versioned import VersionedDimension
 from starloom.operators.changes import differing_columns, differs, pair_up
 from starloom.operators.frames import Tables, stack
@@ -78,7 +78,7 @@ def member_changes(dimension: VersionedDimension, before: DataFrame, after: Data
 
 def line_changes(changes: DataFrame) -> DataFrame:
     """The changes of a fact load that show in its business columns, with date and amount on both sides."""
-    shown = [name for name in changes.schema["new"].dataType.names if name not in TECHNICAL_COLUMNS]
+    shown = [name for name in BUSINESS_COLUMNS if name not in GRAIN]
     return changes.where(differs(shown)).selectExpr(
         *GRAIN,
         "action",

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,21 +22,23 @@ from starloom.gold.versioned import VersionedDimension
 from starloom.operators.expectations import RuleMonitor, keep_failing, keep_passing
 from starloom.operators.frames import Tables, stack
 from starloom.operators.joins import as_of, lookup
-from starloom.operators.latest import RECENCY, newest
+from starloom.operators.latest import RECENCY, newest, newest_values
 from starloom.operators.uniqueness import require_unique
 from starloom.session import materialize
 from starloom.silver.cleaning import RULE_COUNTS
 from starloom.silver.tables import ORDER_DETAIL, ORDER_HEADER, SPECIAL_OFFER
-from starloom.sources.catalog import DELIVERY, LINEAGE, ORIGIN, STAMP_PROCESSING
+from starloom.sources.catalog import LINEAGE, ORIGIN, STAMP_PROCESSING
 from starloom.sources.merge import sync
 from starloom.sources.table import Table
 
 FACT = "fact_internet_sales"
 GRAIN = ORDER_DETAIL.key
-DATE_ROLES = ("order_date", "due_date", "ship_date")
+DATE_KEYS = {f"{role}_key": role for role in ("order_date", "due_date", "ship_date")}
 FACT_INPUTS = (ORDER_HEADER.name, ORDER_DETAIL.name, PROMOTION, *VERSIONED_DIMENSIONS)
 # The cleaned tables that can change the fact, directly or through a dimension.
 FACT_SOURCES = sorted({SPECIAL_OFFER.name}.union(*(dimension.inputs for dimension in VERSIONED_DIMENSIONS.values())))
+# The dimensions that describe a whole order. They are joined before its lines multiply the rows.
+ORDER_DIMENSIONS = (CUSTOMER, CURRENCY, TERRITORY)
 
 
 class Keys(NamedTuple):
@@ -52,71 +55,108 @@ DIMENSION_KEYS = {
     CURRENCY.name: Keys(CURRENCY.surrogate_key, CURRENCY.business_key),
     TERRITORY.name: Keys(TERRITORY.surrogate_key, TERRITORY.business_key),
 }
-BUSINESS_ID_OF = dict(DIMENSION_KEYS.values())
-TECHNICAL_COLUMNS = (*BUSINESS_ID_OF.values(), "ordered_at", *LINEAGE)
+SURROGATE_KEYS = tuple(keys.surrogate for keys in DIMENSION_KEYS.values())
+BUSINESS_KEYS = tuple(keys.business for keys in DIMENSION_KEYS.values())
 
+LINE_PRICES = ("order_quantity", "unit_price", "unit_price_discount", "line_total")
 # Net sales are the source's line total, which need not equal gross less discount.
-GROSS_AMOUNT = "CAST(unit_price * order_quantity AS decimal(29,4))"
-DISCOUNT_AMOUNT = f"CAST({GROSS_AMOUNT} * unit_price_discount AS decimal(38,6))"
+LINE_AMOUNTS = {
+    "sales_amount": "line_total",
+    "sales_amount_before_discount": "CAST(unit_price * order_quantity AS decimal(29,4))",
+    "discount_amount": "CAST(unit_price * order_quantity * unit_price_discount AS decimal(38,6))",
+}
 
+BUSINESS_COLUMNS = (
+    *GRAIN,
+    "sales_order_number",
+    *SURROGATE_KEYS,
+    *DATE_KEYS,
+    "order_quantity",
+    "unit_price",
+    *LINE_AMOUNTS,
+    "modified_at",
+)
+TECHNICAL_COLUMNS = (*BUSINESS_KEYS, "ordered_at", *LINEAGE)
+
+# What a line needs to enter the fact; {0} stands for the column.
+CONDITIONS = {
+    **dict.fromkeys([*GRAIN, *SURROGATE_KEYS, "order_date_key", "due_date_key", "modified_at"], "{0} IS NOT NULL"),
+    **dict.fromkeys(["unit_price", *LINE_AMOUNTS], "{0} >= 0"),
+    "order_quantity": "{0} > 0",
+}
+RULES = {f"valid_fact_{column}": condition.format(column) for column, condition in CONDITIONS.items()}
+# Cleaning guarantees all other rules, and every id has at least a placeholder in its versioned
+# dimension. These three therefore reach the same verdicts before any history is built.
+DECISIVE_RULES = {
+    "valid_fact_due_date_key": "due_date_key IS NOT NULL",
+    "valid_fact_promotion_key": "promotion_key IS NOT NULL",
+    "valid_fact_sales_territory_key": "territory_id IS NOT NULL",
+}
 
-def fact_rules(with_keys: bool = True) -> dict[str, str]:
-    """What a line needs to enter the fact.
 
-    Every id has at least a placeholder in its versioned dimension, so a line gets such a key
-    exactly if it has the id. Without keys, the same rules are therefore judged on the ids.
-    """
-    conditions = {
-        **{name: "{0} IS NOT NULL" for name in (*GRAIN, *BUSINESS_ID_OF, "order_date_key", "due_date_key")},
-        "order_quantity": "{0} > 0",
-        **{name: "{0} >= 0" for name in ("unit_price", "sales_amount", "sales_amount_before_discount", "discount_amount")},
-        "modified_at": "{0} IS NOT NULL",
-    }
-    stand_ins = {} if with_keys else {each.surrogate_key: each.business_key for each in VERSIONED_DIMENSIONS.values()}
-    return {f"valid_fact_{name}": condition.format(stand_ins.get(name, name)) for name, condition in conditions.items()}
+def online_orders(tables: Tables) -> DataFrame:
+    """The orders whose newest header says that they were placed online."""
+    headers = newest(tables[ORDER_HEADER.name], ORDER_HEADER.key)
+    return headers.where("online_order_flag").selectExpr(
+        "sales_order_id",
+        "sales_order_number",
+        "customer_id",
+        "territory_id",
+        f"{ORDER_CURRENCY_RATE} AS currency_rate_id",
+        "order_date AS ordered_at",
+        *(f"{date_key(role)} AS {key}" for key, role in DATE_KEYS.items()),
+        "modified_at AS order_modified_at",
+    )
 
 
-def candidate_lines(tables: Tables, with_keys: bool = True) -> DataFrame:
-    """The newest version of every line whose order is now online, before the fact's rules.
+def lines_of(orders: DataFrame, tables: Tables) -> DataFrame:
+    """The newest version of each line of ``orders``, with its amounts, promotion key and its order's columns.
 
-    Customer, currency and territory belong to the order, so they are resolved once per order,
-    before the lines multiply the rows. Without keys, the versioned dimensions are not read at all.
+    Lines meet their order first and are reduced to their newest version after, where they already
+    lie. The largest table is thus shuffled once, or twice if an oversized order had to be split.
+    A broadcast of either side would not save that shuffle, so the join is always a merge.
     """
+    values = ("product_id", "special_offer_id", *LINE_PRICES)
+    versions = tables[ORDER_DETAIL.name].selectExpr(*GRAIN, *values, *RECENCY, *ORIGIN)
+    aggregates = [
+        f"{newest_values(values)} AS line",
+        f"{newest_values(ORIGIN)} AS origin",
+        "max(greatest(modified_at, order_modified_at)) AS modified_at",
+        *(f"any_value({name}) AS {name}" for name in orders.columns if name not in GRAIN),
+    ]
+    joined = lookup(versions.hint("merge"), orders, ORDER_HEADER.key, "inner")
+    lines = joined.groupBy(*GRAIN).agg(*map(F.expr, aggregates))
+    flat = lines.selectExpr("* EXCEPT (line, origin, order_modified_at)", "line.*", "origin.*", STAMP_PROCESSING)
+    promoted = lookup(flat, tables[PROMOTION].selectExpr(*DIMENSION_KEYS[PROMOTION]), SPECIAL_OFFER.key)
+    return promoted.selectExpr("*", *(f"{amount} AS {name}" for name, amount in LINE_AMOUNTS.items()))
 
-    def resolve(rows: DataFrame, *dimensions: VersionedDimension) -> DataFrame:
-        for each in dimensions if with_keys else ():
-            rows = as_of(rows, tables[each.name], each.business_key, "order_date", [each.surrogate_key])
-        return rows
 
-    orders = resolve(_online_orders(tables[ORDER_HEADER.name]), CUSTOMER, CURRENCY, TERRITORY)
-    lines = resolve(lookup(_newest_lines(tables[ORDER_DETAIL.name]), orders, ORDER_HEADER.key, "inner"), PRODUCT)
-    lines = lookup(lines, tables[PROMOTION].selectExpr("special_offer_id", "promotion_key"), SPECIAL_OFFER.key)
-    return lines.selectExpr(
-        *GRAIN,
-        "sales_order_number",
-        *(BUSINESS_ID_OF if with_keys else ["promotion_key"]),
-        *(f"{date_key(role)} AS {role}_key" for role in DATE_ROLES),
-        "order_quantity",
-        "unit_price",
-        "line_total AS sales_amount",
-        f"{GROSS_AMOUNT} AS sales_amount_before_discount",
-        f"{DISCOUNT_AMOUNT} AS discount_amount",
-        "greatest(modified_at, order_modified_at) AS modified_at",
-        *BUSINESS_ID_OF.values(),
-        "order_date AS ordered_at",
-        *ORIGIN,
-        STAMP_PROCESSING,
-    )
+def candidate_lines(tables: Tables) -> DataFrame:
+    """The online lines in the fact's layout, with the keys in force when they were ordered, before the rules."""
+
+    def resolve(rows: DataFrame, dimension: VersionedDimension) -> DataFrame:
+        return as_of(rows, tables[dimension.name], dimension.business_key, "ordered_at", [dimension.surrogate_key])
 
+    orders = reduce(resolve, ORDER_DIMENSIONS, online_orders(tables))
+    return resolve(lines_of(orders, tables), PRODUCT).selectExpr(*BUSINESS_COLUMNS, *TECHNICAL_COLUMNS)
 
-def fact_rows(tables: Tables, with_keys: bool = True) -> DataFrame:
+
+def fact_rows(tables: Tables) -> DataFrame:
     """The lines that pass the fact's rules."""
-    return keep_passing(candidate_lines(tables, with_keys), fact_rules(with_keys))
+    return keep_passing(candidate_lines(tables), RULES)
+
+
+def unkeyed_fact_rows(tables: Tables, orders: DataFrame | None = None) -> DataFrame:
+    """The fact's rows without the keys of the versioned dimensions, which are not read.
+
+    ``orders`` may be ``online_orders`` with further columns, which each line then has too.
+    """
+    return keep_passing(lines_of(online_orders(tables) if orders is None else orders, tables), DECISIVE_RULES)
 
 
 def rejected_lines(tables: Tables) -> DataFrame:
     """The online lines that the fact drops, with the rules they fail and the sales lost."""
-    rejected = keep_failing(candidate_lines(tables, with_keys=False), fact_rules(with_keys=False))
+    rejected = keep_failing(lines_of(online_orders(tables), tables), DECISIVE_RULES)
     return rejected.selectExpr(*GRAIN, "special_offer_id", "territory_id", "sales_amount", "failed_rules")
 
 
@@ -136,10 +176,10 @@ def load_fact(
         for name in (ORDER_HEADER.name, ORDER_DETAIL.name):
             tables[name] = lookup(tables[name], orders, ORDER_HEADER.key, "left_semi")
         stored = lookup(target.read(), orders, ORDER_HEADER.key, "left_semi")
-    monitor = RuleMonitor(candidate_lines(tables), fact_rules())
+    monitor = RuleMonitor(candidate_lines(tables), RULES)
     return sync(
         target,
-        monitor.passing,
+        materialize(monitor.passing) if target.exists() else monitor.passing,
         GRAIN,
         ignore=LINEAGE,
         notes=lambda: {**(progress or {}), RULE_COUNTS: monitor.counts()},
@@ -163,23 +203,3 @@ def affected_orders(tables: Tables, since: datetime) -> DataFrame:
         lookup(lines, new_offers, SPECIAL_OFFER.key, "left_semi"),
     )
     return stack(rows.selectExpr(*ORDER_HEADER.key) for rows in reasons).distinct()
-
-
-def _online_orders(headers: DataFrame) -> DataFrame:
-    versions = headers.selectExpr(
-        "sales_order_id",
-        "sales_order_number",
-        "online_order_flag",
-        *DATE_ROLES,
-        "customer_id",
-        "territory_id",
-        f"{ORDER_CURRENCY_RATE} AS currency_rate_id",
-        *RECENCY,
-    )
-    orders = newest(versions, ORDER_HEADER.key).where("online_order_flag")
-    return orders.withColumnRenamed("modified_at", "order_modified_at").drop(*DELIVERY)
-
-
-def _newest_lines(details: DataFrame) -> DataFrame:
-    amounts = ("order_quantity", "unit_price", "unit_price_discount", "line_total")
-    return newest(details.selectExpr(*GRAIN, "product_id", "special_offer_id", *amounts, *RECENCY, *ORIGIN), GRAIN)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -12,7 +12,7 @@ from starloom.functions.keys import surrogate_key
 from starloom.functions.sql import literal, quoted
 from starloom.operators.frames import Tables
 from starloom.operators.history import INTERVAL, IS_CURRENT, holding_from, merge_states, to_versions
-from starloom.operators.snapshots import Part, current_state, narrowed, states_over_time
+from starloom.operators.snapshots import Part, current_state, states_over_time
 from starloom.operators.uniqueness import require_unique
 from starloom.sources.catalog import LINEAGE, ORIGIN, STAMP_PROCESSING
 from starloom.sources.table import Notes, Table
@@ -62,13 +62,6 @@ class VersionedDimension:
         """One row per version, as if a snapshot had been merged after every extract from ``since`` on."""
         return to_versions(self.snapshots(tables, since), [self.business_key], self.untracked)
 
-    def attribute_history(self, tables: Tables, attributes: Collection[str]) -> DataFrame:
-        """Only what ``attributes`` were over time, without reading the tables that add nothing to them.
-
-        An as-of lookup finds the same values here as in the whole history.
-        """
-        return states_over_time(tables, narrowed(self.parts, attributes))
-
     def merge_snapshot(self, tables: Tables, target: Table, taken_at: datetime, notes: Notes | None = None) -> None:
         """Merge one snapshot of all delivered rows into the stored history. Doing so again changes nothing."""
         states = holding_from(self.snapshot(tables), taken_at)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.errors import require_known
 from starloom.functions.display import ratio
 
 # Amounts are widened before they are added, so that no total overflows.
@@ -51,8 +52,7 @@ def summarize(rows: DataFrame, by: Sequence[str], measures: Sequence[str], **cus
     ``custom`` defines further measures as SQL aggregates. With no ``by`` there is exactly one row.
     """
     totals = SUMS | (LINE_COUNTS if "sales_order_id" in rows.columns else MART_COUNTS) | custom
-    if unknown := [name for name in measures if name not in totals and name not in RATIOS]:
-        raise ValueError(f"Unknown measures {unknown}; choose from {list(MEASURES)}")
+    require_known(measures, [*totals, *RATIOS], "measures")
     needed = dict.fromkeys(term for name in measures for term in RATIO_TERMS.get(name, [name]))
     grouped = rows.groupBy(*by).agg(*(F.expr(f"{totals[name]} AS {name}") for name in needed))
     return grouped.selectExpr(*by, *(f"{RATIOS.get(name, name)} AS {name}" for name in measures))

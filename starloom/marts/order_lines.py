@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from starloom.functions.display import UNKNOWN, full_name, label
+from starloom.gold import fact
 from starloom.gold.calendar import CALENDAR, day_attributes
 from starloom.gold.dimensions import CURRENCY, CUSTOMER, PRODUCT, TERRITORY, VERSIONED_DIMENSIONS
-from starloom.gold.fact import DIMENSION_KEYS, FACT, GRAIN, fact_rows
+from starloom.gold.fact import DIMENSION_KEYS, FACT, GRAIN
 from starloom.gold.promotion import PROMOTION
 from starloom.marts.measures import RATIOS
 from starloom.operators.frames import Tables
 from starloom.operators.joins import as_of, lookup
+from starloom.operators.snapshots import Part, narrowed, states_over_time
+from starloom.silver.tables import ORDER_DETAIL, ORDER_HEADER
 from starloom.sources.catalog import STAMP_PROCESSING
 
 ORDER_LINES = "bi_sales_order_line"
@@ -95,7 +99,7 @@ def order_line_mart(star_schema: Tables) -> DataFrame:
     would double the lines of versions that share one, and would carry five long hashes through
     every shuffle. The two dimensions that grow are joined first, while the rows are still narrow.
     """
-    lines = star_schema[FACT].drop(*(keys.surrogate for keys in DIMENSION_KEYS.values()))
+    lines = star_schema[FACT].drop(*fact.SURROGATE_KEYS)
     for name in (*VERSIONED_DIMENSIONS, PROMOTION):
         lines = _with_labels(lines, name, star_schema[name], LABELS[name], DIMENSION_KEYS[name].surrogate)
     days = star_schema[CALENDAR]
@@ -113,30 +117,46 @@ def order_line_mart(star_schema: Tables) -> DataFrame:
     )
 
 
-def narrow_order_lines(tables: Tables, columns: Collection[str]) -> DataFrame:
+def narrow_order_lines(tables: Mapping[str, DataFrame], columns: Collection[str]) -> DataFrame:
     """The mart's rows with their ids, measures and only the labels and order-date parts among ``columns``.
 
-    They come straight from the cleaned tables and the promotions. No surrogate key is worked out,
-    and a table that adds nothing to these columns is never read.
+    They come straight from the tables that ``narrow_inputs`` names. No surrogate key is worked out,
+    and a dimension that is not among ``tables`` is built only as far as these labels need it.
     """
-    lines = fact_rows(tables, with_keys=False)
-    for name in (*VERSIONED_DIMENSIONS, PROMOTION):
-        if wanted := {column: shown for column, shown in LABELS[name].items() if column in columns}:
-            attributes = [attribute for shown in wanted.values() for attribute in shown.attributes]
-            dimension = VERSIONED_DIMENSIONS.get(name)
-            members = dimension.attribute_history(tables, attributes) if dimension else tables[name]
-            lines = _with_labels(lines, name, members, wanted)
+
+    def describe(rows: DataFrame, dimension: str) -> DataFrame:
+        labels = _labels_among(dimension, columns)
+        if not labels:
+            return rows
+        members = tables[dimension] if dimension in tables else states_over_time(tables, _parts(dimension, columns))
+        return _with_labels(rows, dimension, members, labels)
+
+    orders = reduce(describe, (dimension.name for dimension in fact.ORDER_DIMENSIONS), fact.online_orders(tables))
+    lines = reduce(describe, (PRODUCT.name, PROMOTION), fact.unkeyed_fact_rows(tables, orders))
     day = day_attributes("to_date(ordered_at)")
     dates = {column: f"{day[part]} AS {column}" for column, part in DATE_LABELS["order_date_key"].items()}
-    ids = (*GRAIN, *(keys.business for keys in DIMENSION_KEYS.values()))
-    return lines.withColumnsRenamed(AMOUNT_NAMES).selectExpr(
-        *(dates.get(column, column) for column in dict.fromkeys([*ids, *columns])), *LINE_MEASURES
-    )
+    kept = dict.fromkeys([*GRAIN, *fact.BUSINESS_KEYS, *columns])
+    return lines.withColumnsRenamed(AMOUNT_NAMES).selectExpr(*(dates.get(name, name) for name in kept), *LINE_MEASURES)
+
+
+def narrow_inputs(columns: Collection[str]) -> list[str]:
+    """The tables that ``narrow_order_lines`` reads to give ``columns``."""
+    parts = (part for dimension in VERSIONED_DIMENSIONS for part in _parts(dimension, columns))
+    return [ORDER_HEADER.name, ORDER_DETAIL.name, PROMOTION, *(part.table for part in parts)]
+
+
+def _labels_among(dimension: str, columns: Collection[str]) -> dict[str, Label]:
+    return {column: shown for column, shown in LABELS[dimension].items() if column in columns}
+
+
+def _parts(dimension: str, columns: Collection[str]) -> list[Part]:
+    attributes = [name for shown in _labels_among(dimension, columns).values() for name in shown.attributes]
+    return narrowed(VERSIONED_DIMENSIONS[dimension].parts, attributes) if attributes else []
 
 
-def _with_labels(lines: DataFrame, name: str, members: DataFrame, labels: Mapping[str, Label], *keys: str) -> DataFrame:
+def _with_labels(rows: DataFrame, name: str, members: DataFrame, labels: Mapping[str, Label], *keys: str) -> DataFrame:
     business_key = DIMENSION_KEYS[name].business
     added = [*keys, *(f"{shown.sql} AS {column}" for column, shown in labels.items())]
     if name in VERSIONED_DIMENSIONS:
-        return as_of(lines, members, business_key, "ordered_at", added)
-    return lookup(lines, members.selectExpr(business_key, *added), [business_key])
+        return as_of(rows, members, business_key, "ordered_at", added)
+    return lookup(rows, members.selectExpr(business_key, *added), [business_key])

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -66,21 +67,29 @@ def require(rows: DataFrame, rules: Rules, subject: str) -> None:
 
 
 class RuleMonitor:
-    """Drops failing rows and counts each rule's verdicts within the job that writes the rest."""
+    """Drops failing rows and counts each rule's verdicts within the job that writes the rest.
 
-    def __init__(self, rows: DataFrame, rules: Rules) -> None:
-        self._rows = rows
+    ``figures`` are further SQL aggregates over all rows. Write ``passing`` as it is before asking
+    for results: Spark counts a retried task once only in the last stage of a job.
+    """
+
+    def __init__(self, rows: DataFrame, rules: Rules, **figures: str) -> None:
         self._rules = rules
         self._observation = Observation()
         passes = ", ".join(f"count_if({condition})" for condition in rules.values())
-        observed = rows.observe(self._observation, F.expr(f"array(count(*), {passes}) AS counts"))
+        aggregates = {"counts": f"array(count(*), {passes})", **figures}
+        observed = rows.observe(self._observation, *(F.expr(sql).alias(name) for name, sql in aggregates.items()))
         self.passing = observed.where(_all_hold(rules))
 
     def counts(self) -> Counts:
-        """Passed and failed rows by rule. Call it after an action on ``passing`` has finished."""
-        total, *passed = self._observation.get["counts"]
+        """Passed and failed rows by rule."""
+        total, *passed = self.figure("counts")
         return {name: (count, total - count) for name, count in zip(self._rules, passed, strict=True)}
 
+    def figure(self, name: str) -> Any:
+        """The value of one of the further aggregates."""
+        return self._observation.get[name]
+
 
 def _all_hold(rules: Rules) -> str:
     return " AND ".join(f"({condition})" for condition in rules.values()) or "true"

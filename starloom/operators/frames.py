@@ -30,6 +30,11 @@ def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     return rows.selectExpr(*(f"{literal(value)} AS {name}" for name, value in labels.items()), "*")
 
 
+def with_every_label(rows: DataFrame, column: str, labels: Iterable[str]) -> DataFrame:
+    """Add one row per label that is null in all other columns, so that no label's group goes missing."""
+    return stack([rows, small_frame(rows.sparkSession, ([label] for label in labels), f"{column} string")])
+
+
 def combine_totals(*totals: DataFrame) -> DataFrame:
     """The columns of several one-row results as one row, without a join."""
     rows = stack(totals)

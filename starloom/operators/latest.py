@@ -24,6 +24,11 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = RECENCY)
     return rows.selectExpr("*", f"{age} AS recency_rank").where("recency_rank = 1").drop("recency_rank")
 
 
+def newest_values(columns: Sequence[str]) -> str:
+    """An SQL aggregate for ``columns`` of the group's newest row, as a struct."""
+    return f"max_by({struct_of(columns)}, {struct_of(RECENCY)})"
+
+
 def newest_row(columns: Sequence[str], order: Sequence[str] = RECENCY) -> str:
     """An SQL aggregate for the group's greatest row: a struct of ``order`` and, as ``row``, of ``columns``.
 
@@ -36,6 +41,6 @@ def newest_with_version_count(rows: DataFrame, keys: Sequence[str]) -> DataFrame
     """Like ``newest``, with ``version_count``: how many distinct records were delivered for the key."""
     values = [name for name in rows.columns if name not in keys]
     grouped = rows.groupBy(*keys).agg(
-        F.expr(f"{newest_row(values)} AS newest"), F.expr("count(DISTINCT record_no) AS version_count")
+        F.expr(f"{newest_values(values)} AS newest"), F.expr("count(DISTINCT record_no) AS version_count")
     )
-    return grouped.selectExpr(*keys, "newest.row.*", "version_count")
+    return grouped.selectExpr(*keys, "newest.*", "version_count")

@@ -17,23 +17,26 @@ from starloom.reports.filters import FILTER_COLUMNS
 from starloom.sources.warehouse import Warehouse
 
 ROWS_PER_FILE = 2_000_000
+# Smaller tables still get a file per core, so that they are read in parallel, but no file below this size.
+MIN_ROWS_PER_FILE = 1_000
 
 # Each table that is worth clustering, with its unique key.
 CLUSTERED_TABLES = {FACT: GRAIN, ORDER_LINES: GRAIN, **{name: mart.keys for name, mart in AGGREGATE_MARTS.items()}}
 
 
-def cluster_tables(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE, min_files: int = 1) -> DataFrame:
+def cluster_tables(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Cluster the fact by its merge key and the marts by their dashboard filters; report the effect.
 
     Rows stay as they are, and later runs keep to the chosen columns. The result has one row per
     table and column that merges or filters use, with the files per value before and after.
     """
+    cores = warehouse.spark.sparkContext.defaultParallelism
 
     def cluster(name: str) -> DataFrame:
         table, keys = warehouse.table(name), CLUSTERED_TABLES[name]
         before = table.read()
         row_count = before.count()
-        file_count = max(min_files, math.ceil(row_count / rows_per_file))
+        file_count = max(1, math.ceil(row_count / rows_per_file), min(cores, row_count // MIN_ROWS_PER_FILE))
         filters = [column for column in FILTER_COLUMNS if column in before.columns]
         columns = choose_clustering(before, filters, keys, file_count)
         table.cluster(columns, file_count)
@@ -52,6 +55,6 @@ def cluster_tables(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE, min
         )
 
     spreads = stack(side_by_side(warehouse.spark, cluster, CLUSTERED_TABLES))
-    per_column = spreads.groupBy("table_name", "column_name", "clustered_by", "row_count", "files_before", "files_after")
-    compared = per_column.pivot("layout", ["before", "after"]).max("files_per_value")
+    described = ("table_name", "column_name", "clustered_by", "row_count", "files_before", "files_after")
+    compared = spreads.groupBy(*described).pivot("layout", ["before", "after"]).max("files_per_value")
     return compared.withColumnsRenamed({"before": "files_per_value_before", "after": "files_per_value_after"})

@@ -12,10 +12,10 @@ from starloom.concurrency import side_by_side
 from starloom.functions.sql import literal
 from starloom.gold.calendar import CALENDAR, calendar, load_calendar
 from starloom.gold.dimensions import VERSIONED_DIMENSIONS
-from starloom.gold.fact import FACT, fact_rows, load_fact
+from starloom.gold.fact import FACT, fact_rows, load_fact, unkeyed_fact_rows
 from starloom.gold.promotion import PROMOTION, load_promotions, promotion_snapshot
 from starloom.marts.aggregates import AGGREGATE_MARTS
-from starloom.marts.order_lines import ALL_DIMENSIONS, ORDER_LINES, narrow_order_lines, order_line_mart
+from starloom.marts.order_lines import ALL_DIMENSIONS, ORDER_LINES, narrow_inputs, narrow_order_lines, order_line_mart
 from starloom.operators.history import as_it_stood
 from starloom.silver.tables import SILVER_TABLES
 from starloom.sources.catalog import STAMP_ORIGIN
@@ -25,16 +25,31 @@ from starloom.sources.warehouse import Warehouse
 STAR_SCHEMA = (*ALL_DIMENSIONS, FACT)
 LAYERS = (SILVER_TABLES, ALL_DIMENSIONS, [FACT], [ORDER_LINES], AGGREGATE_MARTS)
 
+# For each table of the star schema: its rows as a plan, and its load into a stored table.
+DEFINITIONS = {
+    **{name: dimension.history for name, dimension in VERSIONED_DIMENSIONS.items()},
+    PROMOTION: promotion_snapshot,
+    CALENDAR: calendar,
+    FACT: fact_rows,
+}
+LOADS = {
+    **{name: dimension.merge_snapshots for name, dimension in VERSIONED_DIMENSIONS.items()},
+    PROMOTION: load_promotions,
+    CALENDAR: load_calendar,
+    FACT: load_fact,
+}
+
 
 class OnDemand:
-    """Gives any silver, gold or mart table by name, as a plan that does only the work that table needs.
+    """Gives any silver, gold or mart table by name, as a lazy DataFrame over the raw tables.
 
-    A mart by product, for instance, never reads a customer. ``dimensions`` limits the order-line
-    mart to the labels that the caller will use. A table that is read more than once should be
-    stored first.
+    Spark does not drop a left join whose columns go unused, so a caller who needs only some of the
+    order-line mart names those ``line_columns``. An aggregate mart does so by itself: sales by
+    product never read a customer. A table that is read more than once should be stored first.
     """
 
     def __init__(self, spark: SparkSession, folder: str, line_columns: Collection[str] | None = None) -> None:
+        self.spark = spark
         self.extracts = Extracts(spark, folder)
         self._line_columns = line_columns
         self._before: datetime | None = None
@@ -44,26 +59,38 @@ class OnDemand:
     @cached_property
     def warehouse(self) -> Warehouse:
         """The scratch warehouse that holds the stored tables."""
-        return Warehouse.scratch(self.extracts.spark)
+        return Warehouse.scratch(self.spark)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = self._plan(name)
+            self._frames[name] = self._define(name)
         return self._frames[name]
 
+    def several(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Several tables by name. Each has file footers to read, so they are opened side by side."""
+        distinct = list(dict.fromkeys(names))
+        return dict(zip(distinct, side_by_side(self.spark, self.__getitem__, distinct), strict=True))
+
     def store(self, *names: str) -> OnDemand:
-        """Load these tables into the scratch warehouse, layer by layer, with the checks of a real load."""
-        warehouse = self.warehouse
+        """Load these tables into the scratch warehouse, layer by layer, with the checks of a scheduled load."""
+        targets = {name: self.warehouse.table(name) for name in names}
+        self.several(table for each in VERSIONED_DIMENSIONS.values() if each.name in names for table in each.inputs)
+
+        def load(name: str) -> None:
+            if name in LOADS:
+                LOADS[name](self, targets[name])
+            else:
+                targets[name].replace(self[name])
+            self._frames[name] = targets[name].read()
+            self._stored.add(name)
+
         for layer in LAYERS:
-            due = [name for name in layer if name in names]
-            side_by_side(warehouse.spark, self._load, due)
-            self._frames.update({name: warehouse[name] for name in due})
-            self._stored.update(due)
+            side_by_side(self.spark, load, (name for name in layer if name in names))
         return self
 
     def before(self, extract: datetime) -> OnDemand:
         """The tables as they stood before an extract. Stored histories are wound back instead of rebuilt."""
-        earlier = OnDemand(self.extracts.spark, self.extracts.folder, self._line_columns)
+        earlier = OnDemand(self.spark, self.extracts.folder, self._line_columns)
         earlier.extracts, earlier._before = self.extracts, extract
         earlier._frames = {name: as_it_stood(self[name], extract) for name in self._stored & set(VERSIONED_DIMENSIONS)}
         return earlier
@@ -72,31 +99,25 @@ class OnDemand:
         """The extracts that delivered any raw row, passing or not, for these cleaned tables."""
         return self.extracts.times(SILVER_TABLES[name].source for name in silver_names)
 
-    def _plan(self, name: str) -> DataFrame:
+    def _define(self, name: str) -> DataFrame:
         if name in SILVER_TABLES:
-            raw = self.extracts.source(SILVER_TABLES[name].source).selectExpr("*", *STAMP_ORIGIN)
-            return SILVER_TABLES[name].clean(raw.where(f"extracted_at < {literal(self._before)}") if self._before else raw)
-        if name in VERSIONED_DIMENSIONS:
-            return VERSIONED_DIMENSIONS[name].history(self)
+            return self._cleaned(name)
         if name in AGGREGATE_MARTS:
             mart = AGGREGATE_MARTS[name]
-            return mart.build(self[ORDER_LINES] if ORDER_LINES in self._stored else narrow_order_lines(self, mart.keys))
+            return mart.build(self[ORDER_LINES] if ORDER_LINES in self._stored else self._order_lines(mart.keys))
         if name == ORDER_LINES:
-            return self._order_lines()
-        return {PROMOTION: promotion_snapshot, CALENDAR: calendar, FACT: fact_rows}[name](self)
-
-    def _order_lines(self) -> DataFrame:
-        if self._line_columns is not None:
-            return narrow_order_lines(self, self._line_columns)
-        fact = self[FACT] if FACT in self._stored else fact_rows(self, with_keys=False)
-        return order_line_mart({FACT: fact, **{name: self[name] for name in ALL_DIMENSIONS}})
-
-    def _load(self, name: str) -> None:
-        target = self.warehouse.table(name)
-        loads = {PROMOTION: load_promotions, CALENDAR: load_calendar, FACT: load_fact}
-        if name in VERSIONED_DIMENSIONS:
-            VERSIONED_DIMENSIONS[name].merge_snapshots(self, target)
-        elif name in loads:
-            loads[name](self, target)
-        else:
-            target.replace(self._plan(name))
+            return self._order_lines(self._line_columns)
+        return DEFINITIONS[name](self)
+
+    def _cleaned(self, name: str) -> DataFrame:
+        raw = self.extracts.source(SILVER_TABLES[name].source).selectExpr("*", *STAMP_ORIGIN)
+        if self._before:
+            raw = raw.where(f"extracted_at < {literal(self._before)}")
+        return SILVER_TABLES[name].clean(raw)
+
+    def _order_lines(self, columns: Collection[str] | None) -> DataFrame:
+        if columns is not None:
+            return narrow_order_lines(self.several([*narrow_inputs(columns), *self._stored]), columns)
+        # The mart takes the surrogate keys from the versions it joins, so the fact need not find them first.
+        fact = self[FACT] if FACT in self._stored else unkeyed_fact_rows(self)
+        return order_line_mart({FACT: fact, **self.several(ALL_DIMENSIONS)})

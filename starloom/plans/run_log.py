@@ -5,13 +5,13 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from starloom.concurrency import side_by_side
 from starloom.functions.sql import literal
 from starloom.gold.fact import FACT
 from starloom.marts.aggregates import AGGREGATE_MARTS
 from starloom.marts.order_lines import ALL_DIMENSIONS, ORDER_LINES
-from starloom.operators.frames import small_frame, stack
+from starloom.operators.frames import small_frame
 from starloom.silver.cleaning import RULE_COUNTS
 from starloom.silver.tables import SILVER_TABLES
 from starloom.sources.catalog import SOURCES, bronze_name
@@ -31,19 +31,21 @@ def next_run_no(warehouse: Warehouse) -> int:
     return warehouse.table(RUN_LOG).notes.get(RUN_NO, 0) + 1
 
 
+def last_run(warehouse: Warehouse) -> DataFrame:
+    """Every table's rows and net sales as the last finished run left them."""
+    entries = warehouse[RUN_LOG].where(f"run_no = {next_run_no(warehouse) - 1}")
+    return entries.selectExpr("table_name", "row_count", "net_sales_amount")
+
+
 def inventory(warehouse: Warehouse) -> DataFrame:
-    """Rows and net sales of every warehouse table, empty ones included, in a single aggregation."""
-    rows = stack(
-        warehouse[name].selectExpr(
-            f"{literal(name)} AS table_name",
-            "1 AS rows",
-            f"CAST({NET_SALES_COLUMN.get(name, 'NULL')} AS decimal(38,4)) AS sales",
-        )
-        for name in WAREHOUSE_TABLES
-    )
-    names = small_frame(warehouse.spark, [(name, 0) for name in WAREHOUSE_TABLES], "table_name string, rows int")
-    totals = F.expr("sum(rows) AS row_count"), F.expr("sum(sales) AS net_sales_amount")
-    return stack([rows, names]).groupBy("table_name").agg(*totals)
+    """Rows and net sales of every warehouse table, empty ones included, read back from storage."""
+
+    def measure(name: str) -> tuple:
+        sales = f"sum(CAST({NET_SALES_COLUMN[name]} AS decimal(38,4)))" if name in NET_SALES_COLUMN else "NULL"
+        return name, *warehouse[name].selectExpr("count(*)", sales).first()
+
+    sizes = side_by_side(warehouse.spark, measure, WAREHOUSE_TABLES)
+    return small_frame(warehouse.spark, sizes, "table_name string, row_count bigint, net_sales_amount decimal(38,4)")
 
 
 def recorded_verdicts(warehouse: Warehouse) -> DataFrame:
@@ -53,7 +55,8 @@ def recorded_verdicts(warehouse: Warehouse) -> DataFrame:
         for name in (*SILVER_TABLES, FACT)
         for rule, (passed, failed) in warehouse.table(name).notes.get(RULE_COUNTS, {}).items()
     ]
-    return small_frame(warehouse.spark, verdicts, "table_name string, rule_name string, passed_rows bigint, failed_rows bigint")
+    columns = "table_name string, rule_name string, passed_rows bigint, failed_rows bigint"
+    return small_frame(warehouse.spark, verdicts, columns)
 
 
 def log_run(warehouse: Warehouse, run_no: int, started_at: datetime) -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import side_by_side
 from starloom.functions.casts import lenient_cast
+from starloom.functions.dates import from_micros
 from starloom.functions.sql import literal
 from starloom.gold.calendar import CALENDAR, load_calendar
 from starloom.gold.dimensions import VERSIONED_DIMENSIONS
@@ -24,21 +25,23 @@ from starloom.gold.promotion import PROMOTION, load_promotions
 from starloom.marts.aggregates import AGGREGATE_MARTS
 from starloom.marts.order_lines import ALL_DIMENSIONS, ORDER_LINES, order_line_mart
 from starloom.plans.run_log import log_run, next_run_no
-from starloom.silver.cleaning import SilverTable
+from starloom.silver.cleaning import EXTRACT_SPAN, SilverTable
 from starloom.silver.tables import ORDER_HEADER, SILVER_TABLES, SPECIAL_OFFER
-from starloom.sources.catalog import SOURCES, bronze_name
-from starloom.sources.extracts import extract_times
+from starloom.sources.catalog import bronze_name
 from starloom.sources.table import Table
 from starloom.sources.warehouse import INPUTS, Warehouse, current_generation, new_generation
 from starloom.streaming.ingestion import ingest, verify_counts
 
+# Notes of a gold table: the newest extract it reflects, and the snapshot with which a full refresh began it.
 LOADED_THROUGH = "loaded_through"
 HISTORY_STARTS = "history_starts"
 
 Progress = Mapping[str, Any]
 
 
-def run_warehouse(spark: SparkSession, input_folder: str, warehouse_folder: str, full_refresh: bool = False) -> Warehouse:
+def run_warehouse(
+    spark: SparkSession, input_folder: str, warehouse_folder: str, full_refresh: bool = False
+) -> Warehouse:
     """Load the fifteen JSON folders under ``input_folder`` and return the warehouse.
 
     A normal run takes up only new files, and every extract among them leaves its own snapshot in
@@ -53,6 +56,8 @@ def run_warehouse(spark: SparkSession, input_folder: str, warehouse_folder: str,
 
 
 class _Run:
+    """One pass over the layers. The tables of a layer do not depend on each other and load side by side."""
+
     def __init__(self, warehouse: Warehouse, input_folder: str, single_snapshot: bool) -> None:
         self.warehouse = warehouse
         self.input_folder = input_folder
@@ -62,8 +67,7 @@ class _Run:
 
     def execute(self) -> Warehouse:
         spark = self.warehouse.spark
-        side_by_side(spark, self._bronze, SOURCES)
-        side_by_side(spark, self._silver, SILVER_TABLES.values())
+        side_by_side(spark, self._bronze_and_silver, SILVER_TABLES.values())
         side_by_side(spark, self._dimension, ALL_DIMENSIONS)
         self._refresh(FACT, FACT_SOURCES, self._merge_fact)
         self._refresh(ORDER_LINES, [FACT, *ALL_DIMENSIONS], self._replace_order_lines)
@@ -76,20 +80,22 @@ class _Run:
         if target.notes.get(INPUTS) != versions:
             load(target, {INPUTS: versions})
 
-    def _bronze(self, source: str) -> None:
-        folder, bronze = f"{self.input_folder}/{source}", self.warehouse.table(bronze_name(source))
+    def _bronze_and_silver(self, layout: SilverTable) -> None:
+        folder, bronze = f"{self.input_folder}/{layout.source}", self.warehouse.table(bronze_name(layout.source))
         ingest(folder, bronze, self.run_no)
         verify_counts(folder, bronze)
 
-    def _silver(self, layout: SilverTable) -> None:
         def append(target: Table, progress: Progress) -> None:
-            (raw,) = self.warehouse.unread_by(target, progress[INPUTS])
-            # Rows that do not say which extract they belong to form one extract per run.
-            stated = lenient_cast("extracted_at", "string", "timestamp") if "extracted_at" in raw.columns else "NULL"
-            dated = raw.withColumn("extracted_at", F.expr(f"coalesce({stated}, {literal(self.started_at)})"))
-            layout.append(dated, target, progress)
+            raw = bronze.read(appended_after=_version_read(target, bronze.name))
+            layout.append(self._with_extract_time(raw), target, progress)
+
+        self._refresh(layout.name, [bronze.name], append)
 
-        self._refresh(layout.name, [bronze_name(layout.source)], append)
+    def _with_extract_time(self, raw: DataFrame) -> DataFrame:
+        """Rows that do not say which extract they belong to form one extract per run."""
+        kind = dict(raw.dtypes).get("extracted_at")
+        stated = lenient_cast("extracted_at", kind, "timestamp") if kind else "NULL"
+        return raw.withColumn("extracted_at", F.expr(f"coalesce({stated}, {literal(self.started_at)})"))
 
     def _dimension(self, name: str) -> None:
         if name == CALENDAR:
@@ -131,7 +137,13 @@ class _Run:
         target.replace(AGGREGATE_MARTS[target.name].build(self.warehouse[ORDER_LINES]), progress)
 
     def _new_extracts(self, target: Table, progress: Progress) -> list[datetime]:
-        return extract_times(self.warehouse.unread_by(target, progress[INPUTS]))
+        """The oldest and newest extract of every silver append that ``target`` has not read yet, in order."""
+        unread = (self.warehouse.table(name).notes_after(_version_read(target, name)) for name in progress[INPUTS])
+        return sorted(from_micros(micros) for appends in unread for notes in appends for micros in notes[EXTRACT_SPAN])
+
+
+def _version_read(reader: Table, name: str) -> int:
+    return reader.notes.get(INPUTS, {}).get(name, 0)
 
 
 def _noted_time(table: Table, name: str) -> datetime:

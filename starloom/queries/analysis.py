@@ -13,7 +13,7 @@ from starloom.reports import metrics, questions
 
 def metrics_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine business measures for every member of the ten business dimensions."""
-    return metrics.measures_by_dimension(OnDemand(spark, data_dir, ["order_date", *MART_KEYS]))
+    return metrics.measures_by_dimension(OnDemand(spark, data_dir, metrics.DIMENSION_COLUMNS).store(ORDER_LINES))
 
 
 def metric_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def metric_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discounted_sales_by_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discounted and highly discounted sales per promotion."""
-    return questions.discounting_by_promotion(OnDemand(spark, data_dir, ["promotion_description", "promotion_type", "promotion_category"]))
+    return questions.discounting_by_promotion(OnDemand(spark, data_dir, questions.PROMOTION_LABELS))
 
 
 def sales_by_income_education_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,4 +59,5 @@ def monthly_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_sales_then_and_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly sales by the category at the time of the order and the category today."""
-    return questions.restated_category_sales(OnDemand(spark, data_dir, ["order_year", "product_category_name"]).store(PRODUCT.name))
+    tables = OnDemand(spark, data_dir, ["order_year", "product_category_name"]).store(PRODUCT.name)
+    return questions.restated_category_sales(tables)

@@ -23,11 +23,15 @@ class SqlCatalog:
     def __contains__(self, name: str) -> bool:
         return name in self._selects
 
+    def steps(self, name: str) -> dict[str, str]:
+        """The SELECTs that lead to one result, by name, each after those it builds on."""
+        steps: dict[str, str] = {}
+        for used in dict.fromkeys(SELECTED_FROM.findall(self._selects[name])):
+            if used in self and used not in steps:
+                steps |= self.steps(used)
+        return steps | {name: self._selects[name]}
+
     def statement(self, name: str) -> str:
-        """A complete statement for one result, with everything it builds on as common table expressions."""
-        steps = ",\n".join(f"{step} AS MATERIALIZED (\n{self._selects[step]})" for step in self._steps(name))
+        """A complete statement for one result, with its steps as common table expressions."""
+        steps = ",\n".join(f"{step} AS MATERIALIZED (\n{select})" for step, select in self.steps(name).items())
         return f"WITH {steps}\nSELECT * FROM {name}"
-
-    def _steps(self, name: str) -> list[str]:
-        inputs = dict.fromkeys(used for used in SELECTED_FROM.findall(self._selects[name]) if used in self)
-        return list(dict.fromkeys([*(step for used in inputs for step in self._steps(used)), name]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.gold.dimensions import VERSIONED_DIMENSIONS
+from starloom.marts.aggregates import MART_KEYS
 from starloom.marts.order_lines import ALL_DIMENSIONS, ORDER_LINES
 from starloom.plans.dashboard import DASHBOARD_CHECKS, refresh_dashboard
 from starloom.plans.on_demand import STAR_SCHEMA, OnDemand
@@ -25,17 +26,17 @@ def check_version_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_fact_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every key in the fact finds its dimension row."""
-    return star_schema.key_resolution(OnDemand(spark, data_dir).store(*STAR_SCHEMA))
+    return star_schema.key_resolution(OnDemand(spark, data_dir).store(*ALL_DIMENSIONS))
 
 
 def check_fact_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the fact's amounts follow from the newest source lines."""
-    return star_schema.fact_measures(OnDemand(spark, data_dir).store(*STAR_SCHEMA))
+    return star_schema.fact_measures(OnDemand(spark, data_dir).store(*VERSIONED_DIMENSIONS))
 
 
 def check_fact_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the fact has as many rows as the source has online lines."""
-    return star_schema.fact_row_count(OnDemand(spark, data_dir).store(*STAR_SCHEMA))
+    return star_schema.fact_row_count(OnDemand(spark, data_dir).store(*VERSIONED_DIMENSIONS))
 
 
 def check_order_line_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def check_mart_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_display_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether any label that the dashboard needs is null."""
-    return marts.display_fields(_with_marts(spark, data_dir))
+    return marts.display_fields(OnDemand(spark, data_dir).store(*ALL_DIMENSIONS, *MARTS))
 
 
 def check_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +72,5 @@ def post_run_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_marts(spark: SparkSession, data_dir: str) -> OnDemand:
-    return OnDemand(spark, data_dir).store(*ALL_DIMENSIONS, *MARTS)
+    """The four aggregate marts, stored with the order lines that they were built from."""
+    return OnDemand(spark, data_dir, MART_KEYS).store(*MARTS)

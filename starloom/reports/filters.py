@@ -7,28 +7,29 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.errors import require_known
 from starloom.marts.measures import AMOUNTS, summarize
 from starloom.operators.frames import labelled, stack
 
 Filters = Mapping[str, Collection[str | int] | None]
 
-FILTER_COLUMNS = (
-    "order_year",
-    "order_month",
-    "product_category_name",
-    "product_subcategory_name",
-    "territory_group",
-    "territory_name",
-    "yearly_income",
-    "education",
-    "occupation",
-)
+# The columns that the dashboard filters on, with the type of their values.
+FILTER_COLUMNS = {
+    "order_year": int,
+    "order_month": int,
+    "product_category_name": str,
+    "product_subcategory_name": str,
+    "territory_group": str,
+    "territory_name": str,
+    "yearly_income": str,
+    "education": str,
+    "occupation": str,
+}
 
 
 def applicable(dataset: DataFrame, filters: Filters) -> list[str]:
     """The columns on which ``dataset`` gets filtered, sorted. A filter without values is unset."""
-    if unknown := sorted(set(filters) - set(FILTER_COLUMNS)):
-        raise ValueError(f"Unknown filters {unknown}; choose from {list(FILTER_COLUMNS)}")
+    require_known(filters, FILTER_COLUMNS, "filters")
     return sorted(column for column, values in filters.items() if values and column in dataset.columns)
 
 

@@ -2,31 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from starloom.errors import require_known
 from starloom.functions.sql import literal
 from starloom.marts.aggregates import MONTHLY, PRODUCTS, SEGMENTS, TERRITORIES
-from starloom.marts.measures import MEASURES, NAMED_FILTERS, summarize
+from starloom.marts.measures import MEASURES, NAMED_FILTERS, SUMS, summarize
 from starloom.marts.order_lines import ORDER_LINES
 from starloom.operators.frames import Tables, stack
 
 BUSINESS_MEASURES = tuple(name for name in MEASURES if name != "order_line_count")
 
-# Each business dimension, with the SQL for a line's member.
-BUSINESS_DIMENSIONS = {
-    "month": "date_format(order_date, 'yyyy-MM')",
-    "product_category_name": "product_category_name",
-    "product_subcategory_name": "product_subcategory_name",
-    "product_name": "product_name",
-    "territory_group": "territory_group",
-    "territory_name": "territory_name",
-    "territory_country_region_code": "territory_country_region_code",
-    "yearly_income": "yearly_income",
-    "education": "education",
-    "occupation": "occupation",
-}
+# 'month' is the order date as yyyy-MM; the other dimensions are columns of the order-line mart.
+MONTH = "date_format(order_date, 'yyyy-MM') AS month"
+BUSINESS_DIMENSIONS = (
+    "month",
+    "product_category_name",
+    "product_subcategory_name",
+    "product_name",
+    "territory_group",
+    "territory_name",
+    "territory_country_region_code",
+    "yearly_income",
+    "education",
+    "occupation",
+)
+DIMENSION_COLUMNS = ("order_date", *BUSINESS_DIMENSIONS[1:])
 
 # The coarsest label of each aggregate mart.
 HEADLINE_LABELS = {
@@ -41,41 +44,45 @@ MEMBER = ["dimension", "member"]
 def measures_by_dimension(
     marts: Tables,
     measures: Sequence[str] = BUSINESS_MEASURES,
-    dimensions: Sequence[str] = tuple(BUSINESS_DIMENSIONS),
+    dimensions: Sequence[str] = BUSINESS_DIMENSIONS,
     only: Sequence[str] = (),
 ) -> DataFrame:
-    """The ``measures`` for every member of each dimension, from one scan of the order lines.
+    """The ``measures`` for every member of each of the ``dimensions``, over the order lines.
 
     ``only`` names filters, such as 'discounted', that a line must pass.
     """
-    lines = marts[ORDER_LINES]
-    for condition in _chosen(only, NAMED_FILTERS, "filters").values():
-        lines = lines.where(condition)
-    return summarize(_by_member(lines, _chosen(dimensions, BUSINESS_DIMENSIONS, "dimensions")), MEMBER, measures)
+    require_known(dimensions, BUSINESS_DIMENSIONS, "dimensions")
+    require_known(only, NAMED_FILTERS, "filters")
+    lines = marts[ORDER_LINES].selectExpr("*", MONTH)
+    for name in only:
+        lines = lines.where(NAMED_FILTERS[name])
+    return _summarize_members(lines, dimensions, measures)
 
 
 def summed_versus_distinct(marts: Tables) -> DataFrame:
     """Orders and customers as the aggregate marts add them up, beside their true distinct counts."""
     counts = ["order_count", "customer_count"]
     mart_rows = stack(
-        _by_member(marts[mart.name], {label: label}).selectExpr(*MEMBER, *counts)
-        for label, mart in HEADLINE_LABELS.items()
-    )
-    summed = summarize(mart_rows, MEMBER, counts)
-    distinct = summarize(_by_member(marts[ORDER_LINES], {label: label for label in HEADLINE_LABELS}), MEMBER, counts)
-    return (
-        summed.alias("summed")
-        .join(distinct.alias("distinct"), MEMBER)
-        .selectExpr(*MEMBER, *(f"`{way}`.{name} AS {way}_{name}" for name in counts for way in ("summed", "distinct")))
+        _by_member(marts[mart.name], [label]).selectExpr(*MEMBER, *counts) for label, mart in HEADLINE_LABELS.items()
     )
-
-
-def _by_member(rows: DataFrame, dimensions: Mapping[str, str]) -> DataFrame:
-    members = ", ".join(f"{literal(name)}, CAST({value} AS string)" for name, value in dimensions.items())
+    summed = summarize(mart_rows, MEMBER, counts).alias("summed")
+    distinct = _summarize_members(marts[ORDER_LINES], list(HEADLINE_LABELS), counts).alias("distinct")
+    figures = (f"`{way}`.{name} AS {way}_{name}" for name in counts for way in ("summed", "distinct"))
+    return summed.join(distinct, MEMBER).selectExpr(*MEMBER, *figures)
+
+
+def _summarize_members(lines: DataFrame, dimensions: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """All but the product dimensions describe whole orders, so for them each order is added up once, first."""
+    of_lines = [name for name in dict.fromkeys(dimensions) if name in PRODUCTS.keys]
+    of_orders = [name for name in dict.fromkeys(dimensions) if name not in PRODUCTS.keys]
+    results = [summarize(_by_member(lines, of_lines), MEMBER, measures)] if of_lines else []
+    if of_orders:
+        orders = summarize(lines, ["sales_order_id", "customer_id", *of_orders], [*SUMS, "order_line_count"])
+        counts = {"order_line_count": "sum(order_line_count)", "order_count": "count(*)"}
+        results.append(summarize(_by_member(orders, of_orders), MEMBER, measures, **counts))
+    return stack(results)
+
+
+def _by_member(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    members = ", ".join(f"{literal(name)}, CAST({name} AS string)" for name in dimensions)
     return rows.selectExpr("*", f"stack({len(dimensions)}, {members}) AS (dimension, member)")
-
-
-def _chosen(names: Sequence[str], known: Mapping[str, str], kind: str) -> dict[str, str]:
-    if unknown := [name for name in names if name not in known]:
-        raise ValueError(f"Unknown {kind} {unknown}; choose from {list(known)}")
-    return {name: known[name] for name in names}

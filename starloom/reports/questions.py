@@ -17,6 +17,7 @@ from starloom.operators.ranking import ranked, top
 from starloom.reports.datasets import BY_DISCOUNT_RATE, BY_SALES, PRODUCT_TIE_BREAK
 
 BY_DISCOUNT = (BY_DISCOUNT_RATE, "discount_amount DESC")
+PROMOTION_LABELS = ("promotion_description", "promotion_type", "promotion_category")
 PRODUCT_FIGURES = (*PRODUCT_LABELS, *AMOUNTS, "discount_rate", "order_quantity", "order_count")
 
 
@@ -59,7 +60,7 @@ def discounting_by_promotion(marts: Tables) -> DataFrame:
     }
     return summarize(
         marts[ORDER_LINES].where(NAMED_FILTERS["discounted"]),
-        ["special_offer_id", "promotion_description", "promotion_type", "promotion_category"],
+        ["special_offer_id", *PROMOTION_LABELS],
         ["order_line_count", "order_count", *AMOUNTS, "discount_rate", *high],
         **high,
     )

@@ -22,9 +22,19 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Settings that only take effect when the application starts.
+# Applied unless the session has a value of its own. Small shuffles still use several cores, a join
+# whose partitions are measured to be small skips its sorts, and equal stages share compiled code.
+PREFERRED_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+# These only take effect when the application starts. One run compiles far more than the
+# hundred classes that Spark keeps by default.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 
@@ -32,6 +42,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs rely on to an existing session."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in PREFERRED_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 

@@ -14,7 +14,9 @@ from starloom.operators.expectations import RuleMonitor, Rules, keep_passing
 from starloom.sources.catalog import STAMP_PROCESSING
 from starloom.sources.table import Table
 
+# Notes of a stored table: the verdicts on all rows so far, and the oldest and newest extract of its last append.
 RULE_COUNTS = "rule_counts"
+EXTRACT_SPAN = "extract_span"
 
 # The columns that end every cleaned table.
 COMMON_COLUMNS = {
@@ -60,13 +62,14 @@ class SilverTable:
     def append(self, raw: DataFrame, target: Table, progress: Mapping[str, Any]) -> None:
         """Add the passing rows to ``target``, in one step with ``progress`` and the running rule counts."""
         earlier = target.notes.get(RULE_COUNTS, {})
-        monitor = RuleMonitor(self.convert(raw), self.rules)
+        span = "array_compact(array(unix_micros(min(extracted_at)), unix_micros(max(extracted_at))))"
+        monitor = RuleMonitor(self.convert(raw), self.rules, span=span)
 
         def notes() -> dict[str, Any]:
             totals = {}
             for rule, (passed, failed) in monitor.counts().items():
                 passed_before, failed_before = earlier.get(rule, (0, 0))
                 totals[rule] = [passed_before + passed, failed_before + failed]
-            return {**progress, RULE_COUNTS: totals}
+            return {**progress, RULE_COUNTS: totals, EXTRACT_SPAN: monitor.figure("span")}
 
         target.append(monitor.passing, notes)

@@ -5,31 +5,45 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.concurrency import side_by_side
 from starloom.functions.sql import quoted
-from starloom.operators.frames import small_frame
+from starloom.operators.frames import labelled, small_frame, stack
 from starloom.sources.catalog import DELIVERY, SOURCES, bronze_name
-from starloom.sources.json_lines import UNPARSED, infer_types, parse_lines, read_lines
+from starloom.sources.json_lines import NO_VALUE, UNPARSED, column_type, read_lines, widest
 from starloom.sources.warehouse import Warehouse
 
-ENVELOPE_FIELDS = {*DELIVERY, "source_table", UNPARSED}
+ENVELOPE_FIELDS = (*DELIVERY, "source_table")
+FIELDS_OF_LINE = "explode(try_cast(try_parse_json(value) AS map<string, variant>)) AS (column_name, content)"
+KIND_OF_CONTENT = "lower(substring_index(schema_of_variant(content), '<', 1)) AS kind"
 
 
 def discover_schemas(folder: str, warehouse: Warehouse, sources: Sequence[str] = SOURCES) -> DataFrame:
     """One row per source and field that has any value, with its inferred type and number of values.
 
-    A source that has no bronze table yet gets an empty one with the inferred columns, which later
-    ingestion starts from.
+    All lines of all sources are judged in one pass. A source that has no bronze table yet gets an
+    empty one with the inferred columns, which later ingestion starts from.
     """
-
-    def discover(source: str) -> list[tuple[str, str, str, int]]:
-        lines = read_lines(warehouse.spark, f"{folder}/{source}")
-        rows = parse_lines(lines, infer_types(lines))
-        warehouse.table(bronze_name(source)).create(rows.schema)
-        counts = rows.selectExpr(*(f"count({quoted(name)})" for name in rows.columns)).first()
-        fields = zip(rows.dtypes, counts, strict=True)
-        return [(source, name, kind, count) for (name, kind), count in fields if count and name not in ENVELOPE_FIELDS]
-
-    fields = [field for found in side_by_side(warehouse.spark, discover, sources) for field in found]
-    return small_frame(warehouse.spark, fields, "source_table string, column_name string, data_type string, value_count bigint")
+    spark, field = warehouse.spark, ["source_table", "column_name"]
+    lines = stack(labelled(read_lines(spark, f"{folder}/{source}"), source_table=source) for source in sources)
+    kinds = lines.selectExpr("source_table", FIELDS_OF_LINE).groupBy(*field, F.expr(KIND_OF_CONTENT)).count()
+    has_value = F.col("kind") != NO_VALUE
+    per_field = kinds.groupBy(*field).agg(
+        F.collect_set(F.when(has_value, F.col("kind"))), F.sum(F.when(has_value, F.col("count")))
+    )
+    found = [
+        (source, name, widest([column_type(kind) for kind in seen]), count)
+        for source, name, seen, count in sorted(per_field.collect())
+        if seen
+    ]
+
+    def store(source: str) -> None:
+        types = {name.lower(): kind for owner, name, kind, _ in found if owner == source} | {UNPARSED: "string"}
+        columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
+        warehouse.table(bronze_name(source)).create(StructType.fromDDL(columns))
+
+    side_by_side(spark, store, sources)
+    report = small_frame(spark, found, "source_table string, column_name string, data_type string, value_count bigint")
+    return report.where(~F.col("column_name").isin(*ENVELOPE_FIELDS))

@@ -13,12 +13,7 @@ from starloom.functions.sql import literal
 from starloom.operators.frames import stack
 from starloom.session import prepare
 from starloom.sources.catalog import RAW_TABLE_OF, SHARED_LOOKUP_TABLE, STAMP_ORIGIN
-
-
-def extract_times(tables: Iterable[DataFrame]) -> list[datetime]:
-    """The distinct ``extracted_at`` values of the tables, oldest first: one value per extract."""
-    times = stack(rows.selectExpr("unix_micros(CAST(extracted_at AS timestamp_ltz)) AS micros") for rows in tables)
-    return sorted(from_micros(row.micros) for row in times.distinct().collect())
+from starloom.sources.files import arriving_files
 
 
 class Extracts:
@@ -57,12 +52,14 @@ class Extracts:
         name = RAW_TABLE_OF[source]
         # A file stream takes a folder or a pattern, and the table may be a single file.
         pattern = f"{self.folder}/{{{name}}}.parquet"
-        rows = self.spark.readStream.schema(self.raw_table(name).schema).parquet(pattern)
+        rows = arriving_files(self.spark).schema(self.raw_table(name).schema).parquet(pattern)
         return _rows_of(source, rows.selectExpr("*", *STAMP_ORIGIN))
 
     def times(self, sources: Iterable[str]) -> list[datetime]:
         """The extracts that delivered any row to the raw tables behind ``sources``, oldest first."""
-        return extract_times(self.raw_tables(sources))
+        instant = "unix_micros(CAST(extracted_at AS timestamp_ltz)) AS micros"
+        extracts = stack(rows.selectExpr(instant) for rows in self.raw_tables(sources)).distinct()
+        return sorted(from_micros(row.micros) for row in extracts.collect())
 
 
 def _rows_of(source: str, rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small bookkeeping files on any file system that Spark can reach."""
+"""Folders of arriving files and small bookkeeping files, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -8,6 +8,16 @@ from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+# Spark skips files that are a week older than the newest it has seen; a late file must still count.
+NO_FILE_AGE_LIMIT = "36500d"
+
+
+def arriving_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A stream reader for the files under a folder. Unless limited, one batch takes all that are new."""
+    reader = spark.readStream.options(maxFileAge=NO_FILE_AGE_LIMIT, recursiveFileLookup=True)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 class Location:
@@ -16,6 +26,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.name = self.path.rsplit("/", 1)[-1]
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
@@ -32,6 +43,11 @@ class Location:
         """Whether there is a file or folder at this location."""
         return self._file_system.exists(self._hadoop_path)
 
+    def children(self) -> list[Location]:
+        """What lies directly in this folder; nothing if there is no such folder."""
+        found = self._file_system.listStatus(self._hadoop_path) if self.exists() else ()
+        return [self / name for name in sorted(status.getPath().getName() for status in found)]
+
     def create_temporary(self) -> None:
         """Make this folder, which must be new, and have it removed when the application ends."""
         if self.exists():

@@ -2,41 +2,46 @@
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType
 
 from starloom.functions.sql import quoted
 
 UNPARSED = "unparsed_line"
 NOT_BLANK = "trim(BOTH ' \\t' FROM value) <> ''"
 NUMBER_TYPES = {"bigint", "double"}
-SCALAR_TYPES = {*NUMBER_TYPES, "boolean", "string"}
+# Spark's names for the kinds of JSON value, with the column type of each. All other kinds are kept as text.
+COLUMN_TYPES = {"bigint": "bigint", "decimal": "double", "double": "double", "boolean": "boolean"}
+NO_VALUE = "void"
 
 FieldTypes = dict[str, str]
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-blank lines of a folder's files as the column ``value``, without parsing them."""
-    return spark.read.text(folder, recursiveFileLookup=True).where(NOT_BLANK)
+def read_lines(spark: SparkSession, *folders: str) -> DataFrame:
+    """The non-blank lines of the folders' files as the column ``value``, without parsing them."""
+    return spark.read.text(list(folders), recursiveFileLookup=True).where(NOT_BLANK)
 
 
 def infer_types(lines: DataFrame) -> FieldTypes:
-    """The type of every field in ``lines``, judged on all of them by a distributed pass.
+    """The type of every field that has a value in ``lines``, judged on all of them by one aggregation.
 
-    Fields are bigint, double or boolean if all their values are; everything else, times and
-    nested values included, is kept as text.
+    Fields are bigint, double or boolean if all their values are; everything else, times and nested
+    values included, is kept as text. The JSON reader's own inference would take empty text for null.
     """
-    spark = lines.sparkSession
-    # Only the JVM reader infers from a DataFrame; the Python one would pickle every line.
-    texts = getattr(lines.select("value")._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    inferred = spark._jsparkSession.read().option("mode", "DROPMALFORMED").json(texts).schema()
-    kinds = {field.name: field.dataType.simpleString() for field in StructType.fromJson(json.loads(inferred.json()))}
-    return {name: kind if kind in SCALAR_TYPES else "string" for name, kind in kinds.items() if name != UNPARSED}
+    objects = lines.where("startswith(trim(LEADING ' \\t' FROM value), '{')")
+    (shape,) = objects.selectExpr("schema_of_variant_agg(try_parse_json(value))").first()
+    fields = DataType.fromDDL(shape.replace("OBJECT<", "STRUCT<")) if shape.lower() != NO_VALUE else ()
+    kinds = {field.name: field.dataType.simpleString() for field in fields}
+    return {name: column_type(kind) for name, kind in kinds.items() if kind != NO_VALUE and name != UNPARSED}
+
+
+def column_type(kind: str) -> str:
+    """The type of a column whose values are all of one kind, such as 'decimal(5,2)'."""
+    return COLUMN_TYPES.get(kind.partition("(")[0], "string")
 
 
 def widest(kinds: Collection[str]) -> str:

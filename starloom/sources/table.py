@@ -39,7 +39,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.location = Location(spark, path)
-        self.name = self.location.path.rsplit("/", 1)[-1]
+        self.name = self.location.name
         self._ledger = Ledger(self.location / "versions")
 
     @property
@@ -62,6 +62,15 @@ class Table:
         """Whether anything has been published."""
         return self.version > 0
 
+    def notes_after(self, version: int) -> list[Mapping[str, Any]]:
+        """The notes of each version after ``version``, oldest first."""
+        return [self._ledger.read(later)["notes"] for later in range(version + 1, self.version + 1)]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier or failed writes that hold none of the current rows."""
+        in_use = {path.split("/")[0] for path in self._files(self.version)}
+        return [folder.path for folder in (self.location / "data").children() if folder.name not in in_use]
+
     def read(self, appended_after: int = 0) -> DataFrame:
         """The current rows, or only those appended since version ``appended_after``."""
         version = self.version

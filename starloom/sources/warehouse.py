@@ -14,6 +14,7 @@ from starloom.sources.table import Table
 
 # The note in which a table keeps the versions of the tables it was built from.
 INPUTS = "inputs"
+GENERATION_PREFIX = "generation-"
 
 
 def current_generation(spark: SparkSession, folder: str) -> str:
@@ -33,11 +34,25 @@ def new_generation(spark: SparkSession, folder: str) -> Iterator[str]:
     root = Location(spark, folder)
     ledger = Ledger(root / "generations")
     previous = ledger.latest()
-    name = f"generation-{previous + 1}-{uuid.uuid4().hex[:8]}"
+    name = f"{GENERATION_PREFIX}{previous + 1}-{uuid.uuid4().hex[:8]}"
     yield (root / name).path
     ledger.add({"folder": name}, after=previous)
 
 
+def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
+    """What an operator may remove while no job is running: replaced generations and table versions.
+
+    The library itself never deletes them, since it cannot know who is still reading.
+    """
+    current = Location(spark, current_generation(spark, folder))
+    replaced = [
+        child.path
+        for child in Location(spark, folder).children()
+        if child.name.startswith(GENERATION_PREFIX) and child.path != current.path
+    ]
+    return replaced + [path for child in current.children() for path in Table(spark, child.path).superseded_folders()]
+
+
 class Warehouse:
     """The stored tables of a folder's current generation. Opening it prepares the session."""
 
@@ -67,13 +82,11 @@ class Warehouse:
         inputs = self.table(name).notes.get(INPUTS, {})
         return self.table(name).exists() and self.versions(inputs) == inputs and all(map(self.is_up_to_date, inputs))
 
-    def unread_by(self, reader: Table, names: Iterable[str]) -> list[DataFrame]:
-        """The rows appended to those of the tables that have moved since ``reader`` recorded them."""
-        read = reader.notes.get(INPUTS, {})
-        moved = (name for name, version in self.versions(names).items() if version != read.get(name))
-        return [self.table(name).read(appended_after=read.get(name, 0)) for name in moved]
+    def names(self) -> list[str]:
+        """The tables that have been written so far."""
+        return [child.name for child in Location(self.spark, self.folder).children() if self.table(child.name).exists()]
 
-    def create_views(self, names: Iterable[str]) -> None:
-        """Make the tables' current content available to ``spark.sql`` under their names."""
-        for name in names:
+    def create_views(self) -> None:
+        """Make the current content of all tables available to ``spark.sql`` under their names."""
+        for name in self.names():
             self[name].createOrReplaceTempView(name)

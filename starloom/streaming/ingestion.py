@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 from starloom.errors import DataQualityError
 from starloom.operators.frames import stack
 from starloom.sources.catalog import STAMP_ORIGIN
+from starloom.sources.files import arriving_files
 from starloom.sources.json_lines import NOT_BLANK, UNPARSED, FieldTypes, infer_types, parse_lines, read_lines
 from starloom.sources.table import Table
-from starloom.streaming.runner import arriving_files, drain
+from starloom.streaming.runner import drain
 
 # What a bronze table holds besides the source's own fields.
 OWN_COLUMNS = {UNPARSED: "string", "ingest_run": "int", "source_file_name": "string", "ingestion_time": "timestamp"}
@@ -60,7 +61,8 @@ def verify_counts(folder: str, bronze: Table, enforce: bool = True) -> IngestCou
     """
     lines = read_lines(bronze.spark, folder).selectExpr("true AS in_file")
     rows = bronze.read().selectExpr("source_file_name IS NOT NULL AND ingestion_time IS NOT NULL AS traced")
-    counts = IngestCounts(*stack([lines, rows]).selectExpr("count(in_file)", "count(traced)", "count_if(traced)").first())
+    totals = stack([lines, rows]).selectExpr("count(in_file)", "count(traced)", "count_if(traced)")
+    counts = IngestCounts(*totals.first())
     if enforce and not counts.passed:
         raise DataQualityError(f"{bronze.name} holds {counts.count_tgt} rows for {counts.count_src} source lines")
     return counts

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.gold.fact import DISCOUNT_AMOUNT, GRAIN, GROSS_AMOUNT
+from starloom.gold.fact import GRAIN, LINE_AMOUNTS, LINE_PRICES
 from starloom.marts.measures import AMOUNTS, summarize
+from starloom.marts.order_lines import AMOUNT_NAMES
 from starloom.operators.frames import labelled, stack
 from starloom.operators.joins import lookup
 from starloom.operators.latest import RECENCY, newest
@@ -27,7 +28,7 @@ MONTHLY_SCHEMA = (
     "order_year int, order_month int, order_line_count bigint, order_count bigint, order_quantity bigint,"
     " net_sales_amount decimal(38,4), gross_sales_amount decimal(38,4), discount_amount decimal(38,6)"
 )
-LINE_VALUES = ("special_offer_id", "order_quantity", "unit_price", "unit_price_discount", "line_total")
+LINE_VALUES = ("special_offer_id", *LINE_PRICES)
 
 
 def update_monthly_sales(
@@ -66,10 +67,7 @@ def monthly_change(journal: DataFrame, batch_id: int) -> DataFrame:
     orders = before_and_after(headers, ORDER_HEADER.key).where("counts").drop(*RECENCY)
     sales = lookup(before_and_after(lines, GRAIN), orders, [*ORDER_HEADER.key, "sign"], "inner")
     sales = lookup(sales, offers, SPECIAL_OFFER.key, "left_semi", where="sign = 1 OR NOT is_new_offer").selectExpr(
-        "*",
-        "line_total AS net_sales_amount",
-        f"{GROSS_AMOUNT} AS gross_sales_amount",
-        f"{DISCOUNT_AMOUNT} AS discount_amount",
+        "*", *(f"{amount} AS {AMOUNT_NAMES[name]}" for name, amount in LINE_AMOUNTS.items())
     )
     totals = summarize(sales, [*MONTH, "sign"], TOTALS)
     return totals.selectExpr(*MONTH, *(f"if(sign = 1, {name}, -{name}) AS {name}" for name in TOTALS))

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.concurrency import side_by_side
+from starloom.operators.expectations import require
 from starloom.operators.frames import Tables, small_frame
 from starloom.validation import marts, star_schema
 
@@ -23,6 +24,8 @@ MART_CHECKS = {
     "check_mart_rates": marts.rate_formulas,
     "check_display_fields": marts.display_fields,
 }
+# The fact drops some source lines by design, so this check may fail on a correct warehouse.
+ADVISORY_CHECKS = ("check_fact_row_count",)
 
 
 def validate(spark: SparkSession, warehouse: Tables) -> DataFrame:
@@ -42,3 +45,9 @@ def validate(spark: SparkSession, warehouse: Tables) -> DataFrame:
         [(name, number, rows, failed, failed == 0) for number, (name, (rows, failed)) in enumerate(tallies.items(), 1)],
         "check_name string, check_no int, result_rows bigint, failed_rows bigint, passed boolean",
     )
+
+
+def require_passed(verdicts: DataFrame) -> None:
+    """Stop unless every check that is not merely advisory has passed."""
+    binding = verdicts.where(~verdicts["check_name"].isin(*ADVISORY_CHECKS))
+    require(binding, {"its checklist": "passed"}, "The warehouse")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from starloom.functions.sql import literal
 from starloom.gold.calendar import CALENDAR
 from starloom.gold.dimensions import VERSIONED_DIMENSIONS
-from starloom.gold.fact import DATE_ROLES, FACT, GRAIN
+from starloom.gold.fact import DATE_KEYS, FACT, GRAIN, LINE_PRICES
 from starloom.gold.promotion import PROMOTION
 from starloom.operators.expectations import require
-from starloom.operators.frames import Tables, combine_totals, labelled, stack
+from starloom.operators.frames import Tables, combine_totals, labelled, stack, with_every_label
 from starloom.operators.history import IS_CURRENT
 from starloom.operators.joins import lookup
 from starloom.operators.latest import RECENCY, newest
@@ -30,7 +30,7 @@ UNIQUE_KEYS = {
 FOREIGN_KEYS = {
     **{dimension.surrogate_key: (name, dimension.surrogate_key) for name, dimension in VERSIONED_DIMENSIONS.items()},
     "promotion_key": (PROMOTION, "promotion_key"),
-    **{f"{role}_key": (CALENDAR, "date_key") for role in DATE_ROLES},
+    **dict.fromkeys(DATE_KEYS, (CALENDAR, "date_key")),
 }
 OPTIONAL_KEYS = ("ship_date_key",)
 
@@ -72,32 +72,29 @@ def key_resolution(tables: Tables) -> DataFrame:
     Line counts and dimension rows meet in one aggregation per key instead of a join, so a hot key
     is added up before the shuffle and versions that share a key count once.
     """
-    fact = tables[FACT]
+    cells = ", ".join(f"{literal(column)}, string({column})" for column in FOREIGN_KEYS)
+    uses = tables[FACT].selectExpr(f"stack({len(FOREIGN_KEYS)}, {cells}) AS (key_column, key)", "1 AS lines")
+    checked = uses.where(F.col("key").isNotNull() | ~F.col("key_column").isin(*OPTIONAL_KEYS))
 
-    def resolution(column: str, dimension: str, target: str) -> DataFrame:
-        checked = fact.where(f"{column} IS NOT NULL") if column in OPTIONAL_KEYS else fact
+    def members(column: str, dimension: str, target: str) -> DataFrame:
         inferred = "is_late_arriving IS TRUE" if dimension in VERSIONED_DIMENSIONS else "false"
-        sides = [
-            checked.selectExpr(f"{column} AS key", "1 AS lines"),
-            tables[dimension].where(f"{target} IS NOT NULL").selectExpr(f"{target} AS key", f"{inferred} AS inferred"),
-        ]
-        per_key = stack(sides).groupBy("key").agg(F.expr("sum(lines) AS lines"), F.expr("max(inferred) AS inferred"))
-        return per_key.where("lines > 0").selectExpr(
-            f"{literal(column)} AS key_column",
-            "coalesce(sum(lines), 0) AS checked_rows",
-            "count(key) AS distinct_keys",
-            "coalesce(sum(lines) FILTER (WHERE inferred IS NULL), 0) AS missing_rows",
-            "coalesce(sum(lines) FILTER (WHERE inferred), 0) AS inferred_rows",
-        )
+        keyed = tables[dimension].where(f"{target} IS NOT NULL")
+        return keyed.selectExpr(f"{literal(column)} AS key_column", f"string({target}) AS key", f"{inferred} AS inferred")
 
-    found = stack(resolution(column, *points_to) for column, points_to in FOREIGN_KEYS.items())
-    return found.selectExpr("*", "missing_rows = 0 AS passed")
+    sides = stack([checked, *(members(column, *points_to) for column, points_to in FOREIGN_KEYS.items())])
+    per_key = with_every_label(sides, "key_column", FOREIGN_KEYS).groupBy("key_column", "key")
+    found = per_key.agg(F.expr("sum(lines) AS lines"), F.expr("max(inferred) AS inferred")).groupBy("key_column")
+    return found.agg(
+        F.expr("coalesce(sum(lines), 0) AS checked_rows"),
+        F.expr("count_if(key IS NOT NULL AND lines > 0) AS distinct_keys"),
+        F.expr("coalesce(sum(lines) FILTER (WHERE inferred IS NULL), 0) AS missing_rows"),
+        F.expr("coalesce(sum(lines) FILTER (WHERE inferred), 0) AS inferred_rows"),
+    ).selectExpr("*", "missing_rows = 0 AS passed")
 
 
 def fact_measures(tables: Tables) -> DataFrame:
     """Whether the fact's amounts equal those worked out afresh from each line's newest source row."""
-    prices = ("order_quantity", "unit_price", "unit_price_discount", "line_total")
-    source = newest(_lines_ever_online(tables).selectExpr(*GRAIN, *prices, *RECENCY), GRAIN)
+    source = newest(_lines_ever_online(tables).selectExpr(*GRAIN, *LINE_PRICES, *RECENCY), GRAIN)
     expected = source.selectExpr(
         *GRAIN,
         "line_total AS net",
@@ -122,7 +119,8 @@ def fact_row_count(tables: Tables) -> DataFrame:
     """
     source = _lines_ever_online(tables).selectExpr(*GRAIN).distinct().selectExpr("count(*) AS source_grains")
     counts = combine_totals(source, tables[FACT].selectExpr("count(*) AS fact_rows"))
-    return counts.selectExpr("*", "fact_rows - source_grains AS grain_count_delta", "fact_rows = source_grains AS passed")
+    compared = counts.selectExpr("*", "fact_rows - source_grains AS grain_count_delta")
+    return compared.selectExpr("*", "grain_count_delta = 0 AS passed")
 
 
 def _lines_ever_online(tables: Tables) -> DataFrame:
