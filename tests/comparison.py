@@ -1,49 +1,69 @@
-"""Compare a Spark result with the same result stated in SQL for DuckDB."""
+"""Look at Spark results as plain rows, and compare them with the same results stated in SQL for DuckDB."""
 
 from __future__ import annotations
 
 import math
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from starloom.queries.crosscheck import SqlCatalog
 
-def open_raw_tables(folder: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view over each raw table of an extract archive."""
-    connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
-    for table in Path(folder).glob("raw_*.parquet"):
-        files = table / "*.parquet" if table.is_dir() else table
-        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
-    return connection
 
+class SqlResults:
+    """The results of the SQL files over one extract archive. Each step is worked out once."""
 
-def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, statement: str) -> None:
-    """Same columns and same rows in any order; only doubles may differ, and only in their last digits."""
-    assert_same_rows(result.toArrow(), connection.sql(statement).to_arrow_table())
+    def __init__(self, archive: str | Path, catalog: SqlCatalog | None = None) -> None:
+        self.catalog = catalog or SqlCatalog()
+        self._connection = duckdb.connect()
+        self._connection.execute("SET TimeZone = 'UTC'")
+        self._built: set[str] = set()
+        for table in Path(archive).glob("raw_*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            self._connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
+
+    def __getitem__(self, name: str) -> pa.Table:
+        return self.query(f"SELECT * FROM {name}", name)
+
+    def query(self, statement: str, *needs: str) -> pa.Table:
+        """Any statement over the raw tables and the named results."""
+        for name in needs:
+            for step, select in self.catalog.steps(name).items():
+                if step not in self._built:
+                    self._connection.execute(f"CREATE TABLE {step} AS\n{select}")
+                    self._built.add(step)
+        return self._connection.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+def rows_of(result: DataFrame | pa.Table, columns: Sequence[str] | None = None) -> list[tuple]:
+    """The rows as sorted tuples, nulls first, with all times in UTC."""
+    table = _as_table(result)
+    values = [[_in_utc(value) for value in table[name].to_pylist()] for name in columns or table.column_names]
+    return sorted(zip(*values, strict=True), key=lambda row: [(value is not None, value) for value in row])
+
+
+def assert_same_rows(result: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
+    """Same columns and same rows in any order; only doubles may differ, and only in their last digits."""
+    actual, expected = _as_table(result), _as_table(wanted)
     assert sorted(actual.column_names) == sorted(expected.column_names)
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     exact_first = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual.schema.field(name).type))
-    actual_rows, expected_rows = _sorted_rows(actual, exact_first), _sorted_rows(expected, exact_first)
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows, expected {len(expected_rows)}"
-    for got, wanted in zip(actual_rows, expected_rows, strict=True):
-        if got != wanted:
-            different = {name: pair for name, *pair in zip(exact_first, got, wanted, strict=True) if not _equal(*pair)}
+    for got, due in zip(rows_of(actual, exact_first), rows_of(expected, exact_first), strict=True):
+        if got != due:
+            different = {name: pair for name, *pair in zip(exact_first, got, due, strict=True) if not _equal(*pair)}
             assert not different, f"{different} in the row that starts {got[:3]}"
 
 
-def _sorted_rows(table: pa.Table, names: list[str]) -> list[tuple]:
-    columns = [[_plain(value) for value in table[name].to_pylist()] for name in names]
-    return sorted(zip(*columns, strict=True), key=lambda row: [(value is not None, value) for value in row])
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
 
 
-def _plain(value: object) -> object:
-    return value.replace(tzinfo=None) if isinstance(value, datetime) else value
+def _in_utc(value: object) -> object:
+    return value.replace(tzinfo=timezone.utc) if isinstance(value, datetime) else value
 
 
 def _equal(got: object, wanted: object) -> bool:
