@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from xml.etree import ElementTree
 
@@ -9,39 +10,46 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Most documents are just a flat list of elements with printable ASCII text and none of & < >.
+# These patterns read them several times faster than the parser, which gets all others.
+PLAIN_DOCUMENT = r"""<{0}(?: xmlns="[-\w:/.]+")?>((?:<([A-Za-z]+)>[ -%'-;=?-~]*</\2>)*)</{0}>"""
+PLAIN_ELEMENT = r"<([A-Za-z]+)>([^<]+)"
+
 
 def child_texts(document: Column | str, root: str, children: Sequence[str]) -> Column:
     """An array with the text of each of ``children``, in that order.
 
     Names are case-sensitive and match in any namespace. A child's value is the first text that
-    stands directly in an element of that name under the root, without outer spaces; null if
-    there is none. A malformed document, or one with another root, gives a null array.
+    stands directly in an element of that name under the root; null if there is none. A malformed
+    document, or one with another root, has no such texts.
 
     Spark's ``xpath_string`` would parse the document once per child and fail the whole job on
-    the first malformed one, so documents are parsed here, once each, in Arrow batches. The parser
+    the first malformed one, so documents are read here, once each, in Arrow batches. The reader
     is a closure and travels with the task: executors do not need this package installed.
     """
     names = list(children)
+    plain_document = re.compile(PLAIN_DOCUMENT.format(re.escape(root)), re.ASCII)
+    plain_element = re.compile(PLAIN_ELEMENT)
 
     def local_name(element: ElementTree.Element) -> str | None:
         return element.tag.rpartition("}")[2] if isinstance(element.tag, str) else None
 
-    def parse(text: str | None) -> list[str | None] | None:
+    def first_text(element: ElementTree.Element) -> str | None:
+        return element.text or next((inner.tail for inner in element if inner.tail), None)
+
+    def named_texts(xml: str) -> list[tuple[str | None, str]]:
+        if plain := plain_document.fullmatch(xml):
+            return plain_element.findall(plain[1])
         builder = ElementTree.TreeBuilder(insert_comments=True, insert_pis=True)
         try:
-            top = ElementTree.fromstring(text or "", ElementTree.XMLParser(target=builder))
+            top = ElementTree.fromstring(xml, ElementTree.XMLParser(target=builder))
         except ElementTree.ParseError:
-            return None
-        if local_name(top) != root:
-            return None
-        found: dict[str | None, str] = {}
-        for child in top:
-            value = child.text or next((inner.tail for inner in child if inner.tail), None)
-            if value:
-                found.setdefault(local_name(child), value)
-        return [found.get(name, "").strip(" ") or None for name in names]
-
-    def parse_batch(texts: pa.Array) -> pa.Array:
-        return pa.array([parse(text) for text in texts.to_pylist()], pa.list_(pa.string()))
-
-    return F.arrow_udf(parse_batch, "array<string>")(document)
+            return []
+        elements = top if local_name(top) == root else ()
+        return [(local_name(child), text) for child in elements if (text := first_text(child))]
+
+    def read_batch(documents: pa.Array) -> pa.Array:
+        firsts = (dict(reversed(named_texts(xml or ""))) for xml in documents.to_pylist())
+        return pa.array([list(map(texts.get, names)) for texts in firsts], pa.list_(pa.string()))
+
+    return F.arrow_udf(read_batch, "array<string>")(document)

@@ -22,7 +22,7 @@ from starloom.gold.versioned import VersionedDimension
 from starloom.operators.expectations import RuleMonitor, keep_failing, keep_passing
 from starloom.operators.frames import Tables, stack
 from starloom.operators.joins import as_of, lookup
-from starloom.operators.latest import RECENCY, newest, newest_values
+from starloom.operators.latest import newest
 from starloom.operators.uniqueness import require_unique
 from starloom.session import materialize
 from starloom.silver.cleaning import RULE_COUNTS
@@ -112,23 +112,19 @@ def online_orders(tables: Tables) -> DataFrame:
 def lines_of(orders: DataFrame, tables: Tables) -> DataFrame:
     """The newest version of each line of ``orders``, with its amounts, promotion key and its order's columns.
 
-    Lines meet their order first and are reduced to their newest version after, where they already
-    lie. The largest table is thus shuffled once, or twice if an oversized order had to be split.
-    A broadcast of either side would not save that shuffle, so the join is always a merge.
+    Lines are reduced before they meet their order, although the other way round would save a
+    shuffle: copies of one line compress so well that Spark would not see their partition as skewed.
     """
-    values = ("product_id", "special_offer_id", *LINE_PRICES)
-    versions = tables[ORDER_DETAIL.name].selectExpr(*GRAIN, *values, *RECENCY, *ORIGIN)
-    aggregates = [
-        f"{newest_values(values)} AS line",
-        f"{newest_values(ORIGIN)} AS origin",
-        "max(greatest(modified_at, order_modified_at)) AS modified_at",
-        *(f"any_value({name}) AS {name}" for name in orders.columns if name not in GRAIN),
-    ]
-    joined = lookup(versions.hint("merge"), orders, ORDER_HEADER.key, "inner")
-    lines = joined.groupBy(*GRAIN).agg(*map(F.expr, aggregates))
-    flat = lines.selectExpr("* EXCEPT (line, origin, order_modified_at)", "line.*", "origin.*", STAMP_PROCESSING)
-    promoted = lookup(flat, tables[PROMOTION].selectExpr(*DIMENSION_KEYS[PROMOTION]), SPECIAL_OFFER.key)
-    return promoted.selectExpr("*", *(f"{amount} AS {name}" for name, amount in LINE_AMOUNTS.items()))
+    lines = newest(tables[ORDER_DETAIL.name], GRAIN).selectExpr(
+        *GRAIN, "product_id", "special_offer_id", *LINE_PRICES, "modified_at AS line_modified_at", *ORIGIN
+    )
+    promotions = tables[PROMOTION].selectExpr(*DIMENSION_KEYS[PROMOTION])
+    return lookup(lookup(lines, orders, ORDER_HEADER.key, "inner"), promotions, SPECIAL_OFFER.key).selectExpr(
+        "*",
+        *(f"{amount} AS {name}" for name, amount in LINE_AMOUNTS.items()),
+        "greatest(line_modified_at, order_modified_at) AS modified_at",
+        STAMP_PROCESSING,
+    )
 
 
 def candidate_lines(tables: Tables) -> DataFrame:

@@ -36,8 +36,7 @@ FIELDS = {
 def with_demographics(people: DataFrame, document: str) -> DataFrame:
     """Add the typed fields of the XML column ``document``; whatever cannot be read is null."""
     texts = child_texts(document, ROOT_ELEMENT, [element for element, _ in FIELDS.values()])
-    values = (
-        f"{conversion.format(f'element_texts[{position}]')} AS {column}"
-        for position, (column, (_, conversion)) in enumerate(FIELDS.items())
-    )
-    return people.withColumn("element_texts", texts).selectExpr("* EXCEPT (element_texts)", *values)
+    trimmed = (f"nullif(trim(element_texts[{position}]), '') AS {column}" for position, column in enumerate(FIELDS))
+    typed = (f"{conversion.format(column)} AS {column}" for column, (_, conversion) in FIELDS.items())
+    as_text = people.withColumn("element_texts", texts).selectExpr("* EXCEPT (element_texts)", *trimmed)
+    return as_text.selectExpr(f"* EXCEPT ({', '.join(FIELDS)})", *typed)

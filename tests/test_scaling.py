@@ -1,18 +1,18 @@
 """Plans keep the shape that large, skewed tables need."""
 
+import re
+
 import pytest
 
 from starloom.gold.fact import lines_of
 from starloom.gold.promotion import PROMOTION
 from starloom.operators.joins import as_of, lookup
-from starloom.operators.latest import newest
 from starloom.queries import analysis, gold, reports
 from starloom.session import prepare
 from starloom.silver.tables import ORDER_DETAIL
 
 ROW_COUNT = 60_000
 HOT_KEY = "if(id % 3 = 0, 0, id) AS key"
-RECENCY = ("timestamp_seconds(id) AS modified_at", "timestamp_seconds(0) AS extracted_at", "id AS record_no")
 
 
 @pytest.fixture
@@ -54,27 +54,20 @@ def test_a_hot_key_is_split_in_an_as_of_join(large, plan_of):
     assert "skew=true" in plan_of(joined)
 
 
-def test_each_task_sends_one_version_per_key(large, plan_of):
-    plan = plan_of(newest(numbers(large, HOT_KEY, *RECENCY), ["key"]))
-    assert plan.index("Exchange") < plan.index(", Partial")
-
-
-@pytest.mark.parametrize(("order_id", "is_split"), [("id div 3", False), ("if(id % 3 = 0, 0, id div 3)", True)])
-def test_order_lines_are_shuffled_again_only_if_an_order_is_oversized(large, plan_of, order_id, is_split):
+def test_versions_of_a_line_are_reduced_before_any_shuffle_and_a_huge_order_is_split(large, plan_of):
+    ids = (f"id AS {name}" for name in ("sales_order_detail_id", "product_id", "special_offer_id", "record_no"))
     amounts = (f"CAST(id AS decimal(18,4)) AS {name}" for name in ("unit_price", "unit_price_discount", "line_total"))
-    ids = (f"id AS {name}" for name in ("sales_order_detail_id", "product_id", "special_offer_id"))
-    origin = ("md5(string(id)) AS source_file_name", "timestamp_seconds(0) AS ingestion_time")
+    times = (f"timestamp_seconds(id) AS {name}" for name in ("modified_at", "extracted_at", "ingestion_time"))
+    others = ("if(id % 3 = 0, 0, id) AS sales_order_id", "1 AS order_quantity", "md5(string(id)) AS source_file_name")
     tables = {
-        ORDER_DETAIL.name: numbers(
-            large, f"{order_id} AS sales_order_id", "1 AS order_quantity", *ids, *amounts, *RECENCY, *origin
-        ),
+        ORDER_DETAIL.name: numbers(large, *ids, *amounts, *times, *others),
         PROMOTION: numbers(large, "id AS special_offer_id", "string(id) AS promotion_key"),
     }
     lines = lines_of(numbers(large, "id AS sales_order_id", "timestamp_seconds(id) AS order_modified_at"), tables)
     assert lines.toArrow().num_rows == ROW_COUNT
     plan = plan_of(lines)
-    by_line = [step for step in plan.splitlines() if "Exchange" in step and "sales_order_detail_id" in step]
-    assert ("skew=true" in plan, bool(by_line)) == (is_split, is_split)
+    assert re.search(r"Exchange .*sales_order_detail_id.*\n.*WindowGroupLimit .*Partial", plan)
+    assert re.search(r"Join\(skew=true\) \[sales_order_id", plan)
 
 
 @pytest.mark.parametrize(
