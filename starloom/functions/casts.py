@@ -21,17 +21,16 @@ def lenient_cast(value: str, source_type: str, target_type: str) -> str:
 
 
 def _iso_time(text: str) -> str:
-    """Text must start with a full date: Spark would also take a bare year, or complete a time with today.
-
-    The session is in UTC, so a final 'Z' says nothing, and looking that zone up doubles the cost.
-    """
-    zone_free = f"if(endswith({text}, 'Z'), left({text}, length({text}) - 1), {text})"
-    has_date = f"instr({text}, '-') = 5 AND octet_length({text}) >= 10"
-    return f"CASE WHEN {has_date} THEN try_cast({zone_free} AS timestamp_ltz) END"
+    """Text must start with a full date: Spark would also take a bare year, or complete a time with today."""
+    return f"CASE WHEN substr({text}, 8, 1) = '-' THEN try_cast({text} AS timestamp_ltz) END"
 
 
 def _rounded(number: str, target: DecimalType) -> str:
-    """The same result as Spark's cast, which prints the double first; only near a tie is that needed."""
+    """The same result as Spark's cast at about half the cost.
+
+    The cast prints each double to find its decimal digits. Only a huge value or one near a tie
+    needs that; all others are rounded to whole units of the last place by plain arithmetic.
+    """
     digits = min(SAFE_DIGITS, target.precision - 1)
     units = f"({number} * 1E{target.scale})"
     is_clear = f"abs({units}) < 1E{digits} AND abs({units} - rint({units})) < 0.49D"

@@ -38,10 +38,10 @@ def load_dump_history(products: DataFrame, dumps: Sequence[datetime], target: Ta
     """Continue the stored history with the dumps that it has not seen yet, all in one pass."""
     pending = _pending(dumps, target)
     if not target.exists():
-        target.replace(dump_history(products, dumps), _progress(max(dumps)) if dumps else None)
+        target.replace(dump_history(products, dumps), {APPLIED_THROUGH: max(dumps, default=None)})
     elif pending:
         history = merge_states(target.read(), _states(products, pending), pending[0], PRODUCT.key, UNTRACKED)
-        target.replace(history, _progress(pending[-1]))
+        target.replace(history, {APPLIED_THROUGH: pending[-1]})
 
 
 def mirror_dumps(products: DataFrame, dumps: Sequence[datetime], target: Table) -> DataFrame:
@@ -50,7 +50,7 @@ def mirror_dumps(products: DataFrame, dumps: Sequence[datetime], target: Table)
     log = [as_inserts(rows.where("false"), PRODUCT.key).selectExpr("new.extracted_at AS snapshot_at", "*")]
     for taken_at in _pending(dumps, target):
         dump = newest(rows.where(f"extracted_at = {literal(taken_at)}"), PRODUCT.key)
-        changes = sync(target, dump, PRODUCT.key, ignore=DELIVERY, notes=_progress(taken_at))
+        changes = sync(target, dump, PRODUCT.key, ignore=DELIVERY, notes={APPLIED_THROUGH: taken_at})
         log.append(changes.selectExpr(f"{literal(taken_at)} AS snapshot_at", "*"))
     return stack(log)
 
@@ -96,9 +96,5 @@ def _states(products: DataFrame, dumps: Sequence[datetime]) -> DataFrame:
 
 
 def _pending(dumps: Sequence[datetime], target: Table) -> list[datetime]:
-    applied = target.notes.get(APPLIED_THROUGH)
-    return sorted(time for time in dumps if applied is None or time > datetime.fromisoformat(applied))
-
-
-def _progress(taken_at: datetime) -> dict[str, str]:
-    return {APPLIED_THROUGH: taken_at.isoformat()}
+    applied = target.noted_time(APPLIED_THROUGH)
+    return sorted(time for time in dumps if applied is None or time > applied)

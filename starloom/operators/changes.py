@@ -31,7 +31,9 @@ def pair_up(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFra
     )
 
 
-def changes_between(stored: DataFrame, snapshot: DataFrame, keys: Sequence[str], ignore: Sequence[str] = ()) -> DataFrame:
+def changes_between(
+    stored: DataFrame, snapshot: DataFrame, keys: Sequence[str], ignore: Sequence[str] = ()
+) -> DataFrame:
     """The paired rows that differ outside ``ignore``, with the ``action`` 'insert', 'update' or 'delete'."""
     compared = [name for name in snapshot.columns if name not in {*keys, *ignore}]
     action = (

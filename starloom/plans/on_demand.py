@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable
 from datetime import datetime
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +55,7 @@ class OnDemand:
         self._line_columns = line_columns
         self._before: datetime | None = None
         self._frames: dict[str, DataFrame] = {}
+        self._locks: dict[str, Lock] = {}
         self._stored: set[str] = set()
 
     @cached_property
@@ -62,8 +64,9 @@ class OnDemand:
         return Warehouse.scratch(self.spark)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            self._frames[name] = self._define(name)
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._frames:
+                self._frames[name] = self._define(name)
         return self._frames[name]
 
     def several(self, names: Iterable[str]) -> dict[str, DataFrame]:

@@ -19,7 +19,9 @@ from starloom.sources.warehouse import Warehouse
 
 RUN_LOG = "run_log"
 RULE_LOG = "rule_log"
+# Notes of a log: the last run that it holds, and when that run began.
 RUN_NO = "run_no"
+STARTED_AT = "started_at"
 
 MARTS = (ORDER_LINES, *AGGREGATE_MARTS)
 WAREHOUSE_TABLES = (*map(bronze_name, SOURCES), *SILVER_TABLES, *ALL_DIMENSIONS, FACT, *MARTS)
@@ -65,4 +67,5 @@ def log_run(warehouse: Warehouse, run_no: int, started_at: datetime) -> None:
         log = warehouse.table(name)
         if log.notes.get(RUN_NO, 0) < run_no:
             times = f"{literal(started_at)} AS started_at", "current_timestamp() AS finished_at"
-            log.append(entries(warehouse).selectExpr(f"{run_no} AS run_no", "*", *times).coalesce(1), {RUN_NO: run_no})
+            rows = entries(warehouse).selectExpr(f"{run_no} AS run_no", "*", *times)
+            log.append(rows.coalesce(1), {RUN_NO: run_no, STARTED_AT: started_at})

@@ -7,11 +7,12 @@ have not moved does nothing, so a run can be repeated, or stopped anywhere and s
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import nullcontext
 from datetime import datetime, timezone
 from functools import partial
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import side_by_side
@@ -24,66 +25,65 @@ from starloom.gold.fact import FACT, FACT_SOURCES, load_fact
 from starloom.gold.promotion import PROMOTION, load_promotions
 from starloom.marts.aggregates import AGGREGATE_MARTS
 from starloom.marts.order_lines import ALL_DIMENSIONS, ORDER_LINES, order_line_mart
-from starloom.plans.run_log import log_run, next_run_no
+from starloom.plans.run_log import RUN_LOG, STARTED_AT, log_run, next_run_no
 from starloom.silver.cleaning import EXTRACT_SPAN, SilverTable
 from starloom.silver.tables import ORDER_HEADER, SILVER_TABLES, SPECIAL_OFFER
 from starloom.sources.catalog import bronze_name
 from starloom.sources.table import Table
 from starloom.sources.warehouse import INPUTS, Warehouse, current_generation, new_generation
-from starloom.streaming.ingestion import ingest, verify_counts
+from starloom.streaming.ingestion import ingest, verify_run
 
 # Notes of a gold table: the newest extract it reflects, and the snapshot with which a full refresh began it.
 LOADED_THROUGH = "loaded_through"
 HISTORY_STARTS = "history_starts"
+BEGINNING_OF_TIME = datetime.min.replace(tzinfo=timezone.utc)
 
 Progress = Mapping[str, Any]
 
 
 def run_warehouse(
-    spark: SparkSession, input_folder: str, warehouse_folder: str, full_refresh: bool = False
+    spark: SparkSession,
+    input_folder: str,
+    warehouse_folder: str,
+    full_refresh: bool = False,
+    files_per_batch: int | None = None,
 ) -> Warehouse:
     """Load the fifteen JSON folders under ``input_folder`` and return the warehouse.
 
     A normal run takes up only new files, and every extract among them leaves its own snapshot in
     the dimension histories. A full refresh starts from nothing and takes a single snapshot; its
     tables replace all earlier tables, history and progress at once, when the last is written.
+    ``files_per_batch`` has a large backlog ingested in steps, of which a restart repeats only one.
     """
     inputs = current_generation(spark, input_folder)
-    if not full_refresh:
-        return _Run(Warehouse(spark, warehouse_folder), inputs, single_snapshot=False).execute()
-    with new_generation(spark, warehouse_folder) as empty_folder:
-        return _Run(Warehouse(spark, empty_folder), inputs, single_snapshot=True).execute()
+    with new_generation(spark, warehouse_folder) if full_refresh else nullcontext(warehouse_folder) as folder:
+        warehouse = Warehouse(spark, folder)
+        run = _Run(warehouse, inputs, files_per_batch, single_snapshot=full_refresh)
+        side_by_side(spark, run.load_source, SILVER_TABLES.values())
+        side_by_side(spark, run.load_dimension, ALL_DIMENSIONS)
+        run.load_fact()
+        run.load_order_lines()
+        side_by_side(spark, run.load_aggregate, AGGREGATE_MARTS)
+        log_run(warehouse, run.number, run.started_at)
+    return warehouse
 
 
 class _Run:
-    """One pass over the layers. The tables of a layer do not depend on each other and load side by side."""
+    """The steps of one run. Each brings one table, or one source's two tables, up to date with its inputs."""
 
-    def __init__(self, warehouse: Warehouse, input_folder: str, single_snapshot: bool) -> None:
+    def __init__(self, warehouse: Warehouse, inputs: str, files_per_batch: int | None, single_snapshot: bool) -> None:
         self.warehouse = warehouse
-        self.input_folder = input_folder
+        self.input_folder = inputs
+        self.files_per_batch = files_per_batch
         self.single_snapshot = single_snapshot
-        self.run_no = next_run_no(warehouse)
+        self.number = next_run_no(warehouse)
         self.started_at = datetime.now(timezone.utc)
+        self.previous_start = warehouse.table(RUN_LOG).noted_time(STARTED_AT)
 
-    def execute(self) -> Warehouse:
-        spark = self.warehouse.spark
-        side_by_side(spark, self._bronze_and_silver, SILVER_TABLES.values())
-        side_by_side(spark, self._dimension, ALL_DIMENSIONS)
-        self._refresh(FACT, FACT_SOURCES, self._merge_fact)
-        self._refresh(ORDER_LINES, [FACT, *ALL_DIMENSIONS], self._replace_order_lines)
-        side_by_side(spark, lambda name: self._refresh(name, [ORDER_LINES], self._replace_aggregate), AGGREGATE_MARTS)
-        log_run(self.warehouse, self.run_no, self.started_at)
-        return self.warehouse
-
-    def _refresh(self, name: str, inputs: Iterable[str], load: Callable[[Table, Progress], None]) -> None:
-        target, versions = self.warehouse.table(name), self.warehouse.versions(inputs)
-        if target.notes.get(INPUTS) != versions:
-            load(target, {INPUTS: versions})
-
-    def _bronze_and_silver(self, layout: SilverTable) -> None:
+    def load_source(self, layout: SilverTable) -> None:
         folder, bronze = f"{self.input_folder}/{layout.source}", self.warehouse.table(bronze_name(layout.source))
-        ingest(folder, bronze, self.run_no)
-        verify_counts(folder, bronze)
+        ingest(folder, bronze, self.number, self.files_per_batch)
+        verify_run(folder, bronze, self.number, self.previous_start)
 
         def append(target: Table, progress: Progress) -> None:
             raw = bronze.read(appended_after=_version_read(target, bronze.name))
@@ -91,13 +91,7 @@ class _Run:
 
         self._refresh(layout.name, [bronze.name], append)
 
-    def _with_extract_time(self, raw: DataFrame) -> DataFrame:
-        """Rows that do not say which extract they belong to form one extract per run."""
-        kind = dict(raw.dtypes).get("extracted_at")
-        stated = lenient_cast("extracted_at", kind, "timestamp") if kind else "NULL"
-        return raw.withColumn("extracted_at", F.expr(f"coalesce({stated}, {literal(self.started_at)})"))
-
-    def _dimension(self, name: str) -> None:
+    def load_dimension(self, name: str) -> None:
         if name == CALENDAR:
             self._refresh(name, [ORDER_HEADER.name], partial(load_calendar, self.warehouse))
         elif name == PROMOTION:
@@ -105,6 +99,29 @@ class _Run:
         else:
             self._refresh(name, VERSIONED_DIMENSIONS[name].inputs, self._merge_history)
 
+    def load_fact(self) -> None:
+        self._refresh(FACT, FACT_SOURCES, self._merge_fact)
+
+    def load_order_lines(self) -> None:
+        self._rebuild(ORDER_LINES, [FACT, *ALL_DIMENSIONS], lambda: order_line_mart(self.warehouse))
+
+    def load_aggregate(self, name: str) -> None:
+        self._rebuild(name, [ORDER_LINES], lambda: AGGREGATE_MARTS[name].build(self.warehouse[ORDER_LINES]))
+
+    def _refresh(self, name: str, inputs: Iterable[str], load: Callable[[Table, Progress], None]) -> None:
+        target, versions = self.warehouse.table(name), self.warehouse.versions(inputs)
+        if target.notes.get(INPUTS) != versions:
+            load(target, {INPUTS: versions})
+
+    def _rebuild(self, name: str, inputs: Iterable[str], rows: Callable[[], DataFrame]) -> None:
+        self._refresh(name, inputs, lambda target, progress: target.replace(rows(), progress))
+
+    def _with_extract_time(self, raw: DataFrame) -> DataFrame:
+        """Rows that do not say which extract they belong to form one extract per run."""
+        kind = dict(raw.dtypes).get("extracted_at")
+        stated = lenient_cast("extracted_at", kind, "timestamp") if kind else "NULL"
+        return raw.withColumn("extracted_at", F.expr(f"coalesce({stated}, {literal(self.started_at)})"))
+
     def _merge_history(self, target: Table, progress: Progress) -> None:
         """Merge the snapshots from the oldest extract with new rows on, which a late file can move back."""
         dimension, new = VERSIONED_DIMENSIONS[target.name], self._new_extracts(target, progress)
@@ -112,9 +129,9 @@ class _Run:
             target.create(dimension.history(self.warehouse).schema)
             target.annotate(progress)
             return
-        last = max(new[-1], _noted_time(target, LOADED_THROUGH))
-        start = last if self.single_snapshot else _noted_time(target, HISTORY_STARTS)
-        notes = {**progress, LOADED_THROUGH: last.isoformat(), HISTORY_STARTS: start.isoformat()}
+        last = max(new[-1], target.noted_time(LOADED_THROUGH) or BEGINNING_OF_TIME)
+        start = last if self.single_snapshot else target.noted_time(HISTORY_STARTS) or BEGINNING_OF_TIME
+        notes = {**progress, LOADED_THROUGH: last, HISTORY_STARTS: start}
         since = max(new[0], start)
         if since == last:
             dimension.merge_snapshot(self.warehouse, target, last, notes)
@@ -123,19 +140,13 @@ class _Run:
 
     def _merge_fact(self, target: Table, progress: Progress) -> None:
         """Stage only the affected orders, unless late rows of an old extract may have rewritten history."""
-        new, loaded = self._new_extracts(target, progress), _noted_time(target, LOADED_THROUGH)
-        notes = {**progress, LOADED_THROUGH: max([loaded, *new]).isoformat()}
+        new, loaded = self._new_extracts(target, progress), target.noted_time(LOADED_THROUGH) or BEGINNING_OF_TIME
+        notes = {**progress, LOADED_THROUGH: max([loaded, *new])}
         if new or not target.exists():
             load_fact(self.warehouse, target, notes, changed_since=new[0] if new and new[0] > loaded else None)
         else:
             target.annotate(notes)
 
-    def _replace_order_lines(self, target: Table, progress: Progress) -> None:
-        target.replace(order_line_mart(self.warehouse), progress)
-
-    def _replace_aggregate(self, target: Table, progress: Progress) -> None:
-        target.replace(AGGREGATE_MARTS[target.name].build(self.warehouse[ORDER_LINES]), progress)
-
     def _new_extracts(self, target: Table, progress: Progress) -> list[datetime]:
         """The oldest and newest extract of every silver append that ``target`` has not read yet, in order."""
         unread = (self.warehouse.table(name).notes_after(_version_read(target, name)) for name in progress[INPUTS])
@@ -144,9 +155,3 @@ class _Run:
 
 def _version_read(reader: Table, name: str) -> int:
     return reader.notes.get(INPUTS, {}).get(name, 0)
-
-
-def _noted_time(table: Table, name: str) -> datetime:
-    """A time from the table's notes; the beginning of time if there is none yet."""
-    noted = table.notes.get(name)
-    return datetime.fromisoformat(noted) if noted else datetime.min.replace(tzinfo=timezone.utc)

@@ -10,8 +10,9 @@ from starloom.functions.dates import EPOCH
 from starloom.gold import audits, product_dumps
 from starloom.gold.calendar import CALENDAR
 from starloom.gold.dimensions import CURRENCY, CUSTOMER, PRODUCT, TERRITORY, VERSIONED_DIMENSIONS, latest_contact
-from starloom.gold.fact import FACT, FACT_SOURCES, TECHNICAL_COLUMNS, load_fact, rejected_lines
+from starloom.gold.fact import FACT, FACT_SOURCES, RULES, TECHNICAL_COLUMNS, candidate_lines, load_fact, rejected_lines
 from starloom.gold.promotion import PROMOTION
+from starloom.operators.expectations import rule_counts
 from starloom.plans.on_demand import OnDemand
 from starloom.silver import tables as silver
 from starloom.sources.catalog import LINEAGE
@@ -78,6 +79,11 @@ def rejected_fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_lines(OnDemand(spark, data_dir))
 
 
+def fact_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Online order lines that pass and fail each of the fact's fifteen rules."""
+    return rule_counts(candidate_lines(OnDemand(spark, data_dir).store(*VERSIONED_DIMENSIONS)), RULES)
+
+
 def customer_latest_contact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's latest e-mail address and the address that their latest order was shipped to."""
     return latest_contact(OnDemand(spark, data_dir))
@@ -123,7 +129,8 @@ def product_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log of a product table that is kept equal to each complete dump in turn."""
     tables = OnDemand(spark, data_dir)
     changes = product_dumps.mirror_dumps(*_product_dumps(tables), tables.warehouse.table(product_dumps.DUMP_MIRROR))
-    return changes.selectExpr("snapshot_at", "product_id", "action", "new.product_name", "new.list_price", "new.modified_at")
+    shown = ("new.product_name", "new.list_price", "new.modified_at")
+    return changes.selectExpr("snapshot_at", "product_id", "action", *shown)
 
 
 def product_asof_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ def bi_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curated_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the analyst views of all five marts and return that of the order lines."""
-    return publish_curated_views(OnDemand(spark, data_dir, VISIBLE_COLUMNS[ORDER_LINES]))[ORDER_LINES]
+    marts = OnDemand(spark, data_dir, VISIBLE_COLUMNS[ORDER_LINES])
+    return publish_curated_views(marts.several(VISIBLE_COLUMNS))[ORDER_LINES]
 
 
 def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

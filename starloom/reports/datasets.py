@@ -16,6 +16,7 @@ VOLUMES = (*AMOUNTS, "order_quantity", "order_count")
 FIGURES = (*VOLUMES, "customer_count", *RATES)
 DISCOUNT_FIGURES = ("gross_sales_amount", "discount_amount", "net_sales_amount", "discount_rate")
 MONTH = (*MONTHLY.keys, "make_date(order_year, order_month, 1) AS order_month_start_date")
+SUMMED_CUSTOMERS = MART_COUNTS["customer_count"]
 
 BY_SALES = "net_sales_amount DESC"
 BY_DISCOUNT_RATE = f"{COMPARABLE_DISCOUNT_RATE} DESC"
@@ -75,7 +76,7 @@ def top_discount_products(marts: Tables, count: int = 25, min_orders: int = 10)
 
 def territory_groups(marts: Tables) -> DataFrame:
     """Territory groups by net sales."""
-    return _ranking(marts[TERRITORIES.name], ["territory_group"], territory_customer_count_sum=MART_COUNTS["customer_count"])
+    return _ranking(marts[TERRITORIES.name], ["territory_group"], territory_customer_count_sum=SUMMED_CUSTOMERS)
 
 
 def territories(marts: Tables) -> DataFrame:
@@ -109,7 +110,7 @@ def _product_ranking(marts: Tables, by: Sequence[str]) -> DataFrame:
 
 
 def _segment_ranking(marts: Tables, by: Sequence[str]) -> DataFrame:
-    return _ranking(marts[SEGMENTS.name], by, segment_customer_count_sum=MART_COUNTS["customer_count"])
+    return _ranking(marts[SEGMENTS.name], by, segment_customer_count_sum=SUMMED_CUSTOMERS)
 
 
 def _ranking(mart: DataFrame, by: Sequence[str], **counts: str) -> DataFrame:

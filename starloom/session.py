@@ -22,11 +22,11 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Applied unless the session has a value of its own. Small shuffles still use several cores, a join
-# whose partitions are measured to be small skips its sorts, and equal stages share compiled code.
+# Applied unless the session has a value of its own. Small shuffles still use several cores, a hot
+# key stands out even among few partitions, and equal stages share their compiled code.
 PREFERRED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.codegen.useIdInClassName": "false",
 }
 

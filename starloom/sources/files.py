@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from datetime import datetime
 from functools import cached_property
 from typing import Any
 
@@ -104,8 +105,9 @@ class Ledger:
         return self._records.get(number, {})
 
     def add(self, record: dict[str, Any], after: int) -> None:
-        """Publish the successor of record ``after``; fails if another writer already has."""
-        text = json.dumps(record, indent=1)
-        self._file(after + 1).create_text(text)
-        self._records[after + 1] = json.loads(text)
-        self._known = after + 1
+        """Publish the successor of record ``after``, unless it says the same; fails if another writer already has."""
+        text = json.dumps(record, indent=1, default=datetime.isoformat)
+        if json.loads(text) != self.read(after):
+            self._file(after + 1).create_text(text)
+            self._records[after + 1] = json.loads(text)
+            self._known = after + 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,10 @@ from pyspark.sql.types import DataType
 from starloom.functions.sql import quoted
 
 UNPARSED = "unparsed_line"
-NOT_BLANK = "trim(BOTH ' \\t' FROM value) <> ''"
+# Nearly every line starts with its brace, which spares it the pattern.
+NOT_BLANK = r"startswith(value, '{') OR value RLIKE r'\S'"
+IS_OBJECT = r"startswith(value, '{') OR value RLIKE r'^\s*\{'"
+
 NUMBER_TYPES = {"bigint", "double"}
 # Spark's names for the kinds of JSON value, with the column type of each. All other kinds are kept as text.
 COLUMN_TYPES = {"bigint": "bigint", "decimal": "double", "double": "double", "boolean": "boolean"}
@@ -21,22 +25,30 @@ NO_VALUE = "void"
 FieldTypes = dict[str, str]
 
 
-def read_lines(spark: SparkSession, *folders: str) -> DataFrame:
-    """The non-blank lines of the folders' files as the column ``value``, without parsing them."""
-    return spark.read.text(list(folders), recursiveFileLookup=True).where(NOT_BLANK)
+class LineProfile(NamedTuple):
+    """What one pass over some lines shows: the type of every field that has a value, and their size."""
+
+    types: FieldTypes
+    size_in_bytes: int
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-blank lines of a folder's files as the column ``value``, without parsing them."""
+    return spark.read.text(folder, recursiveFileLookup=True).where(NOT_BLANK)
 
 
-def infer_types(lines: DataFrame) -> FieldTypes:
-    """The type of every field that has a value in ``lines``, judged on all of them by one aggregation.
+def profile_lines(lines: DataFrame) -> LineProfile:
+    """Judge all of ``lines`` in one aggregation.
 
     Fields are bigint, double or boolean if all their values are; everything else, times and nested
     values included, is kept as text. The JSON reader's own inference would take empty text for null.
     """
-    objects = lines.where("startswith(trim(LEADING ' \\t' FROM value), '{')")
-    (shape,) = objects.selectExpr("schema_of_variant_agg(try_parse_json(value))").first()
+    shape, size = lines.selectExpr(
+        f"schema_of_variant_agg(try_parse_json(value)) FILTER (WHERE {IS_OBJECT})", "sum(octet_length(value))"
+    ).first()
     fields = DataType.fromDDL(shape.replace("OBJECT<", "STRUCT<")) if shape.lower() != NO_VALUE else ()
-    kinds = {field.name: field.dataType.simpleString() for field in fields}
-    return {name: column_type(kind) for name, kind in kinds.items() if kind != NO_VALUE and name != UNPARSED}
+    kinds = {field.name: field.dataType.simpleString() for field in fields if field.name != UNPARSED}
+    return LineProfile({name: column_type(kind) for name, kind in kinds.items() if kind != NO_VALUE}, size or 0)
 
 
 def column_type(kind: str) -> str:

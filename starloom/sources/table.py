@@ -13,6 +13,7 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 from posixpath import dirname
 from typing import Any
 
@@ -62,6 +63,11 @@ class Table:
         """Whether anything has been published."""
         return self.version > 0
 
+    def noted_time(self, name: str) -> datetime | None:
+        """An instant among the notes, if it has been recorded."""
+        noted = self.notes.get(name)
+        return datetime.fromisoformat(noted) if noted else None
+
     def notes_after(self, version: int) -> list[Mapping[str, Any]]:
         """The notes of each version after ``version``, oldest first."""
         return [self._ledger.read(later)["notes"] for later in range(version + 1, self.version + 1)]
@@ -157,8 +163,7 @@ class Table:
             "files": [{"schema": written, "paths": paths} for written, paths in _by_schema(files).items()],
             "notes": {**previous.get("notes", {}), **(notes() if callable(notes) else notes or {})},
         }
-        if record != previous:
-            self._ledger.add(record, after=version)
+        self._ledger.add(record, after=version)
 
 
 def _schema_text(schema: StructType) -> str:

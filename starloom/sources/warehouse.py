@@ -44,13 +44,15 @@ def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
 
     The library itself never deletes them, since it cannot know who is still reading.
     """
-    current = Location(spark, current_generation(spark, folder))
-    replaced = [
-        child.path
-        for child in Location(spark, folder).children()
-        if child.name.startswith(GENERATION_PREFIX) and child.path != current.path
-    ]
-    return replaced + [path for child in current.children() for path in Table(spark, child.path).superseded_folders()]
+    root, current = Location(spark, folder), Warehouse(spark, folder)
+
+    def is_replaced(child: Location) -> bool:
+        if child.name.startswith(GENERATION_PREFIX):
+            return child.path != current.folder
+        return root.path != current.folder and Table(spark, child.path).exists()
+
+    old_versions = [path for name in current.names() for path in current.table(name).superseded_folders()]
+    return [child.path for child in root.children() if is_replaced(child)] + old_versions
 
 
 class Warehouse:

@@ -6,14 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starloom.concurrency import side_by_side
-from starloom.functions.sql import quoted
 from starloom.operators.frames import labelled, small_frame, stack
 from starloom.sources.catalog import DELIVERY, SOURCES, bronze_name
-from starloom.sources.json_lines import NO_VALUE, UNPARSED, column_type, read_lines, widest
+from starloom.sources.json_lines import NO_VALUE, column_type, read_lines, widest
 from starloom.sources.warehouse import Warehouse
+from starloom.streaming.ingestion import create_bronze
 
 ENVELOPE_FIELDS = (*DELIVERY, "source_table")
 FIELDS_OF_LINE = "explode(try_cast(try_parse_json(value) AS map<string, variant>)) AS (column_name, content)"
@@ -40,9 +39,8 @@ def discover_schemas(folder: str, warehouse: Warehouse, sources: Sequence[str] =
     ]
 
     def store(source: str) -> None:
-        types = {name.lower(): kind for owner, name, kind, _ in found if owner == source} | {UNPARSED: "string"}
-        columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
-        warehouse.table(bronze_name(source)).create(StructType.fromDDL(columns))
+        types = {name.lower(): kind for owner, name, kind, _ in found if owner == source}
+        create_bronze(warehouse.table(bronze_name(source)), types)
 
     side_by_side(spark, store, sources)
     report = small_frame(spark, found, "source_table string, column_name string, data_type string, value_count bigint")

@@ -18,6 +18,7 @@ from starloom.marts.order_lines import AMOUNT_NAMES
 from starloom.operators.frames import labelled, stack
 from starloom.operators.joins import lookup
 from starloom.operators.latest import RECENCY, newest
+from starloom.session import materialize
 from starloom.silver.tables import ORDER_DETAIL, ORDER_HEADER, SPECIAL_OFFER
 from starloom.sources.table import Table
 from starloom.streaming.runner import BATCH_ID, drain, has_applied
@@ -31,9 +32,7 @@ MONTHLY_SCHEMA = (
 LINE_VALUES = ("special_offer_id", *LINE_PRICES)
 
 
-def update_monthly_sales(
-    raw_headers: DataFrame, raw_lines: DataFrame, raw_offers: DataFrame, monthly: Table
-) -> None:
+def update_monthly_sales(raw_headers: DataFrame, raw_lines: DataFrame, raw_offers: DataFrame, monthly: Table) -> None:
     """Bring ``monthly`` up to date with all that has arrived on the three streams since the last call."""
     journal = Table(monthly.spark, (monthly.location / "journal").path)
 
@@ -49,27 +48,33 @@ def update_monthly_sales(
 
 
 def monthly_change(journal: DataFrame, batch_id: int) -> DataFrame:
-    """What the journal's last batch adds to each month and, as negative rows, what it takes back."""
+    """What the journal's last batch adds to each month and, as negative rows, what it takes back.
+
+    The offers and the touched orders are written out first. Spark then knows how few they are, and
+    filters the journal with them where it lies instead of shuffling it.
+    """
     in_batch = f"batch_id = {batch_id}"
-    headers = journal.where("kind = 'header'").selectExpr("sales_order_id", *MONTH, "counts", *RECENCY, "batch_id")
+    headers = journal.where("kind = 'header'").selectExpr("sales_order_id", *MONTH, "is_sale", *RECENCY, "batch_id")
     lines = journal.where("kind = 'line'").selectExpr(*GRAIN, *LINE_VALUES, *RECENCY, "batch_id")
-    offers = journal.where("kind = 'offer'").groupBy(*SPECIAL_OFFER.key).agg(F.expr(f"every({in_batch}) AS is_new_offer"))
+    per_offer = journal.where("kind = 'offer'").groupBy(*SPECIAL_OFFER.key)
+    offers = materialize(per_offer.agg(F.expr(f"every({in_batch}) AS is_new_offer")))
 
-    released = lookup(lines, offers.where("is_new_offer"), SPECIAL_OFFER.key, "left_semi")
-    reasons = (headers.where(in_batch), lines.where(in_batch), released)
-    touched = stack(rows.selectExpr(*ORDER_HEADER.key) for rows in reasons).distinct()
+    if batch_id > 0:
+        released = lookup(lines, offers.where("is_new_offer"), SPECIAL_OFFER.key, "left_semi")
+        reasons = (headers.where(in_batch), lines.where(in_batch), released)
+        touched = materialize(stack(rows.selectExpr(*ORDER_HEADER.key) for rows in reasons).distinct())
+        headers, lines = (lookup(rows, touched, ORDER_HEADER.key, "left_semi") for rows in (headers, lines))
 
     def before_and_after(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-        """The newest row of each touched key without the batch (sign -1) and with it (sign 1)."""
-        signs = f"explode(if({in_batch}, array(1), array(-1, 1))) AS sign"
-        return newest(lookup(rows, touched, ORDER_HEADER.key, "left_semi").selectExpr("* EXCEPT (batch_id)", signs), [*keys, "sign"])
-
-    orders = before_and_after(headers, ORDER_HEADER.key).where("counts").drop(*RECENCY)
-    sales = lookup(before_and_after(lines, GRAIN), orders, [*ORDER_HEADER.key, "sign"], "inner")
-    sales = lookup(sales, offers, SPECIAL_OFFER.key, "left_semi", where="sign = 1 OR NOT is_new_offer").selectExpr(
-        "*", *(f"{amount} AS {AMOUNT_NAMES[name]}" for name, amount in LINE_AMOUNTS.items())
-    )
-    totals = summarize(sales, [*MONTH, "sign"], TOTALS)
+        """The newest row of each key without the batch (sign -1) and with it (sign 1)."""
+        signed = rows.selectExpr("* EXCEPT (batch_id)", f"explode(if({in_batch}, array(1), array(-1, 1))) AS sign")
+        return newest(signed, [*keys, "sign"]).drop(*RECENCY)
+
+    orders = before_and_after(headers, ORDER_HEADER.key).where("is_sale")
+    ordered = lookup(before_and_after(lines, GRAIN), orders, [*ORDER_HEADER.key, "sign"], "inner")
+    sales = lookup(ordered, offers, SPECIAL_OFFER.key, "left_semi", where="sign = 1 OR NOT is_new_offer")
+    amounts = (f"{amount} AS {AMOUNT_NAMES[name]}" for name, amount in LINE_AMOUNTS.items())
+    totals = summarize(sales.selectExpr("*", *amounts), [*MONTH, "sign"], TOTALS)
     return totals.selectExpr(*MONTH, *(f"if(sign = 1, {name}, -{name}) AS {name}" for name in TOTALS))
 
 
@@ -79,7 +84,7 @@ def _journal_entries(raw_headers: DataFrame, raw_lines: DataFrame, raw_offers: D
         "sales_order_id",
         "year(order_date) AS order_year",
         "month(order_date) AS order_month",
-        "online_order_flag AND territory_id IS NOT NULL AND due_date IS NOT NULL AS counts",
+        "online_order_flag AND territory_id IS NOT NULL AND due_date IS NOT NULL AS is_sale",
         *RECENCY,
     )
     lines = ORDER_DETAIL.clean(raw_lines).selectExpr(*GRAIN, *LINE_VALUES, *RECENCY)

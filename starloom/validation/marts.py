@@ -66,10 +66,11 @@ def aggregate_totals(tables: Tables) -> DataFrame:
 
 def rate_formulas(tables: Tables) -> DataFrame:
     """Whether every aggregate row's rates follow from its own totals, and are null just where they must be."""
-    holds = " AND ".join(
-        f"coalesce(abs({rate} - {RATIOS[rate]}) <= {RELATIVE_TOLERANCE} * abs({RATIOS[rate]}), {rate} <=> {RATIOS[rate]})"
-        for rate in RATES
-    )
+
+    def follows(rate: str, formula: str) -> str:
+        return f"coalesce(abs({rate} - {formula}) <= {RELATIVE_TOLERANCE} * abs({formula}), {rate} <=> {formula})"
+
+    holds = " AND ".join(follows(rate, RATIOS[rate]) for rate in RATES)
     found = stack(
         tables[name].selectExpr(
             f"{literal(name)} AS table_name",

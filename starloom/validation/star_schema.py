@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from starloom.functions.sql import literal
 from starloom.gold.calendar import CALENDAR
 from starloom.gold.dimensions import VERSIONED_DIMENSIONS
-from starloom.gold.fact import DATE_KEYS, FACT, GRAIN, LINE_PRICES
+from starloom.gold.fact import DATE_KEYS, FACT, GRAIN
 from starloom.gold.promotion import PROMOTION
 from starloom.operators.expectations import require
 from starloom.operators.frames import Tables, combine_totals, labelled, stack, with_every_label
 from starloom.operators.history import IS_CURRENT
 from starloom.operators.joins import lookup
-from starloom.operators.latest import RECENCY, newest
+from starloom.operators.latest import newest
 from starloom.operators.uniqueness import key_profile
 from starloom.silver.tables import ORDER_DETAIL, ORDER_HEADER
 
@@ -78,8 +78,9 @@ def key_resolution(tables: Tables) -> DataFrame:
 
     def members(column: str, dimension: str, target: str) -> DataFrame:
         inferred = "is_late_arriving IS TRUE" if dimension in VERSIONED_DIMENSIONS else "false"
-        keyed = tables[dimension].where(f"{target} IS NOT NULL")
-        return keyed.selectExpr(f"{literal(column)} AS key_column", f"string({target}) AS key", f"{inferred} AS inferred")
+        return tables[dimension].where(f"{target} IS NOT NULL").selectExpr(
+            f"{literal(column)} AS key_column", f"string({target}) AS key", f"{inferred} AS inferred"
+        )
 
     sides = stack([checked, *(members(column, *points_to) for column, points_to in FOREIGN_KEYS.items())])
     per_key = with_every_label(sides, "key_column", FOREIGN_KEYS).groupBy("key_column", "key")
@@ -94,14 +95,13 @@ def key_resolution(tables: Tables) -> DataFrame:
 
 def fact_measures(tables: Tables) -> DataFrame:
     """Whether the fact's amounts equal those worked out afresh from each line's newest source row."""
-    source = newest(_lines_ever_online(tables).selectExpr(*GRAIN, *LINE_PRICES, *RECENCY), GRAIN)
-    expected = source.selectExpr(
+    expected = newest(tables[ORDER_DETAIL.name], GRAIN).selectExpr(
         *GRAIN,
         "line_total AS net",
         "unit_price * order_quantity AS gross",
         "round(unit_price * order_quantity * unit_price_discount, 6) AS discount",
     )
-    deltas = expected.join(tables[FACT], list(GRAIN)).selectExpr(
+    deltas = _ever_online(expected.join(tables[FACT], list(GRAIN)), tables).selectExpr(
         "count(*) AS compared_rows",
         "sum(CAST(net AS decimal(38,4))) AS expected_sales_amount",
         "CAST(max(abs(sales_amount - net)) AS decimal(38,4)) AS max_sales_amount_delta",
@@ -117,12 +117,14 @@ def fact_row_count(tables: Tables) -> DataFrame:
 
     It has fewer if its rules dropped lines, or if an order has since gone offline.
     """
-    source = _lines_ever_online(tables).selectExpr(*GRAIN).distinct().selectExpr("count(*) AS source_grains")
-    counts = combine_totals(source, tables[FACT].selectExpr("count(*) AS fact_rows"))
+    lines = _ever_online(tables[ORDER_DETAIL.name].selectExpr(*GRAIN).distinct(), tables)
+    counts = combine_totals(
+        lines.selectExpr("count(*) AS source_grains"), tables[FACT].selectExpr("count(*) AS fact_rows")
+    )
     compared = counts.selectExpr("*", "fact_rows - source_grains AS grain_count_delta")
     return compared.selectExpr("*", "grain_count_delta = 0 AS passed")
 
 
-def _lines_ever_online(tables: Tables) -> DataFrame:
+def _ever_online(lines: DataFrame, tables: Tables) -> DataFrame:
     online = tables[ORDER_HEADER.name].where("online_order_flag").selectExpr(*ORDER_HEADER.key).distinct()
-    return lookup(tables[ORDER_DETAIL.name], online, ORDER_HEADER.key, "left_semi")
+    return lookup(lines, online, ORDER_HEADER.key, "left_semi")

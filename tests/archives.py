@@ -60,7 +60,7 @@ NAMES = ["Garden", "Kitchen", "garden ", "Décor", "", "Unknown"]
 LOOKUP_SOURCES = [source for source, table in RAW_TABLE_OF.items() if table == SHARED_LOOKUP_TABLE]
 
 # For each raw table: how many rows an extract brings, and the values that each column draws from.
-# References reach beyond the ids on file, and ids are scarce enough to arrive late or never.
+# Foreign keys reach beyond the ids on file, and ids are scarce enough to arrive late or never.
 RECIPES = {
     "raw_order_header": (
         40,
@@ -122,7 +122,7 @@ RECIPES = {
     ),
     "raw_email_address": (
         6,
-        {"businessentityid": range(9), "emailaddressid": range(3), "emailaddress": ["a@example.test", "B@EXAMPLE.TEST"]},
+        {"businessentityid": range(9), "emailaddressid": range(3), "emailaddress": ["a@x.test", " B@X.TEST"]},
     ),
     "raw_address": (
         7,
@@ -197,7 +197,7 @@ def _choices(table: str) -> dict:
 
 
 def unruly_rows(seed: int) -> Rows:
-    """Four extracts full of ties, nulls, copies, late versions and references to rows that are not there."""
+    """Four extracts full of ties, nulls, copies, late versions and keys that match nothing."""
     chance = random.Random(seed)
 
     def draw(column: str, values: list) -> object:

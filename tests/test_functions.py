@@ -89,7 +89,7 @@ def test_names_and_texts_cannot_break_out_of_their_quotes(spark):
 def test_points_decode_like_the_standard_library_does(spark):
     chance = random.Random(1)
     good = point(47.61, -122.33)
-    texts = [point(chance.uniform(-200, 200), chance.uniform(-1, 1) * 10 ** chance.randint(-320, 300)) for _ in range(300)]
+    texts = [point(chance.uniform(-200, 200), chance.uniform(-1, 1) * 10.0**power) for power in range(-320, 300)]
     texts += [point(math.nan, -math.inf), point(-0.0, 5e-324), point(1, 2, srid=3857), None, "", "***"]
     # Deliberately damaged points.
     texts += [good[:20], good.rstrip("="), good[:-1], f"{good[:9]}\n !{good[9:]}", good + "é", good[:-2] + "AAAAAA"]

@@ -6,12 +6,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starloom.errors import DataQualityError
-from starloom.sources.discovery import discover_schemas
-from starloom.sources.json_lines import infer_types, read_lines
+from starloom.sources.json_lines import profile_lines, read_lines
 from starloom.sources.table import Table
 from starloom.sources.warehouse import Warehouse
-from starloom.streaming.ingestion import ingest, stored_types, verify_counts
-from tests.archives import drop_file
+from starloom.streaming.discovery import discover_schemas
+from starloom.streaming.ingestion import ingest, stored_types, verify_counts, verify_run
+from tests.archives import day, drop_file
 from tests.comparison import rows_of
 
 
@@ -25,11 +25,15 @@ def bronze(spark, tmp_path):
     return Table(spark, str(tmp_path / "bronze"))
 
 
+def dated(file, time):
+    os.utime(file, (time.timestamp(), time.timestamp()))
+    return file
+
+
 def test_each_run_takes_only_new_files_however_old_they_look(landing, bronze):
     first = drop_file(landing, [{"id": 1}, {"id": 1}])
     ingest(str(landing), bronze, run_no=1)
-    late = drop_file(landing / "subfolder", [{"id": 2}])
-    os.utime(late, (10**9, 10**9))
+    late = dated(drop_file(landing / "subfolder", [{"id": 2}]), day(1))
     ingest(str(landing), bronze, run_no=2)
     ingest(str(landing), bronze, run_no=3)
 
@@ -86,10 +90,23 @@ def test_a_table_that_is_behind_fails_the_count_check(landing, bronze):
     ingest(str(landing), bronze)
     drop_file(landing, [{"id": 2}, {"id": 3}])
     assert not verify_counts(str(landing), bronze, enforce=False).passed
-    with pytest.raises(DataQualityError, match="bronze holds 1 rows for 3 source lines"):
+    with pytest.raises(DataQualityError, match="bronze has 1 rows for 3 source lines"):
         verify_counts(str(landing), bronze)
 
 
+def test_a_later_run_verifies_its_own_files_and_new_ones_but_not_those_cleared_away(landing, bronze):
+    cleared = dated(drop_file(landing, [{"id": 1}]), day(1))
+    ingest(str(landing), bronze, run_no=1)
+    cleared.unlink()
+    dated(drop_file(landing, [{"id": 2}, {"id": 3}]), day(2))
+    ingest(str(landing), bronze, run_no=2)
+    assert verify_run(str(landing), bronze, run_no=2, verified_until=day(3)) == (2, 2, 2)
+
+    drop_file(landing, [{"id": 4}])
+    with pytest.raises(DataQualityError, match="bronze has 0 rows for 1 source lines in the files written since"):
+        verify_run(str(landing), bronze, run_no=3, verified_until=day(3))
+
+
 def test_discovery_judges_all_lines_and_stores_the_schema(spark, landing):
     drop_file(landing / "a.b", [{"n": 1, "x": 1, "t": "2023-01-01", "mixed": 1, "record_no": 1}] * 50)
     drop_file(landing / "a.b", [{"n": 2, "x": 1.0, "mixed": True, "rare": False, "digits": "12", "never": None}])
@@ -105,4 +122,4 @@ def test_discovery_judges_all_lines_and_stores_the_schema(spark, landing):
     ]
     stored = stored_types(warehouse.table("bronze_a_b"))
     assert stored == {"record_no": "bigint", **{name: kind for name, kind, _ in found}}
-    assert stored == infer_types(read_lines(spark, str(landing / "a.b")))
+    assert stored == profile_lines(read_lines(spark, str(landing / "a.b"))).types

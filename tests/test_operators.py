@@ -81,7 +81,8 @@ def test_the_newest_row_wins_whole_by_change_time_then_extract_then_record(spark
         (2, "wins", day(1), day(4), 3),
         (2, "wins", day(1), day(4), 3),
     ]
-    rows = small_frame(spark, deliveries, "id int, v string, modified_at timestamp, extracted_at timestamp, record_no int")
+    columns = "id int, v string, modified_at timestamp, extracted_at timestamp, record_no int"
+    rows = small_frame(spark, deliveries, columns)
     assert rows_of(newest(rows, ["id"]), ["id", "v"]) == [(1, None), (2, "wins")]
     counted = newest_with_version_count(rows, ["id"])
     assert rows_of(counted, ["id", "v", "version_count"]) == [(1, None, 2), (2, "wins", 3)]

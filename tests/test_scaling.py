@@ -55,7 +55,7 @@ def test_a_hot_key_is_split_in_an_as_of_join(large, plan_of):
 
 
 def test_versions_of_a_line_are_reduced_before_any_shuffle_and_a_huge_order_is_split(large, plan_of):
-    ids = (f"id AS {name}" for name in ("sales_order_detail_id", "product_id", "special_offer_id", "record_no"))
+    ids = (f"id * 7 AS {name}" for name in ("sales_order_detail_id", "product_id", "special_offer_id", "record_no"))
     amounts = (f"CAST(id AS decimal(18,4)) AS {name}" for name in ("unit_price", "unit_price_discount", "line_total"))
     times = (f"timestamp_seconds(id) AS {name}" for name in ("modified_at", "extracted_at", "ingestion_time"))
     others = ("if(id % 3 = 0, 0, id) AS sales_order_id", "1 AS order_quantity", "md5(string(id)) AS source_file_name")

@@ -168,7 +168,7 @@ def test_clustering_keeps_the_rows_and_gathers_each_value_in_few_files(spark, ta
     for name in CLUSTERED_TABLES:
         assert_same_rows(scattered[name], tables[name])
     for name in (FACT, ORDER_LINES):
-        (leading,) = (row for row in effect if row.table_name == name and row.clustered_by.split(",")[0] == row.column_name)
+        (leading,) = (row for row in effect if row.table_name == name and row.clustered_by.startswith(row.column_name))
         assert leading.files_per_value_after < 0.7 * leading.files_per_value_before
 
 
@@ -180,4 +180,5 @@ def test_the_command_line_answers_from_a_stored_warehouse(spark, warehouse, caps
     years = output_of("report", "report_yearly_summary", "--order-year", "2022")
     assert "|2022 " in years and "|2023 " not in years
     assert "2023-09" in output_of("metrics", "--by", "month", "--measures", "order_count")
-    assert "March" in output_of("sql", "SELECT order_month_name FROM curated_sales_monthly JOIN dim_date ON date_key = 20230101")
+    statement = "SELECT DISTINCT month_name FROM curated_sales_monthly JOIN dim_date ON month = order_month"
+    assert "March" in output_of("sql", statement)

@@ -64,8 +64,8 @@ def forget_commit(target, batch_id):
 def test_cleaning_appends_each_passing_row_once_and_adds_up_its_verdicts(replay, expected):
     silver = replay(lambda raw, target: clean_stream(raw, ORDER_DETAIL, target), ORDER_DETAIL)
     assert_same_rows(silver.read().dropna(subset=list(LINEAGE)).drop(*LINEAGE), expected[ORDER_DETAIL.name])
-    verdicts = {rule: counts for name, rule, *counts in rows_of(expected["expectation_metrics"]) if name == ORDER_DETAIL.name}
-    assert silver.notes[RULE_COUNTS] == verdicts
+    verdicts = rows_of(expected["expectation_metrics"])
+    assert silver.notes[RULE_COUNTS] == {rule: counts for name, rule, *counts in verdicts if name == ORDER_DETAIL.name}
 
 
 def test_the_order_table_holds_each_newest_header(replay, expected):

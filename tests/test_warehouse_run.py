@@ -15,7 +15,7 @@ from starloom.plans.run_log import MARTS, RULE_LOG, RUN_LOG, WAREHOUSE_TABLES, l
 from starloom.plans.warehouse_run import run_warehouse
 from starloom.silver.tables import SILVER_TABLES
 from starloom.sources.catalog import LINEAGE
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Warehouse, superseded_folders
 from tests.archives import EXTRACTS, deliver, drop_file, only, unruly_rows, write_archive
 from tests.comparison import SqlResults, assert_same_rows, rows_of
 
@@ -73,7 +73,8 @@ def test_runs_continue_each_other_through_a_crash_and_late_files(spark, tmp_path
 def test_a_full_refresh_discards_everything_and_takes_one_snapshot(spark, tmp_path):
     folder, earlier = str(tmp_path / "warehouse"), deliver(tmp_path / "earlier", {})
     # A source that does not stamp its rows with an extract; all other sources are empty.
-    drop_file(tmp_path / "earlier" / "sales.customer", [{"CustomerID": 999, "ModifiedDate": "2020-01-01T00:00:00.000Z"}])
+    unstamped = {"CustomerID": 999, "ModifiedDate": "2020-01-01T00:00:00.000Z"}
+    drop_file(tmp_path / "earlier" / "sales.customer", [unstamped])
     almost_empty = rows_of(last_run(run_warehouse(spark, earlier, folder)))
     filled = {"bronze_sales_customer", "silver_sales_customer", "dim_customer"}
     assert almost_empty == sorted((name, int(name in filled), None) for name in WAREHOUSE_TABLES)
@@ -82,6 +83,7 @@ def test_a_full_refresh_discards_everything_and_takes_one_snapshot(spark, tmp_pa
     assert main(["run", str(tmp_path / "landing"), folder, "--full-refresh"], spark) == 0
 
     warehouse, expected = Warehouse(spark, folder), SqlResults(tmp_path / "archive")
+    assert f"{folder}/dim_customer" in superseded_folders(spark, folder)
     for name in VERSIONED_DIMENSIONS:
         assert_same_rows(warehouse[name].drop(*INTERVAL, *LINEAGE), expected[f"stg_{name}"])
     amounts = ["sales_order_id", "sales_order_detail_id", "sales_amount", "discount_amount"]
