@@ -45,7 +45,8 @@ def export(spark: SparkSession, options: Namespace) -> None:
 
 def run(spark: SparkSession, options: Namespace) -> None:
     """Load new JSON files through bronze, silver and the star schema into the marts."""
-    _show(last_run(run_warehouse(spark, options.landing, options.warehouse, options.full_refresh)), options)
+    loaded = run_warehouse(spark, options.landing, options.warehouse, options.full_refresh, options.files_per_batch)
+    _show(last_run(loaded), options)
 
 
 def validate(spark: SparkSession, options: Namespace) -> None:
@@ -115,12 +116,15 @@ def build_parser() -> ArgumentParser:
         return subparser
 
     add(export, "archive", "landing").add_argument("--files", type=int, default=FILES_PER_SOURCE, help="per source")
-    add(run, "landing", "warehouse").add_argument("--full-refresh", action="store_true", help="start from nothing")
     add(cluster, "warehouse").add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
     add(sql, "warehouse", "statement")
     for command in (validate, dashboard, quarantine, superseded):
         add(command, "warehouse")
 
+    running = add(run, "landing", "warehouse")
+    running.add_argument("--full-refresh", action="store_true", help="discard all tables, history and progress")
+    running.add_argument("--files-per-batch", type=int, metavar="N", help="ingest a backlog in steps of this size")
+
     reporting = add(report, "warehouse")
     reporting.add_argument("dataset", choices=[*DATASETS, ORDER_LINES])
     for column, kind in FILTER_COLUMNS.items():

@@ -1,35 +1,44 @@
-"""Named child elements of XML documents held in a text column."""
+"""Named child elements of XML documents held in a text column.
+
+Spark's ``xpath_string`` would parse a document once per child and fail the whole job on the first
+malformed one, so documents are read in Python, once each, in Arrow batches.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from xml.etree import ElementTree
+from xml.sax.saxutils import unescape
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Most documents are just a flat list of elements with printable ASCII text and none of & < >.
-# These patterns read them several times faster than the parser, which gets all others.
-PLAIN_DOCUMENT = r"""<{0}(?: xmlns="[-\w:/.]+")?>((?:<([A-Za-z]+)>[ -%'-;=?-~]*</\2>)*)</{0}>"""
-PLAIN_ELEMENT = r"<([A-Za-z]+)>([^<]+)"
+# Most documents are just a flat list of elements with simple text. These patterns read them
+# about twice as fast as the parser, which gets all others.
+SIMPLE_TEXT = r"(?:[^<>&\x00-\x1f\ufffe\uffff]++|&(?:amp|lt|gt);)*+"
+FLAT_CONTENT = rf"(?:<(?P<name>[A-Za-z]++)>{SIMPLE_TEXT}</(?P=name)>|[ \t\r\n])*"
+FLAT_ELEMENT = r"<([A-Za-z]+)>([^<]+)"
 
 
-def child_texts(document: Column | str, root: str, children: Sequence[str]) -> Column:
-    """An array with the text of each of ``children``, in that order.
+def with_child_texts(rows: DataFrame, document: str, root: str, children: Mapping[str, str]) -> DataFrame:
+    """Add a text column for each of ``children`` (column name to element name) from the column ``document``.
 
     Names are case-sensitive and match in any namespace. A child's value is the first text that
-    stands directly in an element of that name under the root; null if there is none. A malformed
-    document, or one with another root, has no such texts.
-
-    Spark's ``xpath_string`` would parse the document once per child and fail the whole job on
-    the first malformed one, so documents are read here, once each, in Arrow batches. The reader
-    is a closure and travels with the task: executors do not need this package installed.
+    stands directly in an element of that name under the root, without outer spaces. It is null if
+    that leaves nothing, if the document is malformed, or if it has another root.
     """
-    names = list(children)
-    plain_document = re.compile(PLAIN_DOCUMENT.format(re.escape(root)), re.ASCII)
-    plain_element = re.compile(PLAIN_ELEMENT)
+    texts = (f"nullif(trim(child_texts[{position}]), '') AS {column}" for position, column in enumerate(children))
+    read = rows.withColumn("child_texts", _child_texts(document, root, list(children.values())))
+    return read.selectExpr("* EXCEPT (child_texts)", *texts)
+
+
+def _child_texts(document: str, root: str, elements: Sequence[str]) -> Column:
+    """The reader is a closure and travels with the task, so executors do not need this package installed."""
+    tag = re.escape(root)
+    flat_document = re.compile(rf'<{tag}(?: xmlns="[-\w:/.]+")?>({FLAT_CONTENT})</{tag}>', re.ASCII)
+    flat_element = re.compile(FLAT_ELEMENT)
 
     def local_name(element: ElementTree.Element) -> str | None:
         return element.tag.rpartition("}")[2] if isinstance(element.tag, str) else None
@@ -38,18 +47,19 @@ def child_texts(document: Column | str, root: str, children: Sequence[str]) -> C
         return element.text or next((inner.tail for inner in element if inner.tail), None)
 
     def named_texts(xml: str) -> list[tuple[str | None, str]]:
-        if plain := plain_document.fullmatch(xml):
-            return plain_element.findall(plain[1])
+        if flat := flat_document.fullmatch(xml):
+            return [(name, unescape(text) if "&" in text else text) for name, text in flat_element.findall(flat[1])]
+        # Comments and instructions are kept, because they end a text.
         builder = ElementTree.TreeBuilder(insert_comments=True, insert_pis=True)
         try:
             top = ElementTree.fromstring(xml, ElementTree.XMLParser(target=builder))
         except ElementTree.ParseError:
             return []
-        elements = top if local_name(top) == root else ()
-        return [(local_name(child), text) for child in elements if (text := first_text(child))]
+        children = top if local_name(top) == root else ()
+        return [(local_name(child), text) for child in children if (text := first_text(child))]
 
     def read_batch(documents: pa.Array) -> pa.Array:
-        firsts = (dict(reversed(named_texts(xml or ""))) for xml in documents.to_pylist())
-        return pa.array([list(map(texts.get, names)) for texts in firsts], pa.list_(pa.string()))
+        firsts = (dict(reversed(named_texts(xml))) if xml else {} for xml in documents.to_pylist())
+        return pa.array([list(map(texts.get, elements)) for texts in firsts], pa.list_(pa.string()))
 
     return F.arrow_udf(read_batch, "array<string>")(document)

@@ -37,15 +37,20 @@ def not_negative(*columns: str) -> dict[str, str]:
     return rules_for("{0} >= 0", *columns)
 
 
+def all_hold(rules: Rules) -> str:
+    """SQL that is true for a row that passes every rule."""
+    return " AND ".join(f"({condition})" for condition in rules.values()) or "true"
+
+
 def keep_passing(rows: DataFrame, rules: Rules) -> DataFrame:
     """The rows that pass every rule. Works on streams too."""
-    return _judged_once(rows, rules).where(_all_hold(rules))
+    return _judged_once(rows, rules).where(all_hold(rules))
 
 
 def keep_failing(rows: DataFrame, rules: Rules) -> DataFrame:
     """The other rows, with ``failed_rules``: the names of all rules they fail, sorted and comma-separated."""
     names = ", ".join(f"if({rules[name]}, NULL, {literal(name)})" for name in sorted(rules))
-    failing = _judged_once(rows, rules).where(f"({_all_hold(rules)}) IS NOT TRUE")
+    failing = _judged_once(rows, rules).where(f"({all_hold(rules)}) IS NOT TRUE")
     return failing.selectExpr("*", f"concat_ws(',', {names}) AS failed_rules")
 
 
@@ -79,7 +84,7 @@ class RuleMonitor:
         passes = ", ".join(f"count_if({condition})" for condition in rules.values())
         aggregates = {"counts": f"array(count(*), {passes})", **figures}
         observed = rows.observe(self._observation, *(F.expr(sql).alias(name) for name, sql in aggregates.items()))
-        self.passing = observed.where(_all_hold(rules))
+        self.passing = observed.where(all_hold(rules))
 
     def counts(self) -> Counts:
         """Passed and failed rows by rule."""
@@ -91,10 +96,6 @@ class RuleMonitor:
         return self._observation.get[name]
 
 
-def _all_hold(rules: Rules) -> str:
-    return " AND ".join(f"({condition})" for condition in rules.values()) or "true"
-
-
 def _judged_once(rows: DataFrame, rules: Rules) -> DataFrame:
     """Keep the optimizer from repeating a costly conversion in every rule that names its column.
 

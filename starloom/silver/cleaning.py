@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.sql import quoted
 from starloom.operators.conform import conform
-from starloom.operators.expectations import RuleMonitor, Rules, keep_passing
+from starloom.operators.expectations import RuleMonitor, Rules, all_hold, keep_passing
 from starloom.sources.catalog import STAMP_PROCESSING
 from starloom.sources.table import Table
 
@@ -62,7 +62,8 @@ class SilverTable:
     def append(self, raw: DataFrame, target: Table, progress: Mapping[str, Any]) -> None:
         """Add the passing rows to ``target``, in one step with ``progress`` and the running rule counts."""
         earlier = target.notes.get(RULE_COUNTS, {})
-        span = "array_compact(array(unix_micros(min(extracted_at)), unix_micros(max(extracted_at))))"
+        extract = f"if({all_hold(self.rules)}, unix_micros(extracted_at), NULL)"
+        span = f"array_compact(array(min({extract}), max({extract})))"
         monitor = RuleMonitor(self.convert(raw), self.rules, span=span)
 
         def notes() -> dict[str, Any]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.xml_fields import child_texts
+from starloom.functions.xml_fields import with_child_texts
 
 ROOT_ELEMENT = "IndividualSurvey"
 
@@ -35,8 +35,7 @@ FIELDS = {
 
 def with_demographics(people: DataFrame, document: str) -> DataFrame:
     """Add the typed fields of the XML column ``document``; whatever cannot be read is null."""
-    texts = child_texts(document, ROOT_ELEMENT, [element for element, _ in FIELDS.values()])
-    trimmed = (f"nullif(trim(element_texts[{position}]), '') AS {column}" for position, column in enumerate(FIELDS))
+    elements = {column: element for column, (element, _) in FIELDS.items()}
     typed = (f"{conversion.format(column)} AS {column}" for column, (_, conversion) in FIELDS.items())
-    as_text = people.withColumn("element_texts", texts).selectExpr("* EXCEPT (element_texts)", *trimmed)
-    return as_text.selectExpr(f"* EXCEPT ({', '.join(FIELDS)})", *typed)
+    texts = with_child_texts(people, document, ROOT_ELEMENT, elements)
+    return texts.selectExpr(f"* EXCEPT ({', '.join(FIELDS)})", *typed)

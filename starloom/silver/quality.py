@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.sql import literal
 from starloom.operators.expectations import keep_failing, rule_counts
 from starloom.operators.frames import Tables, labelled, stack
 from starloom.operators.uniqueness import key_profile
@@ -36,8 +35,7 @@ def key_repeats(tables: Tables) -> DataFrame:
 
 
 def _rejected(table: SilverTable, raw: DataFrame) -> DataFrame:
-    # The optimizer moves the rule filter below to_json, so only rejected rows are serialized.
-    converted = table.convert(raw.selectExpr("*", "to_json(struct(*)) AS raw_values"), raw_values="string")
-    return keep_failing(converted, table.rules).selectExpr(
-        f"{literal(table.name)} AS table_name", "record_no", "extracted_at", "failed_rules", "raw_values"
-    )
+    whole = raw.selectExpr("*", "struct(*) AS raw_row")
+    failing = keep_failing(table.convert(whole, raw_row=dict(whole.dtypes)["raw_row"]), table.rules)
+    kept = failing.selectExpr("record_no", "extracted_at", "failed_rules", "to_json(raw_row) AS raw_values")
+    return labelled(kept, table_name=table.name)

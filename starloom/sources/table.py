@@ -1,10 +1,10 @@
 """Parquet tables that change whole or not at all.
 
-Every write goes to a new folder and becomes visible only when a small record that lists the
-table's files is published. A job that dies halfway therefore leaves the table as it was, and a
-job may read a table while it writes the next version. The record also holds the writer's
-``notes``, such as the last stream batch applied, so that data and progress never disagree.
-Nothing is ever deleted here.
+Spark's own overwrite deletes the old rows before the new ones exist, and cannot replace a folder
+that the same job reads. Here every write goes to a new folder and becomes visible only when a
+small record that lists the table's files is published. A job that dies halfway therefore leaves
+the table as it was. The record also holds the writer's ``notes``, such as the last stream batch
+applied, so that data and progress never disagree. Nothing is ever deleted here.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from starloom.sources.files import Ledger, Location
 Check = Callable[[DataFrame], None]
 # Notes may be a function, called after the write, for figures that are observed while writing.
 Notes = Mapping[str, Any] | Callable[[], Mapping[str, Any]]
+# Folders or single files, each with the schema it was written in.
 Files = dict[str, str]
 
 # The note that names the columns by which every write is laid out.
@@ -41,6 +42,7 @@ class Table:
         self.spark = spark
         self.location = Location(spark, path)
         self.name = self.location.name
+        self._data = self.location / "data"
         self._ledger = Ledger(self.location / "versions")
 
     @property
@@ -48,6 +50,11 @@ class Table:
         """How many writes have been published; 0 for a table that does not exist yet."""
         return self._ledger.latest()
 
+    @property
+    def last_change(self) -> int:
+        """The version that last changed the rows. New notes or a new layout do not count."""
+        return self._ledger.read(self.version).get("last_change", 0)
+
     @property
     def notes(self) -> Mapping[str, Any]:
         """What the writers have recorded along with the current content."""
@@ -56,8 +63,7 @@ class Table:
     @property
     def schema(self) -> StructType:
         """The current columns; none for a table that does not exist yet."""
-        record = self._ledger.read(self.version)
-        return _parse_schema(record["schema"]) if record else StructType()
+        return _parse_schema(self._schema(self.version)) if self.exists() else StructType()
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -75,35 +81,32 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """The folders of earlier or failed writes that hold none of the current rows."""
         in_use = {path.split("/")[0] for path in self._files(self.version)}
-        return [folder.path for folder in (self.location / "data").children() if folder.name not in in_use]
+        return [folder.path for folder in self._data.children() if folder.name not in in_use]
 
     def read(self, appended_after: int = 0) -> DataFrame:
         """The current rows, or only those appended since version ``appended_after``."""
-        version = self.version
-        if not version:
-            raise NotLoadedError(f"There is no table at {self.location.path}")
-        earlier = self._files(appended_after)
+        version, earlier = self.version, self._files(appended_after)
         files = {path: schema for path, schema in self._files(version).items() if path not in earlier}
-        return self._scan(files, self._ledger.read(version)["schema"])
+        return self._scan(files, self._schema(version))
 
     def create(self, schema: StructType) -> None:
         """Publish an empty table unless there is one already."""
         if not self.exists():
-            self._publish(0, {}, _schema_text(schema), None, None)
+            self._publish(0, {}, _schema_text(schema), None, changes_rows=True)
 
     def annotate(self, notes: Notes | None) -> None:
         """Record progress without changing the rows."""
         version = self.version
-        self._publish(version, self._files(version), self._ledger.read(version)["schema"], notes, None)
+        self._publish(version, self._files(version), self._schema(version), notes, changes_rows=False)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None, check: Check | None = None) -> None:
         """Make ``rows`` the whole content. ``check`` sees the result first and may veto it by raising."""
-        self._write(self.version, {}, rows, notes, check)
+        self._change(self.version, {}, rows, notes, check)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add ``rows``, whose columns become the table's; earlier files are widened as they are read."""
         version = self.version
-        self._write(version, self._files(version), rows, notes, None)
+        self._change(version, self._files(version), rows, notes, None)
 
     def rewrite(
         self,
@@ -114,54 +117,55 @@ class Table:
     ) -> None:
         """Replace only the files that hold any of ``keys`` with ``revise`` of the rows in those files."""
         version = self.version
-        files, schema = self._files(version), self._ledger.read(version)["schema"]
+        files, schema = self._files(version), self._schema(version)
         located = self._scan(files, schema, "_metadata.file_path AS stored_in")
         hits = lookup(located, keys, keys.columns, "left_semi").select("stored_in").distinct()
         kept = {path: files.get(path) or files[dirname(path)] for path in map(_relative, located.inputFiles())}
         touched = {path: kept.pop(path) for path in (_relative(row.stored_in) for row in hits.collect())}
-        self._write(version, kept, revise(self._scan(touched, schema)), notes, check)
+        self._change(version, kept, revise(self._scan(touched, schema)), notes, check)
 
     def cluster(self, columns: Sequence[str], file_count: int) -> None:
         """Rewrite the table so that each file holds one range of ``columns``; later writes keep to them."""
-        self._write(self.version, {}, self.read(), {CLUSTERED_BY: list(columns)}, None, [file_count, *columns])
+        version = self.version
+        files = self._write(self.read().repartitionByRange(file_count, *columns).sortWithinPartitions(*columns))
+        self._publish(version, files, self._schema(version), {CLUSTERED_BY: list(columns)}, changes_rows=False)
+
+    def _schema(self, version: int) -> str:
+        if not version:
+            raise NotLoadedError(f"There is no table at {self.location.path}")
+        return self._ledger.read(version)["schema"]
 
     def _files(self, version: int) -> Files:
-        """Each folder or single file of a version, with the schema it was written in."""
         groups = self._ledger.read(version).get("files", [])
         return {path: group["schema"] for group in groups for path in group["paths"]}
 
     def _scan(self, files: Files, schema: str, *extra: str) -> DataFrame:
-        wanted = _parse_schema(schema)
         scans = []
         for written, paths in (_by_schema(files) or {schema: []}).items():
-            reader = self.spark.read.schema(_parse_schema(written))
-            rows = reader.parquet(*(f"{self.location.path}/data/{path}" for path in paths))
-            scans.append(align(rows, wanted, *extra) if extra or written != schema else rows)
+            rows = self.spark.read.schema(_parse_schema(written)).parquet(*((self._data / path).path for path in paths))
+            scans.append(align(rows, _parse_schema(schema), *extra) if extra or written != schema else rows)
         return stack(scans)
 
-    def _write(
-        self,
-        version: int,
-        kept: Files,
-        rows: DataFrame,
-        notes: Notes | None,
-        check: Check | None,
-        layout: Sequence[int | str] = (),
-    ) -> None:
-        if ranges := layout or self.notes.get(CLUSTERED_BY):
-            rows = rows.repartitionByRange(*ranges).sortWithinPartitions(*(by for by in ranges if isinstance(by, str)))
-        folder, schema = uuid.uuid4().hex, _schema_text(rows.schema)
-        rows.write.parquet(f"{self.location.path}/data/{folder}")
-        self._publish(version, {**kept, folder: schema}, schema, notes, check)
+    def _write(self, rows: DataFrame) -> Files:
+        folder = self._data / uuid.uuid4().hex
+        rows.write.parquet(folder.path)
+        return {folder.name: _schema_text(rows.schema)}
 
-    def _publish(self, version: int, files: Files, schema: str, notes: Notes | None, check: Check | None) -> None:
+    def _change(self, version: int, kept: Files, rows: DataFrame, notes: Notes | None, check: Check | None) -> None:
+        if columns := self.notes.get(CLUSTERED_BY):
+            rows = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+        files, schema = kept | self._write(rows), _schema_text(rows.schema)
         if check:
             check(self._scan(files, schema))
+        self._publish(version, files, schema, notes, changes_rows=True)
+
+    def _publish(self, version: int, files: Files, schema: str, notes: Notes | None, changes_rows: bool) -> None:
         previous = self._ledger.read(version)
         record = {
             "schema": schema,
             "files": [{"schema": written, "paths": paths} for written, paths in _by_schema(files).items()],
             "notes": {**previous.get("notes", {}), **(notes() if callable(notes) else notes or {})},
+            "last_change": version + 1 if changes_rows else previous["last_change"],
         }
         self._ledger.add(record, after=version)
 

@@ -76,8 +76,8 @@ class Warehouse:
         return self.table(name).read()
 
     def versions(self, names: Iterable[str]) -> dict[str, int]:
-        """The current version of each table, by which a later step tells whether its inputs moved."""
-        return {name: self.table(name).version for name in names}
+        """The version that last changed each table, by which a later step tells whether its inputs moved."""
+        return {name: self.table(name).last_change for name in names}
 
     def is_up_to_date(self, name: str) -> bool:
         """Whether a table exists and neither its recorded inputs nor theirs have moved since."""

@@ -16,6 +16,7 @@ from starloom.functions.display import full_name, label, ratio
 from starloom.functions.geography import with_coordinates
 from starloom.functions.keys import surrogate_key
 from starloom.functions.sql import literal, quoted
+from starloom.functions.xml_fields import with_child_texts
 from starloom.operators.frames import small_frame
 from starloom.silver.demographics import FIELDS, with_demographics
 from tests.archives import demographics, point
@@ -133,3 +134,24 @@ def test_demographics_are_typed_and_whatever_is_unreadable_is_null(spark):
     rows = rows_of(with_demographics(people, "xml"), ["n", *FIELDS])
     found = [{name: value for name, value in zip(FIELDS, row[1:], strict=True) if value is not None} for row in rows]
     assert found == [fields for _, fields in cases]
+
+
+def test_patterns_and_parser_read_every_document_alike(spark):
+    chance = random.Random(2)
+    # Pieces of text, some of which damage a document on purpose.
+    pieces = ["x", " ", "é", "😀", "&amp;", "&lt;", "lt;"] * 6
+    pieces += ["&", ">", "]]>", "\r\n", "\x01", "&#65;", "<A>", "<B/>"]
+
+    def element():
+        name = chance.choice("ABC")
+        text = "".join(chance.choices(pieces, k=chance.randrange(4)))
+        return f"<{name}>{text}</{name}>" + chance.choice(["", "\n "])
+
+    documents = [f"<R>{''.join(element() for _ in range(chance.randrange(5)))}</R>" for _ in range(3000)]
+    documents.append(f"<R>{'<C>x</C>' * 50_000}<A>{'&amp;' * 50_000}</A></R>")
+
+    def read(prefix):
+        rows = small_frame(spark, enumerate(prefix + document for document in documents), "n int, xml string")
+        return rows_of(with_child_texts(rows, "xml", "R", {"a": "A", "b": "B"}), ["n", "a", "b"])
+
+    assert read("") == read("<!-- only the parser reads comments -->")

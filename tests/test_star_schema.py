@@ -1,5 +1,6 @@
 """A short story of made-up orders, with every expected value worked out by hand."""
 
+import json
 from decimal import Decimal
 
 import pytest
@@ -12,7 +13,8 @@ from starloom.operators.history import INTERVAL
 from starloom.plans.on_demand import STAR_SCHEMA, OnDemand
 from starloom.queries import reports, silver
 from starloom.silver.cleaning import RULE_COUNTS
-from starloom.sources.catalog import LINEAGE
+from starloom.silver.quality import rejected_rows
+from starloom.sources.catalog import LINEAGE, SOURCES
 from tests.archives import EXTRACTS, day, write_archive
 from tests.comparison import assert_same_rows, rows_of
 
@@ -107,6 +109,12 @@ def test_dropped_lines_are_listed_and_counted(tables):
     assert counts == {rule: [4, 1] if rule in reasons else [5, 0] for rule in counts} and len(counts) == 15
 
 
+def test_the_quarantine_keeps_the_raw_values_of_a_dropped_row(tables):
+    ((table, record_no, _, reasons, raw_values),) = rows_of(rejected_rows(tables.extracts.sources(SOURCES)))
+    assert (table, record_no, reasons) == ("silver_sales_order_detail", 7, "valid_order_quantity")
+    assert line(3, 1, orderqty=0).items() <= json.loads(raw_values).items()
+
+
 def test_an_extract_inserts_updates_and_deletes_lines_once(tables):
     fact = tables.before(AUGUST).store(FACT).warehouse.table(FACT)
     changes = rows_of(load_fact(tables, fact, changed_since=AUGUST), [*GRAIN, "action"])

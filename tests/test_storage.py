@@ -72,6 +72,7 @@ def test_a_merge_rewrites_only_the_files_of_changed_keys_and_is_idempotent(spark
     rows = spark.range(100).selectExpr("id", "'same' AS v")
     table.replace(rows)
     table.cluster(["id"], file_count=4)
+    assert (table.version, table.last_change) == (2, 1)
     files = set(table.read().inputFiles())
     snapshot = rows.where("id > 1").union(small_frame(spark, [(1, "changed"), (100, "new")], COLUMNS))
 

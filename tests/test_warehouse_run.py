@@ -11,6 +11,7 @@ from starloom.gold.fact import FACT
 from starloom.marts.order_lines import ALL_DIMENSIONS
 from starloom.operators.history import INTERVAL
 from starloom.plans import warehouse_run
+from starloom.plans.maintenance import cluster_tables
 from starloom.plans.run_log import MARTS, RULE_LOG, RUN_LOG, WAREHOUSE_TABLES, last_run
 from starloom.plans.warehouse_run import run_warehouse
 from starloom.silver.tables import SILVER_TABLES
@@ -39,7 +40,7 @@ def assert_tables_follow_from(warehouse, rows, folder):
     return expected
 
 
-def test_runs_continue_each_other_through_a_crash_and_late_files(spark, tmp_path, monkeypatch):
+def test_runs_continue_each_other_through_a_crash_a_new_layout_and_late_files(spark, tmp_path, monkeypatch):
     landing, folder = tmp_path / "landing", str(tmp_path / "warehouse")
     on_time = only(ROWS, lambda row: not is_held_back(row))
 
@@ -58,6 +59,8 @@ def test_runs_continue_each_other_through_a_crash_and_late_files(spark, tmp_path
     resumed = run_warehouse(spark, str(landing), folder)
     assert_tables_follow_from(resumed, only(on_time, lambda row: row["extracted_at"] <= EXTRACTS[2]), tmp_path / "a")
 
+    cluster_tables(resumed, rows_per_file=20)
+    assert all(map(resumed.is_up_to_date, MARTS))
     complete = run(only(ROWS, lambda row: is_held_back(row) or row["extracted_at"] == EXTRACTS[3]))
     expected = assert_tables_follow_from(complete, ROWS, tmp_path / "b")
     assert expected["surrogate_key_collisions"].num_rows > 0
