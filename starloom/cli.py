@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -13,6 +14,7 @@ from starloom.marts.curated import publish_curated_views
 from starloom.marts.measures import MEASURES, NAMED_FILTERS
 from starloom.marts.order_lines import ORDER_LINES
 from starloom.plans.dashboard import refresh_dashboard
+from starloom.plans.live_tables import LIVE_MONTHLY_SALES, update_live_tables
 from starloom.plans.maintenance import ROWS_PER_FILE, cluster_tables
 from starloom.plans.run_log import last_run
 from starloom.plans.warehouse_run import run_warehouse
@@ -49,6 +51,13 @@ def run(spark: SparkSession, options: Namespace) -> None:
     _show(last_run(loaded), options)
 
 
+def live(spark: SparkSession, options: Namespace) -> None:
+    """Update current orders and monthly sales from the archive's new files."""
+    warehouse = Warehouse(spark, options.warehouse)
+    update_live_tables(Extracts(spark, options.archive), warehouse)
+    _show(warehouse[LIVE_MONTHLY_SALES].orderBy("order_year", "order_month"), options)
+
+
 def validate(spark: SparkSession, options: Namespace) -> None:
     """Run the checklist on the star schema and the marts."""
     verdicts = checklist.validate(spark, Warehouse(spark, options.warehouse))
@@ -117,6 +126,7 @@ def build_parser() -> ArgumentParser:
 
     add(export, "archive", "landing").add_argument("--files", type=int, default=FILES_PER_SOURCE, help="per source")
     add(cluster, "warehouse").add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    add(live, "archive", "warehouse")
     add(sql, "warehouse", "statement")
     for command in (validate, dashboard, quarantine, superseded):
         add(command, "warehouse")
@@ -140,6 +150,8 @@ def build_parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status: 1 if the data failed a check or is not loaded."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.command(spark or build_session(), options)
     except (DataQualityError, NotLoadedError) as error:

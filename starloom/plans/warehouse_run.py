@@ -6,6 +6,8 @@ have not moved does nothing, so a run can be repeated, or stopped anywhere and s
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import nullcontext
 from datetime import datetime, timezone
@@ -40,6 +42,8 @@ BEGINNING_OF_TIME = datetime.min.replace(tzinfo=timezone.utc)
 
 Progress = Mapping[str, Any]
 
+logger = logging.getLogger(__name__)
+
 
 def run_warehouse(
     spark: SparkSession,
@@ -83,7 +87,8 @@ class _Run:
     def load_source(self, layout: SilverTable) -> None:
         folder, bronze = f"{self.input_folder}/{layout.source}", self.warehouse.table(bronze_name(layout.source))
         ingest(folder, bronze, self.number, self.files_per_batch)
-        verify_run(folder, bronze, self.number, self.previous_start)
+        counts = verify_run(folder, bronze, self.number, self.previous_start)
+        logger.info("Run %d: verified %d rows of %s", self.number, counts.count_tgt, bronze.name)
 
         def append(target: Table, progress: Progress) -> None:
             raw = bronze.read(appended_after=_version_read(target, bronze.name))
@@ -110,8 +115,12 @@ class _Run:
 
     def _refresh(self, name: str, inputs: Iterable[str], load: Callable[[Table, Progress], None]) -> None:
         target, versions = self.warehouse.table(name), self.warehouse.versions(inputs)
-        if target.notes.get(INPUTS) != versions:
-            load(target, {INPUTS: versions})
+        if target.notes.get(INPUTS) == versions:
+            logger.info("Run %d: %s is up to date", self.number, name)
+            return
+        start = time.monotonic()
+        load(target, {INPUTS: versions})
+        logger.info("Run %d: loaded %s in %.1f s", self.number, name, time.monotonic() - start)
 
     def _rebuild(self, name: str, inputs: Iterable[str], rows: Callable[[], DataFrame]) -> None:
         self._refresh(name, inputs, lambda target, progress: target.replace(rows(), progress))

@@ -39,7 +39,4 @@ def sync(
 
 def upsert_newest(table: Table, rows: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> None:
     """Keep the newest row of each key among the stored ones and ``rows``; an older row never wins."""
-    if table.exists():
-        table.rewrite(rows.selectExpr(*keys).distinct(), lambda old: newest(old.unionByName(rows), keys), notes)
-    else:
-        table.replace(newest(rows, keys), notes)
+    table.rewrite(rows.selectExpr(*keys).distinct(), lambda stored: newest(stored.unionByName(rows), keys), notes)

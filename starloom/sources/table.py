@@ -89,10 +89,10 @@ class Table:
         files = {path: schema for path, schema in self._files(version).items() if path not in earlier}
         return self._scan(files, self._schema(version))
 
-    def create(self, schema: StructType) -> None:
+    def create(self, schema: StructType, notes: Notes | None = None) -> None:
         """Publish an empty table unless there is one already."""
         if not self.exists():
-            self._publish(0, {}, _schema_text(schema), None, changes_rows=True)
+            self._publish(0, {}, _schema_text(schema), notes, changes_rows=True)
 
     def annotate(self, notes: Notes | None) -> None:
         """Record progress without changing the rows."""
@@ -115,7 +115,10 @@ class Table:
         notes: Notes | None = None,
         check: Check | None = None,
     ) -> None:
-        """Replace only the files that hold any of ``keys`` with ``revise`` of the rows in those files."""
+        """Replace only the files that hold any of ``keys`` with ``revise`` of the rows in those files.
+
+        ``check`` sees just the revised rows, which include every row that has one of the keys.
+        """
         version = self.version
         files, schema = self._files(version), self._schema(version)
         located = self._scan(files, schema, "_metadata.file_path AS stored_in")
@@ -154,10 +157,10 @@ class Table:
     def _change(self, version: int, kept: Files, rows: DataFrame, notes: Notes | None, check: Check | None) -> None:
         if columns := self.notes.get(CLUSTERED_BY):
             rows = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
-        files, schema = kept | self._write(rows), _schema_text(rows.schema)
+        written, schema = self._write(rows), _schema_text(rows.schema)
         if check:
-            check(self._scan(files, schema))
-        self._publish(version, files, schema, notes, changes_rows=True)
+            check(self._scan(written, schema))
+        self._publish(version, kept | written, schema, notes, changes_rows=True)
 
     def _publish(self, version: int, files: Files, schema: str, notes: Notes | None, changes_rows: bool) -> None:
         previous = self._ledger.read(version)

@@ -113,6 +113,12 @@ def test_an_export_keeps_every_value_and_replaces_the_earlier_one(spark, tmp_pat
     ]
 
 
+def test_a_preview_of_few_rows_shows_them_all_with_copies_and_nulls(spark, tmp_path):
+    rows = [{"customerid": 1, "record_no": 1}, {"customerid": 1, "record_no": 1}, {"record_no": 2}]
+    preview = Extracts(spark, write_archive(tmp_path, {"raw_customer": rows})).preview("sales.customer")
+    assert rows_of(preview, ["customerid", "record_no"]) == [(None, 2), (1, 1), (1, 1)]
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "test").startswith(spark.conf.get(CHECKPOINT_DIR))
 

@@ -5,16 +5,19 @@ from pathlib import Path
 
 import pytest
 
+from starloom.cli import main
+from starloom.plans.live_tables import LIVE_MONTHLY_SALES, LIVE_ORDERS
 from starloom.silver.cleaning import RULE_COUNTS
 from starloom.silver.tables import ORDER_DETAIL, ORDER_HEADER, SPECIAL_OFFER
 from starloom.sources.catalog import LINEAGE, STAMP_ORIGIN
 from starloom.sources.extracts import Extracts
 from starloom.sources.files import arriving_files
 from starloom.sources.table import Table
+from starloom.sources.warehouse import Warehouse
 from starloom.streaming.cleaning import clean_stream
 from starloom.streaming.monthly_sales import update_monthly_sales
 from starloom.streaming.orders import upsert_orders
-from tests.archives import deliver, only, unruly_rows, write_archive
+from tests.archives import EXTRACTS, deliver, only, unruly_rows, write_archive
 from tests.comparison import SqlResults, assert_same_rows, rows_of
 
 ROWS = unruly_rows(seed=3)
@@ -76,3 +79,18 @@ def test_monthly_sales_equal_the_monthly_mart(replay, expected):
     months = replay(update_monthly_sales, ORDER_HEADER, ORDER_DETAIL, SPECIAL_OFFER).read()
     assert expected["bi_sales_monthly"].num_rows > 3
     assert_same_rows(months, expected["bi_sales_monthly"].select(months.columns))
+
+
+def test_the_live_tables_follow_an_archive_that_gains_files(spark, expected, tmp_path):
+    archive, folder = tmp_path / "archive", str(tmp_path / "warehouse")
+    for name, extracts in (("first", EXTRACTS[:2]), ("second", EXTRACTS[2:])):
+        write_archive(tmp_path / name, only(ROWS, lambda row, due=extracts: row["extracted_at"] in due))
+        for table in (tmp_path / name).iterdir():
+            (archive / table.name).mkdir(parents=True, exist_ok=True)
+            (archive / table.name / f"{name}.parquet").write_bytes(table.read_bytes())
+        assert main(["live", str(archive), folder], spark) == 0
+
+    warehouse = Warehouse(spark, folder)
+    assert_same_rows(warehouse[LIVE_ORDERS], expected["latest_order_headers"])
+    months = warehouse[LIVE_MONTHLY_SALES]
+    assert_same_rows(months, expected["bi_sales_monthly"].select(months.columns))
