@@ -21,7 +21,7 @@ from starloom.gold.promotion import PROMOTION
 from starloom.gold.versioned import VersionedDimension
 from starloom.operators.expectations import RuleMonitor, keep_failing, keep_passing
 from starloom.operators.frames import Tables, stack
-from starloom.operators.joins import as_of, lookup
+from starloom.operators.joins import as_of, lookup, restricted_to
 from starloom.operators.latest import newest
 from starloom.operators.uniqueness import require_unique
 from starloom.session import materialize
@@ -170,8 +170,8 @@ def load_fact(
         orders = materialize(affected_orders(tables, changed_since))
         tables = {name: tables[name] for name in FACT_INPUTS}
         for name in (ORDER_HEADER.name, ORDER_DETAIL.name):
-            tables[name] = lookup(tables[name], orders, ORDER_HEADER.key, "left_semi")
-        stored = lookup(target.read(), orders, ORDER_HEADER.key, "left_semi")
+            tables[name] = restricted_to(tables[name], orders)
+        stored = restricted_to(target.read(), orders)
     monitor = RuleMonitor(candidate_lines(tables), RULES)
     return sync(
         target,

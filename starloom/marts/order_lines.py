@@ -9,10 +9,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from starloom.functions.display import UNKNOWN, full_name, label
-from starloom.gold import fact
 from starloom.gold.calendar import CALENDAR, day_attributes
 from starloom.gold.dimensions import CURRENCY, CUSTOMER, PRODUCT, TERRITORY, VERSIONED_DIMENSIONS
-from starloom.gold.fact import DIMENSION_KEYS, FACT, GRAIN
+from starloom.gold.fact import (
+    BUSINESS_KEYS,
+    DIMENSION_KEYS,
+    FACT,
+    GRAIN,
+    ORDER_DIMENSIONS,
+    SURROGATE_KEYS,
+    online_orders,
+    unkeyed_fact_rows,
+)
 from starloom.gold.promotion import PROMOTION
 from starloom.marts.measures import RATIOS
 from starloom.operators.frames import Tables
@@ -99,7 +107,7 @@ def order_line_mart(star_schema: Tables) -> DataFrame:
     would double the lines of versions that share one, and would carry five long hashes through
     every shuffle. The two dimensions that grow are joined first, while the rows are still narrow.
     """
-    lines = star_schema[FACT].drop(*fact.SURROGATE_KEYS)
+    lines = star_schema[FACT].drop(*SURROGATE_KEYS)
     for name in (*VERSIONED_DIMENSIONS, PROMOTION):
         lines = _with_labels(lines, name, star_schema[name], LABELS[name], DIMENSION_KEYS[name].surrogate)
     days = star_schema[CALENDAR]
@@ -131,11 +139,11 @@ def narrow_order_lines(tables: Mapping[str, DataFrame], columns: Collection[str]
         members = tables[dimension] if dimension in tables else states_over_time(tables, _parts(dimension, columns))
         return _with_labels(rows, dimension, members, labels)
 
-    orders = reduce(describe, (dimension.name for dimension in fact.ORDER_DIMENSIONS), fact.online_orders(tables))
-    lines = reduce(describe, (PRODUCT.name, PROMOTION), fact.unkeyed_fact_rows(tables, orders))
+    orders = reduce(describe, (dimension.name for dimension in ORDER_DIMENSIONS), online_orders(tables))
+    lines = reduce(describe, (PRODUCT.name, PROMOTION), unkeyed_fact_rows(tables, orders))
     day = day_attributes("to_date(ordered_at)")
     dates = {column: f"{day[part]} AS {column}" for column, part in DATE_LABELS["order_date_key"].items()}
-    kept = dict.fromkeys([*GRAIN, *fact.BUSINESS_KEYS, *columns])
+    kept = dict.fromkeys([*GRAIN, *BUSINESS_KEYS, *columns])
     return lines.withColumnsRenamed(AMOUNT_NAMES).selectExpr(*(dates.get(name, name) for name in kept), *LINE_MEASURES)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.sql import quoted, struct_of
+from starloom.operators.frames import opaque
 
 
 def lookup(
@@ -33,6 +34,15 @@ def lookup(
     return rows.join(rekeyed, F.expr(" AND ".join([*conditions, f"({where or 'true'})"])), how).drop(*aliases)
 
 
+def restricted_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that have one of the ``wanted`` keys, ready to be reduced to their newest versions.
+
+    The join's partitioning is hidden from the next step. Spark would otherwise reduce each key in a
+    single task, however many copies it has.
+    """
+    return opaque(lookup(rows, wanted, wanted.columns, "left_semi"), wanted.columns)
+
+
 def as_of(rows: DataFrame, history: DataFrame, key: str, at: str, columns: Sequence[str]) -> DataFrame:
     """Add ``columns`` (SQL expressions) of the version of ``key`` that is in force at time ``at``.
 

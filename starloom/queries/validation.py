@@ -1,4 +1,4 @@
-"""The checks, each on freshly loaded copies of the tables that it judges."""
+"""The checks, each on a fresh build of the tables that it judges."""
 
 from __future__ import annotations
 

@@ -16,7 +16,7 @@ from starloom.gold.fact import GRAIN, LINE_AMOUNTS, LINE_PRICES
 from starloom.marts.measures import AMOUNTS, summarize
 from starloom.marts.order_lines import AMOUNT_NAMES
 from starloom.operators.frames import labelled, stack
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, restricted_to
 from starloom.operators.latest import RECENCY, newest
 from starloom.session import materialize
 from starloom.silver.tables import ORDER_DETAIL, ORDER_HEADER, SPECIAL_OFFER
@@ -63,7 +63,7 @@ def monthly_change(journal: DataFrame, batch_id: int) -> DataFrame:
         released = lookup(lines, offers.where("is_new_offer"), SPECIAL_OFFER.key, "left_semi")
         reasons = (headers.where(in_batch), lines.where(in_batch), released)
         touched = materialize(stack(rows.selectExpr(*ORDER_HEADER.key) for rows in reasons).distinct())
-        headers, lines = (lookup(rows, touched, ORDER_HEADER.key, "left_semi") for rows in (headers, lines))
+        headers, lines = restricted_to(headers, touched), restricted_to(lines, touched)
 
     def before_and_after(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         """The newest row of each key without the batch (sign -1) and with it (sign 1)."""

@@ -6,7 +6,8 @@ import pytest
 
 from starloom.gold.fact import lines_of
 from starloom.gold.promotion import PROMOTION
-from starloom.operators.joins import as_of, lookup
+from starloom.operators.joins import as_of, lookup, restricted_to
+from starloom.operators.latest import newest
 from starloom.queries import analysis, gold, reports
 from starloom.session import prepare
 from starloom.silver.tables import ORDER_DETAIL
@@ -54,6 +55,14 @@ def test_a_hot_key_is_split_in_an_as_of_join(large, plan_of):
     assert "skew=true" in plan_of(joined)
 
 
+def test_the_copies_of_a_wanted_key_are_reduced_in_many_tasks(large, plan_of):
+    versions = numbers(large, HOT_KEY, "md5(string(id)) AS version")
+    reduced = newest(restricted_to(versions, numbers(large, "id * 2 AS key")), ["key"], order=["version"])
+    assert reduced.toArrow().num_rows == ROW_COUNT // 3 + 1
+    plan = plan_of(reduced)
+    assert plan.index("Exchange") < plan.index(", Partial") < plan.index("skew=true")
+
+
 def test_versions_of_a_line_are_reduced_before_any_shuffle_and_a_huge_order_is_split(large, plan_of):
     ids = (f"id * 7 AS {name}" for name in ("sales_order_detail_id", "product_id", "special_offer_id", "record_no"))
     amounts = (f"CAST(id AS decimal(18,4)) AS {name}" for name in ("unit_price", "unit_price_discount", "line_total"))
