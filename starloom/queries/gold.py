@@ -12,6 +12,7 @@ from starloom.gold.calendar import CALENDAR
 from starloom.gold.dimensions import CURRENCY, CUSTOMER, PRODUCT, TERRITORY, VERSIONED_DIMENSIONS, latest_contact
 from starloom.gold.fact import FACT, FACT_SOURCES, RULES, TECHNICAL_COLUMNS, candidate_lines, load_fact, rejected_lines
 from starloom.gold.promotion import PROMOTION
+from starloom.gold.versioned import VersionedDimension
 from starloom.operators.expectations import rule_counts
 from starloom.plans.on_demand import OnDemand
 from starloom.silver import tables as silver
@@ -20,22 +21,22 @@ from starloom.sources.catalog import LINEAGE
 
 def stg_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer as of now, with person, e-mail and address; unknown buyers get placeholders."""
-    return CUSTOMER.snapshot(OnDemand(spark, data_dir)).drop(*LINEAGE)
+    return _staged(spark, data_dir, CUSTOMER)
 
 
 def stg_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product as of now, with its hierarchy; products sold but not on file get placeholders."""
-    return PRODUCT.snapshot(OnDemand(spark, data_dir)).drop(*LINEAGE)
+    return _staged(spark, data_dir, PRODUCT)
 
 
 def stg_dim_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exchange rate as of now, with placeholders for missing rates and for the base currency."""
-    return CURRENCY.snapshot(OnDemand(spark, data_dir)).drop(*LINEAGE)
+    return _staged(spark, data_dir, CURRENCY)
 
 
 def stg_dim_sales_territory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every territory as of now, with placeholders for those that only orders name."""
-    return TERRITORY.snapshot(OnDemand(spark, data_dir)).drop(*LINEAGE)
+    return _staged(spark, data_dir, TERRITORY)
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +106,7 @@ def customer_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     newest_extract = max(tables.extract_times(CUSTOMER.inputs), default=EPOCH)
     history = tables.before(newest_extract).store(CUSTOMER.name).warehouse.table(CUSTOMER.name)
     earlier = history.read()
-    CUSTOMER.merge_snapshot(tables, history, newest_extract)
+    CUSTOMER.merge_snapshot(tables.several(CUSTOMER.inputs), history, newest_extract)
     return audits.member_changes(CUSTOMER, earlier, history.read())
 
 
@@ -139,6 +140,10 @@ def product_asof_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_dumps.prices_when_ordered(tables, product_dumps.dump_history(*_product_dumps(tables)))
 
 
+def _staged(spark: SparkSession, data_dir: str, dimension: VersionedDimension) -> DataFrame:
+    return dimension.snapshot(OnDemand(spark, data_dir).several(dimension.inputs)).drop(*LINEAGE)
+
+
 def _loaded(spark: SparkSession, data_dir: str, dimension: str) -> DataFrame:
     return OnDemand(spark, data_dir).store(dimension)[dimension].drop(*LINEAGE)
 

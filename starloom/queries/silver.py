@@ -106,7 +106,7 @@ def rejected_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_business_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often business keys repeat in each cleaned table."""
-    return quality.key_repeats(OnDemand(spark, data_dir))
+    return quality.key_repeats(OnDemand(spark, data_dir).several(tables.SILVER_TABLES))
 
 
 def latest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
