@@ -72,8 +72,13 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
-            raise FileExistsError(f"{self.path} was written by another run")
+        draft.rename(self.name)
+
+    def rename(self, name: str) -> None:
+        """Give this file another name in its folder, which must be free."""
+        target = Location(self.spark, self.path.removesuffix(self.name) + name)
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise FileExistsError(f"{target.path} was written by another run")
 
 
 class Ledger:
