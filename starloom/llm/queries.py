@@ -2,15 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.errors import DataQualityError
 from starloom.llm.corpus import read_table
+from starloom.llm.decontamination import find_contamination
 from starloom.llm.expressions import words_of
 from starloom.llm.jaccard_join import similarity_classes
+from starloom.llm.language_id import identify_languages, train_language_classifier
+from starloom.llm.language_model import score_documents, train_class_model
+from starloom.llm.licences import scan_licences, train_licence_classifier
 from starloom.llm.mixing import mix_sources
 from starloom.llm.quality import judge_quality
 from starloom.llm.substring_dedup import remove_repeated_passages
+from starloom.llm.token_counts import count_tokens
+from starloom.llm.warc import index_records, page_id_of, read_archives, write_archives
+from starloom.llm.warc_records import INTACT
+from starloom.session import scratch_folder
+
+TOKENIZER_FILE = "piece_bpe_32k.model"
+
+
+def licence_scan(spark: SparkSession, corpus: str) -> DataFrame:
+    """Every document's licence family, with the paragraphs that state it."""
+    documents = read_table(spark, corpus, "documents")
+    return scan_licences(documents, train_licence_classifier(documents))
 
 
 def quality_rules(spark: SparkSession, corpus: str) -> DataFrame:
@@ -32,6 +52,60 @@ def substring_dedup(spark: SparkSession, corpus: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", kept_digest.alias("kept_sha256"))
 
 
+def warc_round_trip(spark: SparkSession, corpus: str) -> DataFrame:
+    """Archive all pages, storing equal payloads once, and report what reading the archives back finds."""
+    folder = f"{scratch_folder(spark, 'warc')}/archives"
+    write_archives(read_table(spark, corpus, "pages"), folder)
+    records = index_records(read_archives(spark, folder))
+    if damaged := records.where(F.col("status") != INTACT).count():
+        raise DataQualityError(f"{damaged} records in {folder} could not be read back")
+    return records.select(
+        page_id_of("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page_id_of("refers_to").alias("refers_to"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, corpus: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which one it copies most closely."""
+    return find_contamination(read_table(spark, corpus, "documents"), read_table(spark, corpus, "benchmark"))
+
+
+def token_counts(spark: SparkSession, corpus: str, model_file: str | Path | None = None) -> DataFrame:
+    """Every document's number of tokens, by default in the 32,000-piece vocabulary in the folder ``TOKENIZER_DIR``."""
+    model_file = model_file or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return count_tokens(read_table(spark, corpus, "documents"), model_file)
+
+
 def jaccard_join(spark: SparkSession, corpus: str) -> DataFrame:
     """Every document's group and number of links, where documents link that share 85% of their 4-word shingles."""
     return similarity_classes(read_table(spark, corpus, "documents"), shingle_words=4, similarity=0.85)
+
+
+def language_model_scores(spark: SparkSession, corpus: str) -> DataFrame:
+    """Every document's probability under a class model of four fifths of the corpus, and under a unigram model."""
+    documents, held_out = read_table(spark, corpus, "documents"), _in_fold(1, of=5)
+    model = train_class_model(documents.where(~held_out))
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def language_id(spark: SparkSession, corpus: str) -> DataFrame:
+    """Every document's language according to a model that learned from three quarters of the corpus."""
+    documents, held_out = read_table(spark, corpus, "documents"), _in_fold(2, of=4)
+    predicted = identify_languages(documents, train_language_classifier(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "familiarity", "rejected")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold
