@@ -32,10 +32,8 @@ def exchange_classes(
 
     Words are numbered below ``n_words``, which bounds a word's neighbours. The best assignment of all steps wins.
     """
-    sides = bigrams.selectExpr(
-        f"inline(array(struct(left AS word, right AS neighbour), struct(right AS word, {n_words} + left AS neighbour)))",
-        "count",
-    )
+    follower, forerunner = "left AS word, right AS neighbour", f"right AS word, {n_words} + left AS neighbour"
+    sides = bigrams.selectExpr(f"inline(array(struct({follower}), struct({forerunner})))", "count")
     contexts = materialize(sides.groupBy("word").agg(F.collect_list(F.struct("neighbour", "count")).alias("context")))
     random = np.random.default_rng(seed)
     classes = np.append(BOUNDARY, 1 + np.arange(n_words - 1) % (n_classes - 1))
@@ -65,14 +63,15 @@ def exchange_gains(counts: np.ndarray, home: int, after: np.ndarray, before: np.
 
     ``after`` and ``before`` count the classes of the other words next to it, ``twice`` its bigrams with itself.
     """
-    rest = counts.astype(np.float64)
+    rest, totals, own = counts.astype(np.float64), counts.sum(axis=1, dtype=np.float64), after.sum() + twice
     rest[home] -= after
     rest[:, home] -= before
     rest[home, home] -= twice
-    terms, diagonal, totals = _n_log_n(rest), rest.diagonal(), rest.sum(axis=1)
+    totals[home] -= own
+    terms, diagonal = _n_log_n(rest), rest.diagonal()
     changes = _n_log_n(rest + after) - terms + (_n_log_n(rest + before[:, None]) - terms).T
     np.fill_diagonal(changes, _n_log_n(diagonal + after + before + twice) - _n_log_n(diagonal))
-    gains = changes.sum(axis=1) - 2 * (_n_log_n(totals + after.sum() + twice) - _n_log_n(totals))
+    gains = changes.sum(axis=1) - 2 * (_n_log_n(totals + own) - _n_log_n(totals))
     return gains - gains[home]
 
 
