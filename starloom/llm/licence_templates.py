@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import textwrap
+
 UNKNOWN = "unknown"
 NO_LICENCE = "none"
+# Notices are often wrapped, so their full lines at these widths are examples too.
+LINE_WIDTHS = (60, 70, 80)
 
 # The names under which each family is cited, SPDX identifiers included.
 NAMES = {
@@ -127,7 +131,9 @@ def labelled_statements() -> dict[str, list[str]]:
     statements = {NO_LICENCE: list(LOOKALIKES)}
     for family, names in {UNKNOWN: OTHER_NAMES, **NAMES}.items():
         phrased = [phrasing.format(name) for name in names for phrasing in PHRASINGS]
-        statements[family] = phrased + list(NOTICES.get(family, ())) * len(PHRASINGS)
+        notices = list(NOTICES.get(family, ()))
+        lines = (line for notice in notices for width in LINE_WIDTHS for line in textwrap.wrap(notice, width)[:-1])
+        statements[family] = [*phrased, *notices * len(PHRASINGS), *lines]
     return statements
 
 
