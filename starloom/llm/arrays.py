@@ -11,6 +11,8 @@ GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
+FILTER_SIZE = 1 << 20
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map 64-bit integers one to one onto signed ones that look random."""
@@ -25,7 +27,9 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where runs of these sizes start, followed by where the last one stops."""
-    return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+    offsets = np.zeros(len(sizes) + 1, np.int64)
+    np.cumsum(sizes, out=offsets[1:])
+    return offsets
 
 
 def owners(sizes: np.ndarray) -> np.ndarray:
@@ -64,6 +68,20 @@ def places_in(sorted_keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[places] == values, places, -1)
 
 
+def has_hashes(sorted_keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash is among the keys. A table of their low bits spares most hashes the binary search."""
+    table = np.zeros(FILTER_SIZE, bool)
+    table[sorted_keys & (FILTER_SIZE - 1)] = True
+    found = table[hashes & (FILTER_SIZE - 1)]
+    found[found] = places_in(sorted_keys, hashes[found]) >= 0
+    return found
+
+
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The stable sorting order of 32-bit keys. Sorting them with their places attached beats a stable sort by far."""
+    return np.sort(keys << 32 | np.arange(len(keys))) & 0xFFFFFFFF
+
+
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """One Arrow list per run."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

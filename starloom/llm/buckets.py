@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import as_lists, run_offsets
+from starloom.llm.arrays import as_lists, has_hashes, run_offsets, stable_order
 from starloom.llm.corpus import Columns, map_chunks
 from starloom.session import materialize
 
@@ -56,14 +56,16 @@ def take_census(documents: DataFrame, read_ngrams: NgramReader) -> Census:
     def summarize(chunk: pa.RecordBatch) -> Columns:
         all_hashes, all_rows = read_ngrams(chunk["text"])
         hashes, rows = distinct_postings(all_hashes, all_rows)
-        runs = run_offsets(hashes)
+        shared = repeated_hashes(hashes)
+        shared = shared[np.argsort(hashes[shared])]
+        runs = run_offsets(hashes[shared])
         common = np.diff(runs) >= MIN_DOCUMENTS_IN_CHUNK
         lists = {
             "doc_id": chunk["doc_id"],
             "n_distinct": np.bincount(rows, minlength=len(chunk)),
-            "hash": hashes[runs[:-1]][common],
+            "hash": hashes[shared[runs[:-1]]][common],
             "count": np.diff(runs)[common],
-            "first_id": np.minimum.reduceat(chunk["doc_id"].to_numpy()[rows], runs[:-1])[common],
+            "first_id": np.minimum.reduceat(chunk["doc_id"].to_numpy()[rows[shared]], runs[:-1])[common],
         }
         one_row = {name: as_lists(values, np.array([0, len(values)])) for name, values in lists.items()}
         return one_row | {"total": [len(all_hashes)]}
@@ -85,19 +87,28 @@ def take_census(documents: DataFrame, read_ngrams: NgramReader) -> Census:
     )
 
 
+def repeated_hashes(hashes: np.ndarray) -> np.ndarray:
+    """The places of the hashes that occur more than once."""
+    ordered = np.sort(hashes)
+    return np.flatnonzero(has_hashes(ordered[1:][ordered[1:] == ordered[:-1]], hashes))
+
+
 def distinct_postings(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every pair of a hash and a row once, ordered by hash. The rows must come in ascending order."""
-    order = np.argsort(hashes, kind="stable")
-    firsts = order[run_offsets(hashes[order], rows[order])[:-1]]
-    return hashes[firsts], rows[firsts]
+    """Every pair of a hash and a row once, in the order of their first occurrences."""
+    suspects = repeated_hashes(hashes)
+    suspects = suspects[stable_order(np.unique(hashes[suspects], return_inverse=True)[1])]
+    repeats = np.delete(suspects, run_offsets(hashes[suspects], rows[suspects])[:-1])
+    return np.delete(hashes, repeats), np.delete(rows, repeats)
 
 
 class Parcels:
-    """A chunk's entries gathered into one row per bucket, which spares the shuffle a row for each entry."""
+    """A chunk's entries gathered into one row per bucket, which spares the shuffle a row for each entry.
+
+    Entries keep their order within a parcel, so a document's id compresses away if its entries come together.
+    """
 
-    def __init__(self, buckets: np.ndarray, rows: np.ndarray) -> None:
-        # Entries of one document stay together, so that its id compresses away.
-        self.order = np.argsort(buckets * (rows.max(initial=0) + 1) + rows)
+    def __init__(self, buckets: np.ndarray) -> None:
+        self.order = stable_order(buckets)
         self.offsets = run_offsets(buckets[self.order])
         self.buckets = buckets[self.order[self.offsets[:-1]]]
 

@@ -89,7 +89,7 @@ def _read_items(benchmark: DataFrame, seed_words: int) -> DataFrame:
         return {
             "item_id": chunk["item_id"],
             "words": as_lists(words.hashes(), words.offsets),
-            "seeds": as_lists(words.ngram_hashes(seed_words)[firsts], np.searchsorted(rows, range(len(chunk) + 1))),
+            "seeds": as_lists(words.ngram_hashes(firsts, seed_words), np.searchsorted(rows, range(len(chunk) + 1))),
         }
 
     texts = benchmark.selectExpr("CAST(item_id AS long)", "CAST(text AS string)")
@@ -135,16 +135,17 @@ def _bitmap(seeds: DataFrame) -> np.ndarray:
 
 def _find_seeds(chunk: pa.RecordBatch, seed_words: int, bitmap: np.ndarray) -> Columns:
     words = _plain_words(chunk["text"])
-    hashes, (firsts, rows) = words.ngram_hashes(seed_words), words.windows(seed_words)
-    is_hit = (bitmap[(hashes >> 6) & (len(bitmap) - 1)] >> (hashes & 63) & 1).astype(bool)[firsts]
-    firsts, rows = firsts[is_hit], rows[is_hit]
-    positions = firsts - words.offsets[rows]
-    before = np.where(positions > 0, hashes[firsts - 1], 0)
-    after = np.where(firsts + 1 < words.offsets[rows + 1], hashes.take(firsts + 1, mode="clip"), 0)
+    firsts, rows = words.windows(seed_words)
+    hashes = words.ngram_hashes(firsts, seed_words)
+    hits = np.flatnonzero(bitmap[(hashes >> 6) & (len(bitmap) - 1)] >> (hashes & 63) & 1)
+    rows = rows[hits]
+    positions = firsts[hits] - words.offsets[rows]
+    before = np.where(positions > 0, hashes[hits - 1], 0)
+    after = np.where(positions + seed_words < words.counts[rows], hashes.take(hits + 1, mode="clip"), 0)
     return {
         "doc_id": chunk["doc_id"].take(rows),
         "position": positions,
-        "seed": hashes[firsts],
+        "seed": hashes[hits],
         "surroundings": (scramble(before) + after).astype(np.int32),
     }
 

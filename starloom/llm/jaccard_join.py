@@ -23,8 +23,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import list_sizes, list_values, offsets_of, owners, places_in, ranges, run_offsets, scramble
-from starloom.llm.buckets import FrequentNgrams, Parcels, distinct_postings, take_census
+from starloom.llm.arrays import (
+    has_hashes,
+    list_sizes,
+    list_values,
+    offsets_of,
+    owners,
+    places_in,
+    ranges,
+    run_offsets,
+    scramble,
+)
+from starloom.llm.buckets import FrequentNgrams, Parcels, distinct_postings, repeated_hashes, take_census
 from starloom.llm.components import smallest_reachable
 from starloom.llm.corpus import Columns, identified, map_chunks, map_groups
 from starloom.llm.divide_skip import InvertedIndex
@@ -87,7 +97,8 @@ def _reaches(part: Column | np.ndarray, whole: Column | np.ndarray, limit: Fract
 def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     words = Words.split(pc.ascii_lower(texts))
     counts = np.minimum(words.counts, np.maximum(words.counts - size + 1, 1))
-    return words.ngram_hashes(size)[ranges(words.offsets[:-1], counts)], owners(counts)
+    lengths = np.repeat(np.minimum(words.counts, size), counts)
+    return words.ngram_hashes(ranges(words.offsets[:-1], counts), lengths), owners(counts)
 
 
 def _shared_lists(texts: DataFrame, size: int, frequent: FrequentNgrams, n_buckets: int) -> DataFrame:
@@ -96,8 +107,7 @@ def _shared_lists(texts: DataFrame, size: int, frequent: FrequentNgrams, n_bucke
     def deal(chunk: pa.RecordBatch) -> Columns:
         shingles, rows = distinct_postings(*_shingles(chunk["text"], size))
         doc_ids = chunk["doc_id"].to_numpy()[rows]
-        salted = np.where(places_in(frequent.hashes, shingles) >= 0, scramble(doc_ids), shingles)
-        parcels = Parcels(salted % n_buckets, rows)
+        parcels = Parcels(np.where(has_hashes(frequent.hashes, shingles), scramble(doc_ids), shingles) % n_buckets)
         return {"bucket": parcels.buckets, "shingles": parcels.lists(shingles), "doc_ids": parcels.lists(doc_ids)}
 
     postings = map_chunks(texts, deal, "bucket long, shingles array<long>, doc_ids array<long>")
@@ -118,11 +128,10 @@ def _shared_lists(texts: DataFrame, size: int, frequent: FrequentNgrams, n_bucke
 def _describe_lists(parcels: pa.Table, frequent: FrequentNgrams) -> Columns:
     """Tell the documents of one bucket about their lists. A list is named by a hash of its documents."""
     shingles = list_values(parcels["shingles"])
-    order = np.argsort(shingles)
-    shingles, doc_ids = shingles[order], list_values(parcels["doc_ids"])[order]
-    lengths = np.diff(run_offsets(shingles))
-    shared = np.repeat(lengths > 1, lengths) | (places_in(frequent.hashes, shingles) >= 0)
-    shingles, doc_ids = shingles[shared], doc_ids[shared]
+    is_shared = has_hashes(frequent.hashes, shingles)
+    is_shared[repeated_hashes(shingles)] = True
+    shared = np.flatnonzero(is_shared)[np.argsort(shingles[is_shared])]
+    shingles, doc_ids = shingles[shared], list_values(parcels["doc_ids"])[shared]
 
     runs = run_offsets(shingles)
     lists, lengths = owners(np.diff(runs)), np.diff(runs)

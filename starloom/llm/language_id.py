@@ -16,14 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import offsets_of, owners, ranges, run_sums, scramble
+from starloom.llm.arrays import offsets_of, ranges, run_sums
 from starloom.llm.corpus import Columns, identified, map_chunks
 from starloom.llm.expressions import draw, draw_below, words_of
 from starloom.llm.words import Words, code_points
 
 UNDETERMINED = "und"
-SUBWORD_LENGTHS = (2, 3, 4)
-SUBWORD_BUCKETS = 1 << 18
+MAX_SUBWORD_LENGTH = 4
+BUCKET_BITS = 18
+SUBWORD_BUCKETS = 1 << BUCKET_BITS
+# The prime next to 2 ** 32 divided by the golden ratio.
+HASH_MULTIPLIER = np.uint32(2654435761)
 DIMENSIONS = 16
 EPOCHS = 4
 LEARNING_RATE = 0.5
@@ -53,18 +56,21 @@ class Subwords:
         """Only a word's letters count, in lower case and between marks for its start and end."""
         words = Words.split(texts)
         distinct, indices = words.distinct()
-        letters = pc.utf8_lower(pc.replace_substring_regex(distinct, r"\PL+", ""))
-        marked = pc.if_else(pc.equal(letters, ""), "", pc.binary_join_element_wise("<", letters, ">", ""))
-        characters, offsets = code_points(marked)
-        room = offsets[1:][owners(np.diff(offsets))] - np.arange(len(characters))
-        hashes, buckets = scramble(characters), []
-        for length in range(2, max(SUBWORD_LENGTHS) + 1):
-            hashes = scramble(hashes + np.roll(characters, 1 - length))
-            if length in SUBWORD_LENGTHS:
-                buckets.append((hashes & (SUBWORD_BUCKETS - 1)).astype(np.int32))
-        fits = room[:, None] >= SUBWORD_LENGTHS
-        counts = sum(np.maximum(np.diff(offsets) - length + 1, 0) for length in SUBWORD_LENGTHS)
-        return cls(np.column_stack(buckets)[fits], offsets_of(counts), indices, words.offsets)
+        characters, offsets = code_points(pc.utf8_lower(distinct))
+        is_letter = np.strings.isalpha(characters.view("<U1"))
+        offsets = offsets_of(is_letter)[offsets]
+        # A zero stands before and after every word. An n-gram fits if it has none inside.
+        marked = np.insert(characters[is_letter], offsets, 0)
+        hashes, fits, buckets = marked, (marked != 0) | (np.roll(marked, -1) != 0), []
+        for length in range(2, MAX_SUBWORD_LENGTH + 1):
+            last = np.roll(marked, 1 - length)
+            hashes = (hashes * HASH_MULTIPLIER + last + 1) * HASH_MULTIPLIER
+            buckets.append(np.where(fits, hashes >> (32 - BUCKET_BITS), SUBWORD_BUCKETS))
+            fits = fits & (last != 0)
+        counts = sum((found < SUBWORD_BUCKETS).view(np.uint8) for found in buckets)
+        buckets = np.column_stack(buckets).ravel()
+        bucket_offsets = offsets_of(counts)[offsets + np.arange(len(offsets))]
+        return cls(buckets[buckets < SUBWORD_BUCKETS].astype(np.intp), bucket_offsets, indices, words.offsets)
 
     def counts(self) -> np.ndarray:
         """The number of subwords of every text; zero just where it has no letter."""

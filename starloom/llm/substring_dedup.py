@@ -11,7 +11,7 @@ in each of those buckets takes part in a second, small comparison.
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,17 +23,17 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import (
     as_lists,
+    has_hashes,
     list_sizes,
     list_values,
     offsets_of,
     owners,
-    places_in,
     ranges,
     run_offsets,
     run_sums,
     scramble,
 )
-from starloom.llm.buckets import Parcels, take_census
+from starloom.llm.buckets import Parcels, repeated_hashes, take_census
 from starloom.llm.corpus import Columns, map_chunks, map_groups, one_row_per_id
 from starloom.llm.words import Words, string_bytes, strings_from
 from starloom.operators.frames import opaque
@@ -93,7 +93,7 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
 def _ngrams(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     words = Words.split(texts)
     firsts, rows = words.windows(size)
-    return words.ngram_hashes(size)[firsts], rows
+    return words.ngram_hashes(firsts, size), rows
 
 
 def _pack_super_kmers(
@@ -101,16 +101,16 @@ def _pack_super_kmers(
 ) -> Columns:
     """A chunk's super-k-mers by bucket. The buckets for boilerplate have negative numbers."""
     words = Words.split(chunk["text"]).single_spaced()
-    hashes = words.ngram_hashes(minimiser)
-    ranks = np.where(places_in(frequent, hashes) >= 0, hashes & ~SIGN_BIT, hashes | SIGN_BIT)
+    hashes = words.ngram_hashes(np.arange(len(words.starts) - minimiser + 1), minimiser)
+    ranks = np.where(has_hashes(frequent, hashes), hashes & ~SIGN_BIT, hashes | SIGN_BIT)
     firsts, rows = words.windows(window)
-    lowest = reduce(np.minimum, (ranks[step:][firsts] for step in range(window - minimiser + 1)))
+    lowest = _sliding_minimum(ranks, window - minimiser + 1)[firsts]
 
     runs = run_offsets(lowest, rows)
     lasts = firsts[runs[1:] - 1] + window - 1
     firsts, rows, lowest = firsts[runs[:-1]], rows[runs[:-1]], lowest[runs[:-1]]
     doc_ids = chunk["doc_id"].to_numpy()[rows]
-    parcels = Parcels(np.where(lowest < 0, lowest % n_buckets, -1 - scramble(doc_ids) % n_buckets), rows)
+    parcels = Parcels(np.where(lowest < 0, lowest % n_buckets, -1 - scramble(doc_ids) % n_buckets))
     strings = words.passages(firsts[parcels.order], lasts[parcels.order])
     compress = zstandard.ZstdCompressor().compress
     return {
@@ -121,6 +121,13 @@ def _pack_super_kmers(
     }
 
 
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def _compare_windows(parcels: pa.Table, window: int) -> Columns:
     """One bucket's repeated spans, and the windows that other buckets may have in an earlier document."""
     decompress = zstandard.ZstdDecompressor().decompress
@@ -130,10 +137,8 @@ def _compare_windows(parcels: pa.Table, window: int) -> Columns:
     is_boilerplate = parcels["bucket"][0].as_py() < 0
     if not is_boilerplate:
         # A window that is alone with its hash is alone with its words, and need not be spelled out.
-        hashes = words.ngram_hashes(window)[firsts]
-        ordered = np.sort(hashes)
-        suspect = places_in(ordered[1:][ordered[1:] == ordered[:-1]], hashes) >= 0
-        firsts, rows = firsts[suspect], rows[suspect]
+        suspects = repeated_hashes(words.ngram_hashes(firsts, window))
+        firsts, rows = firsts[suspects], rows[suspects]
 
     doc_ids = list_values(parcels["doc_ids"])[rows]
     starts = list_values(parcels["starts"])[rows] + firsts - words.offsets[rows]
@@ -170,12 +175,9 @@ def _cut_spans(chunk: pa.RecordBatch) -> Columns:
     spans_by_row = np.searchsorted(rows, np.arange(len(chunk) + 1))
 
     begins, ends = _bytes_to_cut(words, starts, stops, rows)
-    data, bounds = string_bytes(chunk["text"])
-    begins_in_texts = begins - offsets_of(pc.binary_length(chunk["text"]).fill_null(0).to_numpy() + 1)[rows]
-    remaining = strings_from(
-        np.delete(data, ranges(bounds[rows] + begins_in_texts, ends - begins)),
-        bounds - offsets_of(ends - begins)[spans_by_row],
-    )
+    data, bounds = string_bytes(chunk["text"].fill_null(""))
+    data = np.delete(data, ranges(begins, ends - begins))
+    remaining = strings_from(data, bounds - offsets_of(ends - begins)[spans_by_row])
     spans = pa.StructArray.from_arrays([starts - words.offsets[rows], stops - words.offsets[rows]], ["start", "stop"])
     return {
         "doc_id": chunk["doc_id"],
@@ -195,4 +197,5 @@ def _bytes_to_cut(
     takes_space_before = ~opens_text & (ends_text | (words.data[words.stops[stops - 1]] == ord("\n")))
     begins = np.where(takes_space_before, words.stops[starts - 1], words.starts[starts])
     ends = np.where(takes_space_before | ends_text, words.stops[stops - 1], words.starts.take(stops, mode="clip"))
-    return begins, ends
+    # The words' buffer has one byte more per text than the texts themselves.
+    return begins - rows, ends - rows

@@ -8,12 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starloom.llm.arrays import GOLDEN_GAMMA, offsets_of, owners, ranges, run_sums, scramble
+from starloom.llm.arrays import GOLDEN_GAMMA, offsets_of, owners, ranges, scramble
 
 # What separates words: the space and the controls from tab to carriage return.
 WHITESPACE = b" \t\n\v\f\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+MULTIPLIER = GOLDEN_GAMMA.view(np.int64)
+BYTE_MASKS = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64).view(np.int64)
+
 
 def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings laid end to end, and the offsets of the strings in them."""
@@ -30,7 +33,7 @@ def strings_from(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all strings laid end to end, and the offsets of the strings in them."""
     characters = string_bytes(strings)[0].tobytes().decode().encode("utf-32-le")
-    return np.frombuffer(characters, "<u4").astype(np.int64), offsets_of(pc.utf8_length(strings).to_numpy())
+    return np.frombuffer(characters, "<u4"), offsets_of(pc.utf8_length(strings).to_numpy())
 
 
 @dataclass(frozen=True)
@@ -64,32 +67,34 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, taken over all its bytes, eight at a time."""
+        eight_bytes_at = np.ndarray(len(self.data), "<i8", np.pad(self.data, (0, 8)), strides=(1,))
+
+        def block_hashes(starts: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+            blocks = eight_bytes_at[starts]
+            blocks &= BYTE_MASKS.take(n_left, mode="clip")
+            blocks += n_left * MULTIPLIER
+            return scramble(blocks)
+
         lengths = self.stops - self.starts
-        blocks = (lengths + 7) >> 3
-        skipped = ranges(np.zeros_like(blocks), blocks) << 3
-        eight_bytes_at = np.ndarray(len(self.data), "<u8", np.pad(self.data, (0, 8)), strides=(1,))
-        values = eight_bytes_at[np.repeat(self.starts, blocks) + skipped]
-        values <<= (np.maximum(skipped + 8 - np.repeat(lengths, blocks), 0) << 3).view(np.uint64)
-        values += skipped.view(np.uint64) * GOLDEN_GAMMA
-        return scramble(run_sums(scramble(values), offsets_of(blocks)) + lengths)
-
-    def ngram_hashes(self, size: int) -> np.ndarray:
-        """For every word, a 64-bit hash of the ``size`` words from there on, or of the rest of its text."""
-        places = ranges(offsets_of(self.counts + size - 1)[:-1], self.counts)
-        length = len(places) + len(self.counts) * (size - 1)
-        padded = np.zeros(length + size - 1, np.uint64)
-        padded[places] = self.hashes().view(np.uint64)
-        combined = padded[:length].copy()
-        for step in range(1, size):
-            combined *= GOLDEN_GAMMA
-            combined += padded[step : step + length]
-        return scramble(combined[places])
+        hashes, long = block_hashes(self.starts, lengths), np.flatnonzero(lengths > 8)
+        n_more = (lengths[long] - 1) // 8
+        words, skipped = np.repeat(long, n_more), 8 * ranges(np.ones_like(long), n_more)
+        np.add.at(hashes, words, block_hashes(self.starts[words] + skipped, lengths[words] - skipped))
+        hashes[long] = scramble(hashes[long])
+        return hashes
+
+    def ngram_hashes(self, firsts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        """A 64-bit hash of so many words from each first word on: a polynomial, read off its running sum."""
+        powers = np.cumprod(np.full(len(self.starts) + 1, MULTIPLIER))
+        sums = offsets_of(self.hashes() * powers[:-1])
+        inverse_powers = powers[::-1] * np.uint64(pow(int(powers[-1]), -1, 1 << 64)).view(np.int64)
+        return scramble((sums[firsts + sizes] - sums[firsts]) * inverse_powers[firsts])
 
     def distinct(self) -> tuple[pa.Array, np.ndarray]:
         """The distinct words as strings, and for every word its index among them."""
         edges = np.append(np.column_stack((self.starts, self.stops)), len(self.data))
         encoded = strings_from(self.data, edges).take(np.arange(0, len(edges) - 1, 2)).dictionary_encode()
-        return encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy()
+        return encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy().astype(np.intp)
 
     def passages(self, firsts: np.ndarray, lasts: np.ndarray) -> list[bytes]:
         """The bytes from each first word to the matching last word, both included."""
