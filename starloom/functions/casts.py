@@ -6,6 +6,8 @@ from pyspark.sql.types import DecimalType
 
 # A double below 10^12 is off by less than 0.001 after one multiplication.
 SAFE_DIGITS = 12
+# An ISO 8601 date with a year of four digits, and perhaps a time of day and its offset.
+ISO_TIME = r"^\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 
 
 def lenient_cast(value: str, source_type: str, target_type: str) -> str:
@@ -21,8 +23,8 @@ def lenient_cast(value: str, source_type: str, target_type: str) -> str:
 
 
 def _iso_time(text: str) -> str:
-    """Text must start with a full date: Spark would also take a bare year, or complete a time with today."""
-    return f"CASE WHEN substr({text}, 8, 1) = '-' THEN try_cast({text} AS timestamp_ltz) END"
+    """Spark alone would also take a bare year, a year of six digits or a zone's name, or complete a time with today."""
+    return f"CASE WHEN {text} RLIKE r'{ISO_TIME}' THEN try_cast({text} AS timestamp_ltz) END"
 
 
 def _rounded(number: str, target: DecimalType) -> str:

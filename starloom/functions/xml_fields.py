@@ -6,21 +6,13 @@ malformed one, so documents are read in Python, once each, in Arrow batches.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 from xml.etree import ElementTree
-from xml.sax.saxutils import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Most documents are just a flat list of elements with simple text. These patterns read them
-# about twice as fast as the parser, which gets all others.
-SIMPLE_TEXT = r"(?:[^<>&\x00-\x1f\ufffe\uffff]++|&(?:amp|lt|gt);)*+"
-FLAT_CONTENT = rf"(?:<(?P<name>[A-Za-z]++)>{SIMPLE_TEXT}</(?P=name)>|[ \t\r\n])*"
-FLAT_ELEMENT = r"<([A-Za-z]+)>([^<]+)"
-
 
 def with_child_texts(rows: DataFrame, document: str, root: str, children: Mapping[str, str]) -> DataFrame:
     """Add a text column for each of ``children`` (column name to element name) from the column ``document``.
@@ -36,9 +28,6 @@ def with_child_texts(rows: DataFrame, document: str, root: str, children: Mappin
 
 def _child_texts(document: str, root: str, elements: Sequence[str]) -> Column:
     """The reader is a closure and travels with the task, so executors do not need this package installed."""
-    tag = re.escape(root)
-    flat_document = re.compile(rf'<{tag}(?: xmlns="[-\w:/.]+")?>({FLAT_CONTENT})</{tag}>', re.ASCII)
-    flat_element = re.compile(FLAT_ELEMENT)
 
     def local_name(element: ElementTree.Element) -> str | None:
         return element.tag.rpartition("}")[2] if isinstance(element.tag, str) else None
@@ -47,8 +36,6 @@ def _child_texts(document: str, root: str, elements: Sequence[str]) -> Column:
         return element.text or next((inner.tail for inner in element if inner.tail), None)
 
     def named_texts(xml: str) -> list[tuple[str | None, str]]:
-        if flat := flat_document.fullmatch(xml):
-            return [(name, unescape(text) if "&" in text else text) for name, text in flat_element.findall(flat[1])]
         # Comments and instructions are kept, because they end a text.
         builder = ElementTree.TreeBuilder(insert_comments=True, insert_pis=True)
         try:

@@ -33,6 +33,7 @@ def test_times_are_read_as_instants_and_unreadable_ones_become_null(spark):
     instant = datetime(2023, 6, 7, 10, 16, 4, 416000, timezone.utc)
     same = ["2023-06-07T10:16:04.416Z", "2023-06-07T05:16:04.416-05:00", "2023-06-07 10:16:04.416"]
     unreadable = [None, "", "n/a", "2023-02-30T00:00:00.000Z", "07/06/2023", "2023", "10:16:04", "Z"]
+    unreadable += ["12345-6-7", "2023-06-07 1:2:3 EST", "+250000-01-01T00:00:00.000Z"]
     read = evaluate(spark, lenient_cast("v", "string", "timestamp"), "string", same + unreadable)
     assert read == [instant] * len(same) + [None] * len(unreadable)
 
@@ -136,22 +137,6 @@ def test_demographics_are_typed_and_whatever_is_unreadable_is_null(spark):
     assert found == [fields for _, fields in cases]
 
 
-def test_patterns_and_parser_read_every_document_alike(spark):
-    chance = random.Random(2)
-    # Pieces of text, some of which damage a document on purpose.
-    pieces = ["x", " ", "é", "😀", "&amp;", "&lt;", "lt;"] * 6
-    pieces += ["&", ">", "]]>", "\r\n", "\x01", "&#65;", "<A>", "<B/>"]
-
-    def element():
-        name = chance.choice("ABC")
-        text = "".join(chance.choices(pieces, k=chance.randrange(4)))
-        return f"<{name}>{text}</{name}>" + chance.choice(["", "\n "])
-
-    documents = [f"<R>{''.join(element() for _ in range(chance.randrange(5)))}</R>" for _ in range(3000)]
-    documents.append(f"<R>{'<C>x</C>' * 50_000}<A>{'&amp;' * 50_000}</A></R>")
-
-    def read(prefix):
-        rows = small_frame(spark, enumerate(prefix + document for document in documents), "n int, xml string")
-        return rows_of(with_child_texts(rows, "xml", "R", {"a": "A", "b": "B"}), ["n", "a", "b"])
-
-    assert read("") == read("<!-- only the parser reads comments -->")
+def test_a_very_long_document_is_read_whole(spark):
+    rows = small_frame(spark, [(f"<R>{'<C>x</C>' * 50_000}<A>{'&amp;' * 50_000}</A></R>",)], "xml string")
+    assert rows_of(with_child_texts(rows, "xml", "R", {"a": "A", "b": "B"}), ["a", "b"]) == [("&" * 50_000, None)]
