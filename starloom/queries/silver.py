@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators.latest import newest_with_version_count
 from starloom.plans.on_demand import OnDemand
 from starloom.plans.run_log import RULE_LOG
-from starloom.silver import quality, tables
+from starloom.silver import quality, references, tables
 from starloom.silver.cleaning import SilverTable
 from starloom.sources.catalog import LINEAGE, SOURCES, STAMP_PROCESSING
 from starloom.sources.extracts import Extracts
@@ -109,6 +109,11 @@ def duplicate_business_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.key_repeats(OnDemand(spark, data_dir).several(tables.SILVER_TABLES))
 
 
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that cleaned rows refer to in vain, and whether their own rows were rejected or never came."""
+    return references.orphaned_values(Extracts(spark, data_dir).sources(SOURCES))
+
+
 def latest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest valid version of each order line, with its number of versions."""
     lines = OnDemand(spark, data_dir)[tables.ORDER_DETAIL.name].drop(*LINEAGE)
