@@ -13,6 +13,7 @@ from starloom.errors import DataQualityError, NotLoadedError
 from starloom.marts.curated import publish_curated_views
 from starloom.marts.measures import MEASURES, NAMED_FILTERS
 from starloom.marts.order_lines import ORDER_LINES
+from starloom.plans.daily import load_and_publish
 from starloom.plans.dashboard import refresh_dashboard
 from starloom.plans.live_tables import LIVE_MONTHLY_SALES, update_live_tables
 from starloom.plans.maintenance import ROWS_PER_FILE, cluster_tables
@@ -51,6 +52,11 @@ def run(spark: SparkSession, options: Namespace) -> None:
     _show(last_run(loaded), options)
 
 
+def daily(spark: SparkSession, options: Namespace) -> None:
+    """Load new files, validate the warehouse, and only then publish and verify the dashboard."""
+    _show(load_and_publish(spark, options.landing, options.warehouse), options)
+
+
 def live(spark: SparkSession, options: Namespace) -> None:
     """Update current orders and monthly sales from the archive's new files."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -126,6 +132,7 @@ def build_parser() -> ArgumentParser:
 
     add(export, "archive", "landing").add_argument("--files", type=int, default=FILES_PER_SOURCE, help="per source")
     add(cluster, "warehouse").add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    add(daily, "landing", "warehouse")
     add(live, "archive", "warehouse")
     add(sql, "warehouse", "statement")
     for command in (validate, dashboard, quarantine, superseded):

@@ -6,10 +6,9 @@ versions of a member can share a surrogate key, so only id and time name the ver
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from starloom.functions.dates import date_key
 from starloom.functions.sql import literal
 from starloom.gold.dimensions import CURRENCY, CUSTOMER, ORDER_CURRENCY_RATE, PRODUCT, TERRITORY, VERSIONED_DIMENSIONS
 from starloom.gold.promotion import PROMOTION
-from starloom.gold.versioned import VersionedDimension
+from starloom.gold.versioned import Progress, VersionedDimension
 from starloom.operators.expectations import RuleMonitor, keep_failing, keep_passing
 from starloom.operators.frames import Tables, stack
 from starloom.operators.joins import as_of, lookup, restricted_to
@@ -26,15 +25,15 @@ from starloom.operators.latest import newest
 from starloom.operators.uniqueness import require_unique
 from starloom.session import materialize
 from starloom.silver.cleaning import RULE_COUNTS
-from starloom.silver.tables import ORDER_DETAIL, ORDER_HEADER, SPECIAL_OFFER
+from starloom.silver.tables import ORDER_DETAIL, ORDER_HEADER, ORDER_RANGE, SPECIAL_OFFER
 from starloom.sources.catalog import LINEAGE, ORIGIN, STAMP_PROCESSING
-from starloom.sources.merge import sync
+from starloom.sources.merge import gathered, stored_rows_of, sync
 from starloom.sources.table import Table
+from starloom.sources.warehouse import Warehouse
 
 FACT = "fact_internet_sales"
 GRAIN = ORDER_DETAIL.key
 DATE_KEYS = {f"{role}_key": role for role in ("order_date", "due_date", "ship_date")}
-FACT_INPUTS = (ORDER_HEADER.name, ORDER_DETAIL.name, PROMOTION, *VERSIONED_DIMENSIONS)
 # The cleaned tables that can change the fact, directly or through a dimension.
 FACT_SOURCES = sorted({SPECIAL_OFFER.name}.union(*(dimension.inputs for dimension in VERSIONED_DIMENSIONS.values())))
 # The dimensions that describe a whole order. They are joined before its lines multiply the rows.
@@ -157,22 +156,26 @@ def rejected_lines(tables: Tables) -> DataFrame:
 
 
 def load_fact(
-    tables: Tables, target: Table, progress: Mapping[str, Any] | None = None, changed_since: datetime | None = None
+    tables: Tables,
+    target: Table,
+    progress: Progress = None,
+    changed_since: datetime | None = None,
+    is_late: bool = False,
 ) -> DataFrame:
     """Merge the passing lines into the stored fact and return the inserts, updates and deletes.
 
-    The dimensions must be loaded first. If the stored fact reflects all extracts before
-    ``changed_since`` and no others, only the orders that later extracts can affect are staged.
-    The verdicts on the staged lines are recorded with the table.
+    The dimensions must be loaded first. If the stored fact lacks nothing from before
+    ``changed_since``, only the orders that later extracts can affect are staged, and only their
+    ranges of order ids are read and written. ``is_late`` says that the fact already reflects part of
+    those extracts. The verdicts on the staged lines are recorded with the table.
     """
     stored = None
     if changed_since and target.exists():
-        orders = materialize(affected_orders(tables, changed_since))
-        tables = {name: tables[name] for name in FACT_INPUTS}
-        for name in (ORDER_HEADER.name, ORDER_DETAIL.name):
-            tables[name] = restricted_to(tables[name], orders)
-        stored = restricted_to(target.read(), orders)
-    monitor = RuleMonitor(candidate_lines(tables), RULES)
+        orders = materialize(affected_orders(tables, changed_since, is_late))
+        stored = stored_rows_of(target, orders)
+        own_rows = {name: _rows_of(orders, tables, name) for name in (ORDER_HEADER.name, ORDER_DETAIL.name)}
+        tables = {name: tables[name] for name in DIMENSION_KEYS} | own_rows
+    monitor = RuleMonitor(gathered(candidate_lines(tables), ORDER_RANGE, GRAIN), RULES)
     return sync(
         target,
         materialize(monitor.passing) if target.exists() else monitor.passing,
@@ -184,18 +187,32 @@ def load_fact(
     )
 
 
-def affected_orders(tables: Tables, since: datetime) -> DataFrame:
+def affected_orders(tables: Tables, since: datetime, is_late: bool = False) -> DataFrame:
     """The orders whose fact rows the extracts from ``since`` on can change.
 
-    These have a new header or line, are dated late enough to meet a new dimension version, or
-    have a line that was waiting for its offer.
+    These have a new header or line, are dated late enough to meet a new dimension version, or have
+    a line that was waiting for its offer. Parquet statistics answer the first two; old lines are
+    searched only if there is a new offer. Late rows can also change a member's first version, which
+    covers all earlier times, so then the orders of members that began with those extracts count too.
     """
-    new = f"extracted_at >= {literal(since)}"
+    cut = literal(since)
     headers, lines, offers = (tables[table.name] for table in (ORDER_HEADER, ORDER_DETAIL, SPECIAL_OFFER))
-    new_offers = offers.groupBy(*SPECIAL_OFFER.key).agg(F.expr("min(extracted_at) AS extracted_at")).where(new)
-    reasons = (
-        headers.where(f"{new} OR order_date >= {literal(since)}"),
-        lines.where(new),
-        lookup(lines, new_offers, SPECIAL_OFFER.key, "left_semi"),
-    )
+    reasons = [headers.where(f"extracted_at >= {cut} OR order_date >= {cut}"), lines.where(f"extracted_at >= {cut}")]
+
+    def add_users_of_newcomers(users: DataFrame, members: DataFrame, key: str, seen_at: str) -> None:
+        newcomers = members.groupBy(key).agg(F.min(seen_at).alias("first_seen")).where(f"first_seen >= {cut}")
+        if not newcomers.isEmpty():
+            reasons.append(lookup(users, newcomers, [key], "left_semi"))
+
+    add_users_of_newcomers(lines, offers, "special_offer_id", "extracted_at")
+    orders = headers.withColumn(CURRENCY.business_key, F.expr(ORDER_CURRENCY_RATE))
+    for dimension in VERSIONED_DIMENSIONS.values() if is_late else ():
+        users = orders if dimension in ORDER_DIMENSIONS else lines
+        add_users_of_newcomers(users, tables[dimension.name], dimension.business_key, "start_at")
     return stack(rows.selectExpr(*ORDER_HEADER.key) for rows in reasons).distinct()
+
+
+def _rows_of(orders: DataFrame, tables: Tables, name: str) -> DataFrame:
+    if isinstance(tables, Warehouse):
+        return stored_rows_of(tables.table(name), orders)
+    return restricted_to(tables[name], orders)

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from starloom.functions.sql import literal
 from starloom.operators.changes import as_inserts
 from starloom.operators.frames import Tables, stack
-from starloom.operators.history import holding_until_next, merge_states, to_versions
+from starloom.operators.history import END_PARTITION, ends_from, holding_until_next, merge_states, to_versions
 from starloom.operators.joins import as_of, lookup
 from starloom.operators.latest import RECENCY, newest
 from starloom.silver.tables import ORDER_DETAIL, ORDER_HEADER, PRODUCT
 from starloom.sources.catalog import DELIVERY, LINEAGE
-from starloom.sources.merge import sync
+from starloom.sources.merge import id_range, sync
 from starloom.sources.table import Table
 
 DUMP_HISTORY = "product_dump_history"
@@ -38,15 +38,18 @@ def load_dump_history(products: DataFrame, dumps: Sequence[datetime], target: Ta
     """Continue the stored history with the dumps that it has not seen yet, all in one pass."""
     pending = _pending(dumps, target)
     if not target.exists():
-        target.replace(dump_history(products, dumps), {APPLIED_THROUGH: max(dumps, default=None)})
+        progress = {APPLIED_THROUGH: max(dumps, default=None)}
+        target.replace(dump_history(products, dumps), progress, partition_by=END_PARTITION)
     elif pending:
-        history = merge_states(target.read(), _states(products, pending), pending[0], PRODUCT.key, UNTRACKED)
-        target.replace(history, {APPLIED_THROUGH: pending[-1]})
+        reached = target.partitions_where(ends_from(pending[0]))
+        history = merge_states(target.read(reached), _states(products, pending), pending[0], PRODUCT.key, UNTRACKED)
+        target.replace(history, {APPLIED_THROUGH: pending[-1]}, partitions=reached)
 
 
 def mirror_dumps(products: DataFrame, dumps: Sequence[datetime], target: Table) -> DataFrame:
     """Bring a table without history in step with each new dump in turn; return the changes by ``snapshot_at``."""
     rows = products.drop(*LINEAGE)
+    target.create(rows.schema, id_range(*PRODUCT.key))
     log = [as_inserts(rows.where("false"), PRODUCT.key).selectExpr("new.extracted_at AS snapshot_at", "*")]
     for taken_at in _pending(dumps, target):
         dump = newest(rows.where(f"extracted_at = {literal(taken_at)}"), PRODUCT.key)

@@ -5,32 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starloom.functions.keys import surrogate_key
-from starloom.operators.expectations import keep_passing, present
+from starloom.gold.versioned import Progress, staging_rules
+from starloom.operators.expectations import RuleMonitor
 from starloom.operators.frames import Tables
 from starloom.operators.latest import newest
 from starloom.operators.uniqueness import require_unique
+from starloom.session import materialize
+from starloom.silver.cleaning import RULE_COUNTS
 from starloom.silver.tables import SPECIAL_OFFER
 from starloom.sources.catalog import LINEAGE
 from starloom.sources.merge import sync
-from starloom.sources.table import Notes, Table
+from starloom.sources.table import Table
 
 PROMOTION = "dim_promotion"
 
 
 def promotion_snapshot(tables: Tables) -> DataFrame:
     """The newest row of every offer, under a surrogate key that never changes."""
-    promotions = newest(tables[SPECIAL_OFFER.name], SPECIAL_OFFER.key).selectExpr(
+    return newest(tables[SPECIAL_OFFER.name], SPECIAL_OFFER.key).selectExpr(
         "special_offer_id",
         f"{surrogate_key('special_offer_id', namespace=PROMOTION)} AS promotion_key",
         "* EXCEPT (special_offer_id, row_guid, extracted_at, record_no)",
     )
-    return keep_passing(promotions, present("special_offer_id", "promotion_key", "modified_at"))
 
 
-def load_promotions(tables: Tables, target: Table, notes: Notes | None = None) -> None:
-    """Overwrite the stored promotions in place with their newest values."""
-
-    def check(rows: DataFrame) -> None:
-        require_unique(rows, SPECIAL_OFFER.key, PROMOTION)
-
-    sync(target, promotion_snapshot(tables), SPECIAL_OFFER.key, LINEAGE, notes, check)
+def load_promotions(tables: Tables, target: Table, progress: Progress = None) -> None:
+    """Overwrite the stored promotions in place with their newest values, and record the snapshot's verdicts."""
+    monitor = RuleMonitor(promotion_snapshot(tables), staging_rules(PROMOTION, "special_offer_id", "promotion_key"))
+    sync(
+        target,
+        materialize(monitor.passing) if target.exists() else monitor.passing,
+        SPECIAL_OFFER.key,
+        ignore=LINEAGE,
+        notes=lambda: {**(progress or {}), RULE_COUNTS: monitor.counts()},
+        check=lambda rows: require_unique(rows, SPECIAL_OFFER.key, PROMOTION),
+    )

@@ -2,25 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from starloom.functions.keys import surrogate_key
 from starloom.functions.sql import literal, quoted
+from starloom.operators.expectations import RuleMonitor, Rules
 from starloom.operators.frames import Tables
-from starloom.operators.history import INTERVAL, IS_CURRENT, holding_from, merge_states, to_versions
+from starloom.operators.history import (
+    END_PARTITION,
+    INTERVAL,
+    IS_CURRENT,
+    ends_from,
+    holding_from,
+    merge_states,
+    to_versions,
+)
 from starloom.operators.snapshots import Part, current_state, states_over_time
 from starloom.operators.uniqueness import require_unique
+from starloom.silver.cleaning import RULE_COUNTS
 from starloom.sources.catalog import LINEAGE, ORIGIN, STAMP_PROCESSING
-from starloom.sources.table import Notes, Table
+from starloom.sources.table import Partitions, Table
 
 # A placeholder has this change time, and this word in place of it in its surrogate key.
 PLACEHOLDER_MODIFIED_AT = datetime(1900, 1, 1, tzinfo=timezone.utc)
 PLACEHOLDER_KEY_PART = "inferred"
 
+Progress = Mapping[str, Any] | None
+
+
+def staging_rules(dimension: str, id_column: str, key_column: str) -> Rules:
+    """What a snapshot's row needs to enter its dimension: both keys and a change time."""
+    needed = {"business_key": id_column, "surrogate_key": key_column, "modified_at": "modified_at"}
+    subject = dimension.removeprefix("dim_")
+    return {f"valid_{subject}_{role}": f"{column} IS NOT NULL" for role, column in needed.items()}
+
 
 @dataclass(frozen=True, eq=False)
 class VersionedDimension:
@@ -62,25 +82,40 @@ class VersionedDimension:
         """One row per version, as if a snapshot had been merged after every extract from ``since`` on."""
         return to_versions(self.snapshots(tables, since), [self.business_key], self.untracked)
 
-    def merge_snapshot(self, tables: Tables, target: Table, taken_at: datetime, notes: Notes | None = None) -> None:
+    def merge_snapshot(self, tables: Tables, target: Table, taken_at: datetime, notes: Progress = None) -> None:
         """Merge one snapshot of all delivered rows into the stored history. Doing so again changes nothing."""
         states = holding_from(self.snapshot(tables), taken_at)
-        self._store(self._merged(target, states, taken_at) if target.exists() else states, target, notes)
+        if target.exists():
+            self._merge(states, taken_at, target, notes)
+        else:
+            self._store(states, target, notes)
 
     def merge_snapshots(
-        self, tables: Tables, target: Table, since: datetime | None = None, notes: Notes | None = None
+        self, tables: Tables, target: Table, since: datetime | None = None, notes: Progress = None
     ) -> None:
         """Merge the snapshot of each extract from ``since`` on into the stored history, all in one pass."""
         if since and target.exists():
-            self._store(self._merged(target, self.snapshots(tables, since), since), target, notes)
+            self._merge(self.snapshots(tables, since), since, target, notes)
         else:
             self._store(self.history(tables, since), target, notes)
 
-    def _merged(self, target: Table, states: DataFrame, since: datetime) -> DataFrame:
-        return merge_states(target.read(), states, since, [self.business_key], self.untracked)
-
-    def _store(self, history: DataFrame, target: Table, notes: Notes | None) -> None:
-        target.replace(history, notes, lambda rows: require_unique(rows, [self.business_key], self.name, IS_CURRENT))
+    def _merge(self, states: DataFrame, since: datetime, target: Table, notes: Progress) -> None:
+        """Versions that ended before ``since`` are neither read nor written."""
+        reached = target.partitions_where(ends_from(since))
+        merged = merge_states(target.read(reached), states, since, [self.business_key], self.untracked)
+        self._store(merged, target, notes, reached)
+
+    def _store(self, versions: DataFrame, target: Table, notes: Progress, replaced: Partitions = None) -> None:
+        """The open versions are the rows of the newest snapshot, so its verdicts are counted as they are written."""
+        rules = staging_rules(self.name, self.business_key, self.surrogate_key)
+        monitor = RuleMonitor(versions, rules, counted=IS_CURRENT)
+        target.replace(
+            monitor.passing,
+            notes=lambda: {**(notes or {}), RULE_COUNTS: monitor.counts()},
+            check=lambda rows: require_unique(rows, [self.business_key], self.name, IS_CURRENT),
+            partition_by=END_PARTITION,
+            partitions=replaced,
+        )
 
     def _staged(self, members: DataFrame, *interval: str) -> DataFrame:
         """Members in the dimension's layout. A sale without an id names no member; all others get a key and a time."""

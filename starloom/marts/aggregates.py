@@ -6,7 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from starloom.marts.measures import LINE_COUNTS, RATES, summarize
+from starloom.marts.measures import LINE_COUNTS, RATES, SUMS, summarize
+from starloom.marts.order_lines import ORDER_LINES, order_line_mart
+from starloom.operators.frames import Tables
 
 MART_MEASURES = (*LINE_COUNTS, "order_quantity", "gross_sales_amount", "net_sales_amount", "discount_amount", *RATES)
 
@@ -19,8 +21,14 @@ class AggregateMart:
     keys: tuple[str, ...]
 
     def build(self, order_lines: DataFrame) -> DataFrame:
-        """The mart's rows. Distinct counts shuffle by group and id, so a dominant group is spread out."""
-        return summarize(order_lines, self.keys, MART_MEASURES)
+        """The mart's rows.
+
+        Lines are first reduced to orders, each of which has one customer. That leaves a single
+        distinct count, for which Spark need not copy any row, and it spreads a dominant group out.
+        """
+        orders = summarize(order_lines, [*self.keys, "customer_id", "sales_order_id"], ["order_line_count", *SUMS])
+        counts = {"order_line_count": "sum(order_line_count)", "order_count": "count(sales_order_id)"}
+        return summarize(orders, self.keys, MART_MEASURES, **counts)
 
 
 MONTHLY = AggregateMart("bi_sales_monthly", ("order_year", "order_month", "order_month_name"))
@@ -50,4 +58,8 @@ SEGMENTS = AggregateMart(
 )
 
 AGGREGATE_MARTS = {mart.name: mart for mart in (MONTHLY, PRODUCTS, TERRITORIES, SEGMENTS)}
-MART_KEYS = tuple(key for mart in AGGREGATE_MARTS.values() for key in mart.keys)
+
+
+def build_mart(name: str, stored: Tables) -> DataFrame:
+    """The rows of the order-line mart from the star schema, or of an aggregate mart from the order lines."""
+    return order_line_mart(stored) if name == ORDER_LINES else AGGREGATE_MARTS[name].build(stored[ORDER_LINES])

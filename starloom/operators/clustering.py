@@ -1,4 +1,4 @@
-"""Choose the columns to lay a table out by, and measure how well a layout lets readers skip files."""
+"""Lay a table out by some of its columns, and measure how well a layout lets readers skip files."""
 
 from __future__ import annotations
 
@@ -10,19 +10,10 @@ from pyspark.sql import functions as F
 from starloom.functions.sql import literal
 
 
-def choose_clustering(rows: DataFrame, filters: Sequence[str], keys: Sequence[str], file_count: int) -> list[str]:
-    """The filter columns worth sorting by, coarsest first, followed by the unique ``keys``.
-
-    A column helps only while the columns before it leave groups larger than a file. The keys let
-    a dominant value be cut into files of even size like any other.
-    """
-    counts = rows.selectExpr(*(f"approx_count_distinct({name})" for name in filters)).first() if filters else ()
-    chosen, groups = [], 1
-    for distinct, name in sorted(zip(counts, filters, strict=True)):
-        if distinct > 1 and groups < file_count:
-            chosen.append(name)
-            groups *= distinct
-    return list(dict.fromkeys([*chosen, *keys]))
+def clustered(rows: DataFrame, columns: Sequence[str], file_count: int | None = None) -> DataFrame:
+    """The rows sorted so that each task, and so each file, holds one range of ``columns``."""
+    ranged = rows.repartitionByRange(file_count, *columns) if file_count else rows.repartitionByRange(*columns)
+    return ranged.sortWithinPartitions(*columns)
 
 
 def file_spread(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -31,6 +22,6 @@ def file_spread(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     No filter on that value can read fewer; for a clustered column, min/max statistics get close.
     """
     values = ", ".join(f"{literal(name)}, string({name})" for name in columns)
-    cells = stored.selectExpr("_metadata.file_name AS file", f"stack({len(columns)}, {values}) AS (column_name, value)")
+    cells = stored.selectExpr("_metadata.file_path AS file", f"stack({len(columns)}, {values}) AS (column_name, value)")
     per_value = cells.groupBy("column_name", "value").agg(F.expr("count(DISTINCT file) AS files"))
     return per_value.groupBy("column_name").agg(F.expr("avg(files) AS files_per_value"))

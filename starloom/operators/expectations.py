@@ -74,15 +74,16 @@ def require(rows: DataFrame, rules: Rules, subject: str) -> None:
 class RuleMonitor:
     """Drops failing rows and counts each rule's verdicts within the job that writes the rest.
 
-    ``figures`` are further SQL aggregates over all rows. Write ``passing`` as it is before asking
-    for results: Spark counts a retried task once only in the last stage of a job.
+    The counts cover the rows that meet the condition ``counted``, and ``figures`` are further SQL
+    aggregates over all rows. Write ``passing`` as it is before asking for results: Spark counts a
+    retried task once only in the last stage of a job.
     """
 
-    def __init__(self, rows: DataFrame, rules: Rules, **figures: str) -> None:
+    def __init__(self, rows: DataFrame, rules: Rules, counted: str = "true", **figures: str) -> None:
         self._rules = rules
         self._observation = Observation()
-        passes = ", ".join(f"count_if({condition})" for condition in rules.values())
-        aggregates = {"counts": f"array(count(*), {passes})", **figures}
+        passes = ", ".join(f"count_if(({counted}) AND ({condition}))" for condition in rules.values())
+        aggregates = {"counts": f"array(count_if({counted}), {passes})", **figures}
         observed = rows.observe(self._observation, *(F.expr(sql).alias(name) for name, sql in aggregates.items()))
         self.passing = observed.where(all_hold(rules))
 

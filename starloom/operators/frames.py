@@ -41,7 +41,7 @@ def combine_totals(*totals: DataFrame) -> DataFrame:
     return rows.selectExpr(*(f"max({name}) AS {name}" for name in map(quoted, rows.columns)))
 
 
-def align(rows: DataFrame, schema: StructType, *extra: str) -> DataFrame:
+def align(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, cast to its types and null where ``rows`` lacks them."""
     present = set(rows.columns)
     columns = (
@@ -49,7 +49,7 @@ def align(rows: DataFrame, schema: StructType, *extra: str) -> DataFrame:
         f" AS {quoted(field.name)}"
         for field in schema
     )
-    return rows.selectExpr(*columns, *extra)
+    return rows.selectExpr(*columns)
 
 
 def opaque(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

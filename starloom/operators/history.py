@@ -6,7 +6,7 @@ version; untracked columns are updated in place. Null equals null and text compa
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from itertools import pairwise
 
@@ -17,6 +17,14 @@ from starloom.functions.sql import literal, quoted, struct_of
 
 INTERVAL = ("start_at", "end_at")
 IS_CURRENT = "end_at IS NULL"
+# Stored histories are partitioned by the second in which versions end, so a merge passes the closed ones by.
+OPEN = "open"
+END_PARTITION = f"coalesce(string(unix_seconds(end_at)), '{OPEN}')"
+
+
+def ends_from(since: datetime) -> Callable[[str], bool]:
+    """The test for the partitions that may hold a version which is open or ends at ``since`` or later."""
+    return lambda partition: partition == OPEN or int(partition) + 1 > since.timestamp()
 
 
 def tracked_columns(rows: DataFrame, keys: Sequence[str], untracked: Sequence[str]) -> list[str]:

@@ -17,12 +17,12 @@ from starloom.validation.dashboard import dashboard_agreement
 DASHBOARD_CHECKS = "dashboard_checks"
 
 
-def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
+def refresh_dashboard(warehouse: Warehouse, enforce: bool = True) -> DataFrame:
     """Replace the fourteen stored datasets from the marts and return each one's size and totals.
 
     The job refuses to start while a mart is missing or behind its inputs. The verdicts of its
-    checks are stored as well. KPIs that disagree with the marts stop it; an empty dataset is only
-    recorded, since a new warehouse may have no sales yet.
+    checks are stored as well. If enforced, KPIs that disagree with the marts stop it; an empty
+    dataset is only recorded, since a new warehouse may have no sales yet.
     """
     if unfinished := [name for name in MARTS if not warehouse.is_up_to_date(name)]:
         raise NotLoadedError(f"Finish the warehouse run first; missing or stale: {', '.join(unfinished)}")
@@ -30,7 +30,8 @@ def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
     side_by_side(warehouse.spark, lambda name: warehouse.table(name).replace(DATASETS[name](marts)), DATASETS)
 
     warehouse.table(DASHBOARD_CHECKS).replace(dashboard_agreement(warehouse))
-    require(warehouse[DASHBOARD_CHECKS], {"agrees_with_marts": "passed OR figure = 'row_count'"}, "The dashboard")
+    if enforce:
+        require(warehouse[DASHBOARD_CHECKS], {"agrees_with_marts": "passed OR figure = 'row_count'"}, "The dashboard")
 
     totals = stack(labelled(dataset_totals(warehouse[name]), dataset=name) for name in DATASETS)
     return totals.selectExpr("dataset", "row_count", "row_count > 0 AS has_rows", "* EXCEPT (dataset, row_count)")

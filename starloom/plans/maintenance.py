@@ -9,41 +9,46 @@ from pyspark.sql import DataFrame
 from starloom.concurrency import side_by_side
 from starloom.functions.sql import literal
 from starloom.gold.fact import FACT, GRAIN
-from starloom.marts.aggregates import AGGREGATE_MARTS
+from starloom.marts.aggregates import MONTHLY, PRODUCTS, SEGMENTS, TERRITORIES
 from starloom.marts.order_lines import ORDER_LINES
-from starloom.operators.clustering import choose_clustering, file_spread
+from starloom.operators.clustering import clustered, file_spread
 from starloom.operators.frames import labelled, stack
 from starloom.reports.filters import FILTER_COLUMNS
 from starloom.sources.warehouse import Warehouse
 
 ROWS_PER_FILE = 2_000_000
-# Smaller tables still get a file per core, so that they are read in parallel, but no file below this size.
-MIN_ROWS_PER_FILE = 1_000
+# The note that has later runs keep a mart's layout.
+CLUSTERED_BY = "clustered_by"
 
-# Each table that is worth clustering, with its unique key.
-CLUSTERED_TABLES = {FACT: GRAIN, ORDER_LINES: GRAIN, **{name: mart.keys for name, mart in AGGREGATE_MARTS.items()}}
+# The columns that each table is laid out by: those that filters or merges use, coarsest first, and
+# then its unique key, which lets a dominant value be cut into files of even size like any other.
+CLUSTERING = {
+    FACT: GRAIN,
+    ORDER_LINES: ("order_year", "order_month", "territory_group", "product_category_name", *GRAIN),
+    MONTHLY.name: MONTHLY.keys,
+    PRODUCTS.name: PRODUCTS.keys,
+    TERRITORIES.name: ("territory_group", "territory_name", "territory_id", "territory_country_region_code"),
+    SEGMENTS.name: SEGMENTS.keys,
+}
 
 
 def cluster_tables(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Cluster the fact by its merge key and the marts by their dashboard filters; report the effect.
 
-    Rows stay as they are, and later runs keep to the chosen columns. The result has one row per
-    table and column that merges or filters use, with the files per value before and after.
+    Rows stay as they are. The result has one row per table and column that merges or filters use,
+    with the files per value before and after.
     """
-    cores = warehouse.spark.sparkContext.defaultParallelism
 
     def cluster(name: str) -> DataFrame:
-        table, keys = warehouse.table(name), CLUSTERED_TABLES[name]
+        table, columns = warehouse.table(name), CLUSTERING[name]
         before = table.read()
         row_count = before.count()
-        file_count = max(1, math.ceil(row_count / rows_per_file), min(cores, row_count // MIN_ROWS_PER_FILE))
-        filters = [column for column in FILTER_COLUMNS if column in before.columns]
-        columns = choose_clustering(before, filters, keys, file_count)
-        table.cluster(columns, file_count)
+        file_count = max(1, math.ceil(row_count / rows_per_file))
+        table.rearrange(lambda rows: clustered(rows, columns, file_count), {CLUSTERED_BY: columns})
         after = table.read()
+        used = [column for column in FILTER_COLUMNS if column in before.columns] or columns[:1]
         spreads = stack(
-            labelled(file_spread(rows, filters or keys[:1]), layout=layout)
-            for layout, rows in (("before", before), ("after", after))
+            labelled(file_spread(rows, used), layout=layout) for layout, rows in (("before", before), ("after", after))
         )
         return spreads.selectExpr(
             f"{literal(name)} AS table_name",
@@ -54,7 +59,7 @@ def cluster_tables(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE) ->
             "*",
         )
 
-    spreads = stack(side_by_side(warehouse.spark, cluster, CLUSTERED_TABLES))
+    spreads = stack(side_by_side(warehouse.spark, cluster, CLUSTERING))
     described = ("table_name", "column_name", "clustered_by", "row_count", "files_before", "files_after")
     compared = spreads.groupBy(*described).pivot("layout", ["before", "after"]).max("files_per_value")
     return compared.withColumnsRenamed({"before": "files_per_value_before", "after": "files_per_value_after"})

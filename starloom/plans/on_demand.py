@@ -13,9 +13,9 @@ from starloom.concurrency import side_by_side
 from starloom.functions.sql import literal
 from starloom.gold.calendar import CALENDAR, calendar, load_calendar
 from starloom.gold.dimensions import VERSIONED_DIMENSIONS
-from starloom.gold.fact import FACT, fact_rows, load_fact, unkeyed_fact_rows
+from starloom.gold.fact import FACT, fact_rows, load_fact
 from starloom.gold.promotion import PROMOTION, load_promotions, promotion_snapshot
-from starloom.marts.aggregates import AGGREGATE_MARTS
+from starloom.marts.aggregates import AGGREGATE_MARTS, build_mart
 from starloom.marts.order_lines import ALL_DIMENSIONS, ORDER_LINES, narrow_inputs, narrow_order_lines, order_line_mart
 from starloom.operators.history import as_it_stood
 from starloom.silver.tables import SILVER_TABLES
@@ -45,8 +45,9 @@ class OnDemand:
     """Gives any silver, gold or mart table by name, as a lazy DataFrame over the raw tables.
 
     Spark does not drop a left join whose columns go unused, so a caller who needs only some of the
-    order-line mart names those ``line_columns``. An aggregate mart does so by itself: sales by
-    product never read a customer. A table that is read more than once should be stored first.
+    order-line mart names those ``line_columns``. An aggregate mart that is not stored does so by
+    itself: sales by product never read a customer. A table that is read more than once should be
+    stored first; stored tables are always whole.
     """
 
     def __init__(self, spark: SparkSession, folder: str, line_columns: Collection[str] | None = None) -> None:
@@ -75,7 +76,12 @@ class OnDemand:
         return dict(zip(distinct, side_by_side(self.spark, self.__getitem__, distinct), strict=True))
 
     def store(self, *names: str) -> OnDemand:
-        """Load these tables into the scratch warehouse, layer by layer, with the checks of a scheduled load."""
+        """Load these tables into the scratch warehouse, layer by layer, with the checks of a scheduled load.
+
+        As there, a mart is built from the stored order lines, and those from the stored fact and dimensions.
+        """
+        if any(name == ORDER_LINES or name in AGGREGATE_MARTS for name in names):
+            names = (*names, *(name for name in (*STAR_SCHEMA, ORDER_LINES) if name not in self._stored))
         targets = {name: self.warehouse.table(name) for name in names}
         self.several(table for each in VERSIONED_DIMENSIONS.values() if each.name in names for table in each.inputs)
 
@@ -83,7 +89,7 @@ class OnDemand:
             if name in LOADS:
                 LOADS[name](self, targets[name])
             else:
-                targets[name].replace(self[name])
+                targets[name].replace(self[name] if name in SILVER_TABLES else build_mart(name, self.warehouse))
             self._frames[name] = targets[name].read()
             self._stored.add(name)
 
@@ -121,6 +127,4 @@ class OnDemand:
     def _order_lines(self, columns: Collection[str] | None) -> DataFrame:
         if columns is not None:
             return narrow_order_lines(self.several([*narrow_inputs(columns), *self._stored]), columns)
-        # The mart takes the surrogate keys from the versions it joins, so the fact need not find them first.
-        fact = self[FACT] if FACT in self._stored else unkeyed_fact_rows(self)
-        return order_line_mart({FACT: fact, **self.several(ALL_DIMENSIONS)})
+        return order_line_mart(self.several(STAR_SCHEMA))

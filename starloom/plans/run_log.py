@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from starloom.concurrency import side_by_side
 from starloom.functions.sql import literal
-from starloom.gold.fact import FACT
+from starloom.gold.fact import DIMENSION_KEYS, FACT
 from starloom.marts.aggregates import AGGREGATE_MARTS
 from starloom.marts.order_lines import ALL_DIMENSIONS, ORDER_LINES
 from starloom.operators.frames import small_frame
@@ -19,13 +20,14 @@ from starloom.sources.warehouse import Warehouse
 
 RUN_LOG = "run_log"
 RULE_LOG = "rule_log"
-# Notes of a log: the last run that it holds, and when that run began.
+# The note of a log that names the last run it holds.
 RUN_NO = "run_no"
-STARTED_AT = "started_at"
 
 MARTS = (ORDER_LINES, *AGGREGATE_MARTS)
 WAREHOUSE_TABLES = (*map(bronze_name, SOURCES), *SILVER_TABLES, *ALL_DIMENSIONS, FACT, *MARTS)
 NET_SALES_COLUMN = {FACT: "sales_amount", **dict.fromkeys(MARTS, "net_sales_amount")}
+# The tables that are loaded under rules, each with the name of the rows that its rules judge.
+JUDGED_ROWS = {**{name: name for name in (*SILVER_TABLES, FACT)}, **{name: f"stg_{name}" for name in DIMENSION_KEYS}}
 
 
 def next_run_no(warehouse: Warehouse) -> int:
@@ -51,21 +53,34 @@ def inventory(warehouse: Warehouse) -> DataFrame:
 
 
 def recorded_verdicts(warehouse: Warehouse) -> DataFrame:
-    """The rule counts that the loads recorded: all rows so far for silver, the last load's for the fact."""
+    """The rule counts that the loads recorded.
+
+    For silver they cover all rows so far, for a dimension its newest snapshot, and for the fact the lines last staged.
+    """
     verdicts = [
-        (name, rule, passed, failed)
-        for name in (*SILVER_TABLES, FACT)
+        (subject, rule, passed, failed)
+        for name, subject in JUDGED_ROWS.items()
         for rule, (passed, failed) in warehouse.table(name).notes.get(RULE_COUNTS, {}).items()
     ]
     columns = "table_name string, rule_name string, passed_rows bigint, failed_rows bigint"
     return small_frame(warehouse.spark, verdicts, columns)
 
 
+def log_rules(warehouse: Warehouse, run_no: int, started_at: datetime) -> None:
+    """Append the rule counts of a run to the rule log, unless it has them already."""
+    _log(warehouse, RULE_LOG, recorded_verdicts, run_no, started_at)
+
+
 def log_run(warehouse: Warehouse, run_no: int, started_at: datetime) -> None:
     """Append a finished run to both logs. The run log comes last and marks the run as finished."""
-    for name, entries in ((RULE_LOG, recorded_verdicts), (RUN_LOG, inventory)):
-        log = warehouse.table(name)
-        if log.notes.get(RUN_NO, 0) < run_no:
-            times = f"{literal(started_at)} AS started_at", "current_timestamp() AS finished_at"
-            rows = entries(warehouse).selectExpr(f"{run_no} AS run_no", "*", *times)
-            log.append(rows.coalesce(1), {RUN_NO: run_no, STARTED_AT: started_at})
+    log_rules(warehouse, run_no, started_at)
+    _log(warehouse, RUN_LOG, inventory, run_no, started_at)
+
+
+def _log(
+    warehouse: Warehouse, name: str, entries: Callable[[Warehouse], DataFrame], run_no: int, started_at: datetime
+) -> None:
+    log = warehouse.table(name)
+    if log.notes.get(RUN_NO, 0) < run_no:
+        times = f"{literal(started_at)} AS started_at", "current_timestamp() AS finished_at"
+        log.append(entries(warehouse).selectExpr(f"{run_no} AS run_no", "*", *times).coalesce(1), {RUN_NO: run_no})

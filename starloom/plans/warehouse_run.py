@@ -25,15 +25,17 @@ from starloom.gold.calendar import CALENDAR, load_calendar
 from starloom.gold.dimensions import VERSIONED_DIMENSIONS
 from starloom.gold.fact import FACT, FACT_SOURCES, load_fact
 from starloom.gold.promotion import PROMOTION, load_promotions
-from starloom.marts.aggregates import AGGREGATE_MARTS
-from starloom.marts.order_lines import ALL_DIMENSIONS, ORDER_LINES, order_line_mart
-from starloom.plans.run_log import RUN_LOG, STARTED_AT, log_run, next_run_no
+from starloom.marts.aggregates import AGGREGATE_MARTS, build_mart
+from starloom.marts.order_lines import ALL_DIMENSIONS, ORDER_LINES
+from starloom.operators.clustering import clustered
+from starloom.plans.maintenance import CLUSTERED_BY
+from starloom.plans.run_log import log_run, next_run_no
 from starloom.silver.cleaning import EXTRACT_SPAN, SilverTable
 from starloom.silver.tables import ORDER_HEADER, SILVER_TABLES, SPECIAL_OFFER
 from starloom.sources.catalog import bronze_name
 from starloom.sources.table import Table
-from starloom.sources.warehouse import INPUTS, Warehouse, current_generation, new_generation
-from starloom.streaming.ingestion import ingest, verify_run
+from starloom.sources.warehouse import INPUTS, Warehouse, new_generation
+from starloom.streaming.ingestion import ingest, verify_counts
 
 # Notes of a gold table: the newest extract it reflects, and the snapshot with which a full refresh began it.
 LOADED_THROUGH = "loaded_through"
@@ -59,10 +61,9 @@ def run_warehouse(
     tables replace all earlier tables, history and progress at once, when the last is written.
     ``files_per_batch`` has a large backlog ingested in steps, of which a restart repeats only one.
     """
-    inputs = current_generation(spark, input_folder)
     with new_generation(spark, warehouse_folder) if full_refresh else nullcontext(warehouse_folder) as folder:
         warehouse = Warehouse(spark, folder)
-        run = _Run(warehouse, inputs, files_per_batch, single_snapshot=full_refresh)
+        run = _Run(warehouse, input_folder, files_per_batch, single_snapshot=full_refresh)
         side_by_side(spark, run.load_source, SILVER_TABLES.values())
         side_by_side(spark, run.load_dimension, ALL_DIMENSIONS)
         run.load_fact()
@@ -82,12 +83,11 @@ class _Run:
         self.single_snapshot = single_snapshot
         self.number = next_run_no(warehouse)
         self.started_at = datetime.now(timezone.utc)
-        self.previous_start = warehouse.table(RUN_LOG).noted_time(STARTED_AT)
 
     def load_source(self, layout: SilverTable) -> None:
         folder, bronze = f"{self.input_folder}/{layout.source}", self.warehouse.table(bronze_name(layout.source))
         ingest(folder, bronze, self.number, self.files_per_batch)
-        counts = verify_run(folder, bronze, self.number, self.previous_start)
+        counts = verify_counts(folder, bronze)
         logger.info("Run %d: verified %d rows of %s", self.number, counts.count_tgt, bronze.name)
 
         def append(target: Table, progress: Progress) -> None:
@@ -108,10 +108,10 @@ class _Run:
         self._refresh(FACT, FACT_SOURCES, self._merge_fact)
 
     def load_order_lines(self) -> None:
-        self._rebuild(ORDER_LINES, [FACT, *ALL_DIMENSIONS], lambda: order_line_mart(self.warehouse))
+        self._rebuild(ORDER_LINES, [FACT, *ALL_DIMENSIONS])
 
     def load_aggregate(self, name: str) -> None:
-        self._rebuild(name, [ORDER_LINES], lambda: AGGREGATE_MARTS[name].build(self.warehouse[ORDER_LINES]))
+        self._rebuild(name, [ORDER_LINES])
 
     def _refresh(self, name: str, inputs: Iterable[str], load: Callable[[Table, Progress], None]) -> None:
         target, versions = self.warehouse.table(name), self.warehouse.versions(inputs)
@@ -122,8 +122,12 @@ class _Run:
         load(target, {INPUTS: versions})
         logger.info("Run %d: loaded %s in %.1f s", self.number, name, time.monotonic() - start)
 
-    def _rebuild(self, name: str, inputs: Iterable[str], rows: Callable[[], DataFrame]) -> None:
-        self._refresh(name, inputs, lambda target, progress: target.replace(rows(), progress))
+    def _rebuild(self, name: str, inputs: Iterable[str]) -> None:
+        def replace(target: Table, progress: Progress) -> None:
+            rows, columns = build_mart(name, self.warehouse), target.notes.get(CLUSTERED_BY)
+            target.replace(clustered(rows, columns) if columns else rows, progress)
+
+        self._refresh(name, inputs, replace)
 
     def _with_extract_time(self, raw: DataFrame) -> DataFrame:
         """Rows that do not say which extract they belong to form one extract per run."""
@@ -135,7 +139,8 @@ class _Run:
         """Merge the snapshots from the oldest extract with new rows on, which a late file can move back."""
         dimension, new = VERSIONED_DIMENSIONS[target.name], self._new_extracts(target, progress)
         if not new:
-            target.create(dimension.history(self.warehouse).schema)
+            if not target.exists():
+                dimension.merge_snapshots(self.warehouse, target)
             target.annotate(progress)
             return
         last = max(new[-1], target.noted_time(LOADED_THROUGH) or BEGINNING_OF_TIME)
@@ -148,11 +153,13 @@ class _Run:
             dimension.merge_snapshots(self.warehouse, target, since, notes)
 
     def _merge_fact(self, target: Table, progress: Progress) -> None:
-        """Stage only the affected orders, unless late rows of an old extract may have rewritten history."""
+        """Stage only the orders that the oldest extract with new rows, or a later one, can affect."""
         new, loaded = self._new_extracts(target, progress), target.noted_time(LOADED_THROUGH) or BEGINNING_OF_TIME
         notes = {**progress, LOADED_THROUGH: max([loaded, *new])}
-        if new or not target.exists():
-            load_fact(self.warehouse, target, notes, changed_since=new[0] if new and new[0] > loaded else None)
+        if not target.exists():
+            load_fact(self.warehouse, target, notes)
+        elif new:
+            load_fact(self.warehouse, target, notes, changed_since=new[0], is_late=new[0] <= loaded)
         else:
             target.annotate(notes)
 

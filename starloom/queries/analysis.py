@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.gold.dimensions import PRODUCT
-from starloom.marts.aggregates import AGGREGATE_MARTS, MART_KEYS
+from starloom.marts.aggregates import AGGREGATE_MARTS
 from starloom.marts.order_lines import ORDER_LINES
 from starloom.plans.on_demand import OnDemand
 from starloom.reports import metrics, questions
@@ -13,13 +13,12 @@ from starloom.reports import metrics, questions
 
 def metrics_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine business measures for every member of the ten business dimensions."""
-    return metrics.measures_by_dimension(OnDemand(spark, data_dir, metrics.DIMENSION_COLUMNS).store(ORDER_LINES))
+    return metrics.measures_by_dimension(OnDemand(spark, data_dir).store(ORDER_LINES))
 
 
 def metric_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far order and customer counts summed from the marts exceed the true distinct counts."""
-    marts = OnDemand(spark, data_dir, MART_KEYS).store(ORDER_LINES, *AGGREGATE_MARTS)
-    return metrics.summed_versus_distinct(marts)
+    return metrics.summed_versus_distinct(OnDemand(spark, data_dir).store(*AGGREGATE_MARTS))
 
 
 def discounted_sales_by_promotion(spark: SparkSession, data_dir: str) -> DataFrame:

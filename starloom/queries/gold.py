@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,7 @@ from starloom.gold.promotion import PROMOTION
 from starloom.gold.versioned import VersionedDimension
 from starloom.operators.expectations import rule_counts
 from starloom.plans.on_demand import OnDemand
+from starloom.plans.run_log import RULE_LOG, log_rules, next_run_no
 from starloom.silver import tables as silver
 from starloom.sources.catalog import LINEAGE
 
@@ -85,6 +86,14 @@ def fact_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_counts(candidate_lines(OnDemand(spark, data_dir).store(*VERSIONED_DIMENSIONS)), RULES)
 
 
+def dimension_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the five dimension snapshots that pass and fail each of their rules, as the load logged them."""
+    started_at = datetime.now(timezone.utc)
+    warehouse = OnDemand(spark, data_dir).store(*VERSIONED_DIMENSIONS, PROMOTION).warehouse
+    log_rules(warehouse, next_run_no(warehouse), started_at)
+    return warehouse[RULE_LOG].select("table_name", "rule_name", "passed_rows", "failed_rows")
+
+
 def customer_latest_contact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's latest e-mail address and the address that their latest order was shipped to."""
     return latest_contact(OnDemand(spark, data_dir))

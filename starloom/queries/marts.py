@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.marts.aggregates import MONTHLY, PRODUCTS, SEGMENTS, TERRITORIES
 from starloom.marts.curated import VISIBLE_COLUMNS, publish_curated_views
-from starloom.marts.order_lines import ALL_DIMENSIONS, ORDER_LINES
+from starloom.marts.order_lines import ORDER_LINES
 from starloom.marts.sketches import MONTHLY_SKETCHES, distinct_rollup, monthly_sketches
 from starloom.plans.on_demand import OnDemand
 from starloom.sources.catalog import LINEAGE
@@ -14,7 +14,7 @@ from starloom.sources.catalog import LINEAGE
 
 def bi_sales_order_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact row with its product, customer, promotion, currency, territory and date labels."""
-    return OnDemand(spark, data_dir).store(*ALL_DIMENSIONS, ORDER_LINES)[ORDER_LINES].drop(*LINEAGE)
+    return _loaded(spark, data_dir, ORDER_LINES).drop(*LINEAGE)
 
 
 def bi_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +39,7 @@ def bi_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curated_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the analyst views of all five marts and return that of the order lines."""
-    marts = OnDemand(spark, data_dir, VISIBLE_COLUMNS[ORDER_LINES])
-    return publish_curated_views(marts.several(VISIBLE_COLUMNS))[ORDER_LINES]
+    return publish_curated_views(OnDemand(spark, data_dir).store(*VISIBLE_COLUMNS))[ORDER_LINES]
 
 
 def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

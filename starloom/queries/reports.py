@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.marts.aggregates import MART_KEYS, MONTHLY
 from starloom.marts.order_lines import ORDER_LINES
 from starloom.plans.dashboard import refresh_dashboard
 from starloom.plans.on_demand import OnDemand
@@ -23,7 +22,7 @@ DEFAULT_FILTERS: Filters = {
 
 def report_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI tiles: totals, distinct customers, average order value and discount rate."""
-    return datasets.kpi_summary(OnDemand(spark, data_dir, MONTHLY.keys).store(ORDER_LINES))
+    return datasets.kpi_summary(OnDemand(spark, data_dir).store(ORDER_LINES))
 
 
 def report_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +92,11 @@ def report_top_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts, publish and check all datasets, and return each one's size and totals."""
-    return refresh_dashboard(OnDemand(spark, data_dir, MART_KEYS).store(*MARTS).warehouse)
+    return refresh_dashboard(OnDemand(spark, data_dir).store(*MARTS).warehouse)
 
 
 def dashboard_global_filters(spark: SparkSession, data_dir: str, filters: Filters = DEFAULT_FILTERS) -> DataFrame:
     """What one set of filters leaves of each dataset and of the order lines."""
-    marts = OnDemand(spark, data_dir, MART_KEYS).store(*MARTS)
+    marts = OnDemand(spark, data_dir).store(*MARTS)
     shown = {name: dataset(marts) for name, dataset in datasets.DATASETS.items()}
     return filtered_totals({**shown, ORDER_LINES: marts[ORDER_LINES]}, filters)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.gold.dimensions import VERSIONED_DIMENSIONS
-from starloom.marts.aggregates import MART_KEYS
-from starloom.marts.order_lines import ALL_DIMENSIONS, ORDER_LINES
+from starloom.marts.order_lines import ORDER_LINES
 from starloom.plans.dashboard import DASHBOARD_CHECKS, refresh_dashboard
 from starloom.plans.on_demand import STAR_SCHEMA, OnDemand
 from starloom.plans.run_log import MARTS
@@ -26,7 +25,7 @@ def check_version_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_fact_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every key in the fact finds its dimension row."""
-    return star_schema.key_resolution(OnDemand(spark, data_dir).store(*ALL_DIMENSIONS))
+    return star_schema.key_resolution(OnDemand(spark, data_dir).store(*STAR_SCHEMA))
 
 
 def check_fact_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +40,7 @@ def check_fact_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_order_line_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the order-line mart keeps the fact's rows, grain and totals."""
-    return marts.order_line_totals(OnDemand(spark, data_dir).store(*STAR_SCHEMA, ORDER_LINES))
+    return marts.order_line_totals(OnDemand(spark, data_dir).store(ORDER_LINES))
 
 
 def check_mart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +55,7 @@ def check_mart_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_display_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether any label that the dashboard needs is null."""
-    return marts.display_fields(OnDemand(spark, data_dir).store(*ALL_DIMENSIONS, *MARTS))
+    return marts.display_fields(_with_marts(spark, data_dir))
 
 
 def check_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +67,9 @@ def check_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_run_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict for each of the nine checks of the star schema and the marts."""
-    return validate(spark, OnDemand(spark, data_dir).store(*STAR_SCHEMA, *MARTS))
+    return validate(spark, _with_marts(spark, data_dir))
 
 
 def _with_marts(spark: SparkSession, data_dir: str) -> OnDemand:
-    """The four aggregate marts, stored with the order lines that they were built from."""
-    return OnDemand(spark, data_dir, MART_KEYS).store(*MARTS)
+    """The five marts, stored with the fact and the dimensions that they were built from."""
+    return OnDemand(spark, data_dir).store(*MARTS)

@@ -29,7 +29,6 @@ BUSINESS_DIMENSIONS = (
     "education",
     "occupation",
 )
-DIMENSION_COLUMNS = ("order_date", *BUSINESS_DIMENSIONS[1:])
 
 # The coarsest label of each aggregate mart.
 HEADLINE_LABELS = {

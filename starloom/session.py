@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,19 +59,32 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     The folder lies under ``spark.checkpoint.dir``. Only a local session may leave that unset.
     """
-    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-        shared = tempfile.gettempdir()
-    folder = Location(spark, shared) / f"starloom-{label}-{uuid.uuid4().hex}"
+    folder = _new_scratch_location(spark, label)
     folder.create_temporary()
     return folder.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the scratch space, where they outlive any executor, and read them back."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for the length of a block, so that a stream's batches leave nothing behind."""
+    with _new_scratch_location(rows.sparkSession, "rows").created_for_block() as folder:
+        yield _write_and_read(rows, folder)
+
+
+def _new_scratch_location(spark: SparkSession, label: str) -> Location:
+    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
+        shared = tempfile.gettempdir()
+    return Location(spark, shared) / f"starloom-{label}-{uuid.uuid4().hex}"
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/data")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")

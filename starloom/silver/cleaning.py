@@ -34,7 +34,7 @@ class SilverTable:
     """A cleaned table: its source, business key, own columns and the rules a row must pass.
 
     ``renamed`` maps raw names to columns where the two differ by more than case and underscores.
-    ``decode`` adds columns that are unpacked from others.
+    ``decode`` adds columns that are unpacked from others. ``partition_by`` is SQL for a stored row's partition.
     """
 
     name: str
@@ -45,6 +45,7 @@ class SilverTable:
     renamed: Mapping[str, str] = field(default_factory=dict)
     decode: Callable[[DataFrame], DataFrame] | None = None
     has_row_guid: bool = True
+    partition_by: str | None = None
 
     def convert(self, raw: DataFrame, **carried: str) -> DataFrame:
         """Every raw row, renamed and typed. ``carried`` names further raw columns to keep, with their types."""
@@ -73,4 +74,4 @@ class SilverTable:
                 totals[rule] = [passed_before + passed, failed_before + failed]
             return {**progress, RULE_COUNTS: totals, EXTRACT_SPAN: monitor.figure("span")}
 
-        target.append(monitor.passing, notes)
+        target.append(monitor.passing, notes, self.partition_by)

@@ -8,9 +8,12 @@ from starloom.functions.geography import with_coordinates
 from starloom.operators.expectations import not_negative, present, rules_for
 from starloom.silver.cleaning import SilverTable
 from starloom.silver.demographics import with_demographics
+from starloom.sources.merge import id_range
 
 MONEY = "decimal(18,4)"
 RATE = "decimal(18,6)"
+# Headers, lines and the tables made of them are partitioned alike.
+ORDER_RANGE = id_range("sales_order_id")
 
 ORDER_HEADER = SilverTable(
     name="silver_sales_order_header",
@@ -45,6 +48,7 @@ ORDER_HEADER = SilverTable(
     rules=present("sales_order_id", "sales_order_number", "customer_id", "order_date", "modified_at")
     | rules_for("{0} IS NULL OR {0} >= order_date", "due_date", "ship_date")
     | not_negative("sub_total", "tax_amount", "freight", "total_due"),
+    partition_by=ORDER_RANGE,
 )
 
 ORDER_DETAIL = SilverTable(
@@ -67,6 +71,7 @@ ORDER_DETAIL = SilverTable(
     | rules_for("{0} > 0", "order_quantity")
     | not_negative("unit_price", "line_total")
     | rules_for("{0} BETWEEN 0 AND 1", "unit_price_discount"),
+    partition_by=ORDER_RANGE,
 )
 
 CUSTOMER = SilverTable(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import cached_property
 from typing import Any
@@ -51,10 +53,22 @@ class Location:
 
     def create_temporary(self) -> None:
         """Make this folder, which must be new, and have it removed when the application ends."""
+        self._create_folder()
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    @contextmanager
+    def created_for_block(self) -> Iterator[str]:
+        """Make this folder, which must be new, and remove it again when the block ends."""
+        self._create_folder()
+        try:
+            yield self.path
+        finally:
+            self._file_system.delete(self._hadoop_path, True)
+
+    def _create_folder(self) -> None:
         if self.exists():
             raise FileExistsError(self.path)
         self._file_system.mkdirs(self._hadoop_path)
-        self._file_system.deleteOnExit(self._hadoop_path)
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

@@ -1,16 +1,40 @@
-"""Merges into stored tables. Only the files that hold a changed key are written again."""
+"""Merges into stored tables that are partitioned by ranges of an id. Only the touched ranges are written again."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.operators.changes import apply_changes, as_inserts, changes_between
+from starloom.operators.joins import restricted_to
 from starloom.operators.latest import newest
 from starloom.session import materialize
 from starloom.sources.table import Check, Notes, Table
 
+# A full range of orders comes to a gigabyte or two of fact rows.
+IDS_PER_RANGE = 4_000_000
+WRITERS_PER_RANGE = 8
+
+
+def id_range(column: str) -> str:
+    """SQL for the range that an id lies in. Ids are handed out in order, so recent changes fall in few ranges."""
+    return f"{column} DIV {IDS_PER_RANGE}"
+
+
+def gathered(rows: DataFrame, partition_by: str | None, keys: Sequence[str]) -> DataFrame:
+    """The rows of each partition in a few tasks, so that it gets few files. Spark splits a task that is too large."""
+    if not partition_by:
+        return rows
+    writer = F.struct(F.expr(partition_by), F.pmod(F.xxhash64(*keys), F.lit(WRITERS_PER_RANGE)))
+    return rows.withColumn("writer", writer).hint("rebalance", "writer").drop("writer")
+
+
+def stored_rows_of(table: Table, wanted: DataFrame) -> DataFrame:
+    """The stored rows that have one of the ``wanted`` keys. Other partitions are not opened."""
+    return restricted_to(table.read(table.partitions_of(wanted)), wanted)
+
 
 def sync(
     table: Table,
@@ -23,20 +47,25 @@ def sync(
 ) -> DataFrame:
     """Insert, update and delete rows so that the table equals ``snapshot``; return those changes.
 
-    A difference in the ``ignore`` columns alone is no change. If the snapshot covers only part of
-    the table, ``stored`` gives the table's rows in that part, and the rest is left alone.
+    A new table is partitioned by ranges of the first key. A difference in the ``ignore`` columns
+    alone is no change. If the snapshot covers only part of the table, ``stored`` gives the table's
+    rows in that part, and the rest is left alone.
     """
     if not table.exists():
-        table.replace(snapshot, notes, check)
+        table.replace(snapshot, notes, check, partition_by=id_range(keys[0]))
         return as_inserts(table.read(), keys)
     changes = materialize(changes_between(table.read() if stored is None else stored, snapshot, keys, ignore))
     if changes.isEmpty():
         table.annotate(notes)
     else:
-        table.rewrite(changes.selectExpr(*keys), lambda rows: apply_changes(rows, changes, keys), notes, check)
+        touched = table.partitions_of(changes)
+        merged = apply_changes(table.read(touched), changes, keys)
+        table.replace(gathered(merged, table.partition_by, keys), notes, check, partitions=touched)
     return changes
 
 
 def upsert_newest(table: Table, rows: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> None:
     """Keep the newest row of each key among the stored ones and ``rows``; an older row never wins."""
-    table.rewrite(rows.selectExpr(*keys).distinct(), lambda stored: newest(stored.unionByName(rows), keys), notes)
+    touched = table.partitions_of(rows)
+    merged = newest(table.read(touched).unionByName(rows), keys)
+    table.replace(gathered(merged, table.partition_by, keys), notes, partitions=touched)

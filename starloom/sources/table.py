@@ -1,38 +1,39 @@
 """Parquet tables that change whole or not at all.
 
 Spark's own overwrite deletes the old rows before the new ones exist, and cannot replace a folder
-that the same job reads. Here every write goes to a new folder and becomes visible only when a
-small record that lists the table's files is published. A job that dies halfway therefore leaves
-the table as it was. The record also holds the writer's ``notes``, such as the last stream batch
+that the same job reads. So every write goes to a new folder, and a small pointer names the finished
+folders that make up the table. It also holds the writer's ``notes``, such as the last stream batch
 applied, so that data and progress never disagree. Nothing is ever deleted here.
+
+A table may be partitioned by an SQL expression, which its first write names. A merge then reads
+and replaces only the partitions that it touches.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from datetime import datetime
-from posixpath import dirname
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.errors import NotLoadedError
 from starloom.operators.frames import align, stack
-from starloom.operators.joins import lookup
 from starloom.sources.files import Ledger, Location
 
 Check = Callable[[DataFrame], None]
 # Notes may be a function, called after the write, for figures that are observed while writing.
 Notes = Mapping[str, Any] | Callable[[], Mapping[str, Any]]
-# Folders or single files, each with the schema it was written in.
-Files = dict[str, str]
+# Folders by the schema they were written in. Only a table whose source has gained columns has more than one.
+Folders = dict[str, list[str]]
+# Values of a table's partition expression as text. None stands for the whole table.
+Partitions = Collection[str] | None
 
-# The note that names the columns by which every write is laid out.
-CLUSTERED_BY = "clustered_by"
+PARTITION = "part"
 
 
 class Table:
@@ -53,17 +54,22 @@ class Table:
     @property
     def last_change(self) -> int:
         """The version that last changed the rows. New notes or a new layout do not count."""
-        return self._ledger.read(self.version).get("last_change", 0)
+        return self._pointer.get("last_change", 0)
 
     @property
     def notes(self) -> Mapping[str, Any]:
         """What the writers have recorded along with the current content."""
-        return self._ledger.read(self.version).get("notes", {})
+        return self._pointer.get("notes", {})
 
     @property
     def schema(self) -> StructType:
         """The current columns; none for a table that does not exist yet."""
-        return _parse_schema(self._schema(self.version)) if self.exists() else StructType()
+        return _parse_schema(self._pointer["schema"]) if self.exists() else StructType()
+
+    @property
+    def partition_by(self) -> str | None:
+        """The SQL expression that gives a row's partition, if the table has any."""
+        return self._pointer.get("partition_by")
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -80,97 +86,90 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier or failed writes that hold none of the current rows."""
-        in_use = {path.split("/")[0] for path in self._files(self.version)}
+        in_use = {path.split("/")[0] for path in _paths(self._pointer)}
         return [folder.path for folder in self._data.children() if folder.name not in in_use]
 
-    def read(self, appended_after: int = 0) -> DataFrame:
-        """The current rows, or only those appended since version ``appended_after``."""
-        version, earlier = self.version, self._files(appended_after)
-        files = {path: schema for path, schema in self._files(version).items() if path not in earlier}
-        return self._scan(files, self._schema(version))
+    def partitions_where(self, wanted: Callable[[str], bool]) -> Partitions:
+        """The stored partitions whose value meets a condition."""
+        return set(filter(wanted, map(_partition_of, _paths(self._pointer)))) if self.partition_by else None
 
-    def create(self, schema: StructType, notes: Notes | None = None) -> None:
+    def partitions_of(self, rows: DataFrame) -> Partitions:
+        """The partitions in which such rows belong."""
+        if not self.partition_by:
+            return None
+        return {value for (value,) in rows.selectExpr(f"string({self.partition_by})").distinct().collect()}
+
+    def read(self, partitions: Partitions = None, appended_after: int = 0) -> DataFrame:
+        """The current rows, or only those of some partitions or appended since version ``appended_after``."""
+        if not (pointer := self._pointer):
+            raise NotLoadedError(f"There is no table at {self.location.path}")
+        earlier = _paths(self._ledger.read(appended_after))
+        folders = _only(pointer, lambda path: path not in earlier and _lies_in(partitions, path))
+        return self._scan(folders, pointer["schema"])
+
+    def create(self, schema: StructType, partition_by: str | None = None) -> None:
         """Publish an empty table unless there is one already."""
         if not self.exists():
-            self._publish(0, {}, _schema_text(schema), notes, changes_rows=True)
+            self._publish(0, None, schema=_schema_text(schema), partition_by=partition_by, last_change=1)
 
     def annotate(self, notes: Notes | None) -> None:
         """Record progress without changing the rows."""
-        version = self.version
-        self._publish(version, self._files(version), self._schema(version), notes, changes_rows=False)
-
-    def replace(self, rows: DataFrame, notes: Notes | None = None, check: Check | None = None) -> None:
-        """Make ``rows`` the whole content. ``check`` sees the result first and may veto it by raising."""
-        self._change(self.version, {}, rows, notes, check)
+        self._publish(self.version, notes)
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add ``rows``, whose columns become the table's; earlier files are widened as they are read."""
-        version = self.version
-        self._change(version, self._files(version), rows, notes, None)
+    def append(self, rows: DataFrame, notes: Notes | None = None, partition_by: str | None = None) -> None:
+        """Add ``rows``, whose columns become the table's; earlier rows are widened as they are read."""
+        self.replace(rows, notes, partition_by=partition_by, partitions=())
 
-    def rewrite(
+    def replace(
         self,
-        keys: DataFrame,
-        revise: Callable[[DataFrame], DataFrame],
+        rows: DataFrame,
         notes: Notes | None = None,
         check: Check | None = None,
+        partition_by: str | None = None,
+        partitions: Partitions = None,
     ) -> None:
-        """Replace only the files that hold any of ``keys`` with ``revise`` of the rows in those files.
+        """Put ``rows`` in the place of the whole content, or of some partitions; rows for others are added to them.
 
-        ``check`` sees just the revised rows, which include every row that has one of the keys.
+        ``check`` sees the written rows first and may veto them by raising.
         """
-        version = self.version
-        files, schema = self._files(version), self._schema(version)
-        located = self._scan(files, schema, "_metadata.file_path AS stored_in")
-        hits = lookup(located, keys, keys.columns, "left_semi").select("stored_in").distinct()
-        kept = {path: files.get(path) or files[dirname(path)] for path in map(_relative, located.inputFiles())}
-        touched = {path: kept.pop(path) for path in (_relative(row.stored_in) for row in hits.collect())}
-        self._change(version, kept, revise(self._scan(touched, schema)), notes, check)
-
-    def cluster(self, columns: Sequence[str], file_count: int) -> None:
-        """Rewrite the table so that each file holds one range of ``columns``; later writes keep to them."""
-        version = self.version
-        files = self._write(self.read().repartitionByRange(file_count, *columns).sortWithinPartitions(*columns))
-        self._publish(version, files, self._schema(version), {CLUSTERED_BY: list(columns)}, changes_rows=False)
-
-    def _schema(self, version: int) -> str:
-        if not version:
-            raise NotLoadedError(f"There is no table at {self.location.path}")
-        return self._ledger.read(version)["schema"]
+        version, schema = self.version, _schema_text(rows.schema)
+        partition_by = self.partition_by if version else partition_by
+        written = self._write(rows, partition_by)
+        if check:
+            check(self._scan({schema: written}, schema))
+        folders = _only(self._ledger.read(version), lambda path: not _lies_in(partitions, path))
+        folders[schema] = folders.get(schema, []) + written
+        content = {"schema": schema, "partition_by": partition_by, "folders": folders}
+        self._publish(version, notes, **content, last_change=version + 1)
 
-    def _files(self, version: int) -> Files:
-        groups = self._ledger.read(version).get("files", [])
-        return {path: group["schema"] for group in groups for path in group["paths"]}
+    def rearrange(self, arrange: Callable[[DataFrame], DataFrame], notes: Notes | None = None) -> None:
+        """Store the same rows in another order, which does not count as a change."""
+        version, rows = self.version, arrange(self.read())
+        self._publish(version, notes, folders={_schema_text(rows.schema): self._write(rows, self.partition_by)})
 
-    def _scan(self, files: Files, schema: str, *extra: str) -> DataFrame:
+    @property
+    def _pointer(self) -> Mapping[str, Any]:
+        return self._ledger.read(self.version)
+
+    def _scan(self, folders: Folders, schema: str) -> DataFrame:
         scans = []
-        for written, paths in (_by_schema(files) or {schema: []}).items():
+        for written, paths in (folders or {schema: []}).items():
             rows = self.spark.read.schema(_parse_schema(written)).parquet(*((self._data / path).path for path in paths))
-            scans.append(align(rows, _parse_schema(schema), *extra) if extra or written != schema else rows)
+            scans.append(rows if written == schema else align(rows, _parse_schema(schema)))
         return stack(scans)
 
-    def _write(self, rows: DataFrame) -> Files:
+    def _write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
         folder = self._data / uuid.uuid4().hex
-        rows.write.parquet(folder.path)
-        return {folder.name: _schema_text(rows.schema)}
-
-    def _change(self, version: int, kept: Files, rows: DataFrame, notes: Notes | None, check: Check | None) -> None:
-        if columns := self.notes.get(CLUSTERED_BY):
-            rows = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
-        written, schema = self._write(rows), _schema_text(rows.schema)
-        if check:
-            check(self._scan(written, schema))
-        self._publish(version, kept | written, schema, notes, changes_rows=True)
+        if not partition_by:
+            rows.write.parquet(folder.path)
+            return [folder.name]
+        rows.withColumn(PARTITION, F.expr(partition_by)).write.partitionBy(PARTITION).parquet(folder.path)
+        return [f"{folder.name}/{child.name}" for child in folder.children() if child.name.startswith(f"{PARTITION}=")]
 
-    def _publish(self, version: int, files: Files, schema: str, notes: Notes | None, changes_rows: bool) -> None:
+    def _publish(self, version: int, notes: Notes | None, **changes: Any) -> None:
         previous = self._ledger.read(version)
-        record = {
-            "schema": schema,
-            "files": [{"schema": written, "paths": paths} for written, paths in _by_schema(files).items()],
-            "notes": {**previous.get("notes", {}), **(notes() if callable(notes) else notes or {})},
-            "last_change": version + 1 if changes_rows else previous["last_change"],
-        }
-        self._ledger.add(record, after=version)
+        all_notes = {**previous.get("notes", {}), **(notes() if callable(notes) else notes or {})}
+        self._ledger.add({**previous, **changes, "notes": all_notes}, after=version)
 
 
 def _schema_text(schema: StructType) -> str:
@@ -181,12 +180,18 @@ def _parse_schema(text: str) -> StructType:
     return StructType.fromJson(json.loads(text))
 
 
-def _by_schema(files: Files) -> dict[str, list[str]]:
-    groups = defaultdict(list)
-    for path, schema in files.items():
-        groups[schema].append(path)
-    return groups
+def _paths(pointer: Mapping[str, Any]) -> set[str]:
+    return {path for paths in pointer.get("folders", {}).values() for path in paths}
+
+
+def _only(pointer: Mapping[str, Any], wanted: Callable[[str], bool]) -> Folders:
+    folders = pointer.get("folders", {})
+    return {schema: kept for schema, paths in folders.items() if (kept := list(filter(wanted, paths)))}
+
+
+def _partition_of(path: str) -> str:
+    return path.partition("=")[2]
 
 
-def _relative(file_uri: str) -> str:
-    return "/".join(file_uri.split("/")[-2:])
+def _lies_in(partitions: Partitions, path: str) -> bool:
+    return partitions is None or _partition_of(path) in partitions

@@ -13,4 +13,4 @@ def clean_stream(raw: DataFrame, layout: SilverTable, target: Table) -> None:
     """Append the passing rows that have arrived since the last call, and add to the table's rule counts."""
     drain(raw, target, lambda batch, progress: layout.append(batch, target, progress))
     if not target.exists():
-        target.create(layout.convert(raw).schema)
+        target.create(layout.convert(raw).schema, layout.partition_by)

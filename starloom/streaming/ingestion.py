@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from starloom.errors import DataQualityError
-from starloom.functions.dates import from_micros
-from starloom.functions.sql import literal, quoted
+from starloom.functions.sql import quoted
 from starloom.operators.frames import stack
 from starloom.sources.catalog import STAMP_ORIGIN
 from starloom.sources.files import arriving_files
@@ -22,11 +20,9 @@ from starloom.streaming.runner import drain
 OWN_COLUMNS = {
     UNPARSED: "string",
     "ingest_run": "int",
-    "source_file_time": "timestamp",
     "source_file_name": "string",
     "ingestion_time": "timestamp",
 }
-FILE_TIME = "_metadata.file_modification_time"
 # Smaller JSON files are gathered, so that they do not become as many tiny bronze files.
 MIN_BYTES_PER_FILE = 2 * 1024 * 1024
 
@@ -63,44 +59,27 @@ def ingest(folder: str, bronze: Table, run_no: int = 1, files_per_batch: int | N
         bronze.append(parse_lines(gathered, profile.types, known=stored_types(bronze)), progress)
 
     files = arriving_files(bronze.spark, files_per_batch).text(folder)
-    stamped = files.selectExpr("value", f"{run_no:d} AS ingest_run", f"{FILE_TIME} AS source_file_time", *STAMP_ORIGIN)
+    stamped = files.selectExpr("value", f"{run_no:d} AS ingest_run", *STAMP_ORIGIN)
     drain(stamped.where(NOT_BLANK), bronze, append)
     create_bronze(bronze, {})
 
 
-def verify_counts(folder: str, bronze: Table, enforce: bool = True, since: datetime | None = None) -> IngestCounts:
-    """Compare the lines now in ``folder`` with the rows now in ``bronze``; if enforced, a difference stops the run.
+def verify_counts(folder: str, bronze: Table, enforce: bool = True) -> IngestCounts:
+    """Compare all lines now in ``folder`` with all rows now in ``bronze``; if enforced, a difference stops the run.
 
     The files are counted afresh, without the stream's own records, so a file that was skipped,
-    loaded twice, changed or withdrawn shows up. Files written before ``since`` are not opened.
+    loaded twice, changed or withdrawn shows up.
     """
-    lines, rows = read_lines(bronze.spark, folder), bronze.read()
-    if since:
-        lines = lines.where(f"{FILE_TIME} >= {literal(since)}")
-        rows = rows.where(f"source_file_time >= {literal(since)}")
     sides = [
-        lines.selectExpr("true AS in_file"),
-        rows.selectExpr("source_file_name IS NOT NULL AND ingestion_time IS NOT NULL AS traced"),
+        read_lines(bronze.spark, folder).selectExpr("true AS in_file"),
+        bronze.read().selectExpr("source_file_name IS NOT NULL AND ingestion_time IS NOT NULL AS traced"),
     ]
     counts = IngestCounts(*stack(sides).selectExpr("count(in_file)", "count(traced)", "count_if(traced)").first())
     if enforce and not counts.passed:
-        scope = f" in the files written since {since.isoformat()}" if since else ""
-        raise DataQualityError(f"{bronze.name} has {counts.count_tgt} rows for {counts.count_src} source lines{scope}")
+        raise DataQualityError(f"{bronze.name} has {counts.count_tgt} rows for {counts.count_src} source lines")
     return counts
 
 
-def verify_run(folder: str, bronze: Table, run_no: int, verified_until: datetime | None) -> IngestCounts:
-    """Enforce the count check on all that a run took up, and on every file written since ``verified_until``.
-
-    Older files have passed it before, so they need not be read again and may have been cleared away.
-    """
-    if not verified_until:
-        return verify_counts(folder, bronze)
-    oldest = f"unix_micros(least(min(source_file_time), {literal(verified_until)}))"
-    (since,) = bronze.read().where(f"ingest_run = {run_no:d}").selectExpr(oldest).first()
-    return verify_counts(folder, bronze, since=from_micros(since))
-
-
 def create_bronze(bronze: Table, types: FieldTypes) -> None:
     """Start an empty bronze table with the given source columns, unless there is one already."""
     if not bronze.exists():

@@ -1,25 +1,26 @@
 """Keep monthly online sales current while headers, lines and offers stream in, in any order.
 
-Every batch is appended to a narrow journal. Only the orders that the batch touches are then worked
-out, both as they stood before it and as they stand now, and the difference is added to the stored
-months. That takes back what a corrected row once added, even in a long-closed month. An order lies
-in exactly one month, so its distinct count adds up like the amounts do.
+The newest header and lines of every order are kept in ranges of order ids. Only the orders that a
+batch touches are read and worked out, both as they stood before it and as they stand now, and the
+difference is added to the stored months. That takes back what a corrected row once added, even in a
+long-closed month. An order lies in exactly one month, so its distinct count adds up like the amounts do.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.concurrency import side_by_side
 from starloom.gold.fact import GRAIN, LINE_AMOUNTS, LINE_PRICES
 from starloom.marts.measures import AMOUNTS, summarize
 from starloom.marts.order_lines import AMOUNT_NAMES
 from starloom.operators.frames import labelled, stack
-from starloom.operators.joins import lookup, restricted_to
+from starloom.operators.joins import lookup
 from starloom.operators.latest import RECENCY, newest
-from starloom.session import materialize
-from starloom.silver.tables import ORDER_DETAIL, ORDER_HEADER, SPECIAL_OFFER
+from starloom.session import materialized
+from starloom.silver.tables import ORDER_DETAIL, ORDER_HEADER, ORDER_RANGE, SPECIAL_OFFER
+from starloom.sources.merge import stored_rows_of, upsert_newest
 from starloom.sources.table import Table
 from starloom.streaming.runner import BATCH_ID, drain, has_applied
 
@@ -29,64 +30,83 @@ MONTHLY_SCHEMA = (
     "order_year int, order_month int, order_line_count bigint, order_count bigint, order_quantity bigint,"
     " net_sales_amount decimal(38,4), gross_sales_amount decimal(38,4), discount_amount decimal(38,6)"
 )
-LINE_VALUES = ("special_offer_id", *LINE_PRICES)
 
 
 def update_monthly_sales(raw_headers: DataFrame, raw_lines: DataFrame, raw_offers: DataFrame, monthly: Table) -> None:
     """Bring ``monthly`` up to date with all that has arrived on the three streams since the last call."""
-    journal = Table(monthly.spark, (monthly.location / "journal").path)
-
-    def apply(batch: DataFrame, progress: dict[str, int]) -> None:
-        batch_id = progress[BATCH_ID]
-        if not has_applied(journal, batch_id):
-            journal.append(batch.selectExpr("*", f"{batch_id}L AS batch_id"), progress)
-        months = summarize(stack([monthly.read(), monthly_change(journal.read(), batch_id)]), MONTH, TOTALS)
-        monthly.replace(months.where("order_line_count > 0"), progress)
-
-    monthly.create(StructType.fromDDL(MONTHLY_SCHEMA))
-    drain(_journal_entries(raw_headers, raw_lines, raw_offers), monthly, apply)
-
-
-def monthly_change(journal: DataFrame, batch_id: int) -> DataFrame:
-    """What the journal's last batch adds to each month and, as negative rows, what it takes back.
-
-    The offers and the touched orders are written out first. Spark then knows how few they are, and
-    filters the journal with them where it lies instead of shuffling it.
-    """
-    in_batch = f"batch_id = {batch_id}"
-    headers = journal.where("kind = 'header'").selectExpr("sales_order_id", *MONTH, "is_sale", *RECENCY, "batch_id")
-    lines = journal.where("kind = 'line'").selectExpr(*GRAIN, *LINE_VALUES, *RECENCY, "batch_id")
-    per_offer = journal.where("kind = 'offer'").groupBy(*SPECIAL_OFFER.key)
-    offers = materialize(per_offer.agg(F.expr(f"every({in_batch}) AS is_new_offer")))
-
-    if batch_id > 0:
-        released = lookup(lines, offers.where("is_new_offer"), SPECIAL_OFFER.key, "left_semi")
-        reasons = (headers.where(in_batch), lines.where(in_batch), released)
-        touched = materialize(stack(rows.selectExpr(*ORDER_HEADER.key) for rows in reasons).distinct())
-        headers, lines = restricted_to(headers, touched), restricted_to(lines, touched)
-
-    def before_and_after(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-        """The newest row of each key without the batch (sign -1) and with it (sign 1)."""
-        signed = rows.selectExpr("* EXCEPT (batch_id)", f"explode(if({in_batch}, array(1), array(-1, 1))) AS sign")
-        return newest(signed, [*keys, "sign"]).drop(*RECENCY)
-
-    orders = before_and_after(headers, ORDER_HEADER.key).where("is_sale")
-    ordered = lookup(before_and_after(lines, GRAIN), orders, [*ORDER_HEADER.key, "sign"], "inner")
-    sales = lookup(ordered, offers, SPECIAL_OFFER.key, "left_semi", where="sign = 1 OR NOT is_new_offer")
+    streams = {
+        "headers": ORDER_HEADER.clean(raw_headers).selectExpr(
+            "sales_order_id",
+            "year(order_date) AS order_year",
+            "month(order_date) AS order_month",
+            "online_order_flag AND territory_id IS NOT NULL AND due_date IS NOT NULL AS is_sale",
+            *RECENCY,
+        ),
+        "lines": ORDER_DETAIL.clean(raw_lines).selectExpr(*GRAIN, *SPECIAL_OFFER.key, *LINE_PRICES, *RECENCY),
+        "offers": SPECIAL_OFFER.clean(raw_offers).selectExpr(*SPECIAL_OFFER.key),
+    }
+    sales = _RunningSales(monthly, streams)
+    # As one stream, the three share a checkpoint and advance together.
+    drain(stack(labelled(rows, kind=kind) for kind, rows in streams.items()), monthly, sales.apply, *sales.state)
+
+
+class _RunningSales:
+    """The monthly table and the state behind it. ``waiting`` lists the orders that name an offer not yet seen."""
+
+    def __init__(self, monthly: Table, streams: dict[str, DataFrame]) -> None:
+        def state_table(name: str, rows: DataFrame, partition_by: str | None = None) -> Table:
+            table = Table(monthly.spark, (monthly.location / name).path)
+            table.create(rows.schema, partition_by)
+            return table
+
+        monthly.create(StructType.fromDDL(MONTHLY_SCHEMA))
+        self.monthly = monthly
+        self.headers = state_table("headers", streams["headers"], ORDER_RANGE)
+        self.lines = state_table("lines", streams["lines"], ORDER_RANGE)
+        self.offers = state_table("offers", streams["offers"])
+        self.waiting = state_table("waiting", streams["lines"].select(*ORDER_HEADER.key, *SPECIAL_OFFER.key))
+        self.state = (self.headers, self.lines, self.offers, self.waiting)
+
+    def apply(self, batch: DataFrame, progress: dict[str, int]) -> None:
+        """The months come first, while the state is still the old one. Taking a batch into the state twice is safe."""
+        with materialized(batch) as entries:
+            headers, lines, offers = (
+                entries.where(f"kind = '{table.name}'").select(table.schema.names)
+                for table in (self.headers, self.lines, self.offers)
+            )
+            if not has_applied(self.monthly, progress[BATCH_ID]):
+                self._update_months(headers, lines, offers, progress)
+            self._update_state(headers, lines, offers, progress)
+
+    def _update_months(self, headers: DataFrame, lines: DataFrame, offers: DataFrame, progress: dict[str, int]) -> None:
+        released = lookup(self.waiting.read(), offers, SPECIAL_OFFER.key, "left_semi")
+        orders = stack(rows.select(*ORDER_HEADER.key) for rows in (headers, lines, released))
+        with materialized(orders.distinct()) as touched:
+            old_headers, old_lines = stored_rows_of(self.headers, touched), stored_rows_of(self.lines, touched)
+            before = _totals(old_headers, old_lines, self.offers.read())
+            after = _totals(
+                newest(old_headers.unionByName(headers), ORDER_HEADER.key),
+                newest(old_lines.unionByName(lines), GRAIN),
+                self.offers.read().union(offers),
+            )
+            taken_back = before.selectExpr(*MONTH, *(f"-{name} AS {name}" for name in TOTALS))
+            months = summarize(stack([self.monthly.read(), after, taken_back]), MONTH, TOTALS)
+            self.monthly.replace(months.where("order_line_count > 0"), progress)
+
+    def _update_state(self, headers: DataFrame, lines: DataFrame, offers: DataFrame, progress: dict[str, int]) -> None:
+        known = self.offers.read().union(offers).distinct()
+        uses = self.waiting.read().union(lines.select(self.waiting.schema.names))
+        writes = (
+            lambda: upsert_newest(self.headers, headers, ORDER_HEADER.key, progress),
+            lambda: upsert_newest(self.lines, lines, GRAIN, progress),
+            lambda: self.offers.replace(known, progress),
+            lambda: self.waiting.replace(lookup(uses, known, SPECIAL_OFFER.key, "left_anti").distinct(), progress),
+        )
+        side_by_side(self.monthly.spark, lambda write: write(), writes)
+
+
+def _totals(headers: DataFrame, lines: DataFrame, offers: DataFrame) -> DataFrame:
+    ordered = lookup(lines.drop(*RECENCY), headers.where("is_sale").drop(*RECENCY), ORDER_HEADER.key, "inner")
+    sales = lookup(ordered, offers, SPECIAL_OFFER.key, "left_semi")
     amounts = (f"{amount} AS {AMOUNT_NAMES[name]}" for name, amount in LINE_AMOUNTS.items())
-    totals = summarize(sales.selectExpr("*", *amounts), [*MONTH, "sign"], TOTALS)
-    return totals.selectExpr(*MONTH, *(f"if(sign = 1, {name}, -{name}) AS {name}" for name in TOTALS))
-
-
-def _journal_entries(raw_headers: DataFrame, raw_lines: DataFrame, raw_offers: DataFrame) -> DataFrame:
-    """The three cleaned streams as one, so that they share a checkpoint and advance together."""
-    headers = ORDER_HEADER.clean(raw_headers).selectExpr(
-        "sales_order_id",
-        "year(order_date) AS order_year",
-        "month(order_date) AS order_month",
-        "online_order_flag AND territory_id IS NOT NULL AND due_date IS NOT NULL AS is_sale",
-        *RECENCY,
-    )
-    lines = ORDER_DETAIL.clean(raw_lines).selectExpr(*GRAIN, *LINE_VALUES, *RECENCY)
-    offers = SPECIAL_OFFER.clean(raw_offers).selectExpr(*SPECIAL_OFFER.key)
-    return stack([labelled(headers, kind="header"), labelled(lines, kind="line"), labelled(offers, kind="offer")])
+    return summarize(sales.selectExpr("*", *amounts), MONTH, TOTALS)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starloom.silver.tables import ORDER_HEADER
+from starloom.silver.tables import ORDER_HEADER, ORDER_RANGE
 from starloom.sources.catalog import LINEAGE
 from starloom.sources.merge import upsert_newest
-from starloom.sources.table import CLUSTERED_BY, Table
+from starloom.sources.table import Table
 from starloom.streaming.runner import drain
 
 
@@ -15,8 +15,8 @@ def upsert_orders(raw_headers: DataFrame, target: Table) -> None:
     """Merge the header rows that have arrived since the last call into one row per order.
 
     Rows compete on their own times, not on when they arrive, so no watermark is needed: none is
-    too late, and one that is sent again changes nothing. Each file holds one range of order ids,
-    so a batch of recent orders leaves the files of the old ones alone.
+    too late, and one that is sent again changes nothing. Each partition holds one range of order
+    ids, so a batch of recent orders leaves those of the old ones alone.
     """
 
     def upsert(batch: DataFrame, progress: dict[str, int]) -> None:
@@ -27,5 +27,5 @@ def upsert_orders(raw_headers: DataFrame, target: Table) -> None:
             batch.unpersist()
 
     headers = ORDER_HEADER.clean(raw_headers).drop(*LINEAGE)
-    target.create(headers.schema, {CLUSTERED_BY: ORDER_HEADER.key})
+    target.create(headers.schema, ORDER_RANGE)
     drain(headers, target, upsert)

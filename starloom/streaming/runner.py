@@ -16,16 +16,17 @@ def has_applied(table: Table, batch_id: int) -> bool:
     return table.notes.get(BATCH_ID, -1) >= batch_id
 
 
-def drain(stream: DataFrame, target: Table, apply: Callable[[DataFrame, dict[str, int]], None]) -> None:
+def drain(stream: DataFrame, target: Table, apply: Callable[[DataFrame, dict[str, int]], None], *state: Table) -> None:
     """Process everything that has arrived since the last call, then stop.
 
-    ``apply`` gets a batch and its progress, which it must publish as notes of its write to
-    ``target``. After a crash Spark offers the last batch again; the notes show whether it got in.
-    The checkpoint lives in the table's folder, so the two are always kept or discarded together.
+    ``apply`` gets a batch and its progress, which it must publish as notes of its writes to
+    ``target`` and to any ``state`` tables. After a crash Spark offers the last batch again; the notes
+    show whether it got in. The checkpoint lives in the target's folder, so the two are always kept
+    or discarded together.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if not has_applied(target, batch_id):
+        if not all(has_applied(table, batch_id) for table in (target, *state)):
             apply(batch, {BATCH_ID: batch_id})
 
     writer = stream.writeStream.foreachBatch(apply_once).trigger(availableNow=True)

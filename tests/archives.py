@@ -36,6 +36,7 @@ def demographics(**fields: str) -> str:
 
 
 EXTRACTS = [day(2), day(4), day(6), day(8)]
+JANUARY_5 = "2023-01-05T00:00:00.000Z"
 # Few distinct instants, one of them in three spellings, so that versions often tie.
 CHANGE_TIMES = [
     "2023-01-05T10:00:00.000Z",
@@ -214,6 +215,42 @@ def unruly_rows(seed: int) -> Rows:
     return archive
 
 
+def header(order: int, month: int, **values: object) -> dict:
+    """A sound online order of 2023."""
+    ordered = day(month).isoformat()
+    amounts = dict.fromkeys(["subtotal", "taxamt", "freight", "totaldue"], 0.0)
+    ids = {"salesorderid": order, "salesordernumber": f"N{order}", "customerid": 1, "territoryid": 1}
+    return {**ids, **amounts, "orderdate": ordered, "duedate": ordered, "onlineorderflag": True, **values}
+
+
+def line(order: int, number: int, **values: object) -> dict:
+    """A sound order line."""
+    prices = {"orderqty": 3, "unitprice": 0.3333, "unitpricediscount": 0.1235, "linetotal": 0.87645}
+    return {"salesorderid": order, "salesorderdetailid": number, "productid": 7, "specialofferid": 1} | prices | values
+
+
+def product(number: int, name: str) -> dict:
+    """A sound product."""
+    counts = dict.fromkeys(["safetystocklevel", "reorderpoint", "daystomanufacture"], 1)
+    return {"productid": number, "productnumber": "P", "name": name, "standardcost": 1.0, "listprice": 2.0, **counts}
+
+
+def offer(number: int) -> dict:
+    """A sound offer."""
+    return {"specialofferid": number, "discountpct": 0.0, "minqty": 0, "startdate": JANUARY_5, "enddate": JANUARY_5}
+
+
+def in_extracts(story: Mapping[str, list[tuple[datetime, dict]]]) -> Rows:
+    """Rows that are each paired with their extract, numbered and last changed in January unless they say otherwise."""
+    return {
+        table: [
+            {"modifieddate": JANUARY_5, **row, "extracted_at": extract, "record_no": number}
+            for number, (extract, row) in enumerate(deliveries)
+        ]
+        for table, deliveries in story.items()
+    }
+
+
 def only(rows: Rows, wanted: Callable[[dict], bool]) -> Rows:
     """The rows of every table that meet a condition."""
     return {table: [row for row in delivered if wanted(row)] for table, delivered in rows.items()}
@@ -232,7 +269,7 @@ def write_archive(folder: Path, rows: Rows) -> str:
 def drop_file(folder: Path, lines: Iterable[dict | str]) -> Path:
     """Let one file of JSON lines arrive in a folder; text is written as it is."""
     folder.mkdir(parents=True, exist_ok=True)
-    texts = (line if isinstance(line, str) else json.dumps(line, default=datetime.isoformat) for line in lines)
+    texts = (row if isinstance(row, str) else json.dumps(row, default=datetime.isoformat) for row in lines)
     file = folder / f"{uuid.uuid4().hex}.json"
     file.write_text("".join(f"{text}\n" for text in texts), encoding="utf-8")
     return file

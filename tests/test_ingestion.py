@@ -10,7 +10,7 @@ from starloom.sources.json_lines import profile_lines, read_lines
 from starloom.sources.table import Table
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.discovery import discover_schemas
-from starloom.streaming.ingestion import ingest, stored_types, verify_counts, verify_run
+from starloom.streaming.ingestion import ingest, stored_types, verify_counts
 from tests.archives import day, drop_file
 from tests.comparison import rows_of
 
@@ -94,17 +94,16 @@ def test_a_table_that_is_behind_fails_the_count_check(landing, bronze):
         verify_counts(str(landing), bronze)
 
 
-def test_a_later_run_verifies_its_own_files_and_new_ones_but_not_those_cleared_away(landing, bronze):
-    cleared = dated(drop_file(landing, [{"id": 1}]), day(1))
+def test_a_later_run_counts_the_old_files_too(landing, bronze):
+    withdrawn = dated(drop_file(landing, [{"id": 1}]), day(1))
     ingest(str(landing), bronze, run_no=1)
-    cleared.unlink()
-    dated(drop_file(landing, [{"id": 2}, {"id": 3}]), day(2))
+    drop_file(landing, [{"id": 2}, {"id": 3}])
     ingest(str(landing), bronze, run_no=2)
-    assert verify_run(str(landing), bronze, run_no=2, verified_until=day(3)) == (2, 2, 2)
+    assert verify_counts(str(landing), bronze) == (3, 3, 3)
 
-    drop_file(landing, [{"id": 4}])
-    with pytest.raises(DataQualityError, match="bronze has 0 rows for 1 source lines in the files written since"):
-        verify_run(str(landing), bronze, run_no=3, verified_until=day(3))
+    withdrawn.unlink()
+    with pytest.raises(DataQualityError, match="bronze has 3 rows for 2 source lines"):
+        verify_counts(str(landing), bronze)
 
 
 def test_discovery_judges_all_lines_and_stores_the_schema(spark, landing):

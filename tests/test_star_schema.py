@@ -15,33 +15,10 @@ from starloom.queries import reports, silver
 from starloom.silver.cleaning import RULE_COUNTS
 from starloom.silver.quality import rejected_rows
 from starloom.sources.catalog import LINEAGE, SOURCES
-from tests.archives import EXTRACTS, day, write_archive
+from tests.archives import EXTRACTS, day, header, in_extracts, line, offer, product, write_archive
 from tests.comparison import assert_same_rows, rows_of
 
 FEBRUARY, APRIL, JUNE, AUGUST = EXTRACTS
-JANUARY_5 = "2023-01-05T00:00:00.000Z"
-
-
-def header(order, month, **values):
-    ordered = day(month).isoformat()
-    amounts = dict.fromkeys(["subtotal", "taxamt", "freight", "totaldue"], 0.0)
-    ids = {"salesorderid": order, "salesordernumber": f"N{order}", "customerid": 1, "territoryid": 1}
-    return {**ids, **amounts, "orderdate": ordered, "duedate": ordered, "onlineorderflag": True, **values}
-
-
-def line(order, number, **values):
-    prices = {"orderqty": 3, "unitprice": 0.3333, "unitpricediscount": 0.1235, "linetotal": 0.87645}
-    return {"salesorderid": order, "salesorderdetailid": number, "productid": 7, "specialofferid": 1} | prices | values
-
-
-def product(number, name):
-    counts = dict.fromkeys(["safetystocklevel", "reorderpoint", "daystomanufacture"], 1)
-    return {"productid": number, "productnumber": "P", "name": name, "standardcost": 1.0, "listprice": 2.0, **counts}
-
-
-def offer(number):
-    return {"specialofferid": number, "discountpct": 0.0, "minqty": 0, "startdate": JANUARY_5, "enddate": JANUARY_5}
-
 
 # Product 7 is sold in January, listed in April, missing from the June dump and back in August under
 # a new name but with its old change time. Offer 2 comes in August, when order 2 is taken offline.
@@ -71,13 +48,7 @@ STORY = {
 
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
-    rows = {
-        table: [
-            {**row, "modifieddate": JANUARY_5, "extracted_at": extract, "record_no": number}
-            for number, (extract, row) in enumerate(deliveries)
-        ]
-        for table, deliveries in STORY.items()
-    }
+    rows = in_extracts(STORY)
     return OnDemand(spark, write_archive(tmp_path_factory.mktemp("archive"), rows)).store(*STAR_SCHEMA)
 
 

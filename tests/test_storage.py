@@ -9,11 +9,11 @@ import pytest
 from starloom.errors import DataQualityError, NotLoadedError
 from starloom.operators.frames import small_frame
 from starloom.operators.uniqueness import require_unique
-from starloom.session import CHECKPOINT_DIR, scratch_folder
+from starloom.session import CHECKPOINT_DIR, materialized, scratch_folder
 from starloom.sources.export import describe_export, export_sources
 from starloom.sources.extracts import Extracts
 from starloom.sources.files import Ledger, Location
-from starloom.sources.merge import sync
+from starloom.sources.merge import IDS_PER_RANGE, sync
 from starloom.sources.table import Table
 from starloom.sources.warehouse import current_generation, new_generation, superseded_folders
 from tests.archives import unruly_rows, write_archive
@@ -68,17 +68,18 @@ def test_a_second_writer_cannot_publish_the_same_version(spark, tmp_path):
     assert second.read(second.latest()) == {"number": 11}
 
 
-def test_a_merge_rewrites_only_the_files_of_changed_keys_and_is_idempotent(spark, table):
-    rows = spark.range(100).selectExpr("id", "'same' AS v")
-    table.replace(rows)
-    table.cluster(["id"], file_count=4)
-    assert (table.version, table.last_change) == (2, 1)
-    files = set(table.read().inputFiles())
-    snapshot = rows.where("id > 1").union(small_frame(spark, [(1, "changed"), (100, "new")], COLUMNS))
+def test_a_merge_rewrites_only_the_ranges_of_changed_keys_and_is_idempotent(spark, table):
+    step = IDS_PER_RANGE // 25
+    rows = spark.range(0, 100 * step, step).selectExpr("id", "'same' AS v")
+    sync(table, rows, ["id"])
+    others = set(table.read({"1", "2", "3"}).inputFiles())
+    snapshot = rows.where(f"id > {step}").union(small_frame(spark, [(step, "changed"), (100 * step, "new")], COLUMNS))
 
-    assert rows_of(sync(table, snapshot, ["id"]), ["id", "action"]) == [(0, "delete"), (1, "update"), (100, "insert")]
+    changes = sync(table, snapshot, ["id"])
+    assert rows_of(changes, ["id", "action"]) == [(0, "delete"), (step, "update"), (100 * step, "insert")]
     assert_same_rows(table.read(), snapshot)
-    assert (len(files), len(files & set(table.read().inputFiles()))) == (4, 3)
+    assert others and set(table.read().inputFiles()) == others | set(table.read({"0", "4"}).inputFiles())
+    assert not [file for file in Path(table.location.path).glob("versions/*.json") if ".parquet" in file.read_text()]
 
     version = table.version
     assert sync(table, snapshot, ["id"]).isEmpty()
@@ -101,9 +102,12 @@ def test_an_export_keeps_every_value_and_replaces_the_earlier_one(spark, tmp_pat
     extracts = Extracts(spark, write_archive(tmp_path / "archive", {"raw_order_detail": lines}))
     landing, sources = str(tmp_path / "landing"), ["sales.customer", "sales.salesorderdetail"]
     for _ in range(2):
-        export = Path(export_sources(extracts, landing, sources=sources))
+        export_sources(extracts, landing, sources=sources)
+    assert spark.read.json(f"{landing}/{sources[1]}").count() == len(lines)
+    assert len(list(Path(landing).glob(f"_replaced-*-{sources[1]}/part-*"))) == 10
 
-    written = [json.loads(line) for file in export.glob("*/part-*") for line in file.read_text("utf-8").splitlines()]
+    files = Path(landing, sources[1]).glob("part-*")
+    written = [json.loads(line) for file in files for line in file.read_text("utf-8").splitlines()]
     stamped = ({**row, "extracted_at": f"{row['extracted_at']:%Y-%m-%dT%H:%M:%S.%f}Z"} for row in lines)
     expected = [{name: value for name, value in row.items() if value is not None} for row in stamped]
     assert sorted(written, key=lambda row: row["record_no"]) == sorted(expected, key=lambda row: row["record_no"])
@@ -123,6 +127,13 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "test").startswith(spark.conf.get(CHECKPOINT_DIR))
 
 
+def test_rows_stored_for_a_block_are_gone_after_it(spark):
+    with materialized(spark.range(3)) as rows:
+        file = Location(spark, rows.inputFiles()[0])
+        assert file.exists() and rows.count() == 3
+    assert not file.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):

@@ -10,7 +10,7 @@ from starloom.marts.curated import VISIBLE_COLUMNS, publish_curated_views, view_
 from starloom.marts.order_lines import LABELS, ORDER_LINES
 from starloom.marts.sketches import distinct_rollup, monthly_sketches
 from starloom.plans.dashboard import DASHBOARD_CHECKS, refresh_dashboard
-from starloom.plans.maintenance import CLUSTERED_TABLES, cluster_tables
+from starloom.plans.maintenance import CLUSTERED_BY, CLUSTERING, cluster_tables
 from starloom.plans.on_demand import STAR_SCHEMA, OnDemand
 from starloom.plans.run_log import MARTS
 from starloom.reports.datasets import DATASETS
@@ -161,16 +161,30 @@ def test_sketches_combine_into_close_estimates_whatever_the_row_order(spark):
 
 def test_clustering_keeps_the_rows_and_gathers_each_value_in_few_files(spark, tables):
     scattered = Warehouse.scratch(spark)
-    for name in CLUSTERED_TABLES:
+    for name in CLUSTERING:
         scattered.table(name).replace(tables[name].repartition(8))
     effect = cluster_tables(scattered, rows_per_file=tables[FACT].count() // 8 + 1).collect()
 
-    for name in CLUSTERED_TABLES:
+    for name in CLUSTERING:
         assert_same_rows(scattered[name], tables[name])
     for name in (FACT, ORDER_LINES):
         (leading,) = (row for row in effect if row.table_name == name and row.clustered_by.startswith(row.column_name))
         assert leading.files_per_value_after < 0.7 * leading.files_per_value_before
 
+    declared = {(name, ",".join(columns)) for name, columns in CLUSTERING.items()}
+    assert {(row.table_name, row.clustered_by) for row in effect} == declared
+    assert main(["cluster", scattered.folder, "--rows-per-file", "1000000"], spark) == 0
+    assert {(name, ",".join(scattered.table(name).notes[CLUSTERED_BY])) for name in CLUSTERING} == declared
+    assert scattered.versions(CLUSTERING) == dict.fromkeys(CLUSTERING, 1)
+
+
+def test_all_five_marts_follow_the_stored_fact(spark, archive, tables):
+    tampered = OnDemand(spark, archive).store(*STAR_SCHEMA)
+    tampered.warehouse.table(FACT).replace(altered("sales_amount", "CAST(2 AS decimal(18,4))")(tables[FACT]))
+    tampered.store(*MARTS)
+    totals = [tampered[name].agg(F.sum("net_sales_amount")).first()[0] for name in MARTS]
+    assert totals == [2 * tables[FACT].count()] * len(MARTS)
+
 
 def test_the_command_line_answers_from_a_stored_warehouse(spark, warehouse, capsys):
     def output_of(command, *options):
@@ -182,3 +196,4 @@ def test_the_command_line_answers_from_a_stored_warehouse(spark, warehouse, caps
     assert "2023-09" in output_of("metrics", "--by", "month", "--measures", "order_count")
     statement = "SELECT DISTINCT month_name FROM curated_sales_monthly JOIN dim_date ON month = order_month"
     assert "March" in output_of("sql", statement)
+    assert "check_display_fields" in output_of("validate")

@@ -6,14 +6,18 @@ import pytest
 
 from starloom.cli import main
 from starloom.concurrency import side_by_side
+from starloom.errors import DataQualityError
 from starloom.gold.dimensions import VERSIONED_DIMENSIONS
 from starloom.gold.fact import FACT
-from starloom.marts.order_lines import ALL_DIMENSIONS
+from starloom.marts.order_lines import ALL_DIMENSIONS, ORDER_LINES
 from starloom.operators.history import INTERVAL
 from starloom.plans import warehouse_run
+from starloom.plans.daily import load_and_publish
 from starloom.plans.maintenance import cluster_tables
 from starloom.plans.run_log import MARTS, RULE_LOG, RUN_LOG, WAREHOUSE_TABLES, last_run
 from starloom.plans.warehouse_run import run_warehouse
+from starloom.reports.datasets import DATASETS
+from starloom.silver.quality import QUARANTINE
 from starloom.silver.tables import SILVER_TABLES
 from starloom.sources.catalog import LINEAGE
 from starloom.sources.warehouse import Warehouse, superseded_folders
@@ -64,8 +68,9 @@ def test_runs_continue_each_other_through_a_crash_a_new_layout_and_late_files(sp
     complete = run(only(ROWS, lambda row: is_held_back(row) or row["extracted_at"] == EXTRACTS[3]))
     expected = assert_tables_follow_from(complete, ROWS, tmp_path / "b")
     assert expected["surrogate_key_collisions"].num_rows > 0
-    verdicts = complete[RULE_LOG].where(f"run_no = 3 AND table_name <> '{FACT}'")
-    assert_same_rows(verdicts.select(expected["expectation_metrics"].column_names), expected["expectation_metrics"])
+    for prefix, metrics in (("silver", "expectation_metrics"), ("stg", "dimension_rule_metrics")):
+        verdicts = complete[RULE_LOG].where(f"run_no = 3 AND startswith(table_name, '{prefix}')")
+        assert_same_rows(verdicts.select(expected[metrics].column_names), expected[metrics])
 
     versions = complete.versions(WAREHOUSE_TABLES)
     idle = run_warehouse(spark, str(landing), folder)
@@ -93,3 +98,31 @@ def test_a_full_refresh_discards_everything_and_takes_one_snapshot(spark, tmp_pa
     assert rows_of(warehouse[FACT], amounts) == rows_of(expected[FACT], amounts)
     totals = {name: sales for name, _, sales in rows_of(last_run(warehouse)) if sales is not None}
     assert totals == dict.fromkeys([FACT, *MARTS], sum(expected[FACT]["sales_amount"].to_pylist()))
+
+
+def test_the_daily_job_publishes_only_what_has_passed_every_check(spark, tmp_path, capsys):
+    archive, landing, folder = write_archive(tmp_path / "archive", ROWS), tmp_path / "landing", str(tmp_path / "store")
+    assert main(["export", archive, str(landing), "--files", "1"], spark) == 0
+    added = {"specialofferid": 777, "productid": 1, "modifieddate": "2020-01-01T00:00:00.000Z"}
+    drop_file(landing / "sales.specialofferproduct", [added])
+    assert main(["daily", str(landing), folder], spark) == 0
+    warehouse = Warehouse(spark, folder)
+    assert warehouse["silver_sales_special_offer_product"].where("special_offer_id = 777").count() == 1
+    assert main(["quarantine", folder], spark) == 0
+    assert warehouse[QUARANTINE].count() == SqlResults(archive)["rejected_source_rows"].num_rows
+    sound = warehouse.versions([*DATASETS, *SILVER_TABLES])
+    assert all(sound.values())
+
+    warehouse.table(ORDER_LINES).replace(warehouse[ORDER_LINES].where("sales_order_id % 2 = 0"))
+    with pytest.raises(DataQualityError, match="check_order_line_mart"):
+        load_and_publish(spark, str(landing), folder)
+    assert warehouse.versions(sound) == sound
+    assert main(["superseded", folder], spark) == 0
+    assert f"{folder}/{ORDER_LINES}/data/" in capsys.readouterr().out
+
+    # A second export brings every row again under new file names.
+    assert main(["export", archive, str(landing), "--files", "1"], spark) == 0
+    headers = len(ROWS["raw_order_header"])
+    with pytest.raises(DataQualityError, match=f"has {2 * headers} rows for {headers} source lines"):
+        load_and_publish(spark, str(landing), folder)
+    assert warehouse.versions(sound) == sound
