@@ -8,6 +8,9 @@ texts whole, and turns an empty table into an empty table.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from starloom.llm.jaccard_join import similarity_classes
 from starloom.llm.language_id import identify_languages, train_language_classifier
 from starloom.llm.mixing import mix_sources
 from starloom.llm.substring_dedup import remove_repeated_passages
-from starloom.session import materialize, prepare
+from starloom.session import build_session, materialize, prepare
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,6 +82,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline from the command line, and store the stream in files that follow its order."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the training stream")
+    options = parser.parse_args(arguments)
+    run(spark or build_session(), options.corpus).orderBy("position").write.parquet(options.output)
+
+
 def _admit(spark: SparkSession, docs: DataFrame) -> DataFrame:
     prepare(spark)
     return one_row_per_id(docs, "doc_id", [name for name in ("text", "lang", "source") if name in docs.columns])
@@ -88,3 +100,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The ids are stored first: knowing their size, Spark leaves the texts where they are if the ids are few."""
     ids = materialize(dropped.select("doc_id"))
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
+if __name__ == "__main__":
+    main()
