@@ -56,8 +56,9 @@ def test_the_last_stage_gives_every_document_a_position(spark, folder):
     assert sorted((doc_id, text) for doc_id, text, epoch in stream.values() if epoch == 0) == [row[:2] for row in ROWS]
 
 
-def test_the_whole_pipeline_leaves_the_clean_documents(spark, folder):
-    stream = corpus_pipeline.run(spark, folder)
+def test_the_whole_pipeline_leaves_the_clean_documents(spark, folder, tmp_path):
+    corpus_pipeline.main([folder, str(tmp_path / "stream")], spark)
+    stream = spark.read.parquet(str(tmp_path / "stream"))
     assert by_id(stream.where("epoch = 0"), "text") == CLEAN | REWRITTEN["substring_dedup"]
 
 
