@@ -20,7 +20,7 @@ from starloom.llm.jaccard_join import similarity_classes
 from starloom.llm.language_id import identify_languages, train_language_classifier
 from starloom.llm.mixing import mix_sources
 from starloom.llm.substring_dedup import remove_repeated_passages
-from starloom.session import build_session, materialize, prepare
+from starloom.session import build_session, materialize, materialized, prepare
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,11 +75,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each one's result as Parquet for the next."""
+    """Apply the stages to the folder's ``documents``.
+
+    Each stage's result is stored as Parquet in the shared scratch space until the next one's is complete.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as stored:
+        for stage in earlier:
+            with stored.pop_all():
+                docs = stored.enter_context(materialized(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
