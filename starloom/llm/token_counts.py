@@ -150,7 +150,8 @@ def count_tokens(documents: DataFrame, model_file: str | Path) -> DataFrame:
     all segmentations. A character outside the vocabulary takes one token per UTF-8 byte. With a BPE
     model the counts are close to, but not the same as, those of its own merges.
 
-    A null or empty text has no tokens. Rows without an id are left out, and rows that share one count once.
+    A null or empty text has no tokens. A pre-token of any length is counted exactly, at the cost of one
+    level of the trie per character. Rows without an id are left out, and rows that share one count once.
     """
     model = Path(model_file).read_bytes()
     vocabulary = UnigramVocabulary.of(piece_log_probabilities(SentencePieceProcessor(model_proto=model)))
