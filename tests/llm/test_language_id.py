@@ -31,7 +31,8 @@ def test_held_out_texts_get_their_language(spark, model):
 
 
 def test_texts_without_letters_are_undetermined_and_unknown_scripts_rejected(spark, model):
-    texts = {1: "12 + 34 = ?!", 2: None, 3: "", 4: "этот текст написан другими буквами", 5: "这是另一种文字"}
+    texts = {1: "12 + 34 = ?!", 2: None, 3: ""}
+    texts |= {4: "этот текст написан другими буквами", 5: "这是另一种文字"}
     found = by_id(identify_languages(corpus_of(spark, texts), model), "lang_pred", "score", "rejected")
     assert [found[number] for number in (1, 2, 3)] == [("und", 0.0, True)] * 3
     assert all(found[number][0] in LANGUAGES and found[number][2] for number in (4, 5))
