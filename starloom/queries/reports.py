@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.marts.aggregates import MONTHLY
 from starloom.marts.order_lines import ORDER_LINES
 from starloom.plans.dashboard import refresh_dashboard
 from starloom.plans.on_demand import OnDemand
 from starloom.plans.run_log import MARTS
 from starloom.reports import datasets
 from starloom.reports.filters import Filters, filtered_totals
+from starloom.session import materialize
 
 # The selection that the dashboard opens with.
 DEFAULT_FILTERS: Filters = {
@@ -22,7 +24,8 @@ DEFAULT_FILTERS: Filters = {
 
 def report_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI tiles: totals, distinct customers, average order value and discount rate."""
-    return datasets.kpi_summary(OnDemand(spark, data_dir).store(ORDER_LINES))
+    lines = materialize(OnDemand(spark, data_dir, MONTHLY.keys)[ORDER_LINES])
+    return datasets.kpi_summary({ORDER_LINES: lines, MONTHLY.name: MONTHLY.build(lines)})
 
 
 def report_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
