@@ -17,7 +17,7 @@ from starloom.functions.dates import date_key
 from starloom.functions.sql import literal
 from starloom.gold.dimensions import CURRENCY, CUSTOMER, ORDER_CURRENCY_RATE, PRODUCT, TERRITORY, VERSIONED_DIMENSIONS
 from starloom.gold.promotion import PROMOTION
-from starloom.gold.versioned import Progress, VersionedDimension
+from starloom.gold.versioned import VersionedDimension
 from starloom.operators.expectations import RuleMonitor, keep_failing, keep_passing
 from starloom.operators.frames import Tables, stack
 from starloom.operators.joins import as_of, lookup, restricted_to
@@ -28,7 +28,7 @@ from starloom.silver.cleaning import RULE_COUNTS
 from starloom.silver.tables import ORDER_DETAIL, ORDER_HEADER, ORDER_RANGE, SPECIAL_OFFER
 from starloom.sources.catalog import LINEAGE, ORIGIN, STAMP_PROCESSING
 from starloom.sources.merge import gathered, stored_rows_of, sync
-from starloom.sources.table import Table
+from starloom.sources.table import Progress, Table
 from starloom.sources.warehouse import Warehouse
 
 FACT = "fact_internet_sales"
@@ -158,7 +158,7 @@ def rejected_lines(tables: Tables) -> DataFrame:
 def load_fact(
     tables: Tables,
     target: Table,
-    progress: Progress = None,
+    progress: Progress | None = None,
     changed_since: datetime | None = None,
     is_late: bool = False,
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starloom.functions.keys import surrogate_key
-from starloom.gold.versioned import Progress, staging_rules
+from starloom.gold.versioned import staging_rules
 from starloom.operators.expectations import RuleMonitor
 from starloom.operators.frames import Tables
 from starloom.operators.latest import newest
@@ -15,7 +15,7 @@ from starloom.silver.cleaning import RULE_COUNTS
 from starloom.silver.tables import SPECIAL_OFFER
 from starloom.sources.catalog import LINEAGE
 from starloom.sources.merge import sync
-from starloom.sources.table import Table
+from starloom.sources.table import Progress, Table
 
 PROMOTION = "dim_promotion"
 
@@ -29,7 +29,7 @@ def promotion_snapshot(tables: Tables) -> DataFrame:
     )
 
 
-def load_promotions(tables: Tables, target: Table, progress: Progress = None) -> None:
+def load_promotions(tables: Tables, target: Table, progress: Progress | None = None) -> None:
     """Overwrite the stored promotions in place with their newest values, and record the snapshot's verdicts."""
     monitor = RuleMonitor(promotion_snapshot(tables), staging_rules(PROMOTION, "special_offer_id", "promotion_key"))
     sync(

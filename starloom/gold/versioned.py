@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -26,14 +25,12 @@ from starloom.operators.snapshots import Part, current_state, states_over_time
 from starloom.operators.uniqueness import require_unique
 from starloom.silver.cleaning import RULE_COUNTS
 from starloom.sources.catalog import LINEAGE, ORIGIN, STAMP_PROCESSING
-from starloom.sources.table import Partitions, Table
+from starloom.sources.table import Partitions, Progress, Table
 
 # A placeholder has this change time, and this word in place of it in its surrogate key.
 PLACEHOLDER_MODIFIED_AT = datetime(1900, 1, 1, tzinfo=timezone.utc)
 PLACEHOLDER_KEY_PART = "inferred"
 
-Progress = Mapping[str, Any] | None
-
 
 def staging_rules(dimension: str, id_column: str, key_column: str) -> Rules:
     """What a snapshot's row needs to enter its dimension: both keys and a change time."""
@@ -82,7 +79,7 @@ class VersionedDimension:
         """One row per version, as if a snapshot had been merged after every extract from ``since`` on."""
         return to_versions(self.snapshots(tables, since), [self.business_key], self.untracked)
 
-    def merge_snapshot(self, tables: Tables, target: Table, taken_at: datetime, notes: Progress = None) -> None:
+    def merge_snapshot(self, tables: Tables, target: Table, taken_at: datetime, notes: Progress | None = None) -> None:
         """Merge one snapshot of all delivered rows into the stored history. Doing so again changes nothing."""
         states = holding_from(self.snapshot(tables), taken_at)
         if target.exists():
@@ -91,7 +88,7 @@ class VersionedDimension:
             self._store(states, target, notes)
 
     def merge_snapshots(
-        self, tables: Tables, target: Table, since: datetime | None = None, notes: Progress = None
+        self, tables: Tables, target: Table, since: datetime | None = None, notes: Progress | None = None
     ) -> None:
         """Merge the snapshot of each extract from ``since`` on into the stored history, all in one pass."""
         if since and target.exists():
@@ -99,13 +96,13 @@ class VersionedDimension:
         else:
             self._store(self.history(tables, since), target, notes)
 
-    def _merge(self, states: DataFrame, since: datetime, target: Table, notes: Progress) -> None:
+    def _merge(self, states: DataFrame, since: datetime, target: Table, notes: Progress | None) -> None:
         """Versions that ended before ``since`` are neither read nor written."""
         reached = target.partitions_where(ends_from(since))
         merged = merge_states(target.read(reached), states, since, [self.business_key], self.untracked)
         self._store(merged, target, notes, reached)
 
-    def _store(self, versions: DataFrame, target: Table, notes: Progress, replaced: Partitions = None) -> None:
+    def _store(self, versions: DataFrame, target: Table, notes: Progress | None, replaced: Partitions = None) -> None:
         """The open versions are the rows of the newest snapshot, so its verdicts are counted as they are written."""
         rules = staging_rules(self.name, self.business_key, self.surrogate_key)
         monitor = RuleMonitor(versions, rules, counted=IS_CURRENT)

@@ -41,15 +41,15 @@ def combine_totals(*totals: DataFrame) -> DataFrame:
     return rows.selectExpr(*(f"max({name}) AS {name}" for name in map(quoted, rows.columns)))
 
 
-def align(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the columns of ``schema``, cast to its types and null where ``rows`` lacks them."""
+def align(rows: DataFrame, schema: StructType, *extra: str) -> DataFrame:
+    """The columns of ``schema``, cast to its types and null where ``rows`` lacks them, and then any ``extra``."""
     present = set(rows.columns)
     columns = (
         f"CAST({quoted(field.name) if field.name in present else 'NULL'} AS {field.dataType.simpleString()})"
         f" AS {quoted(field.name)}"
         for field in schema
     )
-    return rows.selectExpr(*columns)
+    return rows.selectExpr(*columns, *extra)
 
 
 def opaque(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from contextlib import nullcontext
 from datetime import datetime, timezone
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +32,7 @@ from starloom.plans.run_log import log_run, next_run_no
 from starloom.silver.cleaning import EXTRACT_SPAN, SilverTable
 from starloom.silver.tables import ORDER_HEADER, SILVER_TABLES, SPECIAL_OFFER
 from starloom.sources.catalog import bronze_name
-from starloom.sources.table import Table
+from starloom.sources.table import Progress, Table
 from starloom.sources.warehouse import INPUTS, Warehouse, new_generation
 from starloom.streaming.ingestion import ingest, verify_counts
 
@@ -42,8 +41,6 @@ LOADED_THROUGH = "loaded_through"
 HISTORY_STARTS = "history_starts"
 BEGINNING_OF_TIME = datetime.min.replace(tzinfo=timezone.utc)
 
-Progress = Mapping[str, Any]
-
 logger = logging.getLogger(__name__)
 
 

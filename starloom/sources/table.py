@@ -26,8 +26,9 @@ from starloom.operators.frames import align, stack
 from starloom.sources.files import Ledger, Location
 
 Check = Callable[[DataFrame], None]
+Progress = Mapping[str, Any]
 # Notes may be a function, called after the write, for figures that are observed while writing.
-Notes = Mapping[str, Any] | Callable[[], Mapping[str, Any]]
+Notes = Progress | Callable[[], Progress]
 # Folders by the schema they were written in. Only a table whose source has gained columns has more than one.
 Folders = dict[str, list[str]]
 # Values of a table's partition expression as text. None stands for the whole table.
