@@ -8,7 +8,10 @@ the count of its pre-token. Documents add these up where they lie, so no text is
 
 from __future__ import annotations
 
+import math
+from collections import deque
 from dataclasses import dataclass
+from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
 
@@ -28,6 +31,8 @@ UTF8_STEPS = (0x80, 0x800, 0x10000)
 # A character outside the vocabulary scores so much less than the worst piece, as in SentencePiece.
 UNKNOWN_PENALTY = 10.0
 ROOT = 0
+# A level of the trie has a fixed cost, which a rare pre-token longer than this would bear alone.
+MAX_TRIE_DEPTH = 256
 
 
 class Scores(NamedTuple):
@@ -45,12 +50,13 @@ class Scores(NamedTuple):
 
 @dataclass(frozen=True)
 class UnigramVocabulary:
-    """The pieces as an automaton whose states are their prefixes.
+    """The pieces with their log probabilities, and the same as an automaton whose states are their prefixes.
 
     Edge ``i`` has the key ``state * N_CODE_POINTS + character`` and leads to state ``i + 1``. A state
     that is no piece scores minus infinity. ``joinable`` marks the pairs of bytes that some piece has.
     """
 
+    pieces: dict[str, float]
     edges: np.ndarray
     piece_scores: np.ndarray
     unknown_score: float
@@ -67,7 +73,7 @@ class UnigramVocabulary:
         for encoded in (list(piece.encode()) for piece in pieces):
             joinable[encoded[:-1], encoded[1:]] = True
         scores = [pieces.get(prefix, -np.inf) for prefix in states]
-        return cls(np.array(edges), np.array(scores), min(pieces.values()) - UNKNOWN_PENALTY, joinable.ravel())
+        return cls(pieces, np.array(edges), np.array(scores), min(pieces.values()) - UNKNOWN_PENALTY, joinable.ravel())
 
     def pretokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The parts of all texts that can be segmented each on its own, and the offsets of the texts among them."""
@@ -85,10 +91,11 @@ class UnigramVocabulary:
         nodes, level_start = Scores.zeros(len(characters) + 1), 1
         # In sorted order the strings below one node lie side by side.
         active = pc.sort_indices(pretokens).to_numpy().astype(np.int64)
+        active = active[lengths[active] <= MAX_TRIE_DEPTH]
         parents = np.zeros(len(active), np.int64)
         # The pieces under way at each node of a level: their states, and the nodes at which they began.
         states, origins, match_offsets = np.array([ROOT]), np.array([ROOT]), np.array([0, 1])
-        for depth in range(lengths.max(initial=0)):
+        for depth in range(lengths[active].max(initial=0)):
             goes_on = lengths[active] > depth
             active, parents = active[goes_on], parents[goes_on]
             letters = characters[offsets[active] + depth]
@@ -109,7 +116,11 @@ class UnigramVocabulary:
             match_offsets = np.append(0, ends + np.arange(1, len(ends) + 1))
             parents, level_start = owners(np.diff(runs)), level_start + len(level)
             terminals[active] = level[parents]
-        return Scores(*(values[terminals] for values in nodes))
+
+        n_tokens, best, marginal = (values[terminals] for values in nodes)
+        for long in np.flatnonzero(lengths > MAX_TRIE_DEPTH):
+            n_tokens[long], best[long], marginal[long] = self._walk(pretokens[long].as_py())
+        return Scores(n_tokens, best, marginal)
 
     def _relax(
         self, nodes: Scores, states: np.ndarray, origins: np.ndarray, bounds: np.ndarray, letters: np.ndarray
@@ -127,6 +138,22 @@ class UnigramVocabulary:
         marginal = np.logaddexp.reduceat(nodes.log_marginal[origins] + scores, bounds[:-1])
         return Scores(nodes.n_tokens[origins[longest]] + sizes[longest], best, marginal)
 
+    def _walk(self, pretoken: str) -> tuple[int, float, float]:
+        """The same recurrence along one branch that nothing shares, holding only its last few nodes."""
+        recent = deque([(0, 0.0, 0.0)], maxlen=max(map(len, self.pieces)))
+        for end, letter in enumerate(pretoken, 1):
+            paths = []
+            for length, (n_tokens, best, marginal) in zip(range(len(recent), 0, -1), recent, strict=True):
+                if (score := self.pieces.get(pretoken[end - length : end])) is not None:
+                    paths.append((n_tokens + 1, best + score, marginal + score))
+            if letter not in self.pieces:
+                (n_tokens, best, marginal), score = recent[-1], self.unknown_score
+                paths.append((n_tokens + len(letter.encode()), best + score, marginal + score))
+            peak = max(path[2] for path in paths)
+            marginal = peak + math.log(sum(math.exp(path[2] - peak) for path in paths))
+            recent.append((*max(paths, key=itemgetter(1))[:2], marginal))
+        return recent[-1]
+
 
 def piece_log_probabilities(tokenizer: SentencePieceProcessor) -> dict[str, float]:
     """The ordinary pieces of a model with their scores.
@@ -150,8 +177,8 @@ def count_tokens(documents: DataFrame, model_file: str | Path) -> DataFrame:
     all segmentations. A character outside the vocabulary takes one token per UTF-8 byte. With a BPE
     model the counts are close to, but not the same as, those of its own merges.
 
-    A null or empty text has no tokens. A pre-token of any length is counted exactly, at the cost of one
-    level of the trie per character. Rows without an id are left out, and rows that share one count once.
+    A null or empty text has no tokens, and words of any length are counted exactly. Rows without an
+    id are left out, and rows that share one count once.
     """
     model = Path(model_file).read_bytes()
     vocabulary = UnigramVocabulary.of(piece_log_probabilities(SentencePieceProcessor(model_proto=model)))

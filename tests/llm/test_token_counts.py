@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from starloom.llm import token_counts
 from starloom.llm.arrays import run_sums
 from starloom.llm.queries import TOKENIZER_FILE
 from starloom.llm.token_counts import UnigramVocabulary, count_tokens, piece_log_probabilities
@@ -38,7 +39,9 @@ def unigram_model(pieces):
     return b"".join(field(1, entry) for entry in listed) + byte_fallback + keep_spaces
 
 
-def test_forward_scores_equal_those_of_all_segmentations():
+@pytest.mark.parametrize("trie_depth", [2, 100])
+def test_forward_scores_equal_those_of_all_segmentations(monkeypatch, trie_depth):
+    monkeypatch.setattr(token_counts, "MAX_TRIE_DEPTH", trie_depth)
     chance = random.Random(1)
     pieces = {piece: -chance.uniform(1, 9) for piece in ["a", "b", "ab", "ba", "abab", "bbb", "éa", "aé😀"]}
     vocabulary = UnigramVocabulary.of(pieces)
