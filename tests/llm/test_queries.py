@@ -30,7 +30,7 @@ def run(spark, sample_archive, database):
         expected = database.sql(statement or "SELECT doc_id FROM documents").to_arrow_table()
         assert_same_rows(result.select(expected.column_names), expected)
         database.register("result", result)
-        return lambda question: database.sql(question).fetchone()
+        return lambda question: database.sql(question).fetchall()[0]
 
     return run_query
 
