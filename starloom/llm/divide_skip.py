@@ -13,8 +13,8 @@ import numpy as np
 
 from starloom.llm.arrays import places_in
 
-# The paper's coefficient for the cost of probing against that of merging.
-PROBE_COST = 0.0085
+# The paper's coefficient for the cost of probing against that of merging; low, as probes are vectorised.
+PROBE_COST = 0.002
 
 
 class InvertedIndex:

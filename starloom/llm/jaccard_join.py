@@ -5,8 +5,8 @@
 2. Twins, documents of one size that are in the same lists, are alike to every other document, so
    one stands for all. That covers exact copies and pages filled into one template.
 3. Two linked documents share a list among the shortest of each. A document therefore goes to the
-   cells of its shortest lists, a list's cell being its smallest document. Large cells are cut into
-   blocks, and each task takes one or two of them.
+   cells of its shortest lists, a list's cell being its smallest id, unless what remains from there
+   on is too little for every partner. Large cells are cut into blocks, and a task takes one or two.
 4. DivideSkip finds the documents that reach the required overlap. A link counts in one cell only,
    and leaves its task as a count and an edge of a spanning forest, never as a pair.
 """
@@ -39,7 +39,7 @@ from starloom.llm.components import smallest_reachable
 from starloom.llm.corpus import Columns, identified, map_chunks, map_groups
 from starloom.llm.divide_skip import InvertedIndex
 from starloom.llm.words import Words
-from starloom.operators.frames import opaque
+from starloom.operators.joins import lookup
 from starloom.session import materialize
 
 POSTINGS_PER_BUCKET = 1_000_000
@@ -154,22 +154,20 @@ def _describe_lists(parcels: pa.Table, frequent: FrequentNgrams) -> Columns:
 
 
 def _block_pairs(twins: DataFrame, limit: Fraction) -> DataFrame:
-    """Every node once for each cell of its shortest lists and each pair of blocks ``low <= high`` that has it."""
+    """Every node once for each cell where it may link and each pair of blocks ``low <= high`` that has it."""
 
-    def take_list(state: Column, entry: Column) -> Column:
-        can_link_from_here = _reaches(state["rest"], F.col("n_shingles"), limit).cast("int")
-        return F.struct((state["rest"] - entry["weight"]).alias("rest"), (state["n"] + can_link_from_here).alias("n"))
+    def with_cell_figures(rows: DataFrame, **figures: Column) -> DataFrame:
+        per_cell = rows.groupBy("cell").agg(*(figure.alias(name) for name, figure in figures.items()))
+        return lookup(rows, per_cell, ["cell"], "inner")
 
-    start = F.struct(F.col("n_shared").alias("rest"), F.lit(0).alias("n"))
-    nodes = twins.withColumn("n_shortest", F.aggregate("lists", start, take_list)["n"])
-    cells = F.array_distinct(F.slice("lists.cell", 1, F.col("n_shortest")))
-    visits = nodes.select("node", F.size("lists").alias("n_lists"), cells.alias("cells"))
-    visits = visits.select("node", "n_lists", F.explode("cells").alias("cell"))
+    visits = with_cell_figures(materialize(_visits(twins, limit)), smallest=F.min("n_shingles"))
+    least_union = F.col("n_shingles") + F.col("smallest") - F.col("most_overlap")
+    hopeful = visits.where(_reaches(F.col("most_overlap"), least_union, limit))
     load = F.greatest(F.count("*") / DOCUMENTS_PER_BLOCK, F.sum("n_lists") / LISTS_PER_BLOCK)
-    sizes = visits.groupBy("cell").agg(F.count("*").alias("n_nodes"), F.ceil(load).alias("n_blocks"))
     return (
-        visits.join(opaque(sizes.where("n_nodes > 1"), ["cell"]), "cell")
-        .join(nodes, "node")
+        with_cell_figures(hopeful, n_nodes=F.count("*"), n_blocks=F.ceil(load))
+        .where("n_nodes > 1")
+        .join(twins.select("node", "n_twins", "lists"), "node")
         .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -177,6 +175,33 @@ def _block_pairs(twins: DataFrame, limit: Fraction) -> DataFrame:
     )
 
 
+def _visits(twins: DataFrame, limit: Fraction) -> DataFrame:
+    """The cells of each node's ``n_shortest`` lists, with the ``most_overlap`` of a link that counts there.
+
+    A link counts in the cell of the first list that its nodes share, so their overlap lies in that list and later ones.
+    """
+
+    def visit(chunk: pa.RecordBatch) -> Columns:
+        n_lists, sizes = list_sizes(chunk["lists"]), chunk["n_shingles"].to_numpy()
+        rows, running_weight = owners(n_lists), offsets_of(list_values(chunk["lists"], "weight"))
+        rest = running_weight[np.cumsum(n_lists)][rows] - running_weight[:-1]
+        is_short = _reaches(rest, sizes[rows], limit)
+        rows, rest, cells = rows[is_short], rest[is_short], list_values(chunk["lists"], "cell")[is_short]
+        order = np.lexsort((cells, rows))
+        firsts = order[run_offsets(rows[order], cells[order])[:-1]]
+        return {
+            "node": chunk["node"].take(rows[firsts]),
+            "n_shingles": sizes[rows[firsts]],
+            "n_lists": n_lists[rows[firsts]],
+            "n_shortest": np.bincount(rows)[rows[firsts]],
+            "cell": cells[firsts],
+            "most_overlap": rest[firsts],
+        }
+
+    schema = "node long, n_shingles long, n_lists long, n_shortest long, cell long, most_overlap long"
+    return map_chunks(twins.select("node", "n_shingles", "lists"), visit, schema, "lists")
+
+
 def _search_blocks(group: pa.Table, limit: Fraction) -> Columns:
     """Let each node search the smaller nodes of the other block, or of its own if there is just one."""
     group = group.sort_by([("n_shingles", "ascending"), ("node", "ascending")])
