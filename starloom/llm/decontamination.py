@@ -4,6 +4,9 @@ A seed is a short n-gram of an item. Rare seeds join passages of documents to it
 Smith-Waterman alignment of their words decides. How common a seed is goes by the number of
 different surroundings that it has in the corpus, not by its occurrences: a stock phrase has many,
 while a leaked item has one however often it was copied.
+
+The larger the corpus, the fewer short seeds are rare. So a run of words that is long enough to
+prove a copy by itself is a seed too, whatever its frequency.
 """
 
 from __future__ import annotations
@@ -37,25 +40,33 @@ MAX_FILTER_BITS = 1 << 28
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, seed_words: int = 3, min_similarity: float = 0.5, min_run: int = 13
+    documents: DataFrame,
+    benchmark: DataFrame,
+    seed_words: int = 3,
+    min_similarity: float = 0.5,
+    min_run: int = 13,
+    min_words: int = 8,
 ) -> DataFrame:
     """Say for every document whether it holds a copy of a ``benchmark`` item (``item_id``, ``text``).
 
     Words are compared without case and punctuation. An alignment gains 2 for a matching word and
     loses 1 for a changed, added or missing one. It shows a copy if it reaches ``min_similarity`` of
-    the item's score against itself, or the score of ``min_run`` matching words. The result has
-    ``doc_id``, ``contaminated`` and ``n_items`` copied, and for the closest copy ``item_id`` (of equals,
-    the smallest), ``similarity``, ``score``, and its ``start`` and ``stop`` as word numbers from 0.
+    the item's score against itself, or the score of ``min_run`` matching words. Below the score of
+    ``min_words`` matching words only the whole item counts, since half a short item is a stock phrase.
+    No document that has ``min_run`` consecutive words of an item is missed.
+
+    The result has ``doc_id``, ``contaminated`` and ``n_items`` found, and for the closest copy ``item_id`` (of
+    equals, the smallest), ``similarity``, ``score``, and its ``start`` and ``stop`` as word numbers from 0.
 
     Texts are read whole. A document that is null or shorter than a seed is clean, and such an item
     matches nothing. Items with the same words are one item, with the smallest of their ids or a null
     one. Documents without an id are left out, and those that share one count once.
     """
-    if seed_words < 1:
-        raise ValueError("A seed needs at least one word")
+    if not 1 <= seed_words <= min_run:
+        raise ValueError("A seed needs at least one word, and no more than a run")
     texts = identified(documents, "text")
-    items = materialize(_read_items(benchmark, seed_words))
-    passages = _seeded_passages(texts, items, seed_words).join(items, "item")
+    items = materialize(_read_items(benchmark, seed_words, min_run))
+    passages = _seeded_passages(texts, items, seed_words, min_run).join(items, "item")
     by_document = passages.groupBy("doc_id").agg(
         F.collect_list(F.struct("item", "item_id", "words", "first", "last")).alias("passages")
     )
@@ -64,8 +75,9 @@ def find_contamination(
 
     details = ("item_id", "similarity", "score", "start", "stop")
     closeness = F.struct(-F.col("similarity"), "item_id", "item", "start", "stop")
+    required = F.when(F.col("score") >= min_words * MATCH_SCORE, min_similarity).otherwise(1.0)
     copies = (
-        aligned.where((F.col("similarity") >= min_similarity) | (F.col("score") >= min_run * MATCH_SCORE))
+        aligned.where((F.col("similarity") >= required) | (F.col("score") >= min_run * MATCH_SCORE))
         .groupBy("doc_id")
         .agg(F.size(F.collect_set("item")).alias("n_items"), F.min_by(F.struct(*details), closeness).alias("closest"))
     )
@@ -80,47 +92,73 @@ def _plain_words(texts: pa.Array) -> Words:
     return Words.split(pc.replace_substring_regex(pc.utf8_lower(texts), OTHER_SEPARATORS, " "), SEPARATORS)
 
 
-def _read_items(benchmark: DataFrame, seed_words: int) -> DataFrame:
-    """The distinct items as hashed ``words`` and ``seeds``, each under a key ``item``."""
+def _runs(seeds: np.ndarray, firsts: np.ndarray, rows: np.ndarray, n_more: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the seeds that ``n_more`` others follow word by word in their text, and a hash of each such run."""
+    places = np.arange(len(seeds) - n_more)
+    places = places[(firsts[places + n_more] == firsts[places] + n_more) & (rows[places + n_more] == rows[places])]
+    hashes = np.ones(len(places), np.int64)
+    for step in range(n_more + 1):
+        hashes = scramble(hashes + seeds[places + step])
+    return places, hashes
+
+
+def _read_items(benchmark: DataFrame, seed_words: int, run_words: int) -> DataFrame:
+    """The distinct items as hashed ``words``, ``seeds`` and ``runs``, each under a key ``item``."""
 
     def read(chunk: pa.RecordBatch) -> Columns:
         words = _plain_words(chunk["text"])
         firsts, rows = words.windows(seed_words)
+        seeds = words.ngram_hashes(firsts, seed_words)
+        places, runs = _runs(seeds, firsts, rows, run_words - seed_words)
         return {
             "item_id": chunk["item_id"],
             "words": as_lists(words.hashes(), words.offsets),
-            "seeds": as_lists(words.ngram_hashes(firsts, seed_words), np.searchsorted(rows, range(len(chunk) + 1))),
+            "seeds": as_lists(seeds, np.searchsorted(rows, range(len(chunk) + 1))),
+            "runs": as_lists(runs, np.searchsorted(rows[places], range(len(chunk) + 1))),
         }
 
     texts = benchmark.selectExpr("CAST(item_id AS long)", "CAST(text AS string)")
-    items = map_chunks(texts, read, "item_id long, words array<long>, seeds array<long>")
-    return items.groupBy("words", "seeds").agg(F.min("item_id").alias("item_id"), F.xxhash64("words").alias("item"))
+    items = map_chunks(texts, read, "item_id long, words array<long>, seeds array<long>, runs array<long>")
+    distinct = items.groupBy("words", "seeds", "runs").agg(F.min("item_id").alias("item_id"))
+    return distinct.withColumn("item", F.xxhash64("words"))
 
 
-def _seeded_passages(texts: DataFrame, items: DataFrame, seed_words: int) -> DataFrame:
+def _seeded_passages(texts: DataFrame, items: DataFrame, seed_words: int, run_words: int) -> DataFrame:
     """Where an item may lie in a document: the ``first`` and ``last`` word at which its nearby seeds let it start."""
     seeds = items.select("item", F.size("words").alias("n_words"), F.posexplode("seeds").alias("offset", "seed"))
-    find = partial(_find_seeds, seed_words=seed_words, bitmap=_bitmap(seeds))
+    runs = _distinct_runs(items)
+    find = partial(_find_seeds, seed_words=seed_words, run_words=run_words, bitmap=_bitmap(items))
     hits = materialize(map_chunks(texts, find, "doc_id long, position int, seed long, surroundings int"))
+    item_start = F.col("position") - F.col("offset")
+    return (
+        hits.join(materialize(_rare_seeds(seeds, hits).unionByName(runs)), "seed")
+        .groupBy("doc_id", "item", F.floor(item_start / F.col("n_words")))
+        .agg(F.min(item_start).alias("first"), F.max(item_start).alias("last"))
+    )
+
+
+def _distinct_runs(items: DataFrame) -> DataFrame:
+    """Every run with the first item that has it. That proves the copy, though a thousand items share a preamble."""
+    runs = items.selectExpr("item_id", "item", "size(words) AS n_words", "posexplode(runs) AS (offset, seed)")
+    first = F.min_by(F.struct("item", "n_words", "offset"), F.struct("item_id", "item", "offset"))
+    return runs.groupBy("seed").agg(first.alias("first")).select("seed", "first.*")
+
+
+def _rare_seeds(seeds: DataFrame, hits: DataFrame) -> DataFrame:
     surroundings = hits.groupBy("seed").agg(F.approx_count_distinct("surroundings", 0.1).alias("n_surroundings"))
     sharing = seeds.groupBy("seed").agg(F.count("*").alias("n_uses"))
     spreads = sharing.join(surroundings, "seed").selectExpr("seed", "n_uses * n_surroundings AS spread")
-    rare = (
+    return (
         seeds.join(materialize(spreads), "seed")
         .withColumn("rarity", F.row_number().over(Window.partitionBy("item").orderBy("spread", "seed", "offset")))
         .where((F.col("spread") <= MAX_SEED_SPREAD) | (F.col("rarity") <= MIN_SEEDS_PER_ITEM))
         .drop("spread", "rarity")
     )
-    item_start = F.col("position") - F.col("offset")
-    return (
-        hits.join(materialize(rare), "seed")
-        .groupBy("doc_id", "item", F.floor(item_start / F.col("n_words")))
-        .agg(F.min(item_start).alias("first"), F.max(item_start).alias("last"))
-    )
 
 
-def _bitmap(seeds: DataFrame) -> np.ndarray:
-    """64-bit blocks with a bit set for the low bits of every seed."""
+def _bitmap(items: DataFrame) -> np.ndarray:
+    """64-bit blocks with a bit set for the low bits of every seed and run."""
+    seeds = items.select(F.explode(F.concat("seeds", "runs")).alias("seed"))
     n_bits = min(1 << max(FILTER_BITS_PER_SEED * seeds.count(), 32).bit_length(), MAX_FILTER_BITS)
     filled = (
         seeds.selectExpr(f"shiftright(seed & {n_bits - 1}, 6) AS block", "shiftleft(1L, int(seed & 63)) AS bits")
@@ -133,11 +171,19 @@ def _bitmap(seeds: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _find_seeds(chunk: pa.RecordBatch, seed_words: int, bitmap: np.ndarray) -> Columns:
+def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The places of the hashes whose bit is set."""
+    return np.flatnonzero(bitmap[(hashes >> 6) & (len(bitmap) - 1)] >> (hashes & 63) & 1)
+
+
+def _find_seeds(chunk: pa.RecordBatch, seed_words: int, run_words: int, bitmap: np.ndarray) -> Columns:
     words = _plain_words(chunk["text"])
     firsts, rows = words.windows(seed_words)
     hashes = words.ngram_hashes(firsts, seed_words)
-    hits = np.flatnonzero(bitmap[(hashes >> 6) & (len(bitmap) - 1)] >> (hashes & 63) & 1)
+    hits = _marked(bitmap, hashes)
+    places, runs = _runs(hashes[hits], firsts[hits], rows[hits], run_words - seed_words)
+    known = _marked(bitmap, runs)
+    seeds, hits = np.append(hashes[hits], runs[known]), np.append(hits, hits[places[known]])
     rows = rows[hits]
     positions = firsts[hits] - words.offsets[rows]
     before = np.where(positions > 0, hashes[hits - 1], 0)
@@ -145,7 +191,7 @@ def _find_seeds(chunk: pa.RecordBatch, seed_words: int, bitmap: np.ndarray) -> C
     return {
         "doc_id": chunk["doc_id"].take(rows),
         "position": positions,
-        "seed": hashes[hits],
+        "seed": seeds,
         "surroundings": (scramble(before) + after).astype(np.int32),
     }
 

@@ -70,6 +70,25 @@ def test_verbatim_edited_and_partial_copies_are_found_and_clean_texts_left_alone
     }
 
 
+def test_a_verbatim_run_is_found_even_if_it_consists_of_stock_phrases(spark):
+    item = words(ITEMS[1])
+
+    def quoted(start, seed):
+        return f"{prose(seed, 2)} {' '.join(item[start : start + 3])} {prose((seed, 'after'), 2)}"
+
+    stock = {10 + use: " ".join(quoted(start, (use, start)) for start in range(11)) for use in range(80)}
+    rarer = {100 + start: quoted(start, start) for start in range(15, 35)}
+    texts = {1: f"{prose(1, 9)} {' '.join(item[:13])}", 2: " ".join(item[:6]), 3: " ".join(item[4:13])} | stock | rarer
+    result = find_contamination(corpus_of(spark, texts), benchmark(spark, ITEMS.items()))
+    assert by_id(result.where("contaminated"), "item_id", "start", "stop") == {1: (1, 9, 22)}
+
+
+def test_a_short_item_must_be_copied_whole(spark):
+    texts = {1: "Tell me: what is the capital of Veloria?", 2: "Onsk is the capital of a small province."}
+    result = find_contamination(corpus_of(spark, texts), benchmark(spark, [(1, "What is the capital of Veloria?")]))
+    assert by_id(result, "contaminated") == {1: True, 2: False}
+
+
 @pytest.mark.parametrize(("texts", "items"), [({}, ITEMS), ({1: ITEMS[1]}, {})])
 def test_without_documents_or_items_nothing_is_contaminated(spark, texts, items):
     result = find_contamination(corpus_of(spark, texts), benchmark(spark, items.items()))
