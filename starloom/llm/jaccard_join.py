@@ -9,6 +9,10 @@
    on is too little for every partner. Large cells are cut into blocks, and a task takes one or two.
 4. DivideSkip finds the documents that reach the required overlap. A link counts in one cell only,
    and leaves its task as a count and an edge of a spanning forest, never as a pair.
+
+To count the links of n different near copies, every block of them must meet every other. Groups
+alone cost less: searches within single blocks connect most of a crowded cell in linear time, and
+the nodes settled in its largest component then meet only the remaining ones, not each other.
 """
 
 from __future__ import annotations
@@ -45,15 +49,20 @@ from starloom.session import materialize
 POSTINGS_PER_BUCKET = 1_000_000
 DOCUMENTS_PER_BLOCK = 400
 LISTS_PER_BLOCK = 200_000
+# A crowded cell is dealt into blocks so many times; each deal connects the blocks of the others.
+SETTLING_DEALS = 2
 
 
-def similarity_classes(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
+def similarity_classes(
+    documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8, count_links: bool = True
+) -> DataFrame:
     """Link the documents whose shingle sets have at least this Jaccard similarity, and group the linked ones.
 
     A set holds the distinct runs of ``shingle_words`` words of the whole text, with A-Z lower-cased
     and known by a 64-bit hash; a shorter text is one shingle. The result has one row per document:
     ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links, its own
-    included) and ``n_links`` (how many other documents it links to, copies included).
+    included) and ``n_links`` (how many other documents it links to, copies included). Without
+    ``count_links`` that column is left out, and the same groups are found with less work.
 
     A similarity exactly at the limit links. A text that is null or has no words has an empty set and
     links to nothing. Rows without an id are left out, and rows that share one count once.
@@ -76,17 +85,17 @@ def similarity_classes(documents: DataFrame, shingle_words: int = 5, similarity:
             F.min("doc_id").alias("node"), F.count("*").alias("n_twins"), F.any_value("lists").alias("lists")
         )
     )
-    search = partial(_search_blocks, limit=limit)
-    blocks = _block_pairs(twins, limit)
-    forest = materialize(map_groups(blocks, ["cell", "low", "high"], search, "node long, root long, n_links long"))
+    members = _cell_members(twins, limit)
+    forest = _search(_block_pairs(members), twins, limit) if count_links else _connect(members, twins, limit)
 
     linked = candidates.select("doc_id", "profile").join(_linked_twins(twins, forest, limit), "profile")
-    return sizes.join(linked, "doc_id", "left").select(
+    classes = sizes.join(linked, "doc_id", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.zeroifnull("n_links").alias("n_links"),
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def _reaches(part: Column | np.ndarray, whole: Column | np.ndarray, limit: Fraction) -> Column | np.ndarray:
@@ -153,28 +162,65 @@ def _describe_lists(parcels: pa.Table, frequent: FrequentNgrams) -> Columns:
     }
 
 
-def _block_pairs(twins: DataFrame, limit: Fraction) -> DataFrame:
-    """Every node once for each cell where it may link and each pair of blocks ``low <= high`` that has it."""
+def _with_cell_figures(rows: DataFrame, **figures: Column) -> DataFrame:
+    per_cell = rows.groupBy("cell").agg(*(figure.alias(name) for name, figure in figures.items()))
+    return lookup(rows, per_cell, ["cell"], "inner")
+
+
+def _n_blocks(chosen: Column) -> Column:
+    """How many blocks the chosen nodes of a cell fill."""
+    n_lists = F.sum(F.when(chosen, F.col("n_lists")))
+    return F.ceil(F.greatest(F.count_if(chosen) / DOCUMENTS_PER_BLOCK, n_lists / LISTS_PER_BLOCK))
 
-    def with_cell_figures(rows: DataFrame, **figures: Column) -> DataFrame:
-        per_cell = rows.groupBy("cell").agg(*(figure.alias(name) for name, figure in figures.items()))
-        return lookup(rows, per_cell, ["cell"], "inner")
 
-    visits = with_cell_figures(materialize(_visits(twins, limit)), smallest=F.min("n_shingles"))
+def _cell_members(twins: DataFrame, limit: Fraction) -> DataFrame:
+    """Every node once for each cell where it may link. It ``is_open`` as long as it must meet all others there."""
+    visits = _with_cell_figures(materialize(_visits(twins, limit)), smallest=F.min("n_shingles"))
     least_union = F.col("n_shingles") + F.col("smallest") - F.col("most_overlap")
     hopeful = visits.where(_reaches(F.col("most_overlap"), least_union, limit))
-    load = F.greatest(F.count("*") / DOCUMENTS_PER_BLOCK, F.sum("n_lists") / LISTS_PER_BLOCK)
+    return hopeful.select("cell", "node", "n_shingles", "n_lists", "n_shortest", F.lit(True).alias("is_open"))
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Every member once for each pair of blocks ``low <= high`` that has it, unless neither block is open."""
+    is_open, n_open, n_settled, lot = F.col("is_open"), F.col("n_open"), F.col("n_settled"), F.xxhash64("node")
+    n_partners = F.when(is_open, n_open + n_settled).otherwise(n_open)
     return (
-        with_cell_figures(hopeful, n_nodes=F.count("*"), n_blocks=F.ceil(load))
-        .where("n_nodes > 1")
-        .join(twins.select("node", "n_twins", "lists"), "node")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        _with_cell_figures(members, n_nodes=F.count("*"), n_open=_n_blocks(is_open), n_settled=_n_blocks(~is_open))
+        .where("n_nodes > 1 AND n_open > 0")
+        .withColumn("block", F.when(is_open, F.pmod(lot, n_open)).otherwise(n_open + F.pmod(lot, n_settled)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("cell", "low", "high", "block", "node", "n_twins", "n_shingles", "n_shortest", "lists")
     )
 
 
+def _connect(members: DataFrame, twins: DataFrame, limit: Fraction) -> DataFrame:
+    """A spanning forest of all links, for which nodes that are known to be connected are not compared."""
+    members = materialize(_with_cell_figures(members, n_blocks=_n_blocks(F.col("is_open"))))
+    crowded = members.where(F.col("n_blocks") > SETTLING_DEALS)
+    if crowded.isEmpty():
+        return _search(_block_pairs(members), twins, limit)
+
+    block = F.col("deal") * F.col("n_blocks") + F.pmod(F.xxhash64("node", "deal"), "n_blocks")
+    dealt = crowded.withColumn("deal", F.explode(F.lit(list(range(SETTLING_DEALS)))))
+    within_blocks = _search(dealt.withColumns(dict.fromkeys(("block", "low", "high"), block)), twins, limit)
+
+    rooted = members.join(smallest_reachable(within_blocks.select("node", "root")), "node", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
+    sizes = rooted.where(F.col("n_blocks") > SETTLING_DEALS).groupBy("cell", "root").count()
+    largest = sizes.groupBy("cell").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
+    members = lookup(rooted, largest, ["cell"]).withColumn("is_open", ~F.col("root").eqNullSafe(F.col("largest")))
+    return within_blocks.unionByName(_search(_block_pairs(members), twins, limit))
+
+
+def _search(blocks: DataFrame, twins: DataFrame, limit: Fraction) -> DataFrame:
+    """For each pair of blocks, its linked nodes with their ``root`` and the ``n_links`` that count there."""
+    columns = ("cell", "low", "high", "block", "node", "n_shingles", "n_shortest")
+    filled = blocks.select(*columns).join(twins.select("node", "n_twins", "lists"), "node")
+    search = partial(_search_blocks, limit=limit)
+    return materialize(map_groups(filled, ["cell", "low", "high"], search, "node long, root long, n_links long"))
+
+
 def _visits(twins: DataFrame, limit: Fraction) -> DataFrame:
     """The cells of each node's ``n_shortest`` lists, with the ``most_overlap`` of a link that counts there.
 
@@ -230,8 +276,8 @@ def _search_blocks(group: pa.Table, limit: Fraction) -> Columns:
             n_links[counted_here] += n_twins[query]
             trees = np.append(roots[found], roots[query])
             roots[np.isin(roots, trees)] = trees.min()
-    useful = (n_links > 0) | (roots != nodes)
-    return {"node": nodes[useful], "root": roots[useful], "n_links": n_links[useful]}
+    linked = np.isin(roots, roots[roots != nodes])
+    return {"node": nodes[linked], "root": roots[linked], "n_links": n_links[linked]}
 
 
 def _linked_twins(twins: DataFrame, forest: DataFrame, limit: Fraction) -> DataFrame:
@@ -241,10 +287,10 @@ def _linked_twins(twins: DataFrame, forest: DataFrame, limit: Fraction) -> DataF
     return (
         twins.join(forest.groupBy("node").agg(F.sum("n_links").alias("outer_links")), "node", "left")
         .join(smallest_reachable(forest.select("node", "root")), "node", "left")
+        .where((inner_links > 0) | F.col("outer_links").isNotNull())
         .select(
             "profile",
             F.coalesce("root", "node").alias("component_id"),
             (inner_links + F.zeroifnull("outer_links")).alias("n_links"),
         )
-        .where("n_links > 0")
     )

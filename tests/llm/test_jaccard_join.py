@@ -40,6 +40,16 @@ def run(spark, texts, size, percent):
     return by_id(classes, "n_shingles", "component_id", "n_links")
 
 
+def groups_only(spark, texts, size, percent):
+    classes = jaccard_join.similarity_classes(corpus_of(spark, texts), size, percent / 100, count_links=False)
+    assert "n_links" not in classes.columns
+    return by_id(classes, "n_shingles", "component_id")
+
+
+def without_links(classes):
+    return {doc_id: figures[:2] for doc_id, figures in classes.items()}
+
+
 def test_large_groups_chains_and_odd_texts_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "DOCUMENTS_PER_BLOCK", 25)
     chance, base, long = random.Random(1), prose("base", 150), prose("long", VERY_LONG)
@@ -52,18 +62,38 @@ def test_large_groups_chains_and_odd_texts_match_brute_force(spark, monkeypatch)
     texts |= {600: long, 601: edited(long, range(0, VERY_LONG, 100)), 602: prose("tie", 23), 603: prose("tie", 20)}
     found = run(spark, texts, 4, 85)
     assert found == brute_force(texts, 4, 85)
+    assert groups_only(spark, texts, 4, 85) == without_links(found)
     assert (found[603], found[420][1], found[304][1:], found[314][1:]) == ((17, 602, 1), 409, (300, 4), (314, 0))
 
 
-def test_dense_overlaps_at_a_low_limit_match_brute_force(spark):
+def test_dense_overlaps_at_a_low_limit_match_brute_force(spark, monkeypatch):
     chance = random.Random(2)
     texts = {number: " ".join(chance.choices("abcdefgh", k=chance.randrange(9))) for number in range(200)}
     assert run(spark, texts, 2, 40) == brute_force(texts, 2, 40)
+    monkeypatch.setattr(jaccard_join, "DOCUMENTS_PER_BLOCK", 3)
+    assert groups_only(spark, texts, 2, 40) == without_links(brute_force(texts, 2, 40))
+
+
+def test_a_crowd_of_near_copies_is_grouped_in_linear_work(spark, monkeypatch):
+    search, n_searched = jaccard_join._search, []
+
+    def counting_search(blocks, *rest):
+        n_searched.append(blocks.count())
+        return search(blocks, *rest)
+
+    monkeypatch.setattr(jaccard_join, "DOCUMENTS_PER_BLOCK", 20)
+    monkeypatch.setattr(jaccard_join, "_search", counting_search)
+    chance, base = random.Random(5), prose("base", 300)
+    texts = {number: edited(base, chance.sample(range(300), 2), number) for number in range(400)}
+    assert {root for _, root in groups_only(spark, texts, 5, 80).values()} == {0}
+    within_blocks, across_blocks = n_searched
+    assert within_blocks <= 3 * jaccard_join.SETTLING_DEALS * len(texts) and across_blocks == 0
 
 
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: "alone"}])
 def test_a_corpus_without_links_has_only_groups_of_one(spark, texts):
     assert run(spark, texts, 5, 80) == brute_force(texts, 5, 80)
+    assert groups_only(spark, texts, 5, 80) == without_links(brute_force(texts, 5, 80))
 
 
 def test_divide_skip_finds_what_counting_finds():
