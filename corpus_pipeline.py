@@ -36,7 +36,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by 80% of their 5-word shingles. Texts without words all stay."""
     docs = _admit(spark, docs)
-    return _without(docs, similarity_classes(docs).where("doc_id != component_id"))
+    return _without(docs, similarity_classes(docs, count_links=False).where("doc_id != component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
