@@ -1,73 +1,106 @@
 """T-occurrence search over inverted lists with DivideSkip (Li, Lu and Lu, 2008).
 
-A list may stand for several equal ones; its weight says for how many.
+A list may stand for several equal ones; its weight says for how many. Lists are held as runs of
+consecutive records, so one that nearly all records are in costs as little as one that few are in.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from bisect import bisect_left
+from bisect import bisect_right
 
 import numpy as np
 
-from starloom.llm.arrays import places_in
+from starloom.llm.arrays import ranges, run_offsets
 
 # The paper's coefficient for the cost of probing against that of merging; low, as probes are vectorised.
 PROBE_COST = 0.002
 
 
 class InvertedIndex:
-    """For every token, the ascending numbers of the records that have it. Both are numbered from 0."""
+    """For every token, the ascending numbers of the records that have it. Both are numbered from 0.
+
+    All lists lie in one sorted array of edges. A run starts at an edge with an even index and stops
+    before the next, so a list has a record if an odd number of edges come up to it.
+    """
 
     def __init__(self, tokens: np.ndarray, records: np.ndarray, n_records: int) -> None:
-        self._stride = n_records
-        self._postings = np.sort(tokens * n_records + records)
-        self._records = (self._postings % n_records).tolist()
+        self._stride = n_records + 1
+        postings = np.sort(tokens * self._stride + records)
+        self._runs = run_offsets(postings - np.arange(len(postings)))
+        self._edges = np.column_stack((postings[self._runs[:-1]], postings[self._runs[1:] - 1] + 1)).ravel()
+        self._edge_records = (self._edges % self._stride).tolist()
 
     def probe(self, tokens: np.ndarray, records: np.ndarray) -> np.ndarray:
         """Whether each token's list (rows) has each record (columns), by binary search."""
-        return places_in(self._postings, np.add.outer(tokens * self._stride, records)) >= 0
+        return np.searchsorted(self._edges, np.add.outer(tokens * self._stride, records), side="right") & 1 == 1
+
+    def first_having(self, tokens: np.ndarray, records: np.ndarray) -> np.ndarray:
+        """For each record, the place of the first token whose list has it; -1 if none has."""
+        firsts, waiting, start = np.full(len(records), -1), np.arange(len(records)), 0
+        while len(waiting) and start < len(tokens):
+            has = self.probe(tokens[start : 4 * start + 4], records[waiting])
+            is_found = has.any(axis=0)
+            firsts[waiting[is_found]] = start + has.argmax(axis=0)[is_found]
+            waiting, start = waiting[~is_found], start + len(has)
+        return firsts
 
     def search(
         self, tokens: np.ndarray, weights: np.ndarray, threshold: int, among: range
     ) -> tuple[np.ndarray, np.ndarray]:
         """The records in a range whose lists among those of ``tokens`` weigh ``threshold`` or more, and that weight."""
-        begins = np.searchsorted(self._postings, tokens * self._stride + among.start)
-        ends = np.searchsorted(self._postings, tokens * self._stride + among.stop)
-        longest_first = np.argsort(begins - ends)[: np.count_nonzero(ends > begins)]
+        first_runs = np.searchsorted(self._edges, tokens * self._stride + among.start, side="right") // 2
+        stop_runs = (np.searchsorted(self._edges, tokens * self._stride + among.stop) + 1) // 2
+        lengths = self._runs[stop_runs] - self._runs[first_runs]
+        longest_first = np.argsort(-lengths)[: np.count_nonzero(lengths)]
         running_weight = np.cumsum(weights[longest_first])
-        if not len(longest_first) or running_weight[-1] < threshold:
+        if not among or not len(longest_first) or running_weight[-1] < threshold:
             return np.empty(0, np.int64), np.empty(0, np.int64)
 
         # The long lists together stay under the threshold, so every answer is also in some short ones.
-        allowance = threshold / (PROBE_COST * math.log2((ends - begins).max()) + 1)
+        allowance = threshold / (PROBE_COST * math.log2(lengths.max()) + 1)
         long, short = np.split(longest_first, [np.searchsorted(running_weight, allowance)])
-        needed = threshold - int(weights[long].sum())
-        merged = self._merge_skip(begins[short].tolist(), ends[short].tolist(), weights[short].tolist(), needed)
-        records, totals = np.array(merged, np.int64).reshape(-1, 2).T
-        totals = totals + weights[long] @ self.probe(tokens[long], records)
+        lists = np.column_stack((2 * first_runs, 2 * stop_runs, weights))
+        merged = self._merge_skip(lists[short].tolist(), threshold - int(weights[long].sum()), among)
+        starts, stops, totals = np.array(merged, np.int64).reshape(-1, 3).T
+        records = ranges(starts, stops - starts)
+        totals = np.repeat(totals, stops - starts) + self._probed_weights(tokens[long], lists[long], records)
         return records[totals >= threshold], totals[totals >= threshold]
 
-    def _merge_skip(self, begins: list[int], ends: list[int], weights: list[int], needed: int) -> list[tuple[int, int]]:
-        """Merge lists through a heap, leaping over the records that too few of them can have."""
-        records = self._records
-        heap = [(records[at], at, end, weight) for at, end, weight in zip(begins, ends, weights, strict=True)]
+    def _merge_skip(self, lists: list[list[int]], needed: int, among: range) -> list[tuple[int, int, int]]:
+        """Merge lists through a heap of their next edges, leaping over the records that too few of them can have.
+
+        A list is its first edge, the end of its edges and its weight. The result is the start, the
+        stop and the weight of every stretch of records that has the ``needed`` weight.
+        """
+        edges = self._edge_records
+        heap = [(max(edges[at], among.start), at, end, weight) for at, end, weight in lists]
         heapq.heapify(heap)
-        found = []
+        found, total = [], 0
         while heap:
-            record, total, popped = heap[0][0], 0, []
-            while heap and (heap[0][0] == record or total + heap[0][3] < needed):
+            reach, popped = total, []
+            while heap and (reach := reach if heap[0][1] & 1 else reach + heap[0][3]) < needed:
                 popped.append(heapq.heappop(heap))
-                total += popped[-1][3]
-            if total >= needed:
-                found.append((record, total))
-                target = record + 1
-            elif heap:
-                target = heap[0][0]
-            else:
+            if not heap or (record := heap[0][0]) >= among.stop:
                 break
+            while heap and heap[0][0] == record:
+                popped.append(heapq.heappop(heap))
             for _, at, end, weight in popped:
-                if (at := bisect_left(records, target, at, end)) < end:
-                    heapq.heappush(heap, (records[at], at, end, weight))
+                after = bisect_right(edges, record, at, end)
+                total += weight * ((after & 1) - (at & 1))
+                if after < end:
+                    heapq.heappush(heap, (edges[after], after, end, weight))
+            if total >= needed:
+                found.append((record, min(heap[0][0], among.stop), total))
         return found
+
+    def _probed_weights(self, tokens: np.ndarray, lists: np.ndarray, records: np.ndarray) -> np.ndarray:
+        """The weight of the lists that have each record, by binary search for the records or, if fewer, the edges."""
+        begins, ends, weights = lists.T
+        if len(tokens) * len(records) <= (ends - begins).sum():
+            return weights @ self.probe(tokens, records)
+        places = np.searchsorted(records, self._edges[ranges(begins, ends - begins)] % self._stride)
+        steps = np.repeat(weights, ends - begins)
+        steps[1::2] *= -1
+        return np.bincount(places, steps, len(records) + 1).astype(np.int64).cumsum()[:-1]

@@ -249,28 +249,35 @@ def _visits(twins: DataFrame, limit: Fraction) -> DataFrame:
 
 
 def _search_blocks(group: pa.Table, limit: Fraction) -> Columns:
-    """Let each node search the smaller nodes of the other block, or of its own if there is just one."""
-    group = group.sort_by([("n_shingles", "ascending"), ("node", "ascending")])
+    """Let each node search the smaller nodes of the other block, or of its own if there is just one.
+
+    Nodes are numbered by block and then by size, and of two equally large ones the earlier counts as smaller.
+    """
+    group = group.sort_by([(name, "ascending") for name in ("block", "n_shingles", "node")])
     cell, low, high = (group[name][0].as_py() for name in ("cell", "low", "high"))
     nodes, sizes, n_twins, n_shortest, blocks = (
         group[name].to_numpy() for name in ("node", "n_shingles", "n_twins", "n_shortest", "block")
     )
     names, cells, weights = (list_values(group["lists"], field) for field in ("name", "cell", "weight"))
     offsets, records = offsets_of(list_sizes(group["lists"])), owners(list_sizes(group["lists"]))
-    # Each block has lists of its own: the low one those with even numbers, the high one those with odd ones.
-    tokens = 2 * np.unique(names, return_inverse=True)[1]
-    index = InvertedIndex(tokens + (blocks != low)[records], records, len(nodes))
-    wanted = tokens + (blocks != high)[records]
+    tokens = np.unique(names, return_inverse=True)[1]
+    index = InvertedIndex(tokens, records, len(nodes))
+
+    span = sizes.max() + 1
+    ranks, searched = (blocks != low) * span + sizes, (blocks != high) * span
+    least_sizes = -(-sizes * limit.numerator // limit.denominator)
+    starts = np.searchsorted(ranks, searched + least_sizes)
+    stops = np.arange(len(nodes)) if low == high else np.searchsorted(ranks, searched + sizes + (blocks == high))
 
     n_links, roots = np.zeros(len(nodes), np.int64), nodes.copy()
-    for query in range(1, len(nodes)):
+    for query in np.flatnonzero(starts < stops):
         own, size = slice(offsets[query], offsets[query + 1]), int(sizes[query])
-        partners = range(np.searchsorted(sizes, math.ceil(size * limit)), query)
+        partners = range(starts[query], stops[query])
         required = math.ceil((size + int(sizes[partners.start])) * limit / (1 + limit))
-        found, overlaps = index.search(wanted[own], weights[own], required, partners)
+        found, overlaps = index.search(tokens[own], weights[own], required, partners)
         found = found[_reaches(overlaps, size + sizes[found] - overlaps, limit)]
         if len(found):
-            first_common = index.probe(wanted[own][: n_shortest[query]], found).argmax(axis=0)
+            first_common = index.first_having(tokens[own][: n_shortest[query]], found)
             counted_here = found[cells[own][first_common] == cell]
             n_links[query] += n_twins[counted_here].sum()
             n_links[counted_here] += n_twins[query]

@@ -96,16 +96,19 @@ def test_a_corpus_without_links_has_only_groups_of_one(spark, texts):
     assert groups_only(spark, texts, 5, 80) == without_links(brute_force(texts, 5, 80))
 
 
-def test_divide_skip_finds_what_counting_finds():
+@pytest.mark.parametrize("densities", [(0, 1), (0, 0.15), (0.85, 1.05)])
+def test_divide_skip_finds_what_counting_finds(densities):
     chance = np.random.default_rng(3)
-    for _ in range(300):
-        has = chance.random((12, 40)) < chance.random((12, 1))
+    for _ in range(1000):
+        has = chance.random((12, 40)) < chance.uniform(*densities, (12, 1))
         weights, (first, stop) = chance.integers(1, 5, 12), sorted(chance.integers(0, 41, 2))
         threshold, totals = chance.integers(1, weights.sum() + 2), weights @ has
         index = InvertedIndex(*np.nonzero(has), n_records=40)
         records, overlaps = index.search(np.arange(12), weights, threshold, range(first, stop))
         assert records.tolist() == [record for record in range(first, stop) if totals[record] >= threshold]
         assert overlaps.tolist() == totals[records].tolist()
+        firsts = np.where(has.any(axis=0), has.argmax(axis=0), -1)
+        assert index.first_having(np.arange(12), np.arange(40)).tolist() == firsts.tolist()
 
 
 def test_components_of_a_long_path_and_of_random_links(spark):
