@@ -214,11 +214,19 @@ def _connect(members: DataFrame, twins: DataFrame, limit: Fraction) -> DataFrame
 
 
 def _search(blocks: DataFrame, twins: DataFrame, limit: Fraction) -> DataFrame:
-    """For each pair of blocks, its linked nodes with their ``root`` and the ``n_links`` that count there."""
-    columns = ("cell", "low", "high", "block", "node", "n_shingles", "n_shortest")
-    filled = blocks.select(*columns).join(twins.select("node", "n_twins", "lists"), "node")
+    """For each pair of blocks, its linked nodes with their ``root`` and the ``n_links`` that count there.
+
+    Near copies compress to few bytes, so adaptive execution would give many costly searches to one
+    task. Naming the number of partitions prevents that.
+    """
+    pair, partitions = ("cell", "low", "high"), int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    filled = (
+        blocks.select(*pair, "block", "node", "n_shingles", "n_shortest")
+        .join(twins.select("node", "n_twins", "lists"), "node")
+        .repartition(partitions, *pair)
+    )
     search = partial(_search_blocks, limit=limit)
-    return materialize(map_groups(filled, ["cell", "low", "high"], search, "node long, root long, n_links long"))
+    return materialize(map_groups(filled, pair, search, "node long, root long, n_links long"))
 
 
 def _visits(twins: DataFrame, limit: Fraction) -> DataFrame:
