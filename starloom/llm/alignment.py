@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from starloom.llm.arrays import offsets_of, owners, ranges
+from starloom.llm.arrays import FILTER_SIZE, offsets_of, owners, ranges, scramble
 
 MATCH_SCORE = 2
 MISMATCH_PENALTY = 1
@@ -20,6 +20,10 @@ class Sequences(NamedTuple):
     starts: np.ndarray
     sizes: np.ndarray
 
+    def take(self, chosen: np.ndarray) -> Sequences:
+        """The sequences with these numbers."""
+        return Sequences(self.values, self.starts[chosen], self.sizes[chosen])
+
 
 class Alignments(NamedTuple):
     """The score of each pair's best alignment, and the part of its passage that it covers."""
@@ -29,6 +33,28 @@ class Alignments(NamedTuple):
     stops: np.ndarray
 
 
+def score_bounds(items: Sequences, passages: Sequences) -> np.ndarray:
+    """For every pair, a score that no alignment exceeds.
+
+    It is that of the passage's best stretch if every word matched that the item has anywhere. Words
+    are looked up by the low bits of a hash, where a chance hit can only raise the bound.
+    """
+
+    def slots(sequences: Sequences) -> np.ndarray:
+        words = sequences.values[ranges(sequences.starts, sequences.sizes)]
+        return (words + np.repeat(scramble(np.arange(len(sequences.sizes))), sequences.sizes)) & (FILTER_SIZE - 1)
+
+    in_item = np.zeros(FILTER_SIZE, bool)
+    in_item[slots(items)] = True
+    gains = np.where(in_item[slots(passages)], MATCH_SCORE, -min(MISMATCH_PENALTY, GAP_PENALTY))
+    offsets, filled = offsets_of(passages.sizes)[:-1], passages.sizes > 0
+    # Each passage's running sum starts below all earlier ones, which keeps their running minima apart.
+    sums = np.cumsum(gains) - np.repeat(offsets * MATCH_SCORE, passages.sizes)
+    bounds = np.zeros(len(offsets), np.int64)
+    bounds[filled] = np.maximum.reduceat(sums - np.minimum.accumulate(sums - gains), offsets[filled])
+    return np.maximum(bounds, 0)
+
+
 def align_locally(items: Sequences, passages: Sequences) -> Alignments:
     """Align every item with its passage. Of equal alignments the one that starts last and ends first wins.
 

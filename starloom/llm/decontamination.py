@@ -1,27 +1,27 @@
 """Find benchmark items in training documents, verbatim, edited or reworded: seed, then align.
 
-A seed is a short n-gram of an item. Rare seeds join passages of documents to items, and
-Smith-Waterman alignment of their words decides. How common a seed is goes by the number of
-different surroundings that it has in the corpus, not by its occurrences: a stock phrase has many,
-while a leaked item has one however often it was copied.
+A seed is a short n-gram of an item. Seeds join passages of documents to items, and Smith-Waterman
+alignment of their words decides. Every seed counts however common it is, since a widespread leak
+makes its own seeds common. So the verdict on a document does not depend on the other documents.
 
-The larger the corpus, the fewer short seeds are rare. So a run of words that is long enough to
-prove a copy by itself is a seed too, whatever its frequency.
+Most passages share just a stock phrase with their item. An upper bound on the score, which takes
+one pass over their words, spares them the alignment without losing a copy.
 """
 
 from __future__ import annotations
 
 import string
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.alignment import MATCH_SCORE, Sequences, align_locally
-from starloom.llm.arrays import as_lists, list_sizes, list_values, offsets_of, owners, scramble
+from starloom.llm.alignment import GAP_PENALTY, MATCH_SCORE, Sequences, align_locally, score_bounds
+from starloom.llm.arrays import as_lists, list_sizes, list_values, offsets_of, owners, run_offsets
 from starloom.llm.corpus import Columns, identified, map_chunks
 from starloom.llm.words import WHITESPACE, Words
 from starloom.session import materialize
@@ -29,15 +29,13 @@ from starloom.session import materialize
 SEPARATORS = WHITESPACE + string.punctuation.encode()
 OTHER_SEPARATORS = r"[^\x00-\x7f\pL\pM\pN]"
 
-# A seed is rare if its surroundings times the items that have it are no more than this.
-# An item whose seeds are nearly all common keeps its rarest ones, so no item goes unsearched.
-MAX_SEED_SPREAD = 32
-MIN_SEEDS_PER_ITEM = 12
-
 # Tasks hold a bitmap of the seeds' hashes, 32 MB at most. What it lets through by chance, the join drops.
 FILTER_BITS_PER_SEED = 256
 MAX_FILTER_BITS = 1 << 28
 
+# A chunk's passages are aligned in batches of about so many words, as a text may meet any number of items.
+BATCH_WORDS = 1 << 18
+
 
 def find_contamination(
     documents: DataFrame,
@@ -53,7 +51,7 @@ def find_contamination(
     loses 1 for a changed, added or missing one. It shows a copy if it reaches ``min_similarity`` of
     the item's score against itself, or the score of ``min_run`` matching words. Below the score of
     ``min_words`` matching words only the whole item counts, since half a short item is a stock phrase.
-    No document that has ``min_run`` consecutive words of an item is missed.
+    No copy that keeps ``seed_words`` consecutive words of its item is missed.
 
     The result has ``doc_id``, ``contaminated`` and ``n_items`` found, and for the closest copy ``item_id`` (of
     equals, the smallest), ``similarity``, ``score``, and its ``start`` and ``stop`` as word numbers from 0.
@@ -65,21 +63,21 @@ def find_contamination(
     if not 1 <= seed_words <= min_run:
         raise ValueError("A seed needs at least one word, and no more than a run")
     texts = identified(documents, "text")
-    items = materialize(_read_items(benchmark, seed_words, min_run))
-    passages = _seeded_passages(texts, items, seed_words, min_run).join(items, "item")
+    whole = F.size("words") * MATCH_SCORE
+    similar = F.greatest(F.ceil(F.round(whole * min_similarity, 9)), F.lit(min_words * MATCH_SCORE))
+    min_score = F.least(whole, similar, F.lit(min_run * MATCH_SCORE))
+    items = materialize(_read_items(benchmark, seed_words).withColumn("min_score", min_score))
+    passages = _seeded_passages(texts, items, seed_words).join(items, "item")
     by_document = passages.groupBy("doc_id").agg(
-        F.collect_list(F.struct("item", "item_id", "words", "first", "last")).alias("passages")
+        F.collect_list(F.struct("item", "item_id", "words", "min_score", "first", "last")).alias("passages")
     )
     schema = "doc_id long, item long, item_id long, similarity double, score long, start long, stop long"
     aligned = map_chunks(texts.join(by_document, "doc_id"), _align_passages, schema)
 
     details = ("item_id", "similarity", "score", "start", "stop")
     closeness = F.struct(-F.col("similarity"), "item_id", "item", "start", "stop")
-    required = F.when(F.col("score") >= min_words * MATCH_SCORE, min_similarity).otherwise(1.0)
-    copies = (
-        aligned.where((F.col("similarity") >= required) | (F.col("score") >= min_run * MATCH_SCORE))
-        .groupBy("doc_id")
-        .agg(F.size(F.collect_set("item")).alias("n_items"), F.min_by(F.struct(*details), closeness).alias("closest"))
+    copies = aligned.groupBy("doc_id").agg(
+        F.size(F.collect_set("item")).alias("n_items"), F.min_by(F.struct(*details), closeness).alias("closest")
     )
     return (
         texts.select("doc_id")
@@ -92,73 +90,39 @@ def _plain_words(texts: pa.Array) -> Words:
     return Words.split(pc.replace_substring_regex(pc.utf8_lower(texts), OTHER_SEPARATORS, " "), SEPARATORS)
 
 
-def _runs(seeds: np.ndarray, firsts: np.ndarray, rows: np.ndarray, n_more: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the seeds that ``n_more`` others follow word by word in their text, and a hash of each such run."""
-    places = np.arange(len(seeds) - n_more)
-    places = places[(firsts[places + n_more] == firsts[places] + n_more) & (rows[places + n_more] == rows[places])]
-    hashes = np.ones(len(places), np.int64)
-    for step in range(n_more + 1):
-        hashes = scramble(hashes + seeds[places + step])
-    return places, hashes
-
-
-def _read_items(benchmark: DataFrame, seed_words: int, run_words: int) -> DataFrame:
-    """The distinct items as hashed ``words``, ``seeds`` and ``runs``, each under a key ``item``."""
+def _read_items(benchmark: DataFrame, seed_words: int) -> DataFrame:
+    """The distinct items as hashed ``words`` and ``seeds``, each under a key ``item``."""
 
     def read(chunk: pa.RecordBatch) -> Columns:
         words = _plain_words(chunk["text"])
         firsts, rows = words.windows(seed_words)
-        seeds = words.ngram_hashes(firsts, seed_words)
-        places, runs = _runs(seeds, firsts, rows, run_words - seed_words)
         return {
             "item_id": chunk["item_id"],
             "words": as_lists(words.hashes(), words.offsets),
-            "seeds": as_lists(seeds, np.searchsorted(rows, range(len(chunk) + 1))),
-            "runs": as_lists(runs, np.searchsorted(rows[places], range(len(chunk) + 1))),
+            "seeds": as_lists(words.ngram_hashes(firsts, seed_words), np.searchsorted(rows, range(len(chunk) + 1))),
         }
 
     texts = benchmark.selectExpr("CAST(item_id AS long)", "CAST(text AS string)")
-    items = map_chunks(texts, read, "item_id long, words array<long>, seeds array<long>, runs array<long>")
-    distinct = items.groupBy("words", "seeds", "runs").agg(F.min("item_id").alias("item_id"))
+    items = map_chunks(texts, read, "item_id long, words array<long>, seeds array<long>")
+    distinct = items.groupBy("words", "seeds").agg(F.min("item_id").alias("item_id"))
     return distinct.withColumn("item", F.xxhash64("words"))
 
 
-def _seeded_passages(texts: DataFrame, items: DataFrame, seed_words: int, run_words: int) -> DataFrame:
+def _seeded_passages(texts: DataFrame, items: DataFrame, seed_words: int) -> DataFrame:
     """Where an item may lie in a document: the ``first`` and ``last`` word at which its nearby seeds let it start."""
     seeds = items.select("item", F.size("words").alias("n_words"), F.posexplode("seeds").alias("offset", "seed"))
-    runs = _distinct_runs(items)
-    find = partial(_find_seeds, seed_words=seed_words, run_words=run_words, bitmap=_bitmap(items))
-    hits = materialize(map_chunks(texts, find, "doc_id long, position int, seed long, surroundings int"))
+    find = partial(_find_seeds, seed_words=seed_words, bitmap=_bitmap(seeds))
+    hits = materialize(map_chunks(texts, find, "doc_id long, position int, seed long"))
     item_start = F.col("position") - F.col("offset")
     return (
-        hits.join(materialize(_rare_seeds(seeds, hits).unionByName(runs)), "seed")
+        hits.join(seeds, "seed")
         .groupBy("doc_id", "item", F.floor(item_start / F.col("n_words")))
         .agg(F.min(item_start).alias("first"), F.max(item_start).alias("last"))
     )
 
 
-def _distinct_runs(items: DataFrame) -> DataFrame:
-    """Every run with the first item that has it. That proves the copy, though a thousand items share a preamble."""
-    runs = items.selectExpr("item_id", "item", "size(words) AS n_words", "posexplode(runs) AS (offset, seed)")
-    first = F.min_by(F.struct("item", "n_words", "offset"), F.struct("item_id", "item", "offset"))
-    return runs.groupBy("seed").agg(first.alias("first")).select("seed", "first.*")
-
-
-def _rare_seeds(seeds: DataFrame, hits: DataFrame) -> DataFrame:
-    surroundings = hits.groupBy("seed").agg(F.approx_count_distinct("surroundings", 0.1).alias("n_surroundings"))
-    sharing = seeds.groupBy("seed").agg(F.count("*").alias("n_uses"))
-    spreads = sharing.join(surroundings, "seed").selectExpr("seed", "n_uses * n_surroundings AS spread")
-    return (
-        seeds.join(materialize(spreads), "seed")
-        .withColumn("rarity", F.row_number().over(Window.partitionBy("item").orderBy("spread", "seed", "offset")))
-        .where((F.col("spread") <= MAX_SEED_SPREAD) | (F.col("rarity") <= MIN_SEEDS_PER_ITEM))
-        .drop("spread", "rarity")
-    )
-
-
-def _bitmap(items: DataFrame) -> np.ndarray:
-    """64-bit blocks with a bit set for the low bits of every seed and run."""
-    seeds = items.select(F.explode(F.concat("seeds", "runs")).alias("seed"))
+def _bitmap(seeds: DataFrame) -> np.ndarray:
+    """64-bit blocks with a bit set for the low bits of every seed."""
     n_bits = min(1 << max(FILTER_BITS_PER_SEED * seeds.count(), 32).bit_length(), MAX_FILTER_BITS)
     filled = (
         seeds.selectExpr(f"shiftright(seed & {n_bits - 1}, 6) AS block", "shiftleft(1L, int(seed & 63)) AS bits")
@@ -176,42 +140,39 @@ def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(bitmap[(hashes >> 6) & (len(bitmap) - 1)] >> (hashes & 63) & 1)
 
 
-def _find_seeds(chunk: pa.RecordBatch, seed_words: int, run_words: int, bitmap: np.ndarray) -> Columns:
+def _find_seeds(chunk: pa.RecordBatch, seed_words: int, bitmap: np.ndarray) -> Columns:
     words = _plain_words(chunk["text"])
     firsts, rows = words.windows(seed_words)
     hashes = words.ngram_hashes(firsts, seed_words)
     hits = _marked(bitmap, hashes)
-    places, runs = _runs(hashes[hits], firsts[hits], rows[hits], run_words - seed_words)
-    known = _marked(bitmap, runs)
-    seeds, hits = np.append(hashes[hits], runs[known]), np.append(hits, hits[places[known]])
     rows = rows[hits]
-    positions = firsts[hits] - words.offsets[rows]
-    before = np.where(positions > 0, hashes[hits - 1], 0)
-    after = np.where(positions + seed_words < words.counts[rows], hashes.take(hits + 1, mode="clip"), 0)
-    return {
-        "doc_id": chunk["doc_id"].take(rows),
-        "position": positions,
-        "seed": seeds,
-        "surroundings": (scramble(before) + after).astype(np.int32),
-    }
+    return {"doc_id": chunk["doc_id"].take(rows), "position": firsts[hits] - words.offsets[rows], "seed": hashes[hits]}
 
 
 def _align_passages(chunk: pa.RecordBatch) -> Columns:
-    """Align every item with its passage, widened by half an item on both sides to allow for added words."""
+    """The passages that reach their item's ``min_score``. Each is widened by as many words as a copy can have added."""
     words, passages = _plain_words(chunk["text"]), pc.list_flatten(chunk["passages"])
     rows, sizes = owners(list_sizes(chunk["passages"])), list_sizes(passages.field("words"))
-    starts = np.maximum(passages.field("first").to_numpy() - sizes // 2, 0)
-    stops = np.minimum(passages.field("last").to_numpy() + sizes + sizes // 2, words.counts[rows])
-    aligned = align_locally(
-        Sequences(list_values(passages.field("words")), offsets_of(sizes)[:-1], sizes),
-        Sequences(words.hashes(), words.offsets[rows] + starts, stops - starts),
-    )
+    min_scores = passages.field("min_score").to_numpy()
+    margins = (MATCH_SCORE * sizes - min_scores) // GAP_PENALTY
+    starts = np.maximum(passages.field("first").to_numpy() - margins, 0)
+    stops = np.minimum(passages.field("last").to_numpy() + sizes + margins, words.counts[rows])
+    items = Sequences(list_values(passages.field("words")), offsets_of(sizes)[:-1], sizes)
+    widened = Sequences(words.hashes(), words.offsets[rows] + starts, stops - starts)
+
+    aligned = np.zeros((3, len(rows)), np.int64)
+    for start, stop in pairwise(run_offsets(np.cumsum(sizes + widened.sizes) // BATCH_WORDS)):
+        batch = np.arange(start, stop)
+        batch = batch[score_bounds(items.take(batch), widened.take(batch)) >= min_scores[batch]]
+        aligned[:, batch] = align_locally(items.take(batch), widened.take(batch))
+    found = np.flatnonzero(aligned[0] >= min_scores)
+    scores, copy_starts, copy_stops = aligned[:, found]
     return {
-        "doc_id": chunk["doc_id"].take(rows),
-        "item": passages.field("item"),
-        "item_id": passages.field("item_id"),
-        "similarity": aligned.scores / (MATCH_SCORE * sizes),
-        "score": aligned.scores,
-        "start": starts + aligned.starts,
-        "stop": starts + aligned.stops,
+        "doc_id": chunk["doc_id"].take(rows[found]),
+        "item": passages.field("item").take(found),
+        "item_id": passages.field("item_id").take(found),
+        "similarity": scores / (MATCH_SCORE * sizes[found]),
+        "score": scores,
+        "start": starts[found] + copy_starts,
+        "stop": starts[found] + copy_stops,
     }

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from starloom.llm.alignment import Sequences, align_locally
+from starloom.llm.alignment import Sequences, align_locally, score_bounds
 from starloom.llm.arrays import offsets_of
 from starloom.llm.decontamination import find_contamination
 from starloom.operators.frames import small_frame
@@ -28,20 +28,29 @@ def textbook_score(item, passage):
     return best
 
 
+def sequences(lists):
+    sizes = np.array([len(values) for values in lists])
+    return Sequences(np.array(sum(lists, [])), offsets_of(sizes)[:-1], sizes)
+
+
 def test_alignments_equal_the_textbook_recurrence():
     chance = random.Random(1)
     items, passages = ([chance.choices(range(4), k=chance.randrange(most)) for _ in range(400)] for most in (15, 30))
 
-    def sequences(lists):
-        sizes = np.array([len(values) for values in lists])
-        return Sequences(np.array(sum(lists, [])), offsets_of(sizes)[:-1], sizes)
-
     aligned = align_locally(sequences(items), sequences(passages))
     for item, passage, score, start, stop in zip(items, passages, *aligned, strict=True):
         assert score == textbook_score(item, passage) == textbook_score(item, passage[start:stop])
         assert not score or textbook_score(item, passage[start + 1 : stop]) < score
 
 
+def test_no_alignment_exceeds_its_bound():
+    chance = random.Random(2)
+    items, passages = ([chance.choices(range(20), k=chance.randrange(most)) for _ in range(400)] for most in (15, 30))
+    assert all(score_bounds(sequences(items), sequences(passages)) >= list(map(textbook_score, items, passages)))
+    bounds = score_bounds(sequences([[1, 2, 3]] * 4), sequences([[9, 1, 2, 9, 3], [3, 9, 9, 9, 1], [], [9]]))
+    assert bounds.tolist() == [5, 2, 0, 0]
+
+
 def test_verbatim_edited_and_partial_copies_are_found_and_clean_texts_left_alone(spark):
     padded = " ".join(f"{word} indeed" if place % 4 == 3 else word for place, word in enumerate(words(ITEMS[3])))
     texts = {
@@ -83,6 +92,26 @@ def test_a_verbatim_run_is_found_even_if_it_consists_of_stock_phrases(spark):
     assert by_id(result.where("contaminated"), "item_id", "start", "stop") == {1: (1, 9, 22)}
 
 
+def test_thousands_of_near_copies_of_an_edited_item_are_found_beside_a_verbatim_one(spark):
+    # A made-up page holds the item with every eighth word changed, and each copy changes three words more.
+    page, chance = f"{prose(1, 30)} {edited(ITEMS[1], range(4, 40, 8))} {prose(2, 30)}", random.Random(1)
+    texts = {0: ITEMS[1]} | {number: edited(page, chance.sample(range(100), 3), number) for number in range(1, 3001)}
+    result = find_contamination(corpus_of(spark, texts | {-1: prose(1, 100)}), benchmark(spark, ITEMS.items()))
+    found = by_id(result.where("contaminated"), "item_id")
+    assert len(found) == len(texts)
+    assert found == dict.fromkeys(texts, 1)
+
+
+def test_a_single_common_seed_finds_a_copy_however_many_words_were_added(spark):
+    item = words(ITEMS[1])
+    # Made-up copies that keep only the item's first three words in a row, and texts that use those as a phrase.
+    copies = {1: ITEMS[1], 2: edited(ITEMS[1], range(3, 40, 3)), 3: f"{item[0]} {item[1]} {' um '.join(item[2:])}"}
+    stock = {10 + use: f"{prose(use, 9)} {' '.join(item[:3])} {prose(-use, 9)}" for use in range(100)}
+    result = find_contamination(corpus_of(spark, copies | stock), benchmark(spark, ITEMS.items()))
+    expected = {doc_id: textbook_score(item, words(text)) for doc_id, text in copies.items()}
+    assert by_id(result.where("contaminated"), "score") == expected
+
+
 def test_a_short_item_must_be_copied_whole(spark):
     texts = {1: "Tell me: what is the capital of Veloria?", 2: "Onsk is the capital of a small province."}
     result = find_contamination(corpus_of(spark, texts), benchmark(spark, [(1, "What is the capital of Veloria?")]))
