@@ -4,8 +4,9 @@
 after Witten and Bell. Emissions add a half to each count and leave every class one unseen word.
 
 Every training word has its own count, in a table that grows with the corpus and is joined. The
-exchange algorithm moves *units*: a frequent word on its own, and all other words that share an
-ending together. So a task can tell any word's class, that of an unseen word too, without a join.
+exchange algorithm moves *units*: every word seen ``MIN_UNIT_COUNT`` times on its own, however many
+there are, and rarer words that share an ending together. Tasks hold a hash of each unit, so they
+can tell any word's class, that of an unseen word too, without a join.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import as_lists, offsets_of, run_sums
+from starloom.llm.arrays import as_lists, offsets_of, places_in, run_sums
+from starloom.llm.bigrams import gather_contexts
 from starloom.llm.corpus import Columns, identified, map_chunks
 from starloom.llm.word_classes import BOUNDARY, exchange_classes
 from starloom.llm.words import Words
@@ -34,21 +36,40 @@ COMMON_WORDS = 1 << 17
 MAX_COMMON_WORD_BYTES = 64
 
 
+@dataclass(frozen=True)
+class Ranking:
+    """The ascending 64-bit ``hashes`` of words, and the rank of each by frequency."""
+
+    hashes: np.ndarray
+    ranks: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def of(self, words: pa.Array) -> np.ndarray:
+        """The rank of every word; those without one share the rank after the last."""
+        places = places_in(self.hashes, Words.split(words).hashes())
+        ranks = np.full(len(words), len(self))
+        ranks[places >= 0] = self.ranks[places[places >= 0]]
+        return ranks
+
+
 @dataclass(frozen=True)
 class Units:
     """Numbered in this order: the boundary, the words, the endings, and one unit for all other words."""
 
-    words: pa.Array
-    endings: pa.Array
+    words: Ranking
+    endings: Ranking
 
     def __len__(self) -> int:
         return len(self.words) + len(self.endings) + 2
 
     def of(self, words: pa.Array) -> np.ndarray:
         """The unit of every word."""
-        ending = pc.index_in(pc.utf8_slice_codeunits(words, -ENDING_CHARACTERS), self.endings)
-        by_ending = pc.add(ending.fill_null(len(self.endings)), len(self.words))
-        return 1 + pc.coalesce(pc.index_in(words, self.words), by_ending).to_numpy()
+        ranks = self.words.of(words)
+        rare = np.flatnonzero(ranks == len(self.words))
+        ranks[rare] += self.endings.of(pc.utf8_slice_codeunits(words.take(rare), -ENDING_CHARACTERS))
+        return 1 + ranks
 
 
 @dataclass(frozen=True)
@@ -83,9 +104,7 @@ class ClassModel:
         return self.class_bigrams.sum(axis=0) + ADDED_COUNT * (self.class_sizes + 1)
 
 
-def train_class_model(
-    documents: DataFrame, n_classes: int = 48, word_units: int = 3000, ending_units: int = 1000, max_steps: int = 12
-) -> ClassModel:
+def train_class_model(documents: DataFrame, n_classes: int = 48, max_steps: int = 12) -> ClassModel:
     """Count the words and bigrams of all whole texts, and cluster the units into ``n_classes``.
 
     Tokens are the words, with A-Z lower-cased, and one end per text; a null text is just an end.
@@ -97,11 +116,11 @@ def train_class_model(
     vocabulary = materialize(_add_up(map_chunks(texts, _count_words, "word string, count long")))
     common = _most_frequent(vocabulary.where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES), COMMON_WORDS)
     endings = _add_up(vocabulary.withColumn("word", F.right("word", F.lit(ENDING_CHARACTERS))))
-    choices = common.slice(0, word_units), _most_frequent(endings, ending_units)
-    units = Units(*(rows.filter(pc.field("count") >= MIN_UNIT_COUNT)["word"].combine_chunks() for rows in choices))
+    units = Units(_rank(vocabulary), _rank(endings))
 
-    bigrams = _add_up(map_chunks(texts, partial(_count_bigrams, units=units), "left int, right int, count long"))
-    classes, class_bigrams = exchange_classes(bigrams, len(units), n_classes, max_steps)
+    n_tokens = vocabulary.agg(F.sum("count")).first()[0] or 0
+    contexts = gather_contexts(texts, partial(_unit_stream, units=units), len(units), n_tokens)
+    classes, class_bigrams = exchange_classes(contexts, len(units), n_classes, max_steps)
     class_sizes = np.zeros(n_classes, np.int64)
     class_sizes[BOUNDARY] = class_bigrams.any()
     members = map_chunks(vocabulary, lambda chunk: {"class": classes[units.of(chunk["word"])]}, "class int", "word")
@@ -156,6 +175,15 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     return counts.orderBy(F.desc("count"), "word").limit(limit).toArrow()
 
 
+def _rank(counts: DataFrame) -> Ranking:
+    """All the words that are seen often enough to be a unit."""
+    ranked = counts.where(F.col("count") >= MIN_UNIT_COUNT).orderBy(F.desc("count"), "word")
+    hashed = map_chunks(ranked, lambda chunk: {"hash": Words.split(chunk["word"]).hashes()}, "hash long", "word")
+    hashes = hashed.toArrow()["hash"].to_numpy()
+    order = np.argsort(hashes)
+    return Ranking(hashes[order], order.astype(np.int32))
+
+
 def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words, all words as indices of those, and the offsets of the texts."""
     words = Words.split(pc.ascii_lower(texts))
@@ -167,11 +195,9 @@ def _count_words(chunk: pa.RecordBatch) -> Columns:
     return {"word": distinct, "count": np.bincount(indices)}
 
 
-def _count_bigrams(chunk: pa.RecordBatch, units: Units) -> Columns:
-    distinct, indices, offsets = _tokenize(chunk["text"])
-    stream = np.insert(units.of(distinct)[indices], offsets, BOUNDARY)
-    pairs, counts = np.unique(stream[:-1] * len(units) + stream[1:], return_counts=True)
-    return {"left": pairs // len(units), "right": pairs % len(units), "count": counts}
+def _unit_stream(texts: pa.Array, units: Units) -> np.ndarray:
+    distinct, indices, offsets = _tokenize(texts)
+    return np.insert(units.of(distinct)[indices], offsets, BOUNDARY)
 
 
 def _score_without_rare_words(

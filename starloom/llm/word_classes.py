@@ -7,17 +7,15 @@ the start of the step, so only a random part of the words may move in it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starloom.llm.arrays import list_sizes, list_values, offsets_of
+from starloom.llm.arrays import list_values
+from starloom.llm.bigrams import read_contexts
 from starloom.llm.corpus import Columns, map_chunks
-from starloom.session import materialize
 
 # Word 0 stands between texts, and is alone in class 0.
 BOUNDARY = 0
@@ -26,22 +24,20 @@ MIN_GAIN = 1e-6
 
 
 def exchange_classes(
-    bigrams: DataFrame, n_words: int, n_classes: int, max_steps: int, seed: int = 0
+    contexts: DataFrame, n_words: int, n_classes: int, max_steps: int, seed: int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Every word's class, and the matrix of class bigram counts, from rows of ``left``, ``right`` and ``count``.
+    """Every word's class, and the matrix of class bigram counts, from the rows of ``gather_contexts``.
 
     Words are numbered below ``n_words``, which bounds a word's neighbours. The best assignment of all steps wins.
     """
-    follower, forerunner = "left AS word, right AS neighbour", f"right AS word, {n_words} + left AS neighbour"
-    sides = bigrams.selectExpr(f"inline(array(struct({follower}), struct({forerunner})))", "count")
-    contexts = materialize(sides.groupBy("word").agg(F.collect_list(F.struct("neighbour", "count")).alias("context")))
     random = np.random.default_rng(seed)
     classes = np.append(BOUNDARY, 1 + np.arange(n_words - 1) % (n_classes - 1))
+    classes = classes.astype(np.min_scalar_type(2 * n_classes))
     counts = _class_bigrams(contexts, classes, n_classes)
     best = classes, counts
     for _ in range(max_steps):
         propose = partial(_better_classes, classes=classes, counts=counts)
-        moves = map_chunks(contexts, propose, "word long, target long", "context").toArrow().sort_by("word")
+        moves = map_chunks(contexts, propose, "word long, target long", "neighbours").toArrow().sort_by("word")
         if not len(moves):
             break
         moves = moves.take(random.permutation(len(moves))[: int(np.ceil(MOVING_SHARE * len(moves)))])
@@ -58,59 +54,63 @@ def log_likelihood(counts: np.ndarray) -> float:
     return float(_n_log_n(counts).sum() - 2 * _n_log_n(counts.sum(axis=1)).sum())
 
 
-def exchange_gains(counts: np.ndarray, home: int, after: np.ndarray, before: np.ndarray, twice: int) -> np.ndarray:
-    """How the log-likelihood changes if a word moves from its ``home`` to each class.
+def exchange_gains(
+    counts: np.ndarray, home: np.ndarray | int, after: np.ndarray, before: np.ndarray, twice: np.ndarray | int
+) -> np.ndarray:
+    """How the log-likelihood changes if a word moves from its ``home`` to each class; for many words, a row each.
 
     ``after`` and ``before`` count the classes of the other words next to it, ``twice`` its bigrams with itself.
     """
-    rest, totals, own = counts.astype(np.float64), counts.sum(axis=1, dtype=np.float64), after.sum() + twice
-    rest[home] -= after
-    rest[:, home] -= before
-    rest[home, home] -= twice
-    totals[home] -= own
-    terms, diagonal = _n_log_n(rest), rest.diagonal()
-    changes = _n_log_n(rest + after) - terms + (_n_log_n(rest + before[:, None]) - terms).T
-    np.fill_diagonal(changes, _n_log_n(diagonal + after + before + twice) - _n_log_n(diagonal))
-    gains = changes.sum(axis=1) - 2 * (_n_log_n(totals + own) - _n_log_n(totals))
-    return gains - gains[home]
+    shape, home, twice = after.shape, np.atleast_1d(home), np.reshape(twice, (-1, 1))
+    after, before = np.atleast_2d(after, before)
+    at_home = home[:, None] == np.arange(len(counts))
+    inner, own = after + before + twice, after.sum(axis=1, keepdims=True) + twice
+    gains = _growth(counts.diagonal() - at_home * inner, inner) - 2 * _growth(counts.sum(axis=1) - at_home * own, own)
+    for cells, near, opposite in ((counts.T, after, before), (counts, before, after)):
+        for other, line in enumerate(cells.astype(np.float64, order="C")):
+            words = np.flatnonzero(near[:, other])
+            added, members = near[words, other, None], home[words] == other
+            rest = line - at_home[words] * added
+            rest[members] -= opposite[words[members]]
+            changes = _growth(rest, added)
+            changes[:, other] = 0
+            gains[words] += changes
+    return (gains - gains[at_home][:, None]).reshape(shape)
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _profiles(
-    chunk: pa.RecordBatch, classes: np.ndarray, n_classes: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
-    """Every word with its ``after``, ``before`` and ``twice``."""
-    neighbours, counts = (list_values(chunk["context"], field) for field in ("neighbour", "count"))
-    offsets, slots = offsets_of(list_sizes(chunk["context"])), np.append(classes, classes + n_classes)
-    for row, word in enumerate(chunk["word"].to_pylist()):
-        own = slice(offsets[row], offsets[row + 1])
-        after, before = np.bincount(slots[neighbours[own]], counts[own], 2 * n_classes).reshape(2, -1)
-        twice = counts[own][neighbours[own] == word].sum()
-        after[classes[word]] -= twice
-        before[classes[word]] -= twice
-        yield word, after, before, twice
+def _profiles(chunk: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, ...]:
+    """The words with their ``after``, ``before`` and ``twice``."""
+    words, (rows, neighbours, counts) = chunk["word"].to_numpy(), read_contexts(chunk)
+    slots = rows * (2 * n_classes) + np.append(classes, classes + n_classes)[neighbours]
+    sides = np.bincount(slots, counts, len(words) * 2 * n_classes).reshape(-1, 2, n_classes)
+    repeats = np.flatnonzero(neighbours == words[rows])
+    twice = np.bincount(rows[repeats], counts[repeats], len(words))
+    sides[np.arange(len(words)), :, classes[words]] -= twice[:, None]
+    return words, sides[:, 0], sides[:, 1], twice
 
 
 def _class_bigrams(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
     def count(chunk: pa.RecordBatch) -> Columns:
-        counts = np.zeros((n_classes, n_classes))
-        for word, after, _, twice in _profiles(chunk, classes, n_classes):
-            counts[classes[word]] += after
-            counts[classes[word], classes[word]] += twice
+        words, after, _, twice = _profiles(chunk, classes, n_classes)
+        counts = np.diag(np.bincount(classes[words], twice, n_classes))
+        np.add.at(counts, classes[words], after)
         return {"counts": [counts.ravel().astype(np.int64)]}
 
-    parts = map_chunks(contexts, count, "counts array<long>", "context").toArrow()
+    parts = map_chunks(contexts, count, "counts array<long>", "neighbours").toArrow()
     return list_values(parts["counts"]).reshape(-1, n_classes, n_classes).sum(axis=0)
 
 
 def _better_classes(chunk: pa.RecordBatch, classes: np.ndarray, counts: np.ndarray) -> Columns:
-    targets = {}
-    for word, after, before, twice in _profiles(chunk, classes, len(counts)):
-        gains = exchange_gains(counts, classes[word], after, before, twice)
-        gains[BOUNDARY] = 0
-        if word != BOUNDARY and gains.max() > MIN_GAIN:
-            targets[word] = int(gains.argmax())
-    return {"word": list(targets), "target": list(targets.values())}
+    words, *profile = _profiles(chunk, classes, len(counts))
+    gains = exchange_gains(counts, classes[words], *profile)
+    gains[:, BOUNDARY] = 0
+    moving = (words != BOUNDARY) & (gains.max(axis=1) > MIN_GAIN)
+    return {"word": words[moving], "target": gains[moving].argmax(axis=1)}

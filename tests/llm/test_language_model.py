@@ -51,11 +51,31 @@ def test_a_gain_is_the_change_in_likelihood():
         assert exchange_gains(counts, classes[word], *profile) + log_likelihood(counts) == pytest.approx(moved)
 
 
+def test_many_words_gain_together_what_each_gains_alone():
+    chance = np.random.default_rng(2)
+    counts, homes = chance.integers(20, 90, (4, 4)), chance.integers(0, 4, 30)
+    profiles = homes, *chance.integers(0, 3, (2, 30, 4)), chance.integers(0, 3, 30)
+    alone = [exchange_gains(counts, *profile) for profile in zip(*profiles, strict=True)]
+    assert exchange_gains(counts, *profiles) == pytest.approx(np.array(alone))
+
+
 def test_clustering_finds_the_kinds_of_words(model):
     found = [set(model.classes[model.units.of(pa.array(kind))]) for kind in KINDS]
     assert [len(classes) for classes in found] == [1, 1, 1] and len(set.union(*found)) == 3
 
 
+def test_thousands_of_words_with_one_ending_are_classed_by_their_own_use(spark):
+    nouns, verbs = ([f"{kind}{number}ing" for number in range(2000)] for kind in ("noun", "verb"))
+    texts = {
+        turn: " ".join(f"the {noun} will {verb}" for noun, verb in zip(nouns, verbs[turn:] + verbs[:turn], strict=True))
+        for turn in range(language_model.MIN_UNIT_COUNT)
+    }
+    model = train_class_model(corpus_of(spark, texts))
+    noun_units, verb_units = (model.units.of(pa.array(kind)) for kind in (nouns, verbs))
+    assert len({*noun_units, *verb_units}) == 4000
+    assert set(model.classes[noun_units]).isdisjoint(model.classes[verb_units])
+
+
 def test_probabilities_add_up_to_one(model):
     vocabulary = model.vocabulary.toArrow()
     classes = model.classes[model.units.of(vocabulary["word"].combine_chunks())]
