@@ -35,6 +35,8 @@ Folders = dict[str, list[str]]
 Partitions = Collection[str] | None
 
 PARTITION = "part"
+# Hashes and GUIDs are most of the stored bytes, and Snappy cannot shorten hexadecimal text.
+COMPRESSION = "zstd"
 
 
 class Table:
@@ -162,9 +164,10 @@ class Table:
     def _write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
         folder = self._data / uuid.uuid4().hex
         if not partition_by:
-            rows.write.parquet(folder.path)
+            rows.write.parquet(folder.path, compression=COMPRESSION)
             return [folder.name]
-        rows.withColumn(PARTITION, F.expr(partition_by)).write.partitionBy(PARTITION).parquet(folder.path)
+        placed = rows.withColumn(PARTITION, F.expr(partition_by))
+        placed.write.partitionBy(PARTITION).parquet(folder.path, compression=COMPRESSION)
         return [f"{folder.name}/{child.name}" for child in folder.children() if child.name.startswith(f"{PARTITION}=")]
 
     def _publish(self, version: int, notes: Notes | None, **changes: Any) -> None:
