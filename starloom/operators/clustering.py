@@ -8,12 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.sql import literal
+from starloom.operators.digests import pack_digests, unpack_digests
 
 
-def clustered(rows: DataFrame, columns: Sequence[str], file_count: int | None = None) -> DataFrame:
-    """The rows sorted so that each task, and so each file, holds one range of ``columns``."""
+def clustered(
+    rows: DataFrame, columns: Sequence[str], file_count: int | None = None, digests: Sequence[str] = ()
+) -> DataFrame:
+    """The rows sorted so that each task, and so each file, holds one range of ``columns``.
+
+    Those of their other columns that ``digests`` names as hexadecimal hashes are shuffled and sorted as bytes.
+    """
+    packed = [name for name in digests if name in rows.columns and name not in columns]
+    rows = pack_digests(rows, packed)
     ranged = rows.repartitionByRange(file_count, *columns) if file_count else rows.repartitionByRange(*columns)
-    return ranged.sortWithinPartitions(*columns)
+    return unpack_digests(ranged.sortWithinPartitions(*columns), packed)
 
 
 def file_spread(stored: DataFrame, columns: Sequence[str]) -> DataFrame:

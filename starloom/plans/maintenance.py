@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from starloom.concurrency import side_by_side
 from starloom.functions.sql import literal
-from starloom.gold.fact import FACT, GRAIN
+from starloom.gold.fact import FACT, GRAIN, SURROGATE_KEYS
 from starloom.marts.aggregates import MONTHLY, PRODUCTS, SEGMENTS, TERRITORIES
 from starloom.marts.order_lines import ORDER_LINES
 from starloom.operators.clustering import clustered, file_spread
@@ -44,7 +44,7 @@ def cluster_tables(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE) ->
         before = table.read()
         row_count = before.count()
         file_count = max(1, math.ceil(row_count / rows_per_file))
-        table.rearrange(lambda rows: clustered(rows, columns, file_count), {CLUSTERED_BY: columns})
+        table.rearrange(lambda rows: clustered(rows, columns, file_count, SURROGATE_KEYS), {CLUSTERED_BY: columns})
         after = table.read()
         used = [column for column in FILTER_COLUMNS if column in before.columns] or columns[:1]
         spreads = stack(

@@ -22,7 +22,7 @@ from starloom.functions.dates import from_micros
 from starloom.functions.sql import literal
 from starloom.gold.calendar import CALENDAR, load_calendar
 from starloom.gold.dimensions import VERSIONED_DIMENSIONS
-from starloom.gold.fact import FACT, FACT_SOURCES, load_fact
+from starloom.gold.fact import FACT, FACT_SOURCES, SURROGATE_KEYS, load_fact
 from starloom.gold.promotion import PROMOTION, load_promotions
 from starloom.marts.aggregates import AGGREGATE_MARTS, build_mart
 from starloom.marts.order_lines import ALL_DIMENSIONS, ORDER_LINES
@@ -122,7 +122,7 @@ class _Run:
     def _rebuild(self, name: str, inputs: Iterable[str]) -> None:
         def replace(target: Table, progress: Progress) -> None:
             rows, columns = build_mart(name, self.warehouse), target.notes.get(CLUSTERED_BY)
-            target.replace(clustered(rows, columns) if columns else rows, progress)
+            target.replace(clustered(rows, columns, digests=SURROGATE_KEYS) if columns else rows, progress)
 
         self._refresh(name, inputs, replace)
 
