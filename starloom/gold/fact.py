@@ -128,12 +128,7 @@ def lines_of(orders: DataFrame, tables: Tables) -> DataFrame:
 
 def candidate_lines(tables: Tables) -> DataFrame:
     """The online lines in the fact's layout, with the keys in force when they were ordered, before the rules."""
-
-    def resolve(rows: DataFrame, dimension: VersionedDimension) -> DataFrame:
-        return as_of(rows, tables[dimension.name], dimension.business_key, "ordered_at", [dimension.surrogate_key])
-
-    orders = reduce(resolve, ORDER_DIMENSIONS, online_orders(tables))
-    return resolve(lines_of(orders, tables), PRODUCT).selectExpr(*BUSINESS_COLUMNS, *TECHNICAL_COLUMNS)
+    return _in_fact_layout(_resolved_lines(tables))
 
 
 def fact_rows(tables: Tables) -> DataFrame:
@@ -175,7 +170,7 @@ def load_fact(
         stored = stored_rows_of(target, orders)
         own_rows = {name: _rows_of(orders, tables, name) for name in (ORDER_HEADER.name, ORDER_DETAIL.name)}
         tables = {name: tables[name] for name in DIMENSION_KEYS} | own_rows
-    monitor = RuleMonitor(gathered(candidate_lines(tables), ORDER_RANGE, GRAIN), RULES)
+    monitor = RuleMonitor(_in_fact_layout(gathered(_resolved_lines(tables), ORDER_RANGE, GRAIN)), RULES)
     return sync(
         target,
         materialize(monitor.passing) if target.exists() else monitor.passing,
@@ -184,6 +179,7 @@ def load_fact(
         notes=lambda: {**(progress or {}), RULE_COUNTS: monitor.counts()},
         check=lambda rows: require_unique(rows, GRAIN, FACT),
         stored=stored,
+        digests=SURROGATE_KEYS,
     )
 
 
@@ -212,6 +208,23 @@ def affected_orders(tables: Tables, since: datetime, is_late: bool = False) -> D
     return stack(rows.selectExpr(*ORDER_HEADER.key) for rows in reasons).distinct()
 
 
+def _resolved_lines(tables: Tables) -> DataFrame:
+    """The online lines with the short keys of the versions in force when they were ordered."""
+
+    def resolve(rows: DataFrame, dimension: VersionedDimension) -> DataFrame:
+        return as_of(rows, tables[dimension.name], dimension.business_key, "ordered_at", dimension.short_key)
+
+    return resolve(lines_of(reduce(resolve, ORDER_DIMENSIONS, online_orders(tables)), tables), PRODUCT)
+
+
+def _in_fact_layout(lines: DataFrame) -> DataFrame:
+    """Keys and amounts are the widest columns, so they are worked out after the last shuffle."""
+    for dimension in VERSIONED_DIMENSIONS.values():
+        lines = dimension.with_full_key(lines)
+    columns = (f"{LINE_AMOUNTS.get(name, name)} AS {name}" for name in BUSINESS_COLUMNS)
+    return lines.selectExpr(*columns, *TECHNICAL_COLUMNS)
+
+
 def _rows_of(orders: DataFrame, tables: Tables, name: str) -> DataFrame:
     if isinstance(tables, Warehouse):
         return stored_rows_of(tables.table(name), orders)

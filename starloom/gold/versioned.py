@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.functions.keys import surrogate_key
 from starloom.functions.sql import literal, quoted
@@ -67,6 +68,29 @@ class VersionedDimension:
         """The columns that are updated in place instead of starting a version."""
         return (self.surrogate_key, "is_late_arriving", *LINEAGE)
 
+    @property
+    def key_time(self) -> str:
+        """The column in which ``short_key`` keeps the time that a surrogate key was made from."""
+        return f"{self.surrogate_key}_time"
+
+    @property
+    def short_key(self) -> tuple[str, str]:
+        """SQL over versions for two columns that stand in for the surrogate key until ``with_full_key``.
+
+        A hash does not compress in a shuffle, so the change time that it was made from travels
+        instead. A stored key that does not follow from its id and time travels as it is.
+        """
+        follows = f"{self.surrogate_key} = {self._key_at('modified_at')}"
+        return (
+            f"if({follows}, modified_at, NULL) AS {self.key_time}",
+            f"if({follows}, NULL, {self.surrogate_key}) AS {self.surrogate_key}",
+        )
+
+    def with_full_key(self, rows: DataFrame) -> DataFrame:
+        """Give rows that have the business key and the columns of ``short_key`` their surrogate key back."""
+        key = f"if({self.key_time} IS NULL, {self.surrogate_key}, {self._key_at(self.key_time)})"
+        return rows.withColumn(self.surrogate_key, F.expr(key)).drop(self.key_time)
+
     def snapshot(self, tables: Tables) -> DataFrame:
         """Every member as of all delivered rows, placeholders included."""
         return self._staged(current_state(tables, self.parts))
@@ -77,7 +101,8 @@ class VersionedDimension:
 
     def history(self, tables: Tables, since: datetime | None = None) -> DataFrame:
         """One row per version, as if a snapshot had been merged after every extract from ``since`` on."""
-        return to_versions(self.snapshots(tables, since), [self.business_key], self.untracked)
+        states = self._shortened(self.snapshots(tables, since))
+        return self.with_full_key(to_versions(states, [self.business_key], [*self.untracked, self.key_time]))
 
     def merge_snapshot(self, tables: Tables, target: Table, taken_at: datetime, notes: Progress | None = None) -> None:
         """Merge one snapshot of all delivered rows into the stored history. Doing so again changes nothing."""
@@ -99,8 +124,9 @@ class VersionedDimension:
     def _merge(self, states: DataFrame, since: datetime, target: Table, notes: Progress | None) -> None:
         """Versions that ended before ``since`` are neither read nor written."""
         reached = target.partitions_where(ends_from(since))
-        merged = merge_states(target.read(reached), states, since, [self.business_key], self.untracked)
-        self._store(merged, target, notes, reached)
+        history, states = self._shortened(target.read(reached)), self._shortened(states)
+        merged = merge_states(history, states, since, [self.business_key], [*self.untracked, self.key_time])
+        self._store(self.with_full_key(merged), target, notes, reached)
 
     def _store(self, versions: DataFrame, target: Table, notes: Progress | None, replaced: Partitions = None) -> None:
         """The open versions are the rows of the newest snapshot, so its verdicts are counted as they are written."""
@@ -114,6 +140,15 @@ class VersionedDimension:
             partitions=replaced,
         )
 
+    def _key_at(self, changed_at: str) -> str:
+        time = f"CAST(nullif({changed_at}, {literal(PLACEHOLDER_MODIFIED_AT)}) AS string)"
+        stamp = f"coalesce({time}, {literal(PLACEHOLDER_KEY_PART)})"
+        return surrogate_key(self.business_key, stamp, namespace=self.name)
+
+    def _shortened(self, rows: DataFrame) -> DataFrame:
+        time, key = self.short_key
+        return rows.selectExpr(time, *(key if name == self.surrogate_key else quoted(name) for name in rows.columns))
+
     def _staged(self, members: DataFrame, *interval: str) -> DataFrame:
         """Members in the dimension's layout. A sale without an id names no member; all others get a key and a time."""
         is_placeholder = f"{self.parts[0].changed_at} IS NULL"

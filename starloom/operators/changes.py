@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -49,7 +49,9 @@ def as_inserts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*keys, f"if(false, {values}, NULL) AS old", f"{values} AS new", "'insert' AS action")
 
 
-def apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``rows`` after the changes."""
+def apply_changes(
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str], pack: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """``rows`` after the changes, in the form that ``pack`` gives them before they are joined."""
     arriving = changes.where("action <> 'delete'").selectExpr(*keys, "new.*")
-    return rows.join(changes.selectExpr(*keys), list(keys), "left_anti").unionByName(arriving)
+    return pack(rows).join(changes.selectExpr(*keys), list(keys), "left_anti").unionByName(pack(arriving))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.changes import apply_changes, as_inserts, changes_between
+from starloom.operators.digests import pack_digests, unpack_digests
 from starloom.operators.joins import restricted_to
 from starloom.operators.latest import newest
 from starloom.session import materialize
@@ -24,11 +26,15 @@ def id_range(column: str) -> str:
 
 
 def gathered(rows: DataFrame, partition_by: str | None, keys: Sequence[str]) -> DataFrame:
-    """The rows of each partition in a few tasks, so that it gets few files. Spark splits a task that is too large."""
+    """The rows of each partition in a few tasks, so that it gets few files. Spark splits a task that is too large.
+
+    Rows that share their first key lie side by side, so what they have in common compresses away.
+    """
     if not partition_by:
         return rows
-    writer = F.struct(F.expr(partition_by), F.pmod(F.xxhash64(*keys), F.lit(WRITERS_PER_RANGE)))
-    return rows.withColumn("writer", writer).hint("rebalance", "writer").drop("writer")
+    writer = F.hash(F.expr(partition_by), F.pmod(F.xxhash64(keys[0]), F.lit(WRITERS_PER_RANGE)))
+    dealt = rows.withColumn("writer", writer).hint("rebalance", "writer").drop("writer")
+    return dealt.sortWithinPartitions(F.expr(partition_by), *keys)
 
 
 def stored_rows_of(table: Table, wanted: DataFrame) -> DataFrame:
@@ -44,12 +50,14 @@ def sync(
     notes: Notes | None = None,
     check: Check | None = None,
     stored: DataFrame | None = None,
+    digests: Sequence[str] = (),
 ) -> DataFrame:
     """Insert, update and delete rows so that the table equals ``snapshot``; return those changes.
 
     A new table is partitioned by ranges of the first key. A difference in the ``ignore`` columns
     alone is no change. If the snapshot covers only part of the table, ``stored`` gives the table's
-    rows in that part, and the rest is left alone.
+    rows in that part, and the rest is left alone. ``digests`` names columns of hexadecimal hashes,
+    which are shuffled as bytes.
     """
     if not table.exists():
         table.replace(snapshot, notes, check, partition_by=id_range(keys[0]))
@@ -59,8 +67,9 @@ def sync(
         table.annotate(notes)
     else:
         touched = table.partitions_of(changes)
-        merged = apply_changes(table.read(touched), changes, keys)
-        table.replace(gathered(merged, table.partition_by, keys), notes, check, partitions=touched)
+        merged = apply_changes(table.read(touched), changes, keys, partial(pack_digests, columns=digests))
+        rows = unpack_digests(gathered(merged, table.partition_by, keys), digests)
+        table.replace(rows, notes, check, partitions=touched)
     return changes
 
 
