@@ -106,14 +106,19 @@ def order_line_mart(star_schema: Tables) -> DataFrame:
     Versions are found by id and order time, as the fact found them. A join on the surrogate key
     would double the lines of versions that share one, and would carry five long hashes through
     every shuffle. The two dimensions that grow are joined first, while the rows are still narrow.
+    Customers follow products: their longer labels then travel with no line, and each order's lines
+    end up together, so that the aggregate marts can add them up before their own shuffles.
     """
     lines = star_schema[FACT].drop(*SURROGATE_KEYS)
-    for name in (*VERSIONED_DIMENSIONS, PROMOTION):
-        lines = _with_labels(lines, name, star_schema[name], LABELS[name], DIMENSION_KEYS[name].surrogate)
+    keys = {dimension.name: dimension.short_key for dimension in (PRODUCT, *ORDER_DIMENSIONS)}
+    for name, key in (keys | {PROMOTION: [DIMENSION_KEYS[PROMOTION].surrogate]}).items():
+        lines = _with_labels(lines, name, star_schema[name], LABELS[name], *key)
     days = star_schema[CALENDAR]
     for key, parts in DATE_LABELS.items():
         in_role = days.selectExpr(f"date_key AS {key}", *(f"{part} AS {column}" for column, part in parts.items()))
         lines = lookup(lines, in_role, [key])
+    for dimension in VERSIONED_DIMENSIONS.values():
+        lines = dimension.with_full_key(lines)
     return lines.withColumnsRenamed(AMOUNT_NAMES).selectExpr(
         *GRAIN,
         "sales_order_number",
