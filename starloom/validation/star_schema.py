@@ -10,6 +10,7 @@ from starloom.gold.calendar import CALENDAR
 from starloom.gold.dimensions import VERSIONED_DIMENSIONS
 from starloom.gold.fact import DATE_KEYS, FACT, GRAIN
 from starloom.gold.promotion import PROMOTION
+from starloom.operators.digests import pack_digests, unpack_digests
 from starloom.operators.expectations import require
 from starloom.operators.frames import Tables, combine_totals, labelled, stack, with_every_label
 from starloom.operators.history import IS_CURRENT
@@ -83,8 +84,11 @@ def key_resolution(tables: Tables) -> DataFrame:
         )
 
     sides = stack([checked, *(members(column, *points_to) for column, points_to in FOREIGN_KEYS.items())])
-    per_key = with_every_label(sides, "key_column", FOREIGN_KEYS).groupBy("key_column", "key")
-    found = per_key.agg(F.expr("sum(lines) AS lines"), F.expr("max(inferred) AS inferred")).groupBy("key_column")
+    packed = pack_digests(with_every_label(sides, "key_column", FOREIGN_KEYS), ["key"])
+    per_key = packed.groupBy("key_column", "key", "key_bytes").agg(
+        F.expr("sum(lines) AS lines"), F.expr("max(inferred) AS inferred")
+    )
+    found = unpack_digests(per_key, ["key"]).groupBy("key_column")
     return found.agg(
         F.expr("coalesce(sum(lines), 0) AS checked_rows"),
         F.expr("count_if(key IS NOT NULL AND lines > 0) AS distinct_keys"),
@@ -101,12 +105,19 @@ def fact_measures(tables: Tables) -> DataFrame:
         "unit_price * order_quantity AS gross",
         "round(unit_price * order_quantity * unit_price_discount, 6) AS discount",
     )
-    deltas = _ever_online(expected.join(tables[FACT], list(GRAIN)), tables).selectExpr(
+    compared = expected.join(tables[FACT], list(GRAIN)).selectExpr(
+        *ORDER_HEADER.key,
+        "net",
+        "abs(sales_amount - net) AS net_delta",
+        "abs(sales_amount_before_discount - gross) AS gross_delta",
+        "abs(discount_amount - discount) AS discount_delta",
+    )
+    deltas = _ever_online(compared, tables).selectExpr(
         "count(*) AS compared_rows",
         "sum(CAST(net AS decimal(38,4))) AS expected_sales_amount",
-        "CAST(max(abs(sales_amount - net)) AS decimal(38,4)) AS max_sales_amount_delta",
-        "CAST(max(abs(sales_amount_before_discount - gross)) AS decimal(38,4)) AS max_before_discount_delta",
-        "CAST(max(abs(discount_amount - discount)) AS decimal(38,6)) AS max_discount_delta",
+        "CAST(max(net_delta) AS decimal(38,4)) AS max_sales_amount_delta",
+        "CAST(max(gross_delta) AS decimal(38,4)) AS max_before_discount_delta",
+        "CAST(max(discount_delta) AS decimal(38,6)) AS max_discount_delta",
     )
     any_delta = "max_sales_amount_delta > 0 OR max_before_discount_delta > 0 OR max_discount_delta > 0"
     return deltas.selectExpr("*", f"({any_delta}) IS NOT TRUE AS passed")

@@ -4,6 +4,7 @@ import pytest
 
 from starloom.marts.order_lines import order_line_mart
 from starloom.plans.on_demand import STAR_SCHEMA, OnDemand
+from starloom.validation.star_schema import fact_measures, key_resolution
 from tests.shuffles import shuffled_columns
 
 
@@ -18,3 +19,8 @@ def test_lines_meet_their_product_before_they_carry_customer_labels(tables):
     shuffles = shuffled_columns(order_line_mart(tables))
     labelled = [columns for columns in shuffles if {"sales_order_id", "customer_name"} <= columns]
     assert labelled and all({"product_name", "product_key_time"} <= columns for columns in labelled)
+
+
+def test_the_checks_shuffle_keys_as_bytes_and_amounts_as_differences(tables):
+    assert any("key_bytes" in columns for columns in shuffled_columns(key_resolution(tables)))
+    assert not any({"gross", "sales_amount"} <= columns for columns in shuffled_columns(fact_measures(tables)))
