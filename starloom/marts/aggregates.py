@@ -25,11 +25,28 @@ class AggregateMart:
 
         Lines are first reduced to orders, each of which has one customer. That leaves a single
         distinct count, for which Spark need not copy any row, and it spreads a dominant group out.
+        An order seldom has a product twice, so by product that step would reduce nothing.
         """
+        if "product_id" in self.keys:
+            return self._build_by_sorting(order_lines)
         orders = summarize(order_lines, [*self.keys, "customer_id", "sales_order_id"], ["order_line_count", *SUMS])
         counts = {"order_line_count": "sum(order_line_count)", "order_count": "count(sales_order_id)"}
         return summarize(orders, self.keys, MART_MEASURES, **counts)
 
+    def _build_by_sorting(self, order_lines: DataFrame) -> DataFrame:
+        """Count the lines that open an order or a customer, so that no hash table needs an entry for every line."""
+        by_order = f"OVER (PARTITION BY customer_id, {', '.join(self.keys)} ORDER BY sales_order_id)"
+        lines = order_lines.selectExpr(
+            "*",
+            f"row_number() {by_order} = 1 AS opens_customer",
+            f"NOT (sales_order_id <=> lag(sales_order_id) {by_order}) AS opens_order",
+        )
+        counts = {
+            "order_count": "count(sales_order_id) FILTER (WHERE opens_order)",
+            "customer_count": "count(customer_id) FILTER (WHERE opens_customer)",
+        }
+        return summarize(lines, self.keys, MART_MEASURES, **counts)
+
 
 MONTHLY = AggregateMart("bi_sales_monthly", ("order_year", "order_month", "order_month_name"))
 
