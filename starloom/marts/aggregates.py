@@ -25,11 +25,19 @@ class AggregateMart:
 
         Lines are first reduced to orders, each of which has one customer. That leaves a single
         distinct count, for which Spark need not copy any row, and it spreads a dominant group out.
-        An order seldom has a product twice, so by product that step would reduce nothing.
+        The amounts go ahead without their ids, so each task sends one total per group, not one per order.
+        An order seldom has a product twice, so by product these steps would reduce nothing.
         """
         if "product_id" in self.keys:
             return self._build_by_sorting(order_lines)
-        orders = summarize(order_lines, [*self.keys, "customer_id", "sales_order_id"], ["order_line_count", *SUMS])
+        ids = ("customer_id", "sales_order_id")
+        halves = order_lines.selectExpr("*", "explode(array(true, false)) AS summed").selectExpr(
+            *self.keys,
+            "summed",
+            *(f"if(summed, NULL, {name}) AS {name}" for name in ids),
+            *(f"if(summed, {name}, NULL) AS {name}" for name in SUMS),
+        )
+        orders = summarize(halves, [*self.keys, *ids], ["order_line_count", *SUMS], order_line_count="count_if(summed)")
         counts = {"order_line_count": "sum(order_line_count)", "order_count": "count(sales_order_id)"}
         return summarize(orders, self.keys, MART_MEASURES, **counts)
 

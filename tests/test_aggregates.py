@@ -27,3 +27,9 @@ def test_sales_by_product_need_no_hash_table_of_lines(lines):
     mart = AggregateMart("by_product", ("product_id",)).build(lines)
     assert not re.search(r"Keys \[\d+\]: .*customer_id", plan_text(mart))
     assert figures_of(mart) == EXPECTED
+
+
+def test_amounts_are_added_up_apart_from_the_ids(lines):
+    mart = AggregateMart("by_label", ("label",)).build(lines)
+    assert re.search(r"null else sales_order_id", plan_text(mart))
+    assert figures_of(mart) == EXPECTED
