@@ -36,7 +36,6 @@ from starloom.llm.arrays import (
 from starloom.llm.buckets import Parcels, repeated_hashes, take_census
 from starloom.llm.corpus import Columns, map_chunks, map_groups, one_row_per_id
 from starloom.llm.words import Words, string_bytes, strings_from
-from starloom.operators.frames import opaque
 from starloom.session import materialize
 
 MINIMISER_WORDS = 3
@@ -85,8 +84,9 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     found = materialize(map_groups(parcels, ["bucket"], compare, "doc_id long, start int, stop int, undecided binary"))
 
     undecided = found.where(F.col("undecided").isNotNull())
-    firsts = undecided.groupBy("undecided").agg(F.min("doc_id").alias("first_id"))
-    later = undecided.join(opaque(firsts, ["undecided"]), "undecided").where("doc_id > first_id")
+    # However many documents have a window, each bucket has left only one of them here.
+    compared = undecided.selectExpr("*", "min(doc_id) OVER (PARTITION BY undecided) AS first_id")
+    later = compared.where("doc_id > first_id")
     return found.where(F.col("undecided").isNull()).unionByName(later.drop("first_id")).drop("undecided")
 
 

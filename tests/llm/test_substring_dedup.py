@@ -1,6 +1,7 @@
 """Substring dedup against a dictionary of all windows."""
 
 import random
+import re
 
 import pytest
 
@@ -54,3 +55,11 @@ def test_what_is_left_keeps_its_white_space(spark):
 @pytest.mark.parametrize("texts", [{}, {1: None}])
 def test_a_corpus_without_words_loses_nothing(spark, texts):
     assert run(spark, texts, 13) == brute_force(texts, 13)
+
+
+def test_the_copies_of_a_boilerplate_window_are_settled_without_a_join(spark, capsys):
+    texts = dict.fromkeys(range(200), prose("boilerplate", 30))
+    remaining = remove_repeated_passages(corpus_of(spark, texts))
+    remaining.explain()
+    assert not re.search(r"Join \[undecided", capsys.readouterr().out)
+    assert [row.doc_id for row in remaining.where("n_removed < n_words").collect()] == [0]
