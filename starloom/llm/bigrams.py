@@ -22,12 +22,13 @@ from starloom.session import materialize
 
 BIGRAMS_PER_BUCKET = 1 << 20
 PARCEL_SCHEMA = "bucket int, parcel binary"
+CONTEXT_SCHEMA = "word long, after binary, after_counts binary, before binary, before_counts binary"
 
 
 def gather_contexts(
     texts: DataFrame, read_stream: Callable[[pa.Array], np.ndarray], n_words: int, n_tokens: int
 ) -> DataFrame:
-    """Every ``word`` with its packed ``neighbours`` and their ``counts``; see ``read_contexts``.
+    """Every ``word`` with the packed words ``after`` and ``before`` it and their counts; see ``neighbours_on``.
 
     ``read_stream`` turns texts into one run of word numbers below ``n_words``. ``n_tokens`` only sizes the buckets.
     """
@@ -49,14 +50,23 @@ def gather_contexts(
         pairs, counts = _unpack(group)
         words, neighbours = np.divmod(pairs, width)
         offsets = run_offsets(words)
-        return {
-            "word": words[offsets[:-1]],
-            "neighbours": [run.tobytes() for run in np.split(neighbours.astype(np.int32), offsets[1:-1])],
-            "counts": [run.tobytes() for run in np.split(counts, offsets[1:-1])],
-        }
+        words, neighbours = words[offsets[:-1]], neighbours.astype(np.int32)
+        middles = np.searchsorted(pairs, words * width + n_words)
+        columns = {"word": words}
+        for side, starts, stops in (("after", offsets[:-1], middles), ("before", middles, offsets[1:])):
+            runs = list(map(slice, starts, stops))
+            columns[side] = [neighbours[run].tobytes() for run in runs]
+            columns[f"{side}_counts"] = [counts[run].tobytes() for run in runs]
+        return columns
 
     parcels = map_groups(map_chunks(texts, by_pair, PARCEL_SCHEMA), ["bucket"], by_word, PARCEL_SCHEMA)
-    return materialize(map_groups(parcels, ["bucket"], as_contexts, "word long, neighbours binary, counts binary"))
+    return materialize(map_groups(parcels, ["bucket"], as_contexts, CONTEXT_SCHEMA))
+
+
+def neighbours_on(contexts: DataFrame, *sides: str) -> DataFrame:
+    """Every ``word`` with its ``neighbours`` and ``counts`` on the sides 'after' or 'before', for ``read_contexts``."""
+    counts = ", ".join(f"{side}_counts" for side in sides)
+    return contexts.selectExpr("word", f"concat({', '.join(sides)}) AS neighbours", f"concat({counts}) AS counts")
 
 
 def read_contexts(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

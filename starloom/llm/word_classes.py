@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starloom.llm.arrays import list_values
-from starloom.llm.bigrams import read_contexts
+from starloom.llm.bigrams import neighbours_on, read_contexts
 from starloom.llm.corpus import Columns, map_chunks
 
 # Word 0 stands between texts, and is alone in class 0.
@@ -34,10 +34,10 @@ def exchange_classes(
     classes = np.append(BOUNDARY, 1 + np.arange(n_words - 1) % (n_classes - 1))
     classes = classes.astype(np.min_scalar_type(2 * n_classes))
     counts = _class_bigrams(contexts, classes, n_classes)
-    best = classes, counts
+    best, around = (classes, counts), neighbours_on(contexts, "after", "before")
     for _ in range(max_steps):
         propose = partial(_better_classes, classes=classes, counts=counts)
-        moves = map_chunks(contexts, propose, "word long, target long", "neighbours").toArrow().sort_by("word")
+        moves = map_chunks(around, propose, "word long, target long", "neighbours").toArrow().sort_by("word")
         if not len(moves):
             break
         moves = moves.take(random.permutation(len(moves))[: int(np.ceil(MOVING_SHARE * len(moves)))])
@@ -69,10 +69,13 @@ def exchange_gains(
     for cells, near, opposite in ((counts.T, after, before), (counts, before, after)):
         for other, line in enumerate(cells.astype(np.float64, order="C")):
             words = np.flatnonzero(near[:, other])
-            added, members = near[words, other, None], home[words] == other
-            rest = line - at_home[words] * added
-            rest[members] -= opposite[words[members]]
-            changes = _growth(rest, added)
+            added, homes = near[words, other], home[words]
+            # Away from home, words that add the same count change a cell alike, so it is worked out once.
+            amounts, places = np.unique(added, return_inverse=True)
+            changes = _growth(line, amounts[:, None])[places]
+            changes[np.arange(len(words)), homes] = _growth(line[homes] - added, added)
+            members = np.flatnonzero(homes == other)
+            changes[members] = _growth(line - opposite[words[members]], added[members, None])
             changes[:, other] = 0
             gains[words] += changes
     return (gains - gains[at_home][:, None]).reshape(shape)
@@ -98,13 +101,14 @@ def _profiles(chunk: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> tup
 
 
 def _class_bigrams(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
+    """Every bigram is listed once among the words that come after another, so only that side is read."""
+
     def count(chunk: pa.RecordBatch) -> Columns:
-        words, after, _, twice = _profiles(chunk, classes, n_classes)
-        counts = np.diag(np.bincount(classes[words], twice, n_classes))
-        np.add.at(counts, classes[words], after)
-        return {"counts": [counts.ravel().astype(np.int64)]}
+        rows, neighbours, counts = read_contexts(chunk)
+        cells = (classes[chunk["word"].to_numpy()].astype(np.int64) * n_classes)[rows] + classes.take(neighbours)
+        return {"counts": [np.bincount(cells, counts, n_classes**2).astype(np.int64)]}
 
-    parts = map_chunks(contexts, count, "counts array<long>", "neighbours").toArrow()
+    parts = map_chunks(neighbours_on(contexts, "after"), count, "counts array<long>", "neighbours").toArrow()
     return list_values(parts["counts"]).reshape(-1, n_classes, n_classes).sum(axis=0)
 
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from starloom.llm import language_model
+from starloom.llm.bigrams import gather_contexts, neighbours_on, read_contexts
 from starloom.llm.language_model import score_documents, train_class_model
 from starloom.llm.word_classes import exchange_gains, log_likelihood
 from tests.llm.samples import VERY_LONG, ascii_lower, by_id, corpus_of, prose, words
@@ -118,3 +119,15 @@ def test_a_model_of_nothing_gives_finite_scores(spark):
     assert (model.n_tokens, row.n_tokens, row.n_known, row.base_score) == pytest.approx((0, 3, 0, 0))
     assert -math.inf < row.score < 0
     assert score_documents(corpus_of(spark, {}), model).isEmpty()
+
+
+@pytest.mark.parametrize("side", ["after", "before"])
+def test_one_side_of_the_contexts_lists_every_bigram_once(spark, side):
+    stream, n_words = [0, 1, 1, 2, 1, 2, 3, 1, 4], 5
+    texts = spark.range(1, numPartitions=1).selectExpr("'any' AS text")
+    contexts = gather_contexts(texts, lambda _: np.array(stream), n_words, len(stream))
+    (chunk,) = neighbours_on(contexts, side).toArrow().combine_chunks().to_batches()
+    rows, neighbours, counts = read_contexts(chunk)
+    own = chunk["word"].to_numpy()[rows]
+    pairs = zip(own, neighbours, strict=True) if side == "after" else zip(neighbours - n_words, own, strict=True)
+    assert sorted(zip(pairs, counts, strict=True)) == sorted(Counter(pairwise(stream)).items())
