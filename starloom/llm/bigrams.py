@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starloom.llm.arrays import owners, run_offsets, run_sums, scramble
+from starloom.llm.arrays import offsets_of, owners, run_offsets, run_sums, scramble
 from starloom.llm.buckets import Parcels
 from starloom.llm.corpus import Columns, map_chunks, map_groups
 from starloom.llm.words import string_bytes
@@ -22,7 +22,12 @@ from starloom.session import materialize
 
 BIGRAMS_PER_BUCKET = 1 << 20
 PARCEL_SCHEMA = "bucket int, parcel binary"
-CONTEXT_SCHEMA = "word long, after binary, after_counts binary, before binary, before_counts binary"
+# A count takes one byte. The few that reach ``LARGE_COUNT`` stand in full in a list of their own.
+LARGE_COUNT = 255
+PACKED = ("neighbours", "counts", "large_counts")
+CONTEXT_SCHEMA = ", ".join(
+    ["word long", "twice long", *(f"{side}_{name} binary" for side in ("after", "before") for name in PACKED)]
+)
 
 
 def gather_contexts(
@@ -30,6 +35,7 @@ def gather_contexts(
 ) -> DataFrame:
     """Every ``word`` with the packed words ``after`` and ``before`` it and their counts; see ``neighbours_on``.
 
+    ``twice`` counts a word's bigrams with itself, which both sides list too.
     ``read_stream`` turns texts into one run of word numbers below ``n_words``. ``n_tokens`` only sizes the buckets.
     """
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -50,13 +56,14 @@ def gather_contexts(
         pairs, counts = _unpack(group)
         words, neighbours = np.divmod(pairs, width)
         offsets = run_offsets(words)
-        words, neighbours = words[offsets[:-1]], neighbours.astype(np.int32)
-        middles = np.searchsorted(pairs, words * width + n_words)
-        columns = {"word": words}
+        columns = {"word": words[offsets[:-1]], "twice": run_sums(counts * (words == neighbours), offsets)}
+        middles = np.searchsorted(pairs, columns["word"] * width + n_words)
+        neighbours, small = neighbours.astype(np.int32), np.minimum(counts, LARGE_COUNT).astype(np.uint8)
+        large = np.flatnonzero(small == LARGE_COUNT)
         for side, starts, stops in (("after", offsets[:-1], middles), ("before", middles, offsets[1:])):
-            runs = list(map(slice, starts, stops))
-            columns[side] = [neighbours[run].tobytes() for run in runs]
-            columns[f"{side}_counts"] = [counts[run].tobytes() for run in runs]
+            columns[f"{side}_neighbours"] = _cut(neighbours, starts, stops)
+            columns[f"{side}_counts"] = _cut(small, starts, stops)
+            columns[f"{side}_large_counts"] = _cut(counts[large], *np.searchsorted(large, (starts, stops)))
         return columns
 
     parcels = map_groups(map_chunks(texts, by_pair, PARCEL_SCHEMA), ["bucket"], by_word, PARCEL_SCHEMA)
@@ -65,35 +72,70 @@ def gather_contexts(
 
 def neighbours_on(contexts: DataFrame, *sides: str) -> DataFrame:
     """Every ``word`` with its ``neighbours`` and ``counts`` on the sides 'after' or 'before', for ``read_contexts``."""
-    counts = ", ".join(f"{side}_counts" for side in sides)
-    return contexts.selectExpr("word", f"concat({', '.join(sides)}) AS neighbours", f"concat({counts}) AS counts")
+    joined = (f"concat({', '.join(f'{side}_{name}' for side in sides)}) AS {name}" for name in PACKED)
+    return contexts.selectExpr("word", "twice", *joined)
 
 
 def read_contexts(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, the neighbour and the count of every entry. A neighbour that comes first has ``n_words`` added."""
-    (neighbours, offsets), (counts, _) = string_bytes(chunk["neighbours"]), string_bytes(chunk["counts"])
-    neighbours = neighbours.view(np.int32)
-    return owners(np.diff(offsets) // neighbours.itemsize), neighbours, counts.view(np.int64)
+    (neighbours, offsets), (small, _), (large, _) = (string_bytes(chunk[name]) for name in PACKED)
+    neighbours, counts = neighbours.view(np.int32), small.astype(np.float64)
+    counts[small == LARGE_COUNT] = large.view(np.int64)
+    return owners(np.diff(offsets) // neighbours.itemsize), neighbours, counts
+
+
+def _cut(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> list[bytes]:
+    return [values[start:stop].tobytes() for start, stop in zip(starts.tolist(), stops.tolist(), strict=True)]
 
 
 def _add_up(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(pairs)
-    offsets = run_offsets(pairs[order])
-    return pairs[order[offsets[:-1]]], run_sums(counts[order], offsets)
+    """Where a pair and its count fit in one number they are sorted as one, which is several times faster."""
+    count_bits = int(counts.max(initial=0)).bit_length()
+    if int(pairs.max(initial=0)).bit_length() + count_bits < 64:
+        entries = pairs << count_bits | counts
+        entries.sort()
+        pairs, counts = entries >> count_bits, entries & (1 << count_bits) - 1
+    else:
+        order = np.argsort(pairs)
+        pairs, counts = pairs[order], counts[order]
+    offsets = run_offsets(pairs)
+    return pairs[offsets[:-1]], np.diff(offsets_of(counts)[offsets])
 
 
 def _pack(pairs: np.ndarray, counts: np.ndarray, buckets: np.ndarray) -> Columns:
-    """Ascending pairs go as differences, and bytes of equal weight side by side, so that most compress away."""
-    parcels, packed = Parcels(buckets), []
-    entries = np.column_stack((np.diff(pairs[parcels.order], prepend=0), counts[parcels.order]))
-    entries[parcels.offsets[:-1], 0] = pairs[parcels.order[parcels.offsets[:-1]]]
-    for start, stop in pairwise(parcels.offsets):
-        packed.append(entries[start:stop].view(np.uint8).T.tobytes())
+    """Ascending pairs go as differences, and bytes of equal weight side by side, so that most compress away.
+
+    A parcel starts with the number of bytes that a difference and a count take in it.
+    """
+    parcels = Parcels(buckets)
+    pairs, firsts = pairs[parcels.order], parcels.offsets[:-1]
+    steps = np.diff(pairs, prepend=0)
+    steps[firsts] = pairs[firsts]
+    halves = _planes(steps), _planes(counts[parcels.order])
+    header, planes = bytes(map(len, halves)), np.concatenate(halves)
+    packed = [header + planes[:, start:stop].copy().tobytes() for start, stop in pairwise(parcels.offsets)]
     return {"bucket": parcels.buckets, "parcel": packed}
 
 
+def _planes(values: np.ndarray) -> np.ndarray:
+    """One row for each byte of the values, lowest first, as far as the largest of them reaches."""
+    n_bytes = math.ceil(int(values.max(initial=1)).bit_length() / 8)
+    return values.view(np.uint8).reshape(-1, 8)[:, :n_bytes].T.copy()
+
+
+def _from_planes(planes: np.ndarray) -> np.ndarray:
+    values = np.zeros(planes.shape[1], np.int64)
+    for weight, plane in enumerate(planes):
+        values.view(np.uint8)[weight::8] = plane
+    return values
+
+
 def _unpack(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a bucket's parcels in ascending order, with their total counts."""
-    planes = (np.frombuffer(parcel, np.uint8).reshape(16, -1) for parcel in group["parcel"].to_pylist())
-    steps, counts = zip(*(plane.T.copy().view(np.int64).T for plane in planes), strict=True)
-    return _add_up(np.concatenate([own.cumsum() for own in steps]), np.concatenate(counts))
+    pairs, counts = [], []
+    for parcel in group["parcel"].to_pylist():
+        step_bytes, count_bytes = parcel[:2]
+        planes = np.frombuffer(parcel, np.uint8, offset=2).reshape(step_bytes + count_bytes, -1)
+        pairs.append(_from_planes(planes[:step_bytes]).cumsum())
+        counts.append(_from_planes(planes[step_bytes:]))
+    return _add_up(np.concatenate(pairs), np.concatenate(counts))

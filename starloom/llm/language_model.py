@@ -46,10 +46,10 @@ class Ranking:
     def __len__(self) -> int:
         return len(self.hashes)
 
-    def of(self, words: pa.Array) -> np.ndarray:
-        """The rank of every word; those without one share the rank after the last."""
-        places = places_in(self.hashes, Words.split(words).hashes())
-        ranks = np.full(len(words), len(self))
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """The rank of every hashed word; those without one share the rank after the last."""
+        places = places_in(self.hashes, hashes)
+        ranks = np.full(len(hashes), len(self))
         ranks[places >= 0] = self.ranks[places[places >= 0]]
         return ranks
 
@@ -64,11 +64,12 @@ class Units:
     def __len__(self) -> int:
         return len(self.words) + len(self.endings) + 2
 
-    def of(self, words: pa.Array) -> np.ndarray:
-        """The unit of every word."""
-        ranks = self.words.of(words)
+    def of(self, words: pa.Array, hashes: np.ndarray | None = None) -> np.ndarray:
+        """The unit of every word. Their ``hashes`` are worked out unless they are given."""
+        ranks = self.words.of(Words.split(words).hashes() if hashes is None else hashes)
         rare = np.flatnonzero(ranks == len(self.words))
-        ranks[rare] += self.endings.of(pc.utf8_slice_codeunits(words.take(rare), -ENDING_CHARACTERS))
+        endings = pc.utf8_slice_codeunits(words.take(rare), -ENDING_CHARACTERS)
+        ranks[rare] += self.endings.of(Words.split(endings).hashes())
         return 1 + ranks
 
 
@@ -139,9 +140,10 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
     A null or empty text is the one end token. Rows without an id are left out, and rows that share
     one count once.
     """
+    hashes = Words.split(model.common["word"].combine_chunks()).hashes()
     read = partial(
         _score_without_rare_words,
-        common=model.common,
+        common=model.common.append_column("hash", pa.array(hashes)).sort_by("hash"),
         units=model.units,
         classes=model.classes,
         class_terms=np.log10(model.transitions() / model.emission_totals()),
@@ -184,29 +186,36 @@ def _rank(counts: DataFrame) -> Ranking:
     return Ranking(hashes[order], order.astype(np.int32))
 
 
-def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words, all words as indices of those, and the offsets of the texts."""
+def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words and their hashes, all words as indices of those, and the offsets of the texts."""
     words = Words.split(pc.ascii_lower(texts))
-    return *words.distinct(), words.offsets
+    return *words.distinct_with_hashes(), words.offsets
 
 
 def _count_words(chunk: pa.RecordBatch) -> Columns:
-    distinct, indices, _ = _tokenize(chunk["text"])
+    distinct, _, indices, _ = _tokenize(chunk["text"])
     return {"word": distinct, "count": np.bincount(indices)}
 
 
 def _unit_stream(texts: pa.Array, units: Units) -> np.ndarray:
-    distinct, indices, offsets = _tokenize(texts)
-    return np.insert(units.of(distinct)[indices], offsets, BOUNDARY)
+    distinct, hashes, indices, offsets = _tokenize(texts)
+    return np.insert(units.of(distinct, hashes)[indices], offsets, BOUNDARY)
+
+
+def _common_counts(words: pa.Array, hashes: np.ndarray, common: pa.Table) -> np.ndarray:
+    """The count of every word whose hash leads to that very word in ``common``; zero for all others."""
+    places = places_in(common["hash"].to_numpy(), hashes)
+    met = common.take(pa.array(places, mask=places < 0))
+    return pc.if_else(pc.equal(met["word"], words), met["count"], 0).fill_null(0).to_numpy()
 
 
 def _score_without_rare_words(
     chunk: pa.RecordBatch, common: pa.Table, units: Units, classes: np.ndarray, class_terms: np.ndarray, n_ends: int
 ) -> Columns:
     """The scores' parts as if only the common words had been seen, and the other words, still to be looked up."""
-    distinct, indices, offsets = _tokenize(chunk["text"])
-    counts = common["count"].take(pc.index_in(distinct, common["word"])).fill_null(0).to_numpy()
-    stream = np.insert(classes[units.of(distinct)][indices], offsets, BOUNDARY)
+    distinct, hashes, indices, offsets = _tokenize(chunk["text"])
+    counts = _common_counts(distinct, hashes, common)
+    stream = np.insert(classes[units.of(distinct, hashes)][indices], offsets, BOUNDARY)
     is_rare = (counts == 0)[indices]
     n_rare = run_sums(is_rare, offsets)
     return {

@@ -21,6 +21,8 @@ from starloom.llm.corpus import Columns, map_chunks
 BOUNDARY = 0
 MOVING_SHARE = 0.5
 MIN_GAIN = 1e-6
+# Gains are added up for so many words at a time that their rows stay in the processor's cache.
+WORDS_PER_BLOCK = 512
 
 
 def exchange_classes(
@@ -63,22 +65,45 @@ def exchange_gains(
     """
     shape, home, twice = after.shape, np.atleast_1d(home), np.reshape(twice, (-1, 1))
     after, before = np.atleast_2d(after, before)
-    at_home = home[:, None] == np.arange(len(counts))
-    inner, own = after + before + twice, after.sum(axis=1, keepdims=True) + twice
-    gains = _growth(counts.diagonal() - at_home * inner, inner) - 2 * _growth(counts.sum(axis=1) - at_home * own, own)
+    counts, at_home = counts.astype(np.float64), (np.arange(len(home)), home)
+    diagonal, totals = counts.diagonal(), counts.sum(axis=1)
+    inner, own = after + before + twice, after.sum(axis=1) + twice[:, 0]
+    sizes, places = np.unique(own, return_inverse=True)
+    gains = _growth(diagonal, inner) - (2 * _growth(totals, sizes[:, None]))[places]
+    staying = _growth(diagonal[home] - inner[at_home], inner[at_home]) - 2 * _growth(totals[home] - own, own)
     for cells, near, opposite in ((counts.T, after, before), (counts, before, after)):
-        for other, line in enumerate(cells.astype(np.float64, order="C")):
-            words = np.flatnonzero(near[:, other])
-            added, homes = near[words, other], home[words]
-            # Away from home, words that add the same count change a cell alike, so it is worked out once.
-            amounts, places = np.unique(added, return_inverse=True)
-            changes = _growth(line, amounts[:, None])[places]
-            changes[np.arange(len(words)), homes] = _growth(line[homes] - added, added)
-            members = np.flatnonzero(homes == other)
-            changes[members] = _growth(line - opposite[words[members]], added[members, None])
-            changes[:, other] = 0
-            gains[words] += changes
-    return (gains - gains[at_home][:, None]).reshape(shape)
+        # The line of a word's own class lacks the word's bigrams, so it differs from word to word.
+        gains += _growth(cells[home] - opposite, near[at_home][:, None])
+        away = near.astype(np.int64)
+        away[at_home] = 0
+        _add_growths(gains, cells, away)
+        staying += (_n_log_n(cells.T)[home] - _n_log_n(cells.T[home] - away)).sum(axis=1)
+    gains -= staying[:, None]
+    gains[at_home] = 0
+    return gains.reshape(shape)
+
+
+def _add_growths(gains: np.ndarray, cells: np.ndarray, added: np.ndarray) -> None:
+    """Add how the ``cells`` off the diagonal grow in each column, if every line gets what the word has ``added``.
+
+    Words that add the same count change a line alike, so that is worked out once.
+    """
+    lines = []
+    for other, column in enumerate(np.ascontiguousarray(added.T)):
+        amounts, places = _distinct(column)
+        changes = _growth(cells[other], amounts[:, None])
+        changes[:, other] = 0
+        lines.append((changes, places))
+    for start in range(0, len(gains), WORDS_PER_BLOCK):
+        block = gains[start : start + WORDS_PER_BLOCK]
+        for changes, places in lines:
+            block += changes.take(places[start : start + WORDS_PER_BLOCK], axis=0)
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values and the place of every value among them, without a sort."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
 
 
 def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
@@ -92,10 +117,10 @@ def _n_log_n(counts: np.ndarray) -> np.ndarray:
 def _profiles(chunk: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, ...]:
     """The words with their ``after``, ``before`` and ``twice``."""
     words, (rows, neighbours, counts) = chunk["word"].to_numpy(), read_contexts(chunk)
-    slots = rows * (2 * n_classes) + np.append(classes, classes + n_classes)[neighbours]
+    slots = np.multiply(rows, 2 * n_classes, out=rows)
+    slots += np.append(classes, classes + n_classes).take(neighbours)
     sides = np.bincount(slots, counts, len(words) * 2 * n_classes).reshape(-1, 2, n_classes)
-    repeats = np.flatnonzero(neighbours == words[rows])
-    twice = np.bincount(rows[repeats], counts[repeats], len(words))
+    twice = chunk["twice"].to_numpy()
     sides[np.arange(len(words)), :, classes[words]] -= twice[:, None]
     return words, sides[:, 0], sides[:, 1], twice
 
@@ -105,7 +130,8 @@ def _class_bigrams(contexts: DataFrame, classes: np.ndarray, n_classes: int) ->
 
     def count(chunk: pa.RecordBatch) -> Columns:
         rows, neighbours, counts = read_contexts(chunk)
-        cells = (classes[chunk["word"].to_numpy()].astype(np.int64) * n_classes)[rows] + classes.take(neighbours)
+        cells = (classes[chunk["word"].to_numpy()].astype(np.int64) * n_classes).take(rows)
+        cells += classes.take(neighbours)
         return {"counts": [np.bincount(cells, counts, n_classes**2).astype(np.int64)]}
 
     parts = map_chunks(neighbours_on(contexts, "after"), count, "counts array<long>", "neighbours").toArrow()

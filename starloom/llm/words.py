@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starloom.llm.arrays import GOLDEN_GAMMA, offsets_of, owners, ranges, scramble
+from starloom.llm.arrays import GOLDEN_GAMMA, offsets_of, owners, ranges, run_offsets, scramble
 
 # What separates words: the space and the controls from tab to carriage return.
 WHITESPACE = b" \t\n\v\f\r"
@@ -92,10 +92,31 @@ class Words:
 
     def distinct(self) -> tuple[pa.Array, np.ndarray]:
         """The distinct words as strings, and for every word its index among them."""
-        edges = np.append(np.column_stack((self.starts, self.stops)), len(self.data))
-        encoded = strings_from(self.data, edges).take(np.arange(0, len(edges) - 1, 2)).dictionary_encode()
+        encoded = self._words_and_gaps().take(np.arange(0, 2 * len(self.starts), 2)).dictionary_encode()
         return encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy().astype(np.intp)
 
+    def distinct_with_hashes(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The distinct words, their ``hashes``, and for every word its index among them.
+
+        Sorting the hashes is faster than a table of strings, which is used only if two different words meet.
+        """
+        hashes, lengths, pieces = self.hashes(), self.stops - self.starts, self._words_and_gaps()
+        place_bits = len(hashes).bit_length()
+        keyed = np.sort(hashes >> place_bits << place_bits | np.arange(len(hashes)))
+        order, offsets = keyed & (1 << place_bits) - 1, run_offsets(keyed >> place_bits)
+        firsts, indices = order[offsets[:-1]], np.empty_like(order)
+        indices[order] = owners(np.diff(offsets))
+        distinct, own, long = pieces.take(2 * firsts), hashes[firsts], np.flatnonzero(lengths > 8)
+        # Up to eight bytes, hash and length fix a word.
+        if (
+            np.array_equal(own[indices], hashes)
+            and np.array_equal(lengths[firsts][indices], lengths)
+            and distinct.take(indices[long]).equals(pieces.take(2 * long))
+        ):
+            return distinct.cast(pa.string()), own, indices
+        distinct, indices = self.distinct()
+        return distinct, hashes[np.unique(indices, return_index=True)[1]], indices
+
     def passages(self, firsts: np.ndarray, lasts: np.ndarray) -> list[bytes]:
         """The bytes from each first word to the matching last word, both included."""
         data = self.data.tobytes()
@@ -110,3 +131,6 @@ class Words:
         surplus = ranges(gaps, np.append(self.starts, len(data)) - gaps)
         bounds = offsets_of(self.stops - self.starts + 1)
         return Words(np.delete(data, surplus), bounds[:-1], bounds[1:] - 1, self.offsets)
+
+    def _words_and_gaps(self) -> pa.Array:
+        return strings_from(self.data, np.append(np.column_stack((self.starts, self.stops)), len(self.data)))

@@ -13,6 +13,7 @@ from starloom.llm import language_model
 from starloom.llm.bigrams import gather_contexts, neighbours_on, read_contexts
 from starloom.llm.language_model import score_documents, train_class_model
 from starloom.llm.word_classes import exchange_gains, log_likelihood
+from starloom.llm.words import Words
 from tests.llm.samples import VERY_LONG, ascii_lower, by_id, corpus_of, prose, words
 
 # Every clause takes one word of each kind in turn.
@@ -131,3 +132,29 @@ def test_one_side_of_the_contexts_lists_every_bigram_once(spark, side):
     own = chunk["word"].to_numpy()[rows]
     pairs = zip(own, neighbours, strict=True) if side == "after" else zip(neighbours - n_words, own, strict=True)
     assert sorted(zip(pairs, counts, strict=True)) == sorted(Counter(pairwise(stream)).items())
+
+
+@pytest.mark.parametrize("n_words", [400, 2**30])
+def test_a_context_takes_five_bytes_an_entry_and_large_counts_stay_exact(spark, n_words):
+    last = n_words - 1
+    stream = [*range(300), *[1] * 255, *[2] * 256, *[3] * 257, *[last] * 70_000]
+    texts = spark.range(2, numPartitions=2).selectExpr("'any' AS text")
+    contexts = gather_contexts(texts, lambda _: np.array(stream), n_words, 2 * len(stream))
+    (chunk,) = neighbours_on(contexts, "after").toArrow().combine_chunks().to_batches()
+    rows, neighbours, counts = read_contexts(chunk)
+    own, expected = chunk["word"].to_numpy(), Counter(2 * list(pairwise(stream)))
+    assert dict(zip(zip(own[rows], neighbours, strict=True), counts, strict=True)) == expected
+    assert sum(len(packed) for name in ("neighbours", "counts") for packed in chunk[name].to_pylist()) == 5 * len(rows)
+    assert chunk["twice"].to_pylist() == [expected[word, word] for word in own]
+
+
+@pytest.mark.parametrize("text", [None, "a b a", "a ab a", "one-long-word two-long-word one-long-word"])
+def test_words_that_share_a_hash_stay_apart(monkeypatch, text):
+    def weak_hashes(self):
+        return np.where(self.stops - self.starts > 8, 0, self.data[self.starts]).astype(np.int64)
+
+    monkeypatch.setattr(Words, "hashes", weak_hashes)
+    split = Words.split(pa.array([text], pa.string()))
+    distinct, hashes, indices = split.distinct_with_hashes()
+    assert distinct.take(indices).to_pylist() == (text or "").split()
+    assert hashes[indices].tolist() == split.hashes().tolist()
