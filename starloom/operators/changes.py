@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from starloom.functions.sql import literal, quoted, struct_of
 
@@ -55,3 +55,25 @@ def apply_changes(
     """``rows`` after the changes, in the form that ``pack`` gives them before they are joined."""
     arriving = changes.where("action <> 'delete'").selectExpr(*keys, "new.*")
     return pack(rows).join(changes.selectExpr(*keys), list(keys), "left_anti").unionByName(pack(arriving))
+
+
+def apply_changes_in_place(
+    rows: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    section: Column,
+    task: Column,
+    pack: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Like ``apply_changes``, in one shuffle that leaves the rows by ``task``, sorted by ``section`` and ``keys``.
+
+    Both must follow from the keys.
+    """
+    arriving = changes.selectExpr(*keys, "new.*", "action AS merge_action")
+    both = pack(rows.selectExpr("*", "string(NULL) AS merge_action").unionByName(arriving))
+    placed = both.withColumns({"merge_section": section, "merge_task": task}).repartition("merge_task")
+    changed = f"count(merge_action) OVER (PARTITION BY merge_section, {', '.join(keys)}, merge_task) > 0"
+    # As in a join, a null key matches nothing.
+    matched = " AND ".join([changed, *(f"{key} IS NOT NULL" for key in keys)])
+    judged = placed.selectExpr("*", f"coalesce(merge_action <> 'delete', NOT ({matched})) AS merge_keeps")
+    return judged.where("merge_keeps").drop("merge_action", "merge_section", "merge_task", "merge_keeps")

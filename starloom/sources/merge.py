@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.changes import apply_changes, as_inserts, changes_between
+from starloom.operators.changes import apply_changes, apply_changes_in_place, as_inserts, changes_between
 from starloom.operators.digests import pack_digests, unpack_digests
 from starloom.operators.joins import restricted_to
 from starloom.operators.latest import newest
+from starloom.operators.placement import find_crowds
 from starloom.session import materialize
-from starloom.sources.table import Check, Notes, Table
+from starloom.sources.table import Check, Notes, Partitions, Table
 
 # A full range of orders comes to a gigabyte or two of fact rows.
 IDS_PER_RANGE = 4_000_000
@@ -32,7 +34,7 @@ def gathered(rows: DataFrame, partition_by: str | None, keys: Sequence[str]) ->
     """
     if not partition_by:
         return rows
-    writer = F.hash(F.expr(partition_by), F.pmod(F.xxhash64(keys[0]), F.lit(WRITERS_PER_RANGE)))
+    writer = _writer(partition_by, keys[0], WRITERS_PER_RANGE)
     dealt = rows.withColumn("writer", writer).hint("rebalance", "writer").drop("writer")
     return dealt.sortWithinPartitions(F.expr(partition_by), *keys)
 
@@ -67,14 +69,31 @@ def sync(
         table.annotate(notes)
     else:
         touched = table.partitions_of(changes)
-        merged = apply_changes(table.read(touched), changes, keys, partial(pack_digests, columns=digests))
-        rows = unpack_digests(gathered(merged, table.partition_by, keys), digests)
-        table.replace(rows, notes, check, partitions=touched)
+        table.replace(rewritten(table, touched, changes, keys, digests), notes, check, partitions=touched)
     return changes
 
 
+def rewritten(
+    table: Table, touched: Partitions, changes: DataFrame, keys: Sequence[str], digests: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of the ``touched`` partitions after the changes, laid out for writing.
+
+    Rows meet their changes in the task that writes them, unless one value of the first key is too large for a task.
+    """
+    rows, pack, partition_by = table.read(touched), partial(pack_digests, columns=digests), table.partition_by
+    if not partition_by or find_crowds(rows.select(keys[0]).union(changes.select(keys[0])), keys[0]).pieces:
+        return unpack_digests(gathered(apply_changes(rows, changes, keys, pack), partition_by, keys), digests)
+    tasks = int(table.spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = _writer(partition_by, keys[0], WRITERS_PER_RANGE * math.ceil(tasks / len(touched)))
+    return unpack_digests(apply_changes_in_place(rows, changes, keys, F.expr(partition_by), writer, pack), digests)
+
+
 def upsert_newest(table: Table, rows: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> None:
     """Keep the newest row of each key among the stored ones and ``rows``; an older row never wins."""
     touched = table.partitions_of(rows)
     merged = newest(table.read(touched).unionByName(rows), keys)
     table.replace(gathered(merged, table.partition_by, keys), notes, partitions=touched)
+
+
+def _writer(partition_by: str, key: str, writers_per_range: int) -> Column:
+    return F.hash(F.expr(partition_by), F.pmod(F.xxhash64(key), F.lit(writers_per_range)))
