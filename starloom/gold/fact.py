@@ -22,6 +22,7 @@ from starloom.operators.expectations import RuleMonitor, keep_failing, keep_pass
 from starloom.operators.frames import Tables, stack
 from starloom.operators.joins import as_of, lookup, restricted_to
 from starloom.operators.latest import newest
+from starloom.operators.placement import Crowds, find_crowds
 from starloom.operators.uniqueness import require_unique
 from starloom.session import materialize
 from starloom.silver.cleaning import RULE_COUNTS
@@ -108,13 +109,17 @@ def online_orders(tables: Tables) -> DataFrame:
     )
 
 
-def lines_of(orders: DataFrame, tables: Tables) -> DataFrame:
+def lines_of(orders: DataFrame, tables: Tables, crowds: Crowds | None = None) -> DataFrame:
     """The newest version of each line of ``orders``, with its amounts, promotion key and its order's columns.
 
-    Lines are reduced before they meet their order, although the other way round would save a
-    shuffle: copies of one line compress so well that Spark would not see their partition as skewed.
+    One shuffle serves both to reduce the lines and to meet their order, unless an order is crowded:
+    copies of one line compress so well that Spark would not see their partition as skewed.
+    A caller whose lines are costly to read twice gives their ``crowds``.
     """
-    lines = newest(tables[ORDER_DETAIL.name], GRAIN).selectExpr(
+    versions = tables[ORDER_DETAIL.name]
+    if not (crowds or find_crowds(versions, *ORDER_HEADER.key)).pieces:
+        versions = versions.repartition(*ORDER_HEADER.key)
+    lines = newest(versions, GRAIN).selectExpr(
         *GRAIN, "product_id", "special_offer_id", *LINE_PRICES, "modified_at AS line_modified_at", *ORIGIN
     )
     promotions = tables[PROMOTION].selectExpr(*DIMENSION_KEYS[PROMOTION])
@@ -164,13 +169,13 @@ def load_fact(
     ranges of order ids are read and written. ``is_late`` says that the fact already reflects part of
     those extracts. The verdicts on the staged lines are recorded with the table.
     """
-    stored = None
+    stored, crowds = None, find_crowds(tables[ORDER_DETAIL.name], *ORDER_HEADER.key)
     if changed_since and target.exists():
         orders = materialize(affected_orders(tables, changed_since, is_late))
         stored = stored_rows_of(target, orders)
         own_rows = {name: _rows_of(orders, tables, name) for name in (ORDER_HEADER.name, ORDER_DETAIL.name)}
         tables = {name: tables[name] for name in DIMENSION_KEYS} | own_rows
-    monitor = RuleMonitor(_in_fact_layout(gathered(_resolved_lines(tables), ORDER_RANGE, GRAIN)), RULES)
+    monitor = RuleMonitor(_in_fact_layout(gathered(_resolved_lines(tables, crowds), ORDER_RANGE, GRAIN)), RULES)
     return sync(
         target,
         materialize(monitor.passing) if target.exists() else monitor.passing,
@@ -208,13 +213,13 @@ def affected_orders(tables: Tables, since: datetime, is_late: bool = False) -> D
     return stack(rows.selectExpr(*ORDER_HEADER.key) for rows in reasons).distinct()
 
 
-def _resolved_lines(tables: Tables) -> DataFrame:
+def _resolved_lines(tables: Tables, crowds: Crowds | None = None) -> DataFrame:
     """The online lines with the short keys of the versions in force when they were ordered."""
 
     def resolve(rows: DataFrame, dimension: VersionedDimension) -> DataFrame:
         return as_of(rows, tables[dimension.name], dimension.business_key, "ordered_at", dimension.short_key)
 
-    return resolve(lines_of(reduce(resolve, ORDER_DIMENSIONS, online_orders(tables)), tables), PRODUCT)
+    return resolve(lines_of(reduce(resolve, ORDER_DIMENSIONS, online_orders(tables)), tables, crowds), PRODUCT)
 
 
 def _in_fact_layout(lines: DataFrame) -> DataFrame:

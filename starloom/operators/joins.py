@@ -13,10 +13,16 @@ from pyspark.sql import functions as F
 
 from starloom.functions.sql import quoted, struct_of
 from starloom.operators.frames import opaque
+from starloom.operators.placement import Crowds
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    where: str | None = None,
+    salted: bool = False,
 ) -> DataFrame:
     """Join ``table`` to ``rows`` on equal ``keys`` and the optional SQL condition ``where``.
 
@@ -24,12 +30,16 @@ def lookup(
     come straight from a shuffle. A table that was just reduced to its keys is already partitioned
     by them, so Spark would skip its shuffle and send the whole hot key to one task. Passing its
     keys through a one-row generator hides that partitioning and keeps the join splittable.
+    A caller who has ``salted`` the hot keys needs no split, and saves that second shuffle of the table.
     """
     names = [quoted(key) for key in keys]
     aliases = [f"lookup_key_{position}" for position in range(len(keys))]
-    rekeyed = table.selectExpr(
-        f"* EXCEPT ({', '.join(names)})", f"inline(array({struct_of(keys)})) AS ({', '.join(aliases)})"
-    )
+    if salted:
+        rekeyed = table.withColumnsRenamed(dict(zip(keys, aliases, strict=True)))
+    else:
+        rekeyed = table.selectExpr(
+            f"* EXCEPT ({', '.join(names)})", f"inline(array({struct_of(keys)})) AS ({', '.join(aliases)})"
+        )
     conditions = [f"{name} = {alias}" for name, alias in zip(names, aliases, strict=True)]
     return rows.join(rekeyed, F.expr(" AND ".join([*conditions, f"({where or 'true'})"])), how).drop(*aliases)
 
@@ -43,18 +53,24 @@ def restricted_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return opaque(lookup(rows, wanted, wanted.columns, "left_semi"), wanted.columns)
 
 
-def as_of(rows: DataFrame, history: DataFrame, key: str, at: str, columns: Sequence[str]) -> DataFrame:
+def as_of(
+    rows: DataFrame, history: DataFrame, key: str, at: str, columns: Sequence[str], crowds: Crowds | None = None
+) -> DataFrame:
     """Add ``columns`` (SQL expressions) of the version of ``key`` that is in force at time ``at``.
 
     A version covers ``start_at <= at < end_at``. A null end is open, and a key's first version
     also covers all earlier times. Rows with no version in force are kept, with nulls. Versions of
     a key must not overlap; each row then has at most one match and none is multiplied.
+
+    If ``rows`` were salted by the key's ``crowds``, the history is shuffled only once. The salt is dropped.
     """
-    versions = history.selectExpr(
-        key,
+    keys = crowds.keys if crowds else [key]
+    versions = (crowds.repeated(history) if crowds else history).selectExpr(
+        *keys,
         *columns,
-        f"nullif(start_at, min(start_at) OVER (PARTITION BY {key})) AS in_force_from",
+        f"nullif(start_at, min(start_at) OVER (PARTITION BY {', '.join(keys)})) AS in_force_from",
         "end_at AS in_force_until",
     )
     in_force = f"coalesce({at} >= in_force_from, true) AND coalesce({at} < in_force_until, true) AND {at} IS NOT NULL"
-    return lookup(rows, versions, [key], where=in_force).drop("in_force_from", "in_force_until")
+    joined = lookup(rows, versions, keys, where=in_force, salted=crowds is not None)
+    return joined.drop("in_force_from", "in_force_until", *keys[1:])

@@ -29,7 +29,12 @@ def newest_row(columns: Sequence[str], order: Sequence[str] = RECENCY) -> str:
 
     The greatest of several such structs is again the newest, so results can be combined further.
     """
-    return f"max(struct({', '.join(map(quoted, order))}, {struct_of(columns)} AS row))"
+    return f"max({ranked_row(columns, order)})"
+
+
+def ranked_row(columns: Sequence[str], order: Sequence[str] = RECENCY) -> str:
+    """SQL for one row as the struct that ``newest_row`` compares."""
+    return f"struct({', '.join(map(quoted, order))}, {struct_of(columns)} AS row)"
 
 
 def newest_with_version_count(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

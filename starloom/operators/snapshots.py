@@ -4,8 +4,9 @@
 been after each extract, as intervals. It makes one pass whatever the number of extracts, and its
 output grows with the number of changes, not with entities times extracts.
 
-Each table is first reduced by a partial aggregation to one row per key and extract. Windows run
-only after that, so none holds more rows than there are extracts, however hot a key is.
+Each table is first reduced to one row per key and extract. Windows run only after that, so none
+holds more rows than there are extracts, however hot a key is. The rows of hot keys are reduced
+by a partial aggregation with a shuffle of its own; all others need only the shuffle of the windows.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.concurrency import side_by_side
 from starloom.functions.sql import literal, quoted
 from starloom.operators.frames import Tables, stack
 from starloom.operators.joins import lookup
-from starloom.operators.latest import RECENCY, newest_row
+from starloom.operators.latest import RECENCY, ranked_row
+from starloom.operators.placement import SALT, Crowds, find_crowds
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,7 @@ def current_state(tables: Tables, parts: Sequence[Part]) -> DataFrame:
     """One row per entity, with the columns of all parts; null where nothing matches."""
 
     def described(group: Sequence[Part]) -> DataFrame:
-        shares = (_reduced(tables, part) for part in group)
+        shares = (_reduced(_read(tables, part), part) for part in group)
         return reduce(lambda left, right: left.join(right, group[0].key, "full"), shares)
 
     own, *looked_up = _by_key(parts)
@@ -77,14 +80,23 @@ def states_over_time(tables: Tables, parts: Sequence[Part], since: datetime | No
     An entity's intervals touch each other and its last is open. Neighbours may hold equal values.
     """
     seen_at = f"greatest(extracted_at, {literal(since)})" if since else "extracted_at"
-
-    def timeline(group: Sequence[Part], state: str) -> DataFrame:
-        return _timeline(stack(_reduced(tables, part, seen_at) for part in group), group, state)
-
     own, *looked_up = _by_key(parts)
-    entities = timeline(own, _own_state(own)).selectExpr(own[0].key, "state.*", "start_at", "end_at")
-    for group in looked_up:
-        entities = _overlay(entities, timeline(group, _state(group)), group[0].key)
+
+    def timeline(group: Sequence[Part]) -> tuple[DataFrame, Crowds | None]:
+        key, delivered = group[0].key, stack(_delivered(tables, part, seen_at) for part in group)
+        pointing = next((part for part in own if key in part.columns), None)
+        if not pointing:
+            return _timeline(delivered, [key], group, _own_state(own) if group is own else _state(group)), None
+        crowds = find_crowds(_read(tables, pointing), key)
+        return _timeline(crowds.repeated(delivered), crowds.keys, group, _state(group)), crowds
+
+    (entities, _), *timelines = side_by_side(tables[own[0].table].sparkSession, timeline, [own, *looked_up])
+    entities = entities.selectExpr(own[0].key, "state.*", "start_at", "end_at")
+    for group, (states, crowds) in zip(looked_up, timelines, strict=True):
+        if crowds:
+            entities = _overlay(crowds.salted(entities, own[0].key), states, crowds.keys, salted=True).drop(SALT)
+        else:
+            entities = _overlay(entities, states, [group[0].key])
     return entities
 
 
@@ -93,20 +105,35 @@ def _by_key(parts: Sequence[Part]) -> list[list[Part]]:
 
 
 def _aggregates(part: Part) -> dict[str, str]:
-    """What is kept of a key's rows. Both are maxima, so they can be carried forward in time by ``max``."""
-    newest = {f"newest_{part.table}": newest_row(part.columns, [*part.prefer, *RECENCY])} if part.columns else {}
-    return newest | ({part.changed_at: "max(modified_at)"} if part.changed_at else {})
+    """The values of which a key keeps the greatest, so that they can be carried forward in time by ``max``."""
+    newest = {f"newest_{part.table}": ranked_row(part.columns, [*part.prefer, *RECENCY])} if part.columns else {}
+    return newest | ({part.changed_at: "modified_at"} if part.changed_at else {})
 
 
-def _reduced(tables: Tables, part: Part, seen_at: str | None = None) -> DataFrame:
-    """One row per key or, given SQL for the snapshot that first sees a row, per key and ``start_at``."""
+def _read(tables: Tables, part: Part, seen_at: str | None = None) -> DataFrame:
     sql = {**part.derived, "start_at": seen_at}
-    groups = [part.key, "start_at"] if seen_at else [part.key]
-    names = (*groups, *part.columns, *part.prefer, *RECENCY)
-    rows = tables[part.table].selectExpr(*(f"{sql.get(name, quoted(name))} AS {quoted(name)}" for name in names))
+    names = (part.key, *(["start_at"] if seen_at else []), *part.columns, *part.prefer, *RECENCY)
+    return tables[part.table].selectExpr(*(f"{sql.get(name, quoted(name))} AS {quoted(name)}" for name in names))
+
+
+def _delivered(tables: Tables, part: Part, seen_at: str) -> DataFrame:
+    """A part's rows with ``start_at``, the snapshot that first sees each. Those of hot keys are reduced already."""
+    rows, values = _read(tables, part, seen_at), _aggregates(part)
+    if not values:
+        return _reduced(rows, part)
+    crowds = find_crowds(rows, part.key)
+    others = rows.where(f"NOT {crowds.condition}").selectExpr(
+        part.key, "start_at", *(f"{value} AS {name}" for name, value in values.items())
+    )
+    return others.unionByName(_reduced(rows.where(crowds.condition), part)) if crowds.pieces else others
+
+
+def _reduced(rows: DataFrame, part: Part) -> DataFrame:
+    """One row per key or, if the rows have that column, per key and ``start_at``."""
+    groups = [name for name in (part.key, "start_at") if name in rows.columns]
     if aggregates := _aggregates(part):
-        return rows.groupBy(*groups).agg(*(F.expr(f"{value} AS {name}") for name, value in aggregates.items()))
-    if seen_at:
+        return rows.groupBy(*groups).agg(*(F.expr(f"max({value}) AS {name}") for name, value in aggregates.items()))
+    if "start_at" in groups:
         return rows.groupBy(part.key).agg(F.expr("min(start_at) AS start_at"))
     return rows.select(part.key).distinct()
 
@@ -124,33 +151,34 @@ def _own_state(group: Sequence[Part]) -> str:
     return f"if({group[0].changed_at} IS NULL, NULL, {_state(group)})"
 
 
-def _timeline(delivered: DataFrame, group: Sequence[Part], state: str) -> DataFrame:
+def _timeline(rows: DataFrame, keys: Sequence[str], group: Sequence[Part], state: str) -> DataFrame:
     """One row per key and change: the struct ``state``, its interval, and whether it is the key's first."""
-    key = group[0].key
-    in_time = f"OVER (PARTITION BY {key} ORDER BY start_at)"
-    carried = (f"max({name}) {in_time} AS {name}" for part in group for name in _aggregates(part))
-    states = delivered.selectExpr(key, "start_at", *carried).selectExpr(key, "start_at", f"{state} AS state")
+    names = [name for part in group for name in _aggregates(part)]
+    delivered = rows.repartition(*keys).groupBy(*keys, "start_at").agg(*(F.max(name).alias(name) for name in names))
+    in_time = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY start_at)"
+    carried = (f"max({name}) {in_time} AS {name}" for name in names)
+    states = delivered.selectExpr(*keys, "start_at", *carried).selectExpr(*keys, "start_at", f"{state} AS state")
     compared = states.selectExpr(
         "*", f"row_number() {in_time} = 1 AS is_first", f"state <=> lag(state) {in_time} AS is_repeat"
     )
     changes = compared.where("is_first OR NOT is_repeat")
-    return changes.selectExpr(key, "state", "is_first", "start_at", f"lead(start_at) {in_time} AS end_at")
+    return changes.selectExpr(*keys, "state", "is_first", "start_at", f"lead(start_at) {in_time} AS end_at")
 
 
-def _overlay(entities: DataFrame, timeline: DataFrame, key: str) -> DataFrame:
+def _overlay(entities: DataFrame, timeline: DataFrame, keys: Sequence[str], salted: bool = False) -> DataFrame:
     """Left-join a timeline, cutting each entity's interval wherever the looked-up state changes.
 
     Every key gets an empty span before its first state, so that the spans cover all of time and
     an entity that points to a row still to come keeps nulls until it arrives.
     """
     spans = timeline.selectExpr("*", "explode(if(is_first, array(true, false), array(true))) AS known").selectExpr(
-        key,
+        *keys,
         "if(known, state, NULL) AS state",
         "if(known, start_at, NULL) AS span_start",
         "if(known, end_at, start_at) AS span_end",
     )
     overlap = "coalesce(span_start < end_at, true) AND coalesce(start_at < span_end, true)"
-    return lookup(entities, spans, [key], where=overlap).selectExpr(
+    return lookup(entities, spans, keys, where=overlap, salted=salted).selectExpr(
         "* EXCEPT (state, start_at, end_at, span_start, span_end)",
         "state.*",
         "greatest(start_at, span_start) AS start_at",

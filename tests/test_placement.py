@@ -2,9 +2,14 @@
 
 import pytest
 
+from starloom.gold.fact import lines_of
+from starloom.gold.promotion import PROMOTION
 from starloom.operators.changes import changes_between
+from starloom.operators.joins import as_of
 from starloom.operators.placement import SALT, find_crowds
+from starloom.operators.snapshots import Part, states_over_time
 from starloom.session import materialize, prepare
+from starloom.silver.tables import ORDER_DETAIL
 from starloom.sources.merge import rewritten, sync
 from starloom.sources.table import Table
 from tests.shuffles import shuffled_columns
@@ -42,6 +47,41 @@ def test_only_crowded_keys_are_cut_into_pieces(session):
     assert not find_crowds(rows, "id").pieces and not find_crowds(rows.limit(0), "key").pieces
 
 
+def test_a_salted_as_of_join_shuffles_the_history_once(session):
+    events = numbers(session, "id", f"{CROWDED} AS key", "timestamp_seconds(id % 4 - 1) AS at")
+    interval = "timestamp_seconds(id % 2) AS start_at", "timestamp_seconds(if(id % 2 = 0, 1, NULL)) AS end_at"
+    history, crowds = numbers(session, "id DIV 2 AS key", "id AS label", *interval), find_crowds(events, "key")
+    joined = as_of(crowds.salted(events, "id"), history, "key", "at", ["label"], crowds)
+    assert times_shuffled(joined, "label") == 1
+    assert content(joined) == content(as_of(events, history, "key", "at", ["label"]))
+
+
+@pytest.mark.parametrize(("pointer", "shuffles"), [("id DIV 2", 3), (CROWDED, 4)])
+def test_a_timeline_shuffles_each_table_once_but_for_its_crowded_keys(session, pointer, shuffles):
+    tables = {
+        "accounts": numbers(session, "id AS account", f"{pointer} AS owner", *RECENCY),
+        "owners": numbers(session, f"{pointer} AS owner", "id AS name", *RECENCY),
+    }
+    parts = [Part("accounts", "account", ["owner"], "opened_at"), Part("owners", "owner", ["name"], "renamed_at")]
+    states = states_over_time(tables, parts)
+    assert len(shuffled_columns(states)) == shuffles
+    expected = tables["accounts"].join(tables["owners"].groupBy("owner").max("name"), "owner", "left")
+    current = states.where("end_at IS NULL").select("account", "name")
+    assert content(current) == content(expected.select("account", "max(name)"))
+
+
+def test_lines_are_reduced_and_meet_their_order_in_one_shuffle(session):
+    others = ("product_id", "special_offer_id", "order_quantity", "unit_price", "unit_price_discount", "line_total")
+    ids = "id DIV 4 AS sales_order_id", "id DIV 2 AS sales_order_detail_id", *(f"id AS {name}" for name in others)
+    tables = {
+        ORDER_DETAIL.name: numbers(session, *ids, *RECENCY, "'' AS source_file_name", "0 AS ingestion_time", count=8),
+        PROMOTION: numbers(session, "id AS special_offer_id", "id AS promotion_key", count=8).hint("broadcast"),
+    }
+    lines = lines_of(numbers(session, "id AS sales_order_id", "timestamp_seconds(id) AS order_modified_at"), tables)
+    assert times_shuffled(lines, "line_total") == 1
+    assert content(lines.select("line_total")) == [(1,), (3,), (5,), (7,)]
+
+
 def test_a_merge_shuffles_the_stored_rows_once(session, tmp_path):
     table = Table(session, str(tmp_path))
     sync(table, numbers(session, "id * 1000000 AS key", "id AS value", count=9), ["key"])
