@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from starloom.marts.measures import LINE_COUNTS, RATES, SUMS, summarize
+from starloom.marts.measures import LINE_COUNTS, RATES, SUMS, summarize, summarize_placed
 from starloom.marts.order_lines import ORDER_LINES, order_line_mart
-from starloom.operators.frames import Tables
+from starloom.operators.frames import Tables, stack
+from starloom.operators.placement import find_crowds
 
 MART_MEASURES = (*LINE_COUNTS, "order_quantity", "gross_sales_amount", "net_sales_amount", "discount_amount", *RATES)
 
@@ -41,9 +43,19 @@ class AggregateMart:
         counts = {"order_line_count": "sum(order_line_count)", "order_count": "count(sales_order_id)"}
         return summarize(orders, self.keys, MART_MEASURES, **counts)
 
-    def _build_by_sorting(self, order_lines: DataFrame) -> DataFrame:
+    def build_from_stored(self, order_lines: DataFrame) -> DataFrame:
+        """The same rows as ``build`` with a single large shuffle, from lines that are cheap to read again."""
+        if "product_id" in self.keys:
+            products = find_crowds(order_lines, "product_id")
+            return self._build_by_sorting(products.placed(order_lines, "customer_id"), products.keys)
+        customers = find_crowds(order_lines, "customer_id")
+        counts = summarize_placed(customers.placed(order_lines, "sales_order_id"), self.keys, [*LINE_COUNTS], customers)
+        return summarize(stack([counts, summarize(order_lines, self.keys, [*SUMS])]), self.keys, MART_MEASURES)
+
+    def _build_by_sorting(self, order_lines: DataFrame, placed_by: Sequence[str] = ()) -> DataFrame:
         """Count the lines that open an order or a customer, so that no hash table needs an entry for every line."""
-        by_order = f"OVER (PARTITION BY customer_id, {', '.join(self.keys)} ORDER BY sales_order_id)"
+        together = dict.fromkeys([*placed_by, "customer_id", *self.keys])
+        by_order = f"OVER (PARTITION BY {', '.join(together)} ORDER BY sales_order_id)"
         lines = order_lines.selectExpr(
             "*",
             f"row_number() {by_order} = 1 AS opens_customer",
@@ -87,4 +99,6 @@ AGGREGATE_MARTS = {mart.name: mart for mart in (MONTHLY, PRODUCTS, TERRITORIES,
 
 def build_mart(name: str, stored: Tables) -> DataFrame:
     """The rows of the order-line mart from the star schema, or of an aggregate mart from the order lines."""
-    return order_line_mart(stored) if name == ORDER_LINES else AGGREGATE_MARTS[name].build(stored[ORDER_LINES])
+    if name == ORDER_LINES:
+        return order_line_mart(stored)
+    return AGGREGATE_MARTS[name].build_from_stored(stored[ORDER_LINES])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.errors import require_known
 from starloom.functions.display import ratio
+from starloom.operators.placement import Crowds
 
 # Amounts are widened before they are added, so that no total overflows.
 SUMS = {
@@ -56,3 +57,15 @@ def summarize(rows: DataFrame, by: Sequence[str], measures: Sequence[str], **cus
     needed = dict.fromkeys(term for name in measures for term in RATIO_TERMS.get(name, [name]))
     grouped = rows.groupBy(*by).agg(*(F.expr(f"{totals[name]} AS {name}") for name in needed))
     return grouped.selectExpr(*by, *(f"{RATIOS.get(name, name)} AS {name}" for name in measures))
+
+
+def summarize_placed(lines: DataFrame, by: Sequence[str], measures: Sequence[str], customers: Crowds) -> DataFrame:
+    """Like ``summarize``, over order lines that ``customers`` has placed with each order's lines together.
+
+    An order has one customer, so both are counted where they lie and each task sends one row per
+    group. Only a crowded customer lies in several tasks, and is sent along to be counted once.
+    """
+    pieces = summarize(lines, [*by, *customers.keys], [*SUMS, "order_line_count", "order_count"])
+    crowded = customers.condition
+    count = f"count(if({crowded}, NULL, customer_id)) + count(DISTINCT if({crowded}, customer_id, NULL))"
+    return summarize(pieces, by, measures, customer_count=count if customers.pieces else "count(customer_id)")

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from starloom.errors import require_known
 from starloom.functions.sql import literal
 from starloom.marts.aggregates import MONTHLY, PRODUCTS, SEGMENTS, TERRITORIES
-from starloom.marts.measures import MEASURES, NAMED_FILTERS, SUMS, summarize
+from starloom.marts.measures import MEASURES, NAMED_FILTERS, SUMS, summarize, summarize_placed
 from starloom.marts.order_lines import ORDER_LINES
 from starloom.operators.frames import Tables, stack
+from starloom.operators.placement import find_crowds
 
 BUSINESS_MEASURES = tuple(name for name in MEASURES if name != "order_line_count")
 
@@ -71,14 +72,18 @@ def summed_versus_distinct(marts: Tables) -> DataFrame:
 
 
 def _summarize_members(lines: DataFrame, dimensions: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """All but the product dimensions describe whole orders, so for them each order is added up once, first."""
+    """Lines are shuffled by customer before they are copied for each dimension, and the copies stay where they are.
+
+    All but the product dimensions describe whole orders, so for them each order is added up once, first.
+    """
+    customers = find_crowds(lines, "customer_id")
+    lines = customers.placed(lines, "sales_order_id")
     of_lines = [name for name in dict.fromkeys(dimensions) if name in PRODUCTS.keys]
     of_orders = [name for name in dict.fromkeys(dimensions) if name not in PRODUCTS.keys]
-    results = [summarize(_by_member(lines, of_lines), MEMBER, measures)] if of_lines else []
+    results = [summarize_placed(_by_member(lines, of_lines), MEMBER, measures, customers)] if of_lines else []
     if of_orders:
-        orders = summarize(lines, ["sales_order_id", "customer_id", *of_orders], [*SUMS, "order_line_count"])
-        counts = {"order_line_count": "sum(order_line_count)", "order_count": "count(*)"}
-        results.append(summarize(_by_member(orders, of_orders), MEMBER, measures, **counts))
+        orders = summarize(lines, [*customers.keys, *of_orders], [*SUMS, "order_line_count", "order_count"])
+        results.append(summarize_placed(_by_member(orders, of_orders), MEMBER, measures, customers))
     return stack(results)
 
 

@@ -4,10 +4,14 @@ import pytest
 
 from starloom.gold.fact import lines_of
 from starloom.gold.promotion import PROMOTION
+from starloom.marts.aggregates import AGGREGATE_MARTS, build_mart
+from starloom.marts.measures import SUMS, summarize
+from starloom.marts.order_lines import ORDER_LINES
 from starloom.operators.changes import changes_between
 from starloom.operators.joins import as_of
 from starloom.operators.placement import SALT, find_crowds
 from starloom.operators.snapshots import Part, states_over_time
+from starloom.reports.metrics import BUSINESS_MEASURES, measures_by_dimension
 from starloom.session import materialize, prepare
 from starloom.silver.tables import ORDER_DETAIL
 from starloom.sources.merge import rewritten, sync
@@ -27,6 +31,22 @@ def session(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def order_lines(session):
+    labels = {name for mart in AGGREGATE_MARTS.values() for name in mart.keys} - {"product_id"}
+    orders = numbers(session, "id", f"{CROWDED} AS customer_id", "explode(array(0, 0, 1)) AS line")
+    return materialize(
+        orders.selectExpr(
+            "id AS sales_order_id",
+            "customer_id",
+            "DATE '2024-01-02' AS order_date",
+            "line * (id % 50) AS product_id",
+            *(f"string(id % 2) AS {name}" for name in labels),
+            *(f"id % 7 + line AS {name}" for name in SUMS),
+        )
+    )
+
+
 def numbers(session, *columns, count=ROW_COUNT):
     return session.range(0, count, numPartitions=4).selectExpr(*columns)
 
@@ -90,3 +110,20 @@ def test_a_merge_shuffles_the_stored_rows_once(session, tmp_path):
     merged = rewritten(table, table.partitions_of(changes), changes, ["key"])
     assert len(shuffled_columns(merged)) == 1
     assert content(merged) == content(snapshot)
+
+
+@pytest.mark.parametrize("name", AGGREGATE_MARTS)
+def test_a_stored_mart_shuffles_its_lines_once(order_lines, name):
+    mart = build_mart(name, {ORDER_LINES: order_lines})
+    assert [SALT in columns for columns in shuffled_columns(mart) if "sales_order_id" in columns] == [True]
+    assert times_shuffled(mart, "customer_id") == 1
+    expected = AGGREGATE_MARTS[name].build(order_lines)
+    assert (mart.dtypes, content(mart)) == (expected.dtypes, content(expected))
+
+
+@pytest.mark.parametrize("dimensions", [["product_name", "product_category_name"], ["education", "occupation"]])
+def test_metrics_copy_lines_for_each_dimension_only_after_their_shuffle(order_lines, dimensions):
+    found = measures_by_dimension({ORDER_LINES: order_lines}, dimensions=dimensions)
+    assert not any({"member", "customer_id"} <= columns for columns in shuffled_columns(found))
+    expected = {name: summarize(order_lines, [name], BUSINESS_MEASURES).collect() for name in dimensions}
+    assert content(found) == sorted(((name, *row) for name, rows in expected.items() for row in rows), key=repr)
