@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from starloom.functions.dates import date_key
 from starloom.functions.display import UNKNOWN, full_name, label
 from starloom.gold.calendar import CALENDAR, day_attributes
 from starloom.gold.dimensions import CURRENCY, CUSTOMER, PRODUCT, TERRITORY, VERSIONED_DIMENSIONS
@@ -24,7 +25,9 @@ from starloom.gold.fact import (
 from starloom.gold.promotion import PROMOTION
 from starloom.marts.measures import RATIOS
 from starloom.operators.frames import Tables
+from starloom.operators.implied import with_implied, without_implied
 from starloom.operators.joins import as_of, lookup
+from starloom.operators.placement import Crowds, find_crowds
 from starloom.operators.snapshots import Part, narrowed, states_over_time
 from starloom.silver.tables import ORDER_DETAIL, ORDER_HEADER
 from starloom.sources.catalog import STAMP_PROCESSING
@@ -98,6 +101,11 @@ AMOUNT_NAMES = {
     "discount_amount": "discount_amount",
 }
 LINE_MEASURES = ("order_quantity", "unit_price", *AMOUNT_NAMES.values(), f"{RATIOS['discount_rate']} AS discount_rate")
+# Columns that the fact load derives. They pass through the joins only where a stored value differs.
+IMPLIED = {
+    "order_date_key": date_key("ordered_at"),
+    "sales_amount_before_discount": "unit_price * order_quantity",
+}
 
 
 def order_line_mart(star_schema: Tables) -> DataFrame:
@@ -105,15 +113,17 @@ def order_line_mart(star_schema: Tables) -> DataFrame:
 
     Versions are found by id and order time, as the fact found them. A join on the surrogate key
     would double the lines of versions that share one, and would carry five long hashes through
-    every shuffle. The two dimensions that grow are joined first, while the rows are still narrow.
+    every shuffle. The three dimensions that grow are joined first, while the rows are still narrow.
     Customers follow products: their longer labels then travel with no line, and each order's lines
     end up together, so that the aggregate marts can add them up before their own shuffles.
     """
-    lines = star_schema[FACT].drop(*SURROGATE_KEYS)
-    keys = {dimension.name: dimension.short_key for dimension in (PRODUCT, *ORDER_DIMENSIONS)}
+    fact = star_schema[FACT]
+    crowds = {dimension.name: find_crowds(fact, dimension.business_key) for dimension in (PRODUCT, CUSTOMER)}
+    lines = without_implied(fact.drop(*SURROGATE_KEYS), IMPLIED)
+    keys = {dimension.name: dimension.short_key for dimension in (CURRENCY, PRODUCT, CUSTOMER, TERRITORY)}
     for name, key in (keys | {PROMOTION: [DIMENSION_KEYS[PROMOTION].surrogate]}).items():
-        lines = _with_labels(lines, name, star_schema[name], LABELS[name], *key)
-    days = star_schema[CALENDAR]
+        lines = _with_labels(lines, name, star_schema[name], LABELS[name], *key, crowds=crowds.get(name))
+    lines, days = with_implied(lines, IMPLIED), star_schema[CALENDAR]
     for key, parts in DATE_LABELS.items():
         in_role = days.selectExpr(f"date_key AS {key}", *(f"{part} AS {column}" for column, part in parts.items()))
         lines = lookup(lines, in_role, [key])
@@ -167,9 +177,17 @@ def _parts(dimension: str, columns: Collection[str]) -> list[Part]:
     return narrowed(VERSIONED_DIMENSIONS[dimension].parts, attributes) if attributes else []
 
 
-def _with_labels(rows: DataFrame, name: str, members: DataFrame, labels: Mapping[str, Label], *keys: str) -> DataFrame:
+def _with_labels(
+    rows: DataFrame,
+    name: str,
+    members: DataFrame,
+    labels: Mapping[str, Label],
+    *keys: str,
+    crowds: Crowds | None = None,
+) -> DataFrame:
     business_key = DIMENSION_KEYS[name].business
     added = [*keys, *(f"{shown.sql} AS {column}" for column, shown in labels.items())]
     if name in VERSIONED_DIMENSIONS:
-        return as_of(rows, members, business_key, "ordered_at", added)
+        rows = crowds.salted(rows, "sales_order_detail_id") if crowds else rows
+        return as_of(rows, members, business_key, "ordered_at", added, crowds)
     return lookup(rows, members.selectExpr(business_key, *added), [business_key])

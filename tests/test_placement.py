@@ -8,6 +8,7 @@ from starloom.marts.aggregates import AGGREGATE_MARTS, build_mart
 from starloom.marts.measures import SUMS, summarize
 from starloom.marts.order_lines import ORDER_LINES
 from starloom.operators.changes import changes_between
+from starloom.operators.implied import with_implied, without_implied
 from starloom.operators.joins import as_of
 from starloom.operators.placement import SALT, find_crowds
 from starloom.operators.snapshots import Part, states_over_time
@@ -112,6 +113,15 @@ def test_a_merge_shuffles_the_stored_rows_once(session, tmp_path):
     assert content(merged) == content(snapshot)
 
 
+def test_implied_values_are_left_out_and_all_others_come_back(session):
+    values = [(2, 4), (2, 5), (2, None), (None, 4), (None, None), (2**40, 1)]
+    rows, formulas = session.createDataFrame(values, "price bigint, total int"), {"total": "2 * price"}
+    short = without_implied(rows, formulas)
+    assert [row.total for row in short.collect()] == [None, [5], [None], [4], None, [1]]
+    assert with_implied(short, formulas).dtypes == rows.dtypes
+    assert content(with_implied(short, formulas)) == content(rows)
+
+
 @pytest.mark.parametrize("name", AGGREGATE_MARTS)
 def test_a_stored_mart_shuffles_its_lines_once(order_lines, name):
     mart = build_mart(name, {ORDER_LINES: order_lines})
