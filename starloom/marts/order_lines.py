@@ -29,6 +29,7 @@ from starloom.operators.implied import with_implied, without_implied
 from starloom.operators.joins import as_of, lookup
 from starloom.operators.placement import Crowds, find_crowds
 from starloom.operators.snapshots import Part, narrowed, states_over_time
+from starloom.operators.texts import packed, unpack_texts
 from starloom.silver.tables import ORDER_DETAIL, ORDER_HEADER
 from starloom.sources.catalog import STAMP_PROCESSING
 
@@ -106,6 +107,8 @@ IMPLIED = {
     "order_date_key": date_key("ordered_at"),
     "sales_amount_before_discount": "unit_price * order_quantity",
 }
+# The dimensions whose labels pass through the joins as one text.
+PACKED_LABELS = (PRODUCT.name,)
 
 
 def order_line_mart(star_schema: Tables) -> DataFrame:
@@ -120,9 +123,13 @@ def order_line_mart(star_schema: Tables) -> DataFrame:
     fact = star_schema[FACT]
     crowds = {dimension.name: find_crowds(fact, dimension.business_key) for dimension in (PRODUCT, CUSTOMER)}
     lines = without_implied(fact.drop(*SURROGATE_KEYS), IMPLIED)
-    keys = {dimension.name: dimension.short_key for dimension in (CURRENCY, PRODUCT, CUSTOMER, TERRITORY)}
-    for name, key in (keys | {PROMOTION: [DIMENSION_KEYS[PROMOTION].surrogate]}).items():
-        lines = _with_labels(lines, name, star_schema[name], LABELS[name], *key, crowds=crowds.get(name))
+    for dimension in (CURRENCY, PRODUCT, CUSTOMER):
+        name, key, pack = dimension.name, dimension.short_key, dimension.name in PACKED_LABELS
+        lines = _with_labels(lines, name, star_schema[name], LABELS[name], *key, crowds=crowds.get(name), pack=pack)
+    for name in PACKED_LABELS:
+        lines = unpack_texts(lines, LABELS[name], name)
+    for name, key in {TERRITORY.name: TERRITORY.short_key, PROMOTION: [DIMENSION_KEYS[PROMOTION].surrogate]}.items():
+        lines = _with_labels(lines, name, star_schema[name], LABELS[name], *key)
     lines, days = with_implied(lines, IMPLIED), star_schema[CALENDAR]
     for key, parts in DATE_LABELS.items():
         in_role = days.selectExpr(f"date_key AS {key}", *(f"{part} AS {column}" for column, part in parts.items()))
@@ -184,9 +191,13 @@ def _with_labels(
     labels: Mapping[str, Label],
     *keys: str,
     crowds: Crowds | None = None,
+    pack: bool = False,
 ) -> DataFrame:
     business_key = DIMENSION_KEYS[name].business
-    added = [*keys, *(f"{shown.sql} AS {column}" for column, shown in labels.items())]
+    if pack:
+        added = [*keys, *packed((shown.sql for shown in labels.values()), name)]
+    else:
+        added = [*keys, *(f"{shown.sql} AS {column}" for column, shown in labels.items())]
     if name in VERSIONED_DIMENSIONS:
         rows = crowds.salted(rows, "sales_order_detail_id") if crowds else rows
         return as_of(rows, members, business_key, "ordered_at", added, crowds)

@@ -24,3 +24,13 @@ def test_lines_meet_their_product_before_they_carry_customer_labels(tables):
 def test_the_checks_shuffle_keys_as_bytes_and_amounts_as_differences(tables):
     assert any("key_bytes" in columns for columns in shuffled_columns(key_resolution(tables)))
     assert not any({"gross", "sales_amount"} <= columns for columns in shuffled_columns(fact_measures(tables)))
+
+
+def shuffles_before_customer_labels(tables):
+    shuffles = shuffled_columns(order_line_mart(tables))
+    return [columns for columns in shuffles if "sales_order_id" in columns and "customer_name" not in columns]
+
+
+def test_lines_carry_their_product_labels_to_their_customer_as_one_text(tables):
+    carried = set().union(*shuffles_before_customer_labels(tables))
+    assert "dim_product_joined" in carried and not {"product_name", "product_color"} & carried
