@@ -106,7 +106,11 @@ def top_segments(marts: Tables, count: int = 50) -> DataFrame:
 
 
 def _product_ranking(marts: Tables, by: Sequence[str]) -> DataFrame:
-    return _ranking(marts[PRODUCTS.name], by, product_count="count(DISTINCT product_id)")
+    """The volumes go ahead without their product, so each task sends one total per group, not one per product."""
+    twice = marts[PRODUCTS.name].selectExpr("*", "explode(array(true, false)) AS summed")
+    volumes = (f"if(summed, {name}, NULL) AS {name}" for name in VOLUMES)
+    halves = twice.selectExpr(*by, "if(summed, NULL, product_id) AS product_id", *volumes)
+    return _ranking(halves, by, product_count="count(DISTINCT product_id)")
 
 
 def _segment_ranking(marts: Tables, by: Sequence[str]) -> DataFrame:

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from starloom.marts.aggregates import AggregateMart
+from starloom.marts.aggregates import PRODUCTS, AggregateMart
 from starloom.marts.measures import SUMS
+from starloom.reports.datasets import categories
 from tests.shuffles import plan_text
 
 FIGURES = ("order_line_count", "order_count", "customer_count", "net_sales_amount")
@@ -33,3 +34,10 @@ def test_amounts_are_added_up_apart_from_the_ids(lines):
     mart = AggregateMart("by_label", ("label",)).build(lines)
     assert re.search(r"null else sales_order_id", plan_text(mart))
     assert figures_of(mart) == EXPECTED
+
+
+def test_a_category_adds_up_its_amounts_apart_from_its_products(lines):
+    products = lines.selectExpr("'Garden' AS product_category_name", "product_id", "3 AS order_count", *SUMS)
+    ranking = categories({PRODUCTS.name: products})
+    assert re.search(r"null else product_id", plan_text(ranking))
+    assert [(row.product_count, row.order_count, row.net_sales_amount) for row in ranking.collect()] == [(2, 24, 16)]
