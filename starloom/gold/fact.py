@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_key
 from starloom.functions.sql import literal
 from starloom.gold.dimensions import CURRENCY, CUSTOMER, ORDER_CURRENCY_RATE, PRODUCT, TERRITORY, VERSIONED_DIMENSIONS
-from starloom.gold.promotion import PROMOTION
+from starloom.gold.promotion import PROMOTION, PROMOTION_KEY
 from starloom.gold.versioned import VersionedDimension
 from starloom.operators.expectations import RuleMonitor, keep_failing, keep_passing
 from starloom.operators.frames import Tables, stack
+from starloom.operators.implied import with_implied, without_implied
 from starloom.operators.joins import as_of, lookup, restricted_to
 from starloom.operators.latest import newest
 from starloom.operators.placement import Crowds, find_crowds
@@ -65,6 +66,9 @@ LINE_AMOUNTS = {
     "sales_amount_before_discount": "CAST(unit_price * order_quantity AS decimal(29,4))",
     "discount_amount": "CAST(unit_price * order_quantity * unit_price_discount AS decimal(38,6))",
 }
+# Keys that the warehouse derives. They pass through the load's shuffles only where a value differs.
+IMPLIED_ORDER_KEYS = {"order_date_key": date_key("ordered_at")}
+IMPLIED_LINE_KEYS = {"promotion_key": PROMOTION_KEY}
 
 BUSINESS_COLUMNS = (
     *GRAIN,
@@ -214,16 +218,18 @@ def affected_orders(tables: Tables, since: datetime, is_late: bool = False) -> D
 
 
 def _resolved_lines(tables: Tables, crowds: Crowds | None = None) -> DataFrame:
-    """The online lines with the short keys of the versions in force when they were ordered."""
+    """The online lines with the short keys of the versions in force when they were ordered, and no implied keys."""
 
     def resolve(rows: DataFrame, dimension: VersionedDimension) -> DataFrame:
         return as_of(rows, tables[dimension.name], dimension.business_key, "ordered_at", dimension.short_key)
 
-    return resolve(lines_of(reduce(resolve, ORDER_DIMENSIONS, online_orders(tables)), tables, crowds), PRODUCT)
+    orders = reduce(resolve, ORDER_DIMENSIONS, without_implied(online_orders(tables), IMPLIED_ORDER_KEYS))
+    return resolve(without_implied(lines_of(orders, tables, crowds), IMPLIED_LINE_KEYS), PRODUCT)
 
 
 def _in_fact_layout(lines: DataFrame) -> DataFrame:
     """Keys and amounts are the widest columns, so they are worked out after the last shuffle."""
+    lines = with_implied(lines, IMPLIED_ORDER_KEYS | IMPLIED_LINE_KEYS)
     for dimension in VERSIONED_DIMENSIONS.values():
         lines = dimension.with_full_key(lines)
     columns = (f"{LINE_AMOUNTS.get(name, name)} AS {name}" for name in BUSINESS_COLUMNS)

@@ -18,13 +18,14 @@ from starloom.sources.merge import sync
 from starloom.sources.table import Progress, Table
 
 PROMOTION = "dim_promotion"
+PROMOTION_KEY = surrogate_key("special_offer_id", namespace=PROMOTION)
 
 
 def promotion_snapshot(tables: Tables) -> DataFrame:
     """The newest row of every offer, under a surrogate key that never changes."""
     return newest(tables[SPECIAL_OFFER.name], SPECIAL_OFFER.key).selectExpr(
         "special_offer_id",
-        f"{surrogate_key('special_offer_id', namespace=PROMOTION)} AS promotion_key",
+        f"{PROMOTION_KEY} AS promotion_key",
         "* EXCEPT (special_offer_id, row_guid, extracted_at, record_no)",
     )
 

@@ -2,8 +2,11 @@
 
 import pytest
 
+from starloom.gold.fact import DIMENSION_KEYS, _resolved_lines, fact_rows
+from starloom.gold.promotion import PROMOTION
 from starloom.marts.order_lines import order_line_mart
 from starloom.plans.on_demand import STAR_SCHEMA, OnDemand
+from starloom.silver.tables import ORDER_DETAIL, ORDER_HEADER
 from starloom.validation.star_schema import fact_measures, key_resolution
 from tests.shuffles import shuffled_columns
 
@@ -34,3 +37,13 @@ def shuffles_before_customer_labels(tables):
 def test_lines_carry_their_product_labels_to_their_customer_as_one_text(tables):
     carried = set().union(*shuffles_before_customer_labels(tables))
     assert "dim_product_joined" in carried and not {"product_name", "product_color"} & carried
+
+
+def test_the_fact_load_carries_only_promotion_keys_that_were_set_by_hand(tables):
+    key = "if(special_offer_id = 1, 'set by hand', promotion_key) AS promotion_key"
+    edited = tables.several([*DIMENSION_KEYS, ORDER_HEADER.name, ORDER_DETAIL.name])
+    edited[PROMOTION] = tables[PROMOTION].selectExpr("special_offer_id", key)
+    carried = _resolved_lines(edited).selectExpr("explode(promotion_key)").dropna().distinct()
+    assert [tuple(row) for row in carried.collect()] == [("set by hand",)]
+    keys = set(fact_rows(edited).select("special_offer_id", "promotion_key").collect())
+    assert {(1, "set by hand")} < keys <= set(edited[PROMOTION].collect())
