@@ -27,6 +27,8 @@ SOURCES = tuple(RAW_TABLE_OF)
 DELIVERY = ("extracted_at", "record_no")
 ORIGIN = ("source_file_name", "ingestion_time")
 LINEAGE = (*ORIGIN, "processing_time")
+# Values that are new with each order and mostly rise from one to the next.
+RISING_COLUMNS = ("sales_order_id", "sales_order_number", "ordered_at")
 
 STAMP_ORIGIN = ("_metadata.file_path AS source_file_name", "current_timestamp() AS ingestion_time")
 STAMP_PROCESSING = "current_timestamp() AS processing_time"

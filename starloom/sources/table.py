@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from starloom.errors import NotLoadedError
 from starloom.operators.frames import align, stack
+from starloom.sources.catalog import RISING_COLUMNS
 from starloom.sources.files import Ledger, Location
 
 Check = Callable[[DataFrame], None]
@@ -37,6 +38,8 @@ Partitions = Collection[str] | None
 PARTITION = "part"
 # Hashes and GUIDs are most of the stored bytes, and Snappy cannot shorten hexadecimal text.
 COMPRESSION = "zstd"
+# Rising values take less room as differences from the row before than in a dictionary.
+ENCODING = {"parquet.writer.version": "v2"} | {f"parquet.enable.dictionary#{name}": "false" for name in RISING_COLUMNS}
 
 
 class Table:
@@ -164,10 +167,10 @@ class Table:
     def _write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
         folder = self._data / uuid.uuid4().hex
         if not partition_by:
-            rows.write.parquet(folder.path, compression=COMPRESSION)
+            rows.write.options(**ENCODING).parquet(folder.path, compression=COMPRESSION)
             return [folder.name]
         placed = rows.withColumn(PARTITION, F.expr(partition_by))
-        placed.write.partitionBy(PARTITION).parquet(folder.path, compression=COMPRESSION)
+        placed.write.options(**ENCODING).partitionBy(PARTITION).parquet(folder.path, compression=COMPRESSION)
         return [f"{folder.name}/{child.name}" for child in folder.children() if child.name.startswith(f"{PARTITION}=")]
 
     def _publish(self, version: int, notes: Notes | None, **changes: Any) -> None:

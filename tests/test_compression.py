@@ -35,3 +35,12 @@ def test_a_compressed_export_is_small_and_is_ingested_whole(spark, tmp_path):
     ingest(str(landing / source), bronze)
     assert verify_counts(str(landing / source), bronze) == (ROW_COUNT,) * 3
     assert sorted(bronze.read().toArrow()["record_no"].to_pylist()) == list(range(ROW_COUNT))
+
+
+@pytest.mark.parametrize("partition_by", [None, "sign(sales_order_id)"])
+def test_order_ids_are_stored_as_their_differences(spark, tmp_path, partition_by):
+    table = Table(spark, str(tmp_path))
+    lines = spark.range(0, ROW_COUNT, numPartitions=1).selectExpr("id DIV 3 AS sales_order_id")
+    table.replace(lines, partition_by=partition_by)
+    assert sorted(table.read().toArrow()["sales_order_id"].to_pylist()) == [line // 3 for line in range(ROW_COUNT)]
+    assert size_of(tmp_path, "*.parquet") < ROW_COUNT / 10
