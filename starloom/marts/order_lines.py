@@ -102,10 +102,19 @@ AMOUNT_NAMES = {
     "discount_amount": "discount_amount",
 }
 LINE_MEASURES = ("order_quantity", "unit_price", *AMOUNT_NAMES.values(), f"{RATIOS['discount_rate']} AS discount_rate")
-# Columns that the fact load derives. They pass through the joins only where a stored value differs.
+# Shorter forms in which wide values travel: a decimal that fits eight bytes, and distances from the order date.
+SHORT_FORMS = (
+    "try_cast(discount_amount AS decimal(18,6)) AS short_discount",
+    "try_subtract(due_date_key, order_date_key) AS due_distance",
+    "try_subtract(ship_date_key, order_date_key) AS ship_distance",
+)
+# Columns that follow from others. They pass through the joins only where a stored value differs.
 IMPLIED = {
     "order_date_key": date_key("ordered_at"),
+    "due_date_key": f"try_add({date_key('ordered_at')}, due_distance)",
+    "ship_date_key": f"try_add({date_key('ordered_at')}, ship_distance)",
     "sales_amount_before_discount": "unit_price * order_quantity",
+    "discount_amount": "short_discount",
 }
 # The dimensions whose labels pass through the joins as one text.
 PACKED_LABELS = (PRODUCT.name,)
@@ -122,7 +131,7 @@ def order_line_mart(star_schema: Tables) -> DataFrame:
     """
     fact = star_schema[FACT]
     crowds = {dimension.name: find_crowds(fact, dimension.business_key) for dimension in (PRODUCT, CUSTOMER)}
-    lines = without_implied(fact.drop(*SURROGATE_KEYS), IMPLIED)
+    lines = without_implied(fact.drop(*SURROGATE_KEYS).selectExpr("*", *SHORT_FORMS), IMPLIED)
     for dimension in (CURRENCY, PRODUCT, CUSTOMER):
         name, key, pack = dimension.name, dimension.short_key, dimension.name in PACKED_LABELS
         lines = _with_labels(lines, name, star_schema[name], LABELS[name], *key, crowds=crowds.get(name), pack=pack)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from starloom.gold.fact import DIMENSION_KEYS, _resolved_lines, fact_rows
+from starloom.gold.fact import DIMENSION_KEYS, FACT, GRAIN, _resolved_lines, fact_rows
 from starloom.gold.promotion import PROMOTION
 from starloom.marts.order_lines import order_line_mart
 from starloom.plans.on_demand import STAR_SCHEMA, OnDemand
@@ -47,3 +47,12 @@ def test_the_fact_load_carries_only_promotion_keys_that_were_set_by_hand(tables)
     assert [tuple(row) for row in carried.collect()] == [("set by hand",)]
     keys = set(fact_rows(edited).select("special_offer_id", "promotion_key").collect())
     assert {(1, "set by hand")} < keys <= set(edited[PROMOTION].collect())
+
+
+def test_discounts_and_dates_travel_in_short_forms_and_outsized_ones_stay_whole(tables):
+    assert all({"short_discount", "due_distance"} <= columns for columns in shuffles_before_customer_labels(tables))
+    outsized = {"discount_amount": "1e30BD", "due_date_key": "-2147483647", "ship_date_key": "NULL"}
+    edits = (f"if(sales_order_id % 2 = 0, {value}, {name}) AS {name}" for name, value in outsized.items())
+    fact = tables[FACT].selectExpr(f"* EXCEPT ({', '.join(outsized)})", *edits)
+    mart = order_line_mart(tables.several(STAR_SCHEMA) | {FACT: fact})
+    assert sorted(mart.select(*GRAIN, *outsized).collect()) == sorted(fact.select(*GRAIN, *outsized).collect())
