@@ -23,6 +23,7 @@ from starloom.operators.history import (
     to_versions,
 )
 from starloom.operators.snapshots import Part, current_state, states_over_time
+from starloom.operators.texts import pack_texts, unpack_texts
 from starloom.operators.uniqueness import require_unique
 from starloom.silver.cleaning import RULE_COUNTS
 from starloom.sources.catalog import LINEAGE, ORIGIN, STAMP_PROCESSING
@@ -102,7 +103,10 @@ class VersionedDimension:
     def history(self, tables: Tables, since: datetime | None = None) -> DataFrame:
         """One row per version, as if a snapshot had been merged after every extract from ``since`` on."""
         states = self._shortened(self.snapshots(tables, since))
-        return self.with_full_key(to_versions(states, [self.business_key], [*self.untracked, self.key_time]))
+        texts = [name for name, kind in states.dtypes if kind == "string" and name in self.attributes]
+        untracked = [*self.untracked, self.key_time]
+        versions = to_versions(pack_texts(states, texts, self.name), [self.business_key], untracked)
+        return self.with_full_key(unpack_texts(versions, texts, self.name).selectExpr(*map(quoted, states.columns)))
 
     def merge_snapshot(self, tables: Tables, target: Table, taken_at: datetime, notes: Progress | None = None) -> None:
         """Merge one snapshot of all delivered rows into the stored history. Doing so again changes nothing."""

@@ -2,13 +2,14 @@
 
 import pytest
 
+from starloom.gold.dimensions import CUSTOMER
 from starloom.gold.fact import DIMENSION_KEYS, FACT, GRAIN, _resolved_lines, fact_rows
 from starloom.gold.promotion import PROMOTION
 from starloom.marts.order_lines import order_line_mart
 from starloom.plans.on_demand import STAR_SCHEMA, OnDemand
 from starloom.silver.tables import ORDER_DETAIL, ORDER_HEADER
 from starloom.validation.star_schema import fact_measures, key_resolution
-from tests.shuffles import shuffled_columns
+from tests.shuffles import plan_text, shuffled_columns
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +57,9 @@ def test_discounts_and_dates_travel_in_short_forms_and_outsized_ones_stay_whole(
     fact = tables[FACT].selectExpr(f"* EXCEPT ({', '.join(outsized)})", *edits)
     mart = order_line_mart(tables.several(STAR_SCHEMA) | {FACT: fact})
     assert sorted(mart.select(*GRAIN, *outsized).collect()) == sorted(fact.select(*GRAIN, *outsized).collect())
+
+
+def test_a_history_shuffles_the_texts_of_its_finished_states_as_one(tables):
+    shuffles = shuffled_columns(CUSTOMER.history(tables))
+    assert not any({"first_name", "city"} <= columns for columns in shuffles)
+    assert "dim_customer_joined" in plan_text(CUSTOMER.history(tables))
