@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from starloom.errors import require_known
 from starloom.functions.sql import literal
 from starloom.marts.aggregates import MONTHLY, PRODUCTS, SEGMENTS, TERRITORIES
-from starloom.marts.measures import MEASURES, NAMED_FILTERS, SUMS, summarize, summarize_placed
+from starloom.marts.measures import LINE_COUNTS, MEASURES, NAMED_FILTERS, SUMS, summarize, summarize_placed
 from starloom.marts.order_lines import ORDER_LINES
 from starloom.operators.frames import Tables, stack
 from starloom.operators.placement import find_crowds
@@ -74,16 +74,20 @@ def summed_versus_distinct(marts: Tables) -> DataFrame:
 def _summarize_members(lines: DataFrame, dimensions: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Lines are shuffled by customer before they are copied for each dimension, and the copies stay where they are.
 
-    All but the product dimensions describe whole orders, so for them each order is added up once, first.
+    All but the product dimensions describe whole orders, so for them each order is counted once, first.
+    They have few members, so their amounts are added up where the lines are read and stay out of the shuffle.
     """
     customers = find_crowds(lines, "customer_id")
-    lines = customers.placed(lines, "sales_order_id")
+    placed = customers.placed(lines, "sales_order_id")
     of_lines = [name for name in dict.fromkeys(dimensions) if name in PRODUCTS.keys]
     of_orders = [name for name in dict.fromkeys(dimensions) if name not in PRODUCTS.keys]
-    results = [summarize_placed(_by_member(lines, of_lines), MEMBER, measures, customers)] if of_lines else []
+    results = [summarize_placed(_by_member(placed, of_lines), MEMBER, measures, customers)] if of_lines else []
     if of_orders:
-        orders = summarize(lines, [*customers.keys, *of_orders], [*SUMS, "order_line_count", "order_count"])
-        results.append(summarize_placed(_by_member(orders, of_orders), MEMBER, measures, customers))
+        orders = summarize(placed, [*customers.keys, *of_orders], [*SUMS, "order_line_count", "order_count"])
+        totals = [summarize_placed(_by_member(orders, of_orders), MEMBER, [*LINE_COUNTS], customers)]
+        if any(name not in LINE_COUNTS for name in measures):
+            totals.append(summarize(_by_member(lines, of_orders), MEMBER, [*SUMS]))
+        results.append(summarize(stack(totals), MEMBER, measures))
     return stack(results)
 
 

@@ -137,3 +137,9 @@ def test_metrics_copy_lines_for_each_dimension_only_after_their_shuffle(order_li
     assert not any({"member", "customer_id"} <= columns for columns in shuffled_columns(found))
     expected = {name: summarize(order_lines, [name], BUSINESS_MEASURES).collect() for name in dimensions}
     assert content(found) == sorted(((name, *row) for name, rows in expected.items() for row in rows), key=repr)
+
+
+def test_metrics_of_whole_orders_shuffle_no_amount_with_a_line(order_lines):
+    found = measures_by_dimension({ORDER_LINES: order_lines}, dimensions=["month", "education"])
+    of_lines = [columns for columns in shuffled_columns(found) if "sales_order_id" in columns]
+    assert len(of_lines) == 1 and not of_lines[0] & set(SUMS)
