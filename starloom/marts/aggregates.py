@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +11,7 @@ from starloom.marts.measures import LINE_COUNTS, RATES, SUMS, summarize, summari
 from starloom.marts.order_lines import ORDER_LINES, order_line_mart
 from starloom.operators.frames import Tables, stack
 from starloom.operators.placement import find_crowds
+from starloom.operators.texts import pack_texts, packed_names, unpack_texts
 
 MART_MEASURES = (*LINE_COUNTS, "order_quantity", "gross_sales_amount", "net_sales_amount", "discount_amount", *RATES)
 
@@ -46,12 +47,20 @@ class AggregateMart:
     def build_from_stored(self, order_lines: DataFrame) -> DataFrame:
         """The same rows as ``build`` with a single large shuffle, from lines that are cheap to read again."""
         if "product_id" in self.keys:
-            products = find_crowds(order_lines, "product_id")
-            return self._build_by_sorting(products.placed(order_lines, "customer_id"), products.keys)
+            return self._build_by_product(order_lines)
         customers = find_crowds(order_lines, "customer_id")
         counts = summarize_placed(customers.placed(order_lines, "sales_order_id"), self.keys, [*LINE_COUNTS], customers)
         return summarize(stack([counts, summarize(order_lines, self.keys, [*SUMS])]), self.keys, MART_MEASURES)
 
+    def _build_by_product(self, order_lines: DataFrame) -> DataFrame:
+        """A line's labels are shuffled, sorted and grouped as one text, and taken apart once per row of the mart."""
+        labels = [name for name, kind in order_lines.select(*self.keys).drop("product_id").dtypes if kind == "string"]
+        keys = (*(name for name in self.keys if name not in labels), *packed_names("labels"))
+        products = find_crowds(order_lines, "product_id")
+        lines = products.placed(pack_texts(order_lines, labels, "labels"), "customer_id")
+        rows = replace(self, keys=keys)._build_by_sorting(lines, products.keys)
+        return unpack_texts(rows, labels, "labels").select(*self.keys, *MART_MEASURES)
+
     def _build_by_sorting(self, order_lines: DataFrame, placed_by: Sequence[str] = ()) -> DataFrame:
         """Count the lines that open an order or a customer, so that no hash table needs an entry for every line."""
         together = dict.fromkeys([*placed_by, "customer_id", *self.keys])

@@ -143,3 +143,8 @@ def test_metrics_of_whole_orders_shuffle_no_amount_with_a_line(order_lines):
     found = measures_by_dimension({ORDER_LINES: order_lines}, dimensions=["month", "education"])
     of_lines = [columns for columns in shuffled_columns(found) if "sales_order_id" in columns]
     assert len(of_lines) == 1 and not of_lines[0] & set(SUMS)
+
+
+def test_the_product_mart_shuffles_its_labels_as_one_text(order_lines):
+    mart = build_mart("bi_product_performance", {ORDER_LINES: order_lines})
+    assert times_shuffled(mart, "labels_joined") > times_shuffled(mart, "product_name") == 0
