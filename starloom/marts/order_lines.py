@@ -117,7 +117,7 @@ IMPLIED = {
     "discount_amount": "short_discount",
 }
 # The dimensions whose labels pass through the joins as one text.
-PACKED_LABELS = (PRODUCT.name,)
+PACKED_LABELS = (PRODUCT.name, CUSTOMER.name)
 
 
 def order_line_mart(star_schema: Tables) -> DataFrame:

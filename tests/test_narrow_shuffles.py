@@ -63,3 +63,9 @@ def test_a_history_shuffles_the_texts_of_its_finished_states_as_one(tables):
     shuffles = shuffled_columns(CUSTOMER.history(tables))
     assert not any({"first_name", "city"} <= columns for columns in shuffles)
     assert "dim_customer_joined" in plan_text(CUSTOMER.history(tables))
+
+
+def test_customers_send_their_labels_to_their_lines_as_one_text(tables):
+    shuffles = shuffled_columns(order_line_mart(tables))
+    (sent,) = (columns for columns in shuffles if "customer_id" in columns and "sales_order_id" not in columns)
+    assert "dim_customer_joined" in sent and not {"education", "city", "customer_city"} & sent
